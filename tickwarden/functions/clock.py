@@ -52,9 +52,10 @@ def is_epoch_seconds(value: Column) -> Column:
     return value.between(0, LAST_EPOCH_SECOND)
 
 
-def is_known_zone(zone: Column) -> Column:
-    """Whether ``zone`` is exactly an IANA name; offsets and abbreviations such as PST are not."""
-    return zone.isin(_zone_names())
+def is_known_zone(column: str) -> Column:
+    """Whether ``column`` is exactly an IANA name; offsets and abbreviations such as PST are not."""
+    names = ", ".join(f"'{name}'" for name in _zone_names())
+    return F.expr(f"{column} IN ({names})")
 
 
 def exchange_shifted(instant: Column, zone: Column) -> Column:
@@ -91,7 +92,7 @@ def within_hours(clock: Column | str, start_hour: Column, end_hour: Column) -> C
 
 @cache
 def _zone_names() -> list[str]:
-    """The IANA names in the JVM's zone database, which is the one that Spark converts times with."""
+    """The IANA names in the JVM's zone database, with which Spark converts times."""
     jvm = SparkSession.active()._jvm
     names = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(",")
     return sorted({name for name in names if not name.startswith("SystemV/")} | _FIXED_ZONES)

@@ -2,14 +2,14 @@
 
 Overlapping windows share most of their ticks. Summarising short, disjoint stretches once and then
 merging the summaries reads every tick a single time, and shuffles summaries instead of ticks.
-A summary consists of the columns in ``MOMENT_COLUMNS``.
+A summary has ``prices``, ``price_sum``, ``squared_deviations``, ``low_price`` and ``high_price``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MOMENT_COLUMNS = ("prices", "price_sum", "squared_deviations", "low_price", "high_price")
-
 
 def moments_of(price: Column) -> list[Column]:
     """Aggregates that summarise the non-null values of ``price``."""
@@ -49,12 +49,19 @@ def merged_moments(over: WindowSpec | None = None) -> list[Column]:
     ]
 
 
-def mean_and_deviation() -> list[Column]:
-    """``avg_price`` and the sample deviation ``stddev_price`` of a summary.
+def sample_statistics(field: Callable[[str], Column] = F.col) -> list[Column]:
+    """A summary's count and extremes, with ``avg_price`` and the sample deviation ``stddev_price``.
 
     Equal prices give exactly that price and exactly zero, so rounding never flags a flat series.
+    To read the summary from a struct instead of the row, pass the struct's ``getField``.
     """
-    count, flat = F.col("prices"), F.col("low_price") == F.col("high_price")
-    mean = F.when(flat, F.col("low_price")).otherwise(F.try_divide("price_sum", count))
-    deviation = F.when(flat, 0.0).otherwise(F.sqrt(F.try_divide("squared_deviations", count - 1)))
-    return [mean.alias("avg_price"), F.when(count > 1, deviation).alias("stddev_price")]
+    count, low, high = field("prices"), field("low_price"), field("high_price")
+    mean = F.when(low == high, low).otherwise(F.try_divide(field("price_sum"), count))
+    squares = F.when(low == high, 0.0).otherwise(field("squared_deviations"))
+    return [
+        count.alias("prices"),
+        low.alias("low_price"),
+        high.alias("high_price"),
+        mean.alias("avg_price"),
+        F.when(count > 1, F.sqrt(squares / (count - 1))).alias("stddev_price"),
+    ]

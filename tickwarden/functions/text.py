@@ -38,19 +38,23 @@ def alert_text() -> Column:
     )
 
 
-def audit_text() -> Column:
-    """The audit line for a row with the columns of a verdict."""
+def audit_opening() -> Column:
+    """A tick's audit line up to the flag: the part that all verdicts on the tick share."""
     return _fill(
-        AUDIT_FORMAT,
+        AUDIT_FORMAT.removesuffix("%s"),
         F.col("symbol"),
         plain_decimal(F.col("price")),
         clock_text("timestamp"),
         clock_text("timestamp_utc"),
         plain_decimal(F.col("percent_change")),
-        F.when(F.col("is_anomaly"), "True").when(~F.col("is_anomaly"), "False"),
     )
 
 
+def audit_text(opening: Column, is_anomaly: Column) -> Column:
+    """The audit line of one verdict, from its tick's ``audit_opening``."""
+    return F.concat(opening, F.when(is_anomaly, "True").otherwise("False"))
+
+
 def _fill(template: str, *values: Column) -> Column:
     """Put ``values`` in the template's ``%s`` slots, with ``None`` for null."""
     opening, *following = template.split("%s")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import period_number
-from tickwarden.operators.scoring import score_ticks
+from tickwarden.operators.scoring import score_ticks, with_slide
 from tickwarden.operators.tick_health import delay_seconds
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
@@ -46,14 +45,14 @@ def rescore_late_windows(
     Only ticks whose last window holds a late tick are scored again and upserted. They keep their
     on-time verdict as ``was_flagged``. All other rows are left alone.
     """
-    slide = period_number("quote_time", settings.slide_seconds)
-    ticks = clean_ticks(archive).withColumns({"is_late": _is_late(settings), "slide": slide})
+    ticks = with_slide(clean_ticks(archive), "quote_time", settings.slide_seconds)
+    ticks = ticks.withColumn("is_late", _is_late(settings))
     late_slides = ticks.where("is_late").select("symbol", "slide").distinct()
 
     def near_late(before: int, after: int) -> DataFrame:
         around = F.sequence(F.col("slide") - before, F.col("slide") + after)
         slides = late_slides.withColumn("slide", F.explode(around))
-        return ticks.join(slides, ["symbol", "slide"], "left_semi")
+        return ticks.join(slides, ["slide", "symbol"], "left_semi")
 
     reach = settings.windows_per_tick - 1
     scored = score_ticks(near_late(reach, 0), "quote_time", settings, near_late(reach, reach))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import DAY, period_number, period_start
 from tickwarden.learning.features import FEATURES, archive_features
-from tickwarden.learning.linear import as_vector, linear_predictor
+from tickwarden.learning.linear import as_vector, weighted_sum
 from tickwarden.operators.ticks import traded_ticks
 from tickwarden.storage import SharedPath, materialize
 
@@ -26,8 +26,8 @@ class Classifier:
 
     def score(self, ticks: DataFrame) -> DataFrame:
         """Add the probability ``score`` and ``is_anomaly`` to ticks that have ``FEATURES``."""
-        probability = 1 / (1 + F.exp(-linear_predictor(self.model, FEATURES)))
-        return ticks.withColumn("score", probability).withColumns(
+        log_odds = weighted_sum(FEATURES, self.model.coefficients.toArray(), self.model.intercept)
+        return ticks.withColumn("score", 1 / (1 + F.exp(-log_odds))).withColumns(
             {"is_anomaly": F.col("score") >= 0.5, "model_version": F.lit(self.version)}
         )
 

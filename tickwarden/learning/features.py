@@ -7,8 +7,7 @@ compute those alike, so a model sees the same features when it is trained and wh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.numbers import z_score
-from tickwarden.operators.scoring import pair_with_window
+from tickwarden.operators.scoring import Span, score_in, with_windows
 from tickwarden.operators.ticks import traded_ticks
 from tickwarden.settings import DetectorSettings
 
@@ -24,18 +23,20 @@ def archive_features(archive: DataFrame, chosen: DataFrame | None = None) -> Dat
     """The traded ticks of ``archive``, or just the ``chosen`` ones among them, with ``FEATURES``."""
     ticks = traded_ticks(archive)
     wanted = ticks if chosen is None else chosen
-    return with_features(pair_with_window(wanted, "quote_time", FEATURE_WINDOWS, ticks, CENTRED))
+    centred = {"window": Span.of(FEATURE_WINDOWS, CENTRED)}
+    pairs = with_windows(wanted, "quote_time", FEATURE_WINDOWS.slide_seconds, centred, ticks)
+    return with_features(pairs)
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Add the finite ``FEATURES`` to ticks that carry their window's statistics of positive prices.
+    """Add the finite ``FEATURES`` to ticks that carry a ``window`` of positive prices.
 
     Centre and spread leave out the window's lowest and highest price, so that a spike neither
     hides itself nor makes its neighbours look odd.
     """
-    price, count = F.col("price"), F.col("prices")
-    mean, deviation = F.col("avg_price"), F.col("stddev_price")
-    low, high, centre = F.col("low_price"), F.col("high_price"), F.col("centre")
+    price, centre, window = F.col("price"), F.col("centre"), F.col("window")
+    count, mean, deviation = window["prices"], window["avg_price"], window["stddev_price"]
+    low, high = window["low_price"], window["high_price"]
     trimmed_mean = F.when(count > 2, (count * mean - low - high) / (count - 2)).otherwise(mean)
     trimmed_squares = (
         (count - 1) * deviation**2
@@ -44,7 +45,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         - (high - centre) ** 2
     )
     spread = F.sqrt(F.greatest(F.when(count > 3, trimmed_squares / (count - 3)), F.lit(0.0)))
-    score = F.coalesce(F.abs(z_score(price, mean, deviation)), F.lit(0.0))
+    score = F.coalesce(F.abs(score_in("window")), F.lit(0.0))
     return pairs.withColumn("centre", F.least(F.greatest(trimmed_mean, low), high)).withColumns(
         {
             "log_distance": _on_log_scale(F.abs(F.log(price) - F.log(centre))),

@@ -1,29 +1,47 @@
 """Linear models applied as column expressions, which keeps scoring inside generated code."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def as_vector(columns: tuple[str, ...]) -> Column:
+class LinearFit(NamedTuple):
+    """A fitted ``prediction``, and the standard ``deviation`` of the training rows from it."""
+
+    prediction: Column
+    deviation: float
+
+
+def as_vector(columns: Sequence[str]) -> Column:
     """The named columns as the ``features`` vector that Spark ML reads."""
     return array_to_vector(F.array(*columns)).alias("features")
 
 
-def linear_predictor(
-    model: GeneralizedLinearRegressionModel | LogisticRegressionModel, columns: tuple[str, ...]
-) -> Column:
-    """The model's intercept plus its weighted sum of ``columns``."""
-    weights = model.coefficients.toArray().tolist()
-    terms = (weight * F.col(name) for weight, name in zip(weights, columns, strict=True))
-    return sum(terms, F.lit(model.intercept))
+def weighted_sum(columns: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    """``intercept`` plus each of ``columns`` times its weight."""
+    terms = (float(weight) * F.col(name) for weight, name in zip(weights, columns, strict=True))
+    return sum(terms, F.lit(float(intercept)))
+
+
+def fit_ridge(rows: DataFrame, target: Column, columns: Sequence[str], penalty: float) -> LinearFit:
+    """Regress ``target`` on the standardised ``columns`` of the non-empty ``rows``.
 
+    One aggregation yields all means and covariances, and with them the fit and its residual.
+    Constant and collinear columns do no harm.
+    """
+    values = [*map(F.col, columns), target]
+    matrix = F.array(*[F.array(*[F.covar_pop(a, b) for b in values]) for a in values])
+    means, covariances = map(np.array, rows.agg(F.array(*map(F.avg, values)), matrix).first())
 
-def ridge_prediction(
-    rows: DataFrame, target: Column, columns: tuple[str, ...], penalty: float
-) -> Column:
-    """Fit ``target`` on ``columns`` in one pass over the non-empty ``rows``; return the prediction."""
-    examples = rows.select(as_vector(columns), target.alias("label"))
-    return linear_predictor(GeneralizedLinearRegression(regParam=penalty).fit(examples), columns)
+    among_columns, with_target = covariances[:-1, :-1], covariances[:-1, -1]
+    damped = among_columns + penalty * np.diag(np.diag(among_columns))
+    weights = np.linalg.lstsq(damped, with_target, rcond=1e-12)[0]
+    residual = np.append(-weights, 1.0)
+    return LinearFit(
+        weighted_sum(columns, weights, intercept=residual @ means),
+        float(np.sqrt(max(residual @ covariances @ residual, 0.0))),
+    )

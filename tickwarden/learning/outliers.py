@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.learning.features import archive_features
-from tickwarden.learning.linear import ridge_prediction
-from tickwarden.operators.ordered import SlicedOrder, row_number
+from tickwarden.learning.linear import fit_ridge
+from tickwarden.operators.ordered import SlicedOrder, cut_points, row_number
 from tickwarden.storage import materialize
 
 _CONTEXT = ("log_spread", "log_count")
 _NORMAL_DEVIATIONS = 3.0
+_LEAST_DEVIATION = 1e-6
+_RANK_ERROR = 0.002
 
 
 def outlier_scores(archive: DataFrame, flagged_share: Fraction = Fraction(1, 100)) -> DataFrame:
@@ -27,14 +29,29 @@ def outlier_scores(archive: DataFrame, flagged_share: Fraction = Fraction(1, 100
     count = ticks.count()
     score = _fit(ticks.where(_fit(ticks) <= _NORMAL_DEVIATIONS)) if count else F.lit(0.0)
 
-    scored = ticks.select("tick_id", "symbol", score.alias("score"), (-score).alias("normality"))
-    order = SlicedOrder.balanced(scored, [], ["normality", "tick_id"])
-    is_anomaly = F.col("place") <= math.ceil(count * flagged_share)
-    ranked = order.scan(scored, place=row_number())
-    return ranked.select("tick_id", "symbol", "score", is_anomaly.alias("is_anomaly"))
+    scored = ticks.select("tick_id", "symbol", score.alias("score"))
+    return scored.withColumn("is_anomaly", _is_among_top(scored, count, flagged_share))
+
+
+def _is_among_top(scored: DataFrame, count: int, share: Fraction) -> Column:
+    """Whether a row is in the top ``share`` of the ``count`` rows, by score and then lesser id.
+
+    An approximate quantile gives a score that is surely low enough. Only the rows above it are
+    ranked exactly, to find the last one that belongs.
+    """
+    places = math.ceil(count * share)
+    if not places:
+        return F.lit(False)
+    fraction = max(0.0, 1 - places / count - 2 * _RANK_ERROR)
+    (low_enough,) = scored.approxQuantile("score", [fraction], _RANK_ERROR)
+    candidates = scored.where(F.col("score") >= low_enough).withColumn("normality", -F.col("score"))
+    order = SlicedOrder([], ["normality", "tick_id"]).balanced(cut_points(candidates))
+    last = order.scan(candidates, place=row_number()).where(F.col("place") == places).first()
+    wins_tie = (F.col("score") == last.score) & (F.col("tick_id") <= last.tick_id)
+    return (F.col("score") > last.score) | wins_tie
 
 
 def _fit(ticks: DataFrame) -> Column:
     distance = F.col("log_distance")
-    excess = distance - ridge_prediction(ticks, distance, _CONTEXT, penalty=1e-3)
-    return excess / (ticks.agg(F.stddev_pop(excess)).first()[0] or 1.0)
+    fit = fit_ridge(ticks, distance, _CONTEXT, penalty=1e-3)
+    return (distance - fit.prediction) / max(fit.deviation, _LEAST_DEVIATION)

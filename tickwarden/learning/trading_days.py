@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.learning.linear import as_vector, ridge_prediction
+from tickwarden.learning.linear import as_vector, fit_ridge
 from tickwarden.operators.risk import daily_returns
 from tickwarden.storage import materialize
 
@@ -54,7 +54,7 @@ def forecast_volatility(profiles: DataFrame) -> DataFrame:
     training = usable.where(~is_test)
     change = F.lit(0.0)
     if training.count() >= _MIN_TRAINING_DAYS:
-        change = ridge_prediction(training, actual - previous, tuple(gaps), penalty=0.02)
+        change = fit_ridge(training, actual - previous, list(gaps), penalty=0.05).prediction
     forecast = (previous + change).alias("forecast")
     return usable.where(is_test).select("symbol", "day", actual, previous, forecast)
 

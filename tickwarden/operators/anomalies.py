@@ -3,47 +3,44 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import DAY, MINUTE, floor_time, period_number, plus_seconds
+from tickwarden.functions.clock import DAY, period_number, period_start, plus_seconds
 from tickwarden.operators.markets import by_market, listings, on_market_clock
-from tickwarden.operators.ordered import SlicedOrder, overlapping_blocks, row_number
-from tickwarden.operators.scoring import score_ticks
-from tickwarden.operators.ticks import clean_ticks, ticks_with_finite
+from tickwarden.operators.ordered import SlicedOrder, cut_points, overlapping_blocks, row_number
+from tickwarden.operators.scoring import flagged_ticks, score_slides
+from tickwarden.operators.ticks import clean_ticks, keyed_ticks, ticks_with_finite
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.storage import materialize
 
 UNLISTED = "(unlisted)"
 
 
-def score_archive(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """Every keyed tick with its standing verdict, in windows of its true ``quote_time``."""
-    return score_ticks(clean_ticks(archive), "quote_time", settings)
+def find_anomalies(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """The flagged ticks with their ``z_score``, judged in windows of their true ``quote_time``."""
+    return flagged_ticks(clean_ticks(archive), "quote_time", settings)
 
 
-def anomaly_feed(scored: DataFrame, markets: DataFrame) -> DataFrame:
+def anomaly_feed(flagged: DataFrame, markets: DataFrame) -> DataFrame:
     """Flagged ticks under each market that lists them, numbered by ``recency`` from the newest."""
-    flagged = scored.where("is_anomaly").join(listings(markets), "symbol", "left")
+    listed = flagged.join(listings(markets), "symbol", "left")
     market = F.coalesce("market", F.lit(UNLISTED)).alias("market")
-    feed = flagged.select(market, "tick_id", "symbol", "quote_time", "price", "z_score")
+    feed = listed.select(market, "tick_id", "symbol", "quote_time", "price", "z_score")
     newest_first = {"age": -F.unix_seconds("quote_time"), "id_rank": F.bitwise_not("tick_id")}
     rows = materialize(feed, "anomaly-feed").withColumns(newest_first)
-    order = SlicedOrder.balanced(rows, ["market"], list(newest_first))
+    order = SlicedOrder(["market"], list(newest_first)).balanced(cut_points(rows))
     return order.scan(rows, recency=row_number()).select(*feed.columns, "recency")
 
 
-def episodes(scored: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def episodes(flagged: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Incidents: a symbol's flags that follow each other within ``gap_seconds``."""
     # No episode ends inside a period as short as the gap, so those are reduced before any sorting.
-    bursts = (
-        scored.where("is_anomaly")
-        .groupBy("symbol", period_number("quote_time", gap_seconds).alias("period"))
-        .agg(
-            F.min("quote_time").alias("started_at"),
-            F.max("quote_time").alias("ended_at"),
-            F.count("*").alias("flags"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-            F.max(F.abs("z_score")).alias("peak_score"),
-        )
+    period = period_number("quote_time", gap_seconds).alias("period")
+    bursts = flagged.groupBy("symbol", period).agg(
+        F.min("quote_time").alias("started_at"),
+        F.max("quote_time").alias("ended_at"),
+        F.count("*").alias("flags"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+        F.max(F.abs("z_score")).alias("peak_score"),
     )
     order = SlicedOrder(["symbol"], ["started_at"], period_number("started_at", DAY))
     return order.runs(
@@ -60,13 +57,13 @@ def episodes(scored: DataFrame, gap_seconds: int = 300) -> DataFrame:
     ).drop("followed_at")
 
 
-def market_rollup(scored: DataFrame, markets: DataFrame) -> DataFrame:
+def market_rollup(archive: DataFrame, flagged: DataFrame, markets: DataFrame) -> DataFrame:
     """Tick and flag counts by market, local day and symbol, with subtotals and a total."""
     groups = ("market", "local_date", "symbol")
     per_symbol = (
-        on_market_clock(scored, markets, "quote_time")
+        on_market_clock(_tallies(archive, flagged), markets, "quote_time")
         .groupBy(*groups)
-        .agg(F.count("*").alias("ticks"), F.count_if("is_anomaly").alias("flagged"))
+        .agg(*_tally_sums())
         .withColumn("flagged_symbol", F.when(F.col("flagged") > 0, F.col("symbol")))
     )
     levels = F.lit(["symbol", "day", "market", "total"])
@@ -74,8 +71,7 @@ def market_rollup(scored: DataFrame, markets: DataFrame) -> DataFrame:
         per_symbol.rollup(*groups)
         .agg(
             F.get(levels, F.bit_count(F.grouping_id())).alias("level"),
-            F.sum("ticks").alias("ticks"),
-            F.sum("flagged").alias("flagged"),
+            *_tally_sums(),
             F.count_distinct("flagged_symbol").alias("flagged_symbols"),
         )
         .withColumn("anomaly_rate", F.col("flagged") / F.col("ticks"))
@@ -83,47 +79,38 @@ def market_rollup(scored: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def market_totals(scored: DataFrame, markets: DataFrame) -> DataFrame:
+def market_totals(archive: DataFrame, flagged: DataFrame, markets: DataFrame) -> DataFrame:
     """Every market with the numbers of all and of flagged ticks of its symbols."""
-    per_symbol = scored.groupBy("symbol").agg(
-        F.count("*").alias("ticks"), F.count_if("is_anomaly").alias("flagged")
-    )
-    totals = (
-        by_market(per_symbol, markets)
-        .groupBy("market")
-        .agg(F.sum("ticks").alias("ticks"), F.sum("flagged").alias("flagged"))
-    )
+    per_symbol = _tallies(archive, flagged).groupBy("symbol").agg(*_tally_sums())
+    totals = by_market(per_symbol, markets).groupBy("market").agg(*_tally_sums())
     return markets.select("market").join(totals, "market", "left").fillna(0)
 
 
 def market_shocks(
-    scored: DataFrame, markets: DataFrame, min_symbols: int = 2, min_share: float = 0.25
+    archive: DataFrame,
+    markets: DataFrame,
+    settings: DetectorSettings = DEFAULT_DETECTOR,
+    min_symbols: int = 2,
+    min_share: float = 0.25,
 ) -> DataFrame:
-    """Minutes in which enough of a market's quoted symbols are flagged to rule out a bad quote."""
-    flagged = F.col("is_anomaly")
-    per_symbol = (
-        scored.where(F.col("price").isNotNull())
-        .groupBy("symbol", floor_time("quote_time", MINUTE).alias("minute_start"))
-        .agg(
-            F.bool_or(flagged & (F.col("z_score") > 0)).alias("up"),
-            F.bool_or(flagged & (F.col("z_score") < 0)).alias("down"),
-        )
-    )
+    """Slides in which enough of a market's quoted symbols are flagged to rule out a bad quote."""
+    slides = score_slides(ticks_with_finite(archive, "price"), "quote_time", settings)
+    start = period_start(F.col("slide"), settings.slide_seconds).alias("minute_start")
     needed = F.greatest(F.lit(min_symbols), min_share * F.col("quoted_symbols"))
     return (
-        by_market(per_symbol, markets)
-        .groupBy("market", "minute_start")
+        by_market(slides, markets)
+        .groupBy("market", start)
         .agg(
             F.count("*").alias("quoted_symbols"),
-            F.count_if(F.col("up") | F.col("down")).alias("flagged_symbols"),
-            F.count_if("up").alias("up_symbols"),
-            F.count_if("down").alias("down_symbols"),
+            F.count_if(F.col("flagged_up") | F.col("flagged_down")).alias("flagged_symbols"),
+            F.count_if("flagged_up").alias("up_symbols"),
+            F.count_if("flagged_down").alias("down_symbols"),
         )
         .where(F.col("flagged_symbols") >= needed)
     )
 
 
-def aftermath(scored: DataFrame, archive: DataFrame, reach_seconds: int = 300) -> DataFrame:
+def aftermath(archive: DataFrame, flagged: DataFrame, reach_seconds: int = 300) -> DataFrame:
     """The last price within reach before and after each flagged tick, and whether it came back."""
     second = F.unix_seconds("quote_time").alias("second")
     closes = (
@@ -149,8 +136,22 @@ def aftermath(scored: DataFrame, archive: DataFrame, reach_seconds: int = 300) -
     def distance_to(price: str) -> Column:
         return F.abs(F.col("price_after") - F.col(price))
 
-    flagged = scored.where("is_anomaly").select("tick_id", "symbol", "price", second)
+    anomalies = flagged.select("tick_id", "symbol", "price", second)
     reverted = (distance_to("price_before") < distance_to("price")).alias("reverted")
-    return flagged.join(surroundings, ["symbol", "second"]).select(
+    return anomalies.join(surroundings, ["second", "symbol"]).select(
         "tick_id", "symbol", "price", "price_before", "price_after", reverted
     )
+
+
+def _tallies(archive: DataFrame, flagged: DataFrame) -> DataFrame:
+    """A row that counts each tick and one that counts each flag, so that the two need no join."""
+
+    def tally(rows: DataFrame, ticks: int, flags: int) -> DataFrame:
+        counts = {"ticks": F.lit(ticks), "flagged": F.lit(flags)}
+        return rows.select("symbol", "quote_time").withColumns(counts)
+
+    return tally(keyed_ticks(archive), 1, 0).unionByName(tally(flagged, 0, 1))
+
+
+def _tally_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("ticks", "flagged")]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import HOUR, floor_time
-from tickwarden.functions.moments import mean_and_deviation, merged_moments
+from tickwarden.functions.moments import merged_moments, sample_statistics
 from tickwarden.functions.numbers import reaches, z_score
 from tickwarden.operators.medians import (
     MAX_GROUP_ROWS,
@@ -89,8 +89,8 @@ def _clip_by_aggregation(prices: DataFrame, threshold: float) -> DataFrame:
             F.sum(F.when(is_kept, 0).otherwise(copies)).alias("removed"), *merged_moments()
         )
         unsettled = is_outlier(F.col("low_price")) | is_outlier(F.col("high_price"))
-        hours = hours.select("*", *mean_and_deviation()).withColumn("unsettled", unsettled)
-        return materialize(hours, "clipped-hours")
+        hours = hours.select(*_HOUR, "rounds", "removed", *sample_statistics())
+        return materialize(hours.withColumn("unsettled", unsettled), "clipped-hours")
 
     state = describe(counts.withColumns({"is_kept": F.lit(True), "rounds": F.lit(0)}))
     next_pass = {

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import DAY, HOUR, MINUTE, period_number, period_start
-from tickwarden.functions.moments import mean_and_deviation, merged_moments, moments_of
+from tickwarden.functions.clock import DAY, MINUTE, period_number, period_start
 from tickwarden.functions.numbers import reaches, sorted_median, z_score
 from tickwarden.operators.medians import (
     MAX_GROUP_ROWS,
@@ -17,14 +16,14 @@ from tickwarden.operators.medians import (
 )
 from tickwarden.operators.ordered import incoming_states, overlapping_blocks
 from tickwarden.operators.prices import minute_closes
-from tickwarden.operators.scoring import with_verdict
+from tickwarden.operators.scoring import Span, with_verdict, with_windows
 from tickwarden.operators.ticks import ticks_with_finite
 from tickwarden.storage import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 NORMAL_MAD = 0.6745
 
-_WINDOW = ["symbol", "minute"]
+_WINDOW = ["minute", "symbol"]
 
 
 def trailing_scores(
@@ -35,18 +34,11 @@ def trailing_scores(
     The tick is not in its own sample, so even a slowly polled symbol can reach the threshold. The
     frame slides over one summary per second, however many ticks share that second.
     """
-    ticks = ticks_with_finite(archive, "price").withColumn("second", F.unix_seconds("quote_time"))
-    summaries = ticks.groupBy("symbol", "second").agg(*moments_of(F.col("price")))
-    in_order = Window.partitionBy("symbol", "block").orderBy("second")
-    baseline = merged_moments(in_order.rangeBetween(-baseline_seconds, -1))
-    baselines = (
-        overlapping_blocks(summaries, "second", 4 * HOUR, before=baseline_seconds)
-        .select("symbol", "second", "in_own_block", *baseline)
-        .where("in_own_block")
-        .select("symbol", "second", F.col("prices").alias("baseline_ticks"), *mean_and_deviation())
+    baseline = {"window": Span(-baseline_seconds, -1)}
+    pairs = with_windows(ticks_with_finite(archive, "price"), "quote_time", 1, baseline)
+    return with_verdict(pairs, threshold).select(
+        "tick_id", "symbol", F.col("window.prices").alias("baseline_ticks"), "z_score", "is_anomaly"
     )
-    scored = with_verdict(ticks.join(baselines, ["symbol", "second"]), threshold)
-    return scored.select("tick_id", "symbol", "baseline_ticks", "z_score", "is_anomaly")
 
 
 def median_deviation_scores(

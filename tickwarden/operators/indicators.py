@@ -1,6 +1,7 @@
 """From landed answers of the statistics service to yearly observations."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tickwarden.functions.documents import raw_elements, records
 from tickwarden.functions.numbers import is_finite
 from tickwarden.operators.ordered import (
     SlicedOrder,
+    cut_points,
     first_in_run,
     greatest_per_key,
     previous,
@@ -102,6 +104,12 @@ def unanswered_pairs(
     )
 
 
+def all_pairs(countries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The requests to make: each listed country with each listed indicator."""
+    nothing_answered = countries.select("country", F.lit("").alias("indicator_id")).where("false")
+    return unanswered_pairs(nothing_answered, countries, catalog)
+
+
 def with_attempts(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add how often each pair was fetched, and the time and status of the last try."""
     attempts = responses.groupBy(*SERIES).agg(
@@ -120,8 +128,8 @@ def revisions(responses: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFra
         .agg(F.max_by("value", "position").alias("value"))
     )
     # Cutting the responses cuts each of their years alike, and needs no parsing.
-    slices = SlicedOrder.balanced(responses, SERIES, FETCH_ORDER).slice_number
-    order = SlicedOrder(OBSERVATION_KEY, FETCH_ORDER, slices)
+    of_responses = SlicedOrder(SERIES, FETCH_ORDER).balanced(cut_points(responses))
+    order = replace(of_responses, keys=OBSERVATION_KEY)
     versions = order.runs(
         fetched,
         lambda before: F.col("value") == before("value"),

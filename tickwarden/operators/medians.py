@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import midpoint, sorted_median
-from tickwarden.operators.ordered import SlicedOrder, running_total
+from tickwarden.operators.ordered import SlicedOrder, cut_points, running_total
 from tickwarden.storage import materialize
 
 MAX_GROUP_ROWS = 50_000
@@ -36,7 +36,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def weighted_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` of ``value``, counted ``copies`` times; no task sees a whole group."""
     counts = materialize(counts.select(*keys, value, "copies"), "value-counts")
-    order = SlicedOrder.balanced(counts, keys, [value])
+    order = SlicedOrder(keys, [value]).balanced(cut_points(counts))
     ranked = order.scan(counts, rank=running_total(F.col("copies")))
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("size"))
     lower = F.min(F.when(2 * F.col("rank") >= F.col("size"), F.col(value)))

@@ -10,11 +10,14 @@ from tickwarden.operators.quotes import MESSAGE_ORIGIN, QUOTE_ORIGIN
 from tickwarden.sources.schemas import QUOTE, QUOTES_PATH
 from tickwarden.storage import materialize
 
+# Offsets are unique in a partition, so a slice holds at most 2 ** 16 messages.
+_SLICE_BITS = 16
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each range of offsets missing between two neighbouring messages of a partition."""
     offsets = messages.select(*MESSAGE_ORIGIN)
-    order = SlicedOrder.balanced(offsets, ["partition_id"], ["offset_no"])
+    order = SlicedOrder(["partition_id"], ["offset_no"], F.shiftright("offset_no", _SLICE_BITS))
     paired = order.scan(offsets, before=previous(F.struct("offset_no", "received_at")))
     lower, higher = F.col("before.offset_no"), F.col("offset_no")
     return paired.where(higher - lower > 1).select(

@@ -5,7 +5,7 @@ instead. Each slice is processed alone, and only one summary row per slice meets
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,10 @@ from tickwarden.functions.binding import let
 
 SLICE = "_slice"
 _POSITION = "_position"
-_SLICES_PER_TASK = 4
+
+# A slice is crowded when it holds about a third of a task's share of the rows, or more.
+_POINTS_PER_TASK = 24
+_CROWDED_POINTS = 8
 
 Measure = Callable[[str], Column]
 Continuation = Callable[[Callable[[str], Column]], Column]
@@ -82,48 +85,64 @@ def first_in_run(column: str) -> Column:
 class SlicedOrder:
     """The ascending order ``by`` within each of the non-null ``keys``, cut into slices.
 
-    ``slice_number`` may be any expression that never decreases along that order, such as the day
-    for rows at a fixed time grain. Use ``balanced`` where nothing limits the rows per unit of time.
+    ``slice_number`` may be any whole number that never decreases along that order, such as the day
+    of rows at a fixed time grain; without one, each key is a single slice. Where nothing limits
+    the size of a slice, go on with ``balanced``.
     """
 
     keys: Sequence[str]
     by: Sequence[str]
-    slice_number: Column
+    slice_number: Column | None = None
 
-    @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "SlicedOrder":
-        """Cut into slices of about equal size, however the rows crowd on one key or instant.
+    def balanced(self, points: DataFrame) -> "SlicedOrder":
+        """Cut crowded slices further, however the rows pile up on one key or instant.
 
-        The cut points, a few per shuffle partition, are drawn from ``rows`` right away. They only
-        affect the balance, so ``rows`` may be a cheaper frame that is distributed like the real
-        input.
+        ``points`` are the rows' ``cut_points``, and are read right away. They only affect the
+        balance, so they may be drawn from any cheap frame that is distributed like the real input.
         """
-        return cls(keys, by, _balanced_slices(rows, [*keys, *by]))
+        coarse = self._slice_number().cast("long")
+        group, sort_key = F.xxhash64(*self.keys, coarse), _sort_key(points, [*self.keys, *self.by])
+        crowded = (
+            points.groupBy(group.alias("group"))
+            .agg(F.collect_list(sort_key).alias("cuts"))
+            .where(F.size("cuts") >= _CROWDED_POINTS)
+        )
+        all_cuts = F.sort_array(F.flatten(F.collect_list("cuts")))
+        groups, count, as_json = crowded.agg(
+            F.collect_list("group"), F.size(all_cuts), F.to_json(all_cuts)
+        ).first()
+        if not groups:
+            return self
+        cuts = F.from_json(F.lit(as_json), crowded.schema["cuts"].dataType)
+        part = F.when(group.isin(groups), _count_up_to(sort_key, cuts, count)).otherwise(0)
+        return replace(self, slice_number=coarse * (count + 1) + part)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice number in the column ``SLICE``."""
-        return rows.withColumn(SLICE, self.slice_number)
+        return rows.withColumn(SLICE, self._slice_number())
 
     def inside_slice(self) -> WindowSpec:
         """The ordered window over one slice of one key."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.by)
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.by)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan, as a window over each whole key would."""
-        sliced, part = self.sliced(rows), [*self.keys, SLICE]
+        sliced, part = self.sliced(rows), [SLICE, *self.keys]
+        inside = sliced.withColumns(
+            {name: scan.within(self.inside_slice()) for name, scan in scans.items()}
+        )
+        if self.slice_number is None:
+            return inside.drop(SLICE)
+
         carry = {name: f"_carry_{name}" for name in scans}
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-
         summaries = sliced.groupBy(*part).agg(
             *[scan.summary(F.struct(*self.by)).alias(carry[name]) for name, scan in scans.items()]
         )
         carried = summaries.withColumns(
             {carry[name]: scan.fold(carry[name]).over(earlier) for name, scan in scans.items()}
         )
-        inside = sliced.withColumns(
-            {name: scan.within(self.inside_slice()) for name, scan in scans.items()}
-        )
         combined = inside.join(carried, part, "left").withColumns(
             {name: scan.combine(F.col(name), F.col(carry[name])) for name, scan in scans.items()}
         )
@@ -158,8 +177,10 @@ class SlicedOrder:
             {"followed_at": F.lead(self.by[0]).over(inside), "_on_edge": on_edge}
         )
         pieces = _collapse(
-            marked, [*self.keys, SLICE], self.by, continues, {**measures, "_on_edge": F.max}
+            marked, [SLICE, *self.keys], self.by, continues, {**measures, "_on_edge": F.max}
         )
+        if self.slice_number is None:
+            return pieces.where(keep).select(*self.keys, *measures)
 
         # Only a slice's first and last piece can reach into a neighbour, so only they share a lane.
         pieces = pieces.where(F.col("_on_edge") | keep).withColumnRenamed("_run", "_piece")
@@ -175,6 +196,15 @@ class SlicedOrder:
         )
         return whole.where(keep).select(*self.keys, *measures)
 
+    def _slice_number(self) -> Column:
+        return F.lit(0) if self.slice_number is None else self.slice_number
+
+
+def cut_points(rows: DataFrame) -> DataFrame:
+    """A few random ``rows`` per shuffle partition, however many rows there are."""
+    wanted = _POINTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+
 
 def overlapping_blocks(
     rows: DataFrame, position: str, size: int, before: int = 0, after: int = 0
@@ -248,24 +278,23 @@ def _collapse(
     )
 
 
-def _balanced_slices(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """The number of sampled cut points at or below a row, found by binary search."""
+def _sort_key(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """``columns`` as one comparable value that JSON can carry without loss."""
     is_time = {name: isinstance(rows.schema[name].dataType, T.TimestampType) for name in columns}
-    sort_key = F.struct(
+    return F.struct(
         *[(F.unix_micros(name) if is_time[name] else F.col(name)).alias(name) for name in columns]
     )
-    wanted = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stride = max(rows.count() // wanted, 1)
-    drawn = rows.where(F.xxhash64(sort_key) % stride == 0)
-    drawn = drawn.agg(F.sort_array(F.collect_set(sort_key)).alias("cuts"))
-    count, as_json = drawn.select(F.size("cuts"), F.to_json("cuts")).first()
-    cuts = F.from_json(F.lit(as_json), drawn.schema["cuts"].dataType)
-    steps = F.lit([1 << bit for bit in reversed(range(max(count.bit_length(), 1)))])
-
-    def search(key: Column) -> Column:
+
+
+def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+    """How many of the ``size`` elements of ``ascending`` are at most ``value``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def search(bound: Column) -> Column:
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+            fits = F.get(ascending, passed + step - 1) <= bound
+            return F.when(fits, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    return let(sort_key, search)
+    return let(value, search)

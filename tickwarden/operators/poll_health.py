@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MICROS, MINUTE, hour_in_micros, micros_of_day
 from tickwarden.operators.markets import on_market_clock
-from tickwarden.operators.ordered import SlicedOrder, first_in_run
+from tickwarden.operators.ordered import SlicedOrder, cut_points, first_in_run
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -24,7 +24,7 @@ def outages(polls: DataFrame) -> DataFrame:
         status.eqNullSafe(HTTP_TOO_MANY_REQUESTS).cast("long").alias("throttled"),
     )
     failed = F.col("failures") > 0
-    order = SlicedOrder.balanced(attempts, ["symbol"], ["started_at", "first_poll_id"])
+    order = SlicedOrder(["symbol"], ["started_at", "first_poll_id"]).balanced(cut_points(attempts))
     measures = {
         "started_at": F.min,
         "ended_at": F.max,

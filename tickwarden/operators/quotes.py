@@ -30,7 +30,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     elements = F.posexplode(_quotes_in(F.col("payload"), DETAILED_QUOTE)).alias("index", "quote")
     return (
         messages.select(*MESSAGE_ORIGIN, elements)
-        .where(_defect(quote).isNull())
+        .where(_defect().isNull())
         .select(
             *MESSAGE_ORIGIN,
             (F.col("index") + 1).alias("position"),
@@ -59,21 +59,18 @@ def rejected_quotes(messages: DataFrame) -> DataFrame:
         .when(~is_well_formed(utf8_text(payload)), "not_json")
         .otherwise("no_quotes")
     )
-
-    def finding(position: Column, reason: Column) -> Column:
-        return F.struct(position.alias("position"), reason.alias("reason"))
-
-    def findings(quotes: Column) -> Column:
-        judged = F.transform(quotes, lambda quote, index: finding(index + 1, _defect(quote)))
-        bad_quotes = F.filter(judged, lambda judgement: judgement["reason"].isNotNull())
-        bad_message = F.array(finding(F.lit(0), message_defect))
-        return F.when(F.size(quotes) > 0, bad_quotes).otherwise(bad_message)
-
-    return messages.select(
-        *MESSAGE_ORIGIN,
-        F.inline(let(_quotes_in(payload, QUOTE), findings)),
-        payload_bytes.alias("payload_bytes"),
-        payload,
+    elements = F.posexplode_outer(_quotes_in(payload, QUOTE)).alias("index", "quote")
+    reason = F.when(F.col("index").isNull(), message_defect).otherwise(_defect())
+    return (
+        messages.select(*MESSAGE_ORIGIN, payload, elements)
+        .where(_defect().isNotNull())
+        .select(
+            *MESSAGE_ORIGIN,
+            F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
+            reason.alias("reason"),
+            payload_bytes.alias("payload_bytes"),
+            payload,
+        )
     )
 
 
@@ -109,14 +106,14 @@ def _quotes_in(payload: Column, schema: T.StructType) -> Column:
     return records(utf8_text(payload), schema, QUOTES_PATH)
 
 
-def _defect(quote: Column) -> Column:
-    """The first reason why ``quote`` is unusable; null for a usable quote."""
+def _defect() -> Column:
+    """The first reason why a row's ``quote`` is unusable; null for a usable quote."""
 
     def fails(check: Column) -> Column:
-        return ~F.coalesce(check, F.lit(False))
+        return ~check.eqNullSafe(True)
 
     return (
-        F.when(quote["symbol"].isNull(), "no_symbol")
-        .when(fails(is_epoch_seconds(quote["regularMarketTime"])), "bad_time")
-        .when(fails(is_known_zone(quote["exchangeTimezoneName"])), "bad_zone")
+        F.when(F.col("quote.symbol").isNull(), "no_symbol")
+        .when(fails(is_epoch_seconds(F.col("quote.regularMarketTime"))), "bad_time")
+        .when(fails(is_known_zone("quote.exchangeTimezoneName")), "bad_zone")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import seconds_between
-from tickwarden.operators.anomalies import score_archive
 from tickwarden.operators.ordered import SLICE, SlicedOrder, previous, running_max
 from tickwarden.operators.prices import minute_returns
-from tickwarden.operators.ticks import TICK_ORDER, traded_ticks
+from tickwarden.operators.scoring import score_ticks
+from tickwarden.operators.ticks import TICK_ORDER, clean_ticks, tick_order, traded_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.storage import materialize
 
@@ -51,7 +51,7 @@ def tail_quantiles(
 ) -> DataFrame:
     """Quantiles of each symbol's tick-to-tick moves, with a rank error of ``1 / accuracy``."""
     ticks = traded_ticks(archive).select("symbol", *TICK_ORDER, "price")
-    order = SlicedOrder.balanced(archive, ["symbol"], TICK_ORDER)
+    order = tick_order(archive)
     paired = order.scan(ticks, before=previous(F.struct("quote_time", "price")))
     move = F.col("price") / F.col("before.price") - 1
     quantiles = F.percentile_approx(move, list(fractions.values()), accuracy)
@@ -67,8 +67,9 @@ def tail_quantiles(
 
 def drawdowns(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
     """Each symbol's worst fall from a peak and when it got back there, without flagged ticks."""
-    kept = score_archive(archive, settings).where(~F.col("is_anomaly") & (F.col("price") > 0))
-    order = SlicedOrder.balanced(archive, ["symbol"], TICK_ORDER)
+    scored = score_ticks(clean_ticks(archive), "quote_time", settings)
+    kept = scored.where(~F.col("is_anomaly") & (F.col("price") > 0))
+    order = tick_order(archive)
     descents = materialize(_descents(kept, order), "descents")
 
     with_peaks = order.scan(descents, peak_price=running_max(F.col("top")))
@@ -110,7 +111,7 @@ def _descents(ticks: DataFrame, order: SlicedOrder) -> DataFrame:
     return (
         order.sliced(ticks.select("symbol", *TICK_ORDER, "price"))
         .withColumn("high", F.max(point).over(so_far))
-        .groupBy("symbol", SLICE, "high")
+        .groupBy(SLICE, "symbol", "high")
         .agg(F.min(point).alias("bottom"))
         .select("symbol", "high.*", "bottom")
         .withColumnRenamed("price", "top")

@@ -1,75 +1,93 @@
 """The z-score detector in batch.
 
-Ticks have a ``symbol``, a finite or null ``price`` and a time column. Each lies in several sliding
-windows, is part of each one's sample, and gets a verdict from each. The verdict that stands is that
-of its last window: the one that starts with the tick's own slide.
+Ticks have a ``symbol``, a finite or null ``price`` and a time column. Time is cut into numbered
+slides, and a window is a span of slides. A tick lies in several windows, is part of each one's
+sample, and gets a verdict from each. The verdict that stands is that of its last window: the one
+that starts with the tick's own slide.
 
-Only per-slide summaries are shuffled to compute the statistics. They meet the ticks in an equi-join
-on symbol and window, which adaptive execution splits where one window is crowded.
+The statistics are merged from one summary per symbol and slide. They meet the ticks in a single
+equi-join on those two, so a busy symbol is spread over as many tasks as it has slides.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import period_number, period_start, plus_seconds
-from tickwarden.functions.moments import mean_and_deviation, merged_moments, moments_of
+from tickwarden.functions.clock import period_number, period_start
+from tickwarden.functions.moments import merged_moments, moments_of, sample_statistics
 from tickwarden.functions.numbers import reaches, z_score
+from tickwarden.operators.ordered import overlapping_blocks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 
+_SLIDES_PER_BLOCK = 4096
 
-def window_start(time: str, settings: DetectorSettings, slides_back: int = 0) -> Column:
-    """The start of the last window that holds ``time``, or of the one ``slides_back`` before it."""
-    slide = period_number(time, settings.slide_seconds)
-    return period_start(slide - slides_back, settings.slide_seconds)
 
+class Span(NamedTuple):
+    """A window, as the offsets of its first and its last slide from a tick's own slide."""
 
-def window_starts(time: str, settings: DetectorSettings) -> Column:
-    """The starts of all windows that hold ``time``."""
-    return F.array(*[window_start(time, settings, n) for n in range(settings.windows_per_tick)])
+    first: int
+    last: int
 
+    @classmethod
+    def of(cls, settings: DetectorSettings, slides_back: int = 0) -> "Span":
+        """A tick's last window, or the one that starts ``slides_back`` earlier."""
+        return cls(-slides_back, settings.windows_per_tick - 1 - slides_back)
 
-def sample_columns() -> list[Column | str]:
-    """What a window's statistics tell about its sample, given the window's merged summary."""
-    return ["quotes", "prices", "low_price", "high_price", *mean_and_deviation()]
 
+def with_slide(ticks: DataFrame, time: str, slide_seconds: int) -> DataFrame:
+    """Add the number of the ``slide`` in which ``time`` lies."""
+    return ticks.withColumn("slide", period_number(time, slide_seconds))
 
-def window_stats(
-    ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
-) -> DataFrame:
-    """One row per symbol and window that holds a tick: its bounds and ``sample_columns``."""
-    slides = ticks.groupBy("symbol", window_start(time, settings).alias("slide")).agg(
-        F.count("*").alias("quotes"), *moments_of(F.col("price"))
-    )
+
+def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
+    """One row per symbol and ``slide`` that holds a tick.
+
+    It has the slide's own ``low_price`` and ``high_price``, and a struct of ``sample_statistics``
+    for each of the named ``spans``.
+    """
+    summaries = ticks.groupBy("slide", "symbol").agg(*moments_of(F.col("price")))
+    before = max(0, *(-span.first for span in spans.values()))
+    after = max(0, *(span.last for span in spans.values()))
+    in_order = Window.partitionBy("symbol", "block").orderBy("slide")
+    merged = {
+        name: F.struct(*merged_moments(in_order.rangeBetween(*span))) for name, span in spans.items()
+    }
+    windows = [F.struct(*sample_statistics(F.col(name).getField)).alias(name) for name in spans]
     return (
-        slides.withColumn("window_start", F.explode(window_starts("slide", settings)))
-        .groupBy("symbol", "window_start", _window_end(settings))
-        .agg(F.sum("quotes").alias("quotes"), *merged_moments())
-        .select("symbol", "window_start", "window_end", *sample_columns())
+        overlapping_blocks(summaries, "slide", _SLIDES_PER_BLOCK, before, after)
+        .withColumns(merged)
+        .where("in_own_block")
+        .select("slide", "symbol", "low_price", "high_price", *windows)
     )
 
 
-def with_verdict(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Add ``z_score`` and ``is_anomaly`` to ticks that carry their window's statistics."""
-    score = z_score(F.col("price"), F.col("avg_price"), F.col("stddev_price"))
-    scored = pairs.withColumn("z_score", score)
-    return scored.withColumn("is_anomaly", reaches(F.col("z_score"), threshold))
+def with_windows(
+    ticks: DataFrame,
+    time: str,
+    slide_seconds: int,
+    spans: Mapping[str, Span],
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``slide`` and a struct of ``sample_statistics`` for each of the named ``spans``.
 
+    To score only some ticks, pass the full set from which the statistics are taken as ``sample``.
+    """
+    sample = with_slide(ticks if sample is None else sample, time, slide_seconds)
+    windows = slide_windows(sample, spans).select("slide", "symbol", *spans)
+    return with_slide(ticks, time, slide_seconds).join(windows, ["slide", "symbol"], "left")
 
-def score_in_every_window(
-    ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
-) -> DataFrame:
-    """Each tick once per window that holds it, with that window's statistics and verdict."""
-    placed = ticks.withColumn("window_start", F.explode(window_starts(time, settings)))
-    pairs = placed.join(window_stats(ticks, time, settings), ["symbol", "window_start"])
-    return with_verdict(pairs, settings.threshold)
 
+def score_in(window: str, price: str = "price") -> Column:
+    """The z-score of ``price`` by the statistics in the struct ``window``."""
+    return z_score(F.col(price), F.col(window)["avg_price"], F.col(window)["stddev_price"])
 
-def pair_with_window(
-    ticks: DataFrame, time: str, settings: DetectorSettings, sample: DataFrame, slides_back: int
-) -> DataFrame:
-    """Each tick with the statistics of ``sample`` in the window ``slides_back`` before its last."""
-    placed = ticks.withColumn("window_start", window_start(time, settings, slides_back))
-    return placed.join(window_stats(sample, time, settings), ["symbol", "window_start"])
+
+def with_verdict(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Add ``z_score`` and ``is_anomaly`` to ticks that carry the statistics of a ``window``."""
+    scored = pairs.withColumn("z_score", score_in("window"))
+    return scored.withColumn("is_anomaly", reaches(F.col("z_score"), threshold))
 
 
 def score_ticks(
@@ -78,14 +96,59 @@ def score_ticks(
     settings: DetectorSettings = DEFAULT_DETECTOR,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Each tick once, with the statistics and the standing verdict of its last window.
+    """Each tick with its last ``window`` and its standing verdict."""
+    spans = {"window": Span.of(settings)}
+    pairs = with_windows(ticks, time, settings.slide_seconds, spans, sample)
+    return with_verdict(pairs, settings.threshold)
 
-    To score only some ticks, pass the full set from which the statistics are taken as ``sample``.
+
+def score_slides(
+    ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Each symbol's occupied slides, with their ``window``, ``flagged_up`` and ``flagged_down``.
+
+    A slide holds a flagged tick exactly when one of its extremes is flagged, so this needs no join.
     """
-    sample = ticks if sample is None else sample
-    pairs = pair_with_window(ticks, time, settings, sample, slides_back=0)
-    return with_verdict(pairs, settings.threshold)
+    ticks = with_slide(ticks, time, settings.slide_seconds)
+    up = score_in("window", "high_price") >= settings.threshold
+    down = score_in("window", "low_price") <= -settings.threshold
+    return slide_windows(ticks, {"window": Span.of(settings)}).withColumns(
+        {"flagged_up": up.eqNullSafe(True), "flagged_down": down.eqNullSafe(True)}
+    )
 
 
-def _window_end(settings: DetectorSettings) -> Column:
-    return plus_seconds("window_start", settings.window_seconds).alias("window_end")
+def flagged_ticks(
+    ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
+) -> DataFrame:
+    """The anomalies among ``score_ticks``, found by joining only the few slides that hold one."""
+    slides = score_slides(ticks, time, settings).where(F.col("flagged_up") | F.col("flagged_down"))
+    pairs = with_slide(ticks, time, settings.slide_seconds).join(
+        slides.select("slide", "symbol", "window"), ["slide", "symbol"]
+    )
+    return with_verdict(pairs, settings.threshold).where("is_anomaly")
+
+
+def with_all_windows(ticks: DataFrame, time: str, settings: DetectorSettings) -> DataFrame:
+    """Add ``windows``: the statistics of all windows that hold a tick, beginning with its last."""
+    spans = {f"back_{n}": Span.of(settings, n) for n in range(settings.windows_per_tick)}
+    pairs = with_windows(ticks, time, settings.slide_seconds, spans)
+    return pairs.withColumn("windows", F.array(*spans)).drop(*spans)
+
+
+def score_in_every_window(
+    ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Each tick once per ``window`` that holds it, with that window's bounds and verdict."""
+    each_window = F.posexplode_outer("windows").alias("slides_back", "window")
+    pairs = with_all_windows(ticks, time, settings).select(*ticks.columns, "slide", each_window)
+    bounds = window_bounds(F.col("slide") - F.col("slides_back"), settings)
+    return with_verdict(pairs.select("*", *bounds), settings.threshold)
+
+
+def window_bounds(first_slide: Column, settings: DetectorSettings) -> list[Column]:
+    """``window_start`` and ``window_end`` of the window that begins with ``first_slide``."""
+    next_slide = first_slide + settings.windows_per_tick
+    return [
+        period_start(first_slide, settings.slide_seconds).alias("window_start"),
+        period_start(next_slide, settings.slide_seconds).alias("window_end"),
+    ]

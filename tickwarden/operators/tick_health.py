@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import (
+    DAY,
+    HOUR,
     MINUTE,
     exchange_shifted,
     is_known_zone,
+    period_number,
     seconds_between,
     utc_date,
 )
 from tickwarden.operators.markets import by_market
-from tickwarden.operators.ordered import SlicedOrder, first_in_run, running_max
+from tickwarden.operators.ordered import SlicedOrder, cut_points, first_in_run, running_max
 from tickwarden.operators.ticks import clean_ticks, keyed_ticks, traded_ticks
 
 DELAY_FRACTIONS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -49,17 +52,13 @@ def late_ticks(archive: DataFrame, lateness_seconds: int = 60) -> DataFrame:
     A tick is late when it is more than the allowance behind the greatest time that arrived strictly
     before it. Simultaneous arrivals are ordered by their own time, so none makes another late.
     """
-    usable = archive.where(F.col("quote_time").isNotNull() & is_known_zone(F.col("zone_name")))
-    shifted = exchange_shifted(F.col("quote_time"), F.col("zone_name"))
-    both_clocks = F.array(F.unix_seconds("quote_time"), F.unix_seconds(shifted))
-    readings = usable.select(
-        "zone_name", "received_at", "tick_id", F.posexplode(both_clocks).alias("clock", "time")
-    )
-    order = SlicedOrder.balanced(readings, ["clock"], ["received_at", "time", "tick_id"])
+    arrival = ["received_at", "time", "tick_id"]
+    hourly = SlicedOrder(["clock"], arrival, period_number("received_at", HOUR))
+    order = hourly.balanced(_clock_readings(cut_points(archive)))
     is_late = F.col("newest") - F.col("time") > lateness_seconds
     on_true_clock = F.col("clock") == 0
     return (
-        order.scan(readings, newest=running_max(F.col("time")))
+        order.scan(_clock_readings(archive), newest=running_max(F.col("time")))
         .groupBy("zone_name", utc_date("received_at").alias("received_day"))
         .agg(
             F.count_if(on_true_clock).alias("ticks"),
@@ -79,8 +78,9 @@ def frozen_runs(archive: DataFrame, min_seconds: int = 120) -> DataFrame:
         F.col("quote_time").alias("ended_at"),
         F.lit(1).alias("ticks"),
     )
-    order = SlicedOrder.balanced(ticks, ["symbol"], ["started_at", "first_tick_id"])
-    runs = order.runs(
+    day = period_number("started_at", DAY)
+    daily = SlicedOrder(["symbol"], ["started_at", "first_tick_id"], day)
+    runs = daily.balanced(cut_points(ticks)).runs(
         ticks,
         lambda before: F.col("price") == before("price"),
         {
@@ -118,7 +118,7 @@ def reconcile(stored: DataFrame, archive: DataFrame) -> DataFrame:
 
     Both sides meet in a single aggregation by key, which also picks the last arrival.
     """
-    key = ("symbol", "quote_time")
+    key = ("quote_time", "symbol")
     values = F.struct("price", "zone_name", "percent_change")
     arrival = F.struct("received_at", "tick_id").alias("arrival")
     both = stored.select(*key, values.alias("stored")).unionByName(
@@ -170,3 +170,13 @@ def distinct_counts(archive: DataFrame, precision: int = 15) -> DataFrame:
         )
         .drop("start")
     )
+
+
+def _clock_readings(archive: DataFrame) -> DataFrame:
+    """Each tick's ``time`` twice: on the true ``clock``, numbered 0, and on the shifted one."""
+    usable = archive.where(F.col("quote_time").isNotNull() & is_known_zone("zone_name"))
+    shifted = exchange_shifted(F.col("quote_time"), F.col("zone_name"))
+    both_clocks = F.array(F.unix_seconds("quote_time"), F.unix_seconds(shifted))
+    return usable.select(
+        "zone_name", "received_at", "tick_id", F.posexplode(both_clocks).alias("clock", "time")
+    )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import exchange_shifted, is_known_zone
+from tickwarden.functions.clock import DAY, exchange_shifted, is_known_zone, period_number
 from tickwarden.functions.numbers import finite_or_null, is_finite
+from tickwarden.operators.ordered import SlicedOrder, cut_points
 
 TICK_ORDER = ("quote_time", "tick_id")
 
@@ -34,7 +35,7 @@ def as_quote_ticks(archive: DataFrame) -> DataFrame:
     """Archived ticks with a known zone, in the shape that the detector reads from messages."""
     return (
         clean_ticks(archive)
-        .where(is_known_zone(F.col("zone_name")))
+        .where(is_known_zone("zone_name"))
         .select(
             "tick_id",
             "symbol",
@@ -46,6 +47,12 @@ def as_quote_ticks(archive: DataFrame) -> DataFrame:
     )
 
 
+def tick_order(archive: DataFrame) -> SlicedOrder:
+    """The order of each symbol's ticks, in slices of a day, or less where a day is crowded."""
+    daily = SlicedOrder(["symbol"], TICK_ORDER, period_number("quote_time", DAY))
+    return daily.balanced(cut_points(archive))
+
+
 def of_first_tick(column: str) -> Column:
     """Aggregate: ``column`` of the group's first tick."""
     return F.min_by(column, F.struct(*TICK_ORDER))

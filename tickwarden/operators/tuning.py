@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import DAY, MINUTE, period_number, utc_date
-from tickwarden.functions.moments import mean_and_deviation, merged_moments, moments_of
+from tickwarden.functions.clock import MINUTE, utc_date
 from tickwarden.functions.numbers import reaches, z_score
-from tickwarden.operators.ordered import overlapping_blocks
-from tickwarden.operators.scoring import score_ticks, window_stats
+from tickwarden.operators.scoring import Span, score_in, score_ticks, with_all_windows, with_windows
 from tickwarden.operators.ticks import clean_ticks, ticks_with_finite
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 
@@ -24,87 +22,47 @@ def threshold_sweep(
     A tick is part of its own sample of n prices, so its score is at most ``(n - 1) / sqrt(n)``.
     All settings share one summary per minute and one join with the ticks.
     """
-    minute = period_number("quote_time", MINUTE).alias("minute")
-    ticks = ticks_with_finite(archive, "price").select("symbol", minute, "price")
-    summaries = ticks.groupBy("symbol", "minute").agg(*moments_of(F.col("price")))
-    in_order = Window.partitionBy("symbol", "block").orderBy("minute")
-    samples = [
-        F.struct(
+    spans = {f"over_{length}": Span(0, length - 1) for length in window_minutes}
+
+    def tally(length: int, threshold: int) -> Column:
+        window = f"over_{length}"
+        prices = F.col(window)["prices"]
+        return F.struct(
             F.lit(length).alias("window_minutes"),
-            *merged_moments(in_order.rangeBetween(0, length - 1)),
-        )
-        for length in window_minutes
-    ]
-    windows = (
-        overlapping_blocks(summaries, "minute", DAY // MINUTE, after=max(window_minutes) - 1)
-        .withColumn("samples", F.array(*samples))
-        .where("in_own_block")
-        .select("symbol", "minute", "samples")
-    )
-    scored = (
-        ticks.join(windows, ["symbol", "minute"])
-        .select("symbol", "price", F.inline_outer("samples"))
-        .select("symbol", "window_minutes", "price", "prices", *mean_and_deviation())
-        .withColumns(
-            {
-                "z_score": z_score(F.col("price"), F.col("avg_price"), F.col("stddev_price")),
-                "ceiling": (F.col("prices") - 1) / F.sqrt("prices"),
-            }
-        )
-    )
-    tallies = [
-        F.struct(
             F.lit(threshold).alias("threshold"),
             F.count("*").alias("ticks"),
-            F.count_if(F.col("ceiling") >= threshold).alias("reachable"),
-            F.count_if(reaches(F.col("z_score"), threshold)).alias("flagged"),
+            F.count_if((prices - 1) / F.sqrt(prices) >= threshold).alias("reachable"),
+            F.count_if(reaches(score_in(window), threshold)).alias("flagged"),
         )
-        for threshold in thresholds
-    ]
+
+    tallies = [tally(length, threshold) for length in window_minutes for threshold in thresholds]
     return (
-        scored.groupBy("symbol", "window_minutes")
+        with_windows(ticks_with_finite(archive, "price"), "quote_time", MINUTE, spans)
+        .groupBy("symbol")
         .agg(F.array(*tallies).alias("tallies"))
-        .select("symbol", "window_minutes", F.inline("tallies"))
+        .select("symbol", F.inline("tallies"))
     )
 
 
 def verdict_stability(
     archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:
-    """Per symbol and day: ticks flagged by any, by all and by the last of their windows.
-
-    The windows are gathered per slide first, so the ticks are joined once and never multiplied.
-    """
-    ticks = clean_ticks(archive)
-    first_slide = period_number("window_start", settings.slide_seconds)
-    slides = F.sequence(first_slide, first_slide + settings.windows_per_tick - 1)
-    age = F.col("slide") - first_slide
-    ages = range(settings.windows_per_tick)
-    covering = (
-        window_stats(ticks, "quote_time", settings)
-        .withColumn("slide", F.explode(slides))
-        .groupBy("symbol", F.timestamp_seconds(F.col("slide") * settings.slide_seconds).alias("at"))
-        .agg(
-            *[F.max(F.when(age == n, F.col("avg_price"))).alias(f"mean_{n}") for n in ages],
-            *[F.max(F.when(age == n, F.col("stddev_price"))).alias(f"stddev_{n}") for n in ages],
-        )
-        .withColumn("slide", period_number("at", settings.slide_seconds))
-    )
+    """Per symbol and day: ticks flagged by any, by all and by the last of their windows."""
 
-    def flagged_by(n: int) -> Column:
-        score = z_score(F.col("price"), F.col(f"mean_{n}"), F.col(f"stddev_{n}"))
+    def flagged_by(window: Column) -> Column:
+        score = z_score(F.col("price"), window["avg_price"], window["stddev_price"])
         return reaches(score, settings.threshold)
 
+    flags = [flagged_by(F.col("windows")[n]) for n in range(settings.windows_per_tick)]
     return (
-        ticks.withColumn("slide", period_number("quote_time", settings.slide_seconds))
-        .join(covering, ["symbol", "slide"])
-        .withColumn("votes", sum(flagged_by(n).cast("int") for n in ages))
+        with_all_windows(clean_ticks(archive), "quote_time", settings)
+        .withColumn("votes", sum(flag.cast("int") for flag in flags))
         .groupBy("symbol", utc_date("quote_time").alias("day"))
         .agg(
             F.count("*").alias("ticks"),
             F.count_if(F.col("votes") > 0).alias("flagged_any"),
-            F.count_if(F.col("votes") == len(ages)).alias("flagged_all"),
-            F.count_if(flagged_by(0)).alias("flagged_last"),
+            F.count_if(F.col("votes") == len(flags)).alias("flagged_all"),
+            F.count_if(flags[0]).alias("flagged_last"),
         )
         .withColumn("withdrawn", F.col("flagged_any") - F.col("flagged_last"))
     )

@@ -10,13 +10,13 @@ from tickwarden.operators.ticks import clean_ticks
 from tickwarden.plans.scratch import new_keyed_table
 from tickwarden.settings import DEFAULT_DETECTOR
 from tickwarden.sinks.layouts import TICK_FLAGS, VERDICT_ORDER, VERDICTS
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_documents, read_table, read_tables
 from tickwarden.storage import materialize
 
 
 def tick_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per key of the quote messages: what the streaming detector ends up storing."""
-    parsed = parse_ticks(read_table(spark, data_dir, "quote_messages")).select(*TICK_COLUMNS)
+    parsed = parse_ticks(read_documents(spark, data_dir, "quote_messages")).select(*TICK_COLUMNS)
     scored = score_ticks(materialize(parsed, "ticks"), DEFAULT_DETECTOR.clock)
     return VERDICTS.one_row_per_key(scored, VERDICT_ORDER)
 
@@ -45,8 +45,8 @@ def tick_window_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start",
         "window_end",
         "symbol",
-        "avg_price",
-        "stddev_price",
+        "window.avg_price",
+        "window.stddev_price",
         "z_score",
         "is_anomaly",
     )
@@ -54,28 +54,30 @@ def tick_window_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's flagged ticks, numbered from the newest."""
-    return anomalies.anomaly_feed(_scored(spark, data_dir), read_table(spark, data_dir, "markets"))
+    archive, markets = read_tables(spark, data_dir, "tick_archive", "markets")
+    return anomalies.anomaly_feed(anomalies.find_anomalies(archive), markets)
 
 
 def anomaly_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick and anomaly counts by market, local day and symbol, with subtotals."""
-    return anomalies.market_rollup(_scored(spark, data_dir), read_table(spark, data_dir, "markets"))
+    archive, markets = read_tables(spark, data_dir, "tick_archive", "markets")
+    return anomalies.market_rollup(archive, anomalies.find_anomalies(archive), markets)
 
 
 def market_wide_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a quarter or more of a market's quoted symbols are flagged together."""
-    return anomalies.market_shocks(_scored(spark, data_dir), read_table(spark, data_dir, "markets"))
+    return anomalies.market_shocks(*read_tables(spark, data_dir, "tick_archive", "markets"))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: a symbol's flags that follow each other within five minutes."""
-    return anomalies.episodes(_scored(spark, data_dir))
+    return anomalies.episodes(anomalies.find_anomalies(read_table(spark, data_dir, "tick_archive")))
 
 
 def anomaly_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price before and after each anomaly, which tells a passing spike from a lasting move."""
     archive = read_table(spark, data_dir, "tick_archive")
-    return anomalies.aftermath(anomalies.score_archive(archive), archive)
+    return anomalies.aftermath(archive, anomalies.find_anomalies(archive))
 
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,4 @@ def anomaly_verdict_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's precision and recall on the labelled ticks, per symbol."""
-    labels = read_table(spark, data_dir, "tick_labels")
-    return tuning.label_evaluation(read_table(spark, data_dir, "tick_archive"), labels)
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.score_archive(read_table(spark, data_dir, "tick_archive"))
+    return tuning.label_evaluation(*read_tables(spark, data_dir, "tick_archive", "tick_labels"))

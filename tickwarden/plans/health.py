@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.operators import message_health, poll_health, tick_health
 from tickwarden.operators.quotes import parse_ticks
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_documents, read_table
 
 
 def market_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in raw quotes per day, which a fixed schema would not show."""
-    return message_health.schema_drift(read_table(spark, data_dir, "quote_messages"))
+    return message_health.schema_drift(read_documents(spark, data_dir, "quote_messages"))
 
 
 def percent_change_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes whose percent change contradicts their own price and previous close."""
-    ticks = parse_ticks(read_table(spark, data_dir, "quote_messages"))
+    ticks = parse_ticks(read_documents(spark, data_dir, "quote_messages"))
     return message_health.change_mismatches(ticks)
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickwarden.jobs import indicators as jobs
 from tickwarden.operators import economy, indicators
-from tickwarden.operators.anomalies import market_totals, score_archive
+from tickwarden.operators.anomalies import find_anomalies, market_totals
 from tickwarden.operators.arrivals import arrival_batches
 from tickwarden.plans.scratch import new_append_table, new_keyed_table
 from tickwarden.sinks.layouts import CURRENT_INDICATORS
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_documents, read_table, read_tables
 
 # The ids of GDP and of yearly CPI inflation, in percent, in the landed indicator catalog.
 GDP_ID = "AC.GDP.FULL.CU"
@@ -81,9 +81,9 @@ def gdp_cpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's anomaly counts beside its country's latest GDP and inflation."""
-    scored = score_archive(read_table(spark, data_dir, "tick_archive"))
+    archive, markets = read_tables(spark, data_dir, "tick_archive", "markets")
     return economy.with_latest_figures(
-        market_totals(scored, read_table(spark, data_dir, "markets")),
+        market_totals(archive, find_anomalies(archive), markets),
         _gdp_and_cpi(spark, data_dir),
         read_table(spark, data_dir, "countries"),
         GDP_ID,
@@ -92,7 +92,7 @@ def market_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "indicator_responses")
+    return read_documents(spark, data_dir, "indicator_responses")
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

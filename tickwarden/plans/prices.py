@@ -8,7 +8,7 @@ from tickwarden.jobs.ticks import store_bars
 from tickwarden.operators import comovement, panels, prices, risk, sessions
 from tickwarden.operators.quotes import parse_ticks
 from tickwarden.plans.scratch import new_append_table
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_documents, read_table, read_tables
 
 
 def dashboard_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def dashboard_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's traded volume per five minutes."""
-    return panels.volume_series(parse_ticks(read_table(spark, data_dir, "quote_messages")))
+    return panels.volume_series(parse_ticks(read_documents(spark, data_dir, "quote_messages")))
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +95,5 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.factor_loadings(prices.minute_returns(archive), markets)
 
 
-def _archive_and_markets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "tick_archive"), read_table(spark, data_dir, "markets")
+def _archive_and_markets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "tick_archive", "markets")

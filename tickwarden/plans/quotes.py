@@ -9,7 +9,7 @@ from tickwarden.operators.quotes import QUOTE_ORIGIN, decode_unchecked
 from tickwarden.plans.scratch import new_append_table, new_keyed_table
 from tickwarden.sinks.layouts import TICKS
 from tickwarden.sources.streams import FolderTopic
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_documents, read_table
 from tickwarden.storage import scratch_folder
 
 
@@ -22,14 +22,14 @@ def market_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_tick_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tick table extracted from the raw messages."""
     table = new_append_table(spark)
-    jobs.extract_ticks(read_table(spark, data_dir, "quote_messages"), table)
+    jobs.extract_ticks(read_documents(spark, data_dir, "quote_messages"), table)
     return table.read()
 
 
 def quote_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined messages and quotes, which the detector would silently lose."""
     table = new_append_table(spark)
-    jobs.quarantine_rejects(read_table(spark, data_dir, "quote_messages"), table)
+    jobs.quarantine_rejects(read_documents(spark, data_dir, "quote_messages"), table)
     return table.read().select(*QUOTE_ORIGIN, "reason", "payload_bytes")
 
 

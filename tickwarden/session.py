@@ -3,21 +3,29 @@
 The operators themselves work in any session: none depends on its time zone or ANSI mode.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _COMMON = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where the following step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where the smaller side's partitions prove to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Unlike the legacy default, this type has statistics by which time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
-_SINGLE_MACHINE = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # Without Hadoop's native library the default manager forks several processes per state file.
+# Without Hadoop's native library the default manager forks several processes per state file.
+_SINGLE_MACHINE_STREAMS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -30,13 +38,44 @@ def submitted_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_COMMON).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine, for development and tests."""
-    return (
+    spark = (
         SparkSession.builder.appName("tickwarden")
         .master(f"local[{cores}]")
-        .config(map=_COMMON | _SINGLE_MACHINE)
-        .config("spark.sql.shuffle.partitions", cores)
+        .config(map=_COMMON)
         .config("spark.driver.memory", memory)
+        .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()
     )
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions of a new stream: as configured, or on a single machine one per core."""
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start on a single machine fitting values for what the session leaves unset.
+
+    Every state partition costs files in every batch, and adaptive execution cannot merge them.
+    """
+    wanted = {_SHUFFLE_PARTITIONS: str(stream_partitions(spark)), **_SINGLE_MACHINE_STREAMS}
+    unset = [key for key in wanted if is_single_machine(spark) and not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

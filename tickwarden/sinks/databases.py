@@ -78,7 +78,7 @@ class AppendDatabaseTable:
     """A database table, created by the first append."""
 
     database: Database
-    name: str = "historical_gdp_cpi_data"
+    name: str
 
     def append(self, rows: DataFrame) -> None:
         self.database.write(rows, self.name, "append")
@@ -95,8 +95,8 @@ class KeyedDatabaseTable:
     """
 
     database: Database
+    name: str
     layout: TableLayout
-    name: str = "stock_data"
     text_length: int = 255
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:

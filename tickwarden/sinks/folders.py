@@ -101,7 +101,7 @@ class KeyedFolderTable:
 
     def _merged(self, folders: list[str]) -> DataFrame:
         newest_last = [*self.layout.version, "commit"]
-        return greatest_per_key(self._scan(folders), self.layout.key, newest_last)
+        return greatest_per_key(self._scan(folders), self.layout.sort_key, newest_last)
 
 
 @dataclass(frozen=True)

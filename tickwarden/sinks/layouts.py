@@ -37,6 +37,11 @@ class TableLayout:
     def schema(self) -> T.StructType:
         return T.StructType.fromDDL(self.ddl)
 
+    @property
+    def sort_key(self) -> list[str]:
+        """The key with its time first, which sorts faster than text and keeps files in time order."""
+        return sorted(self.key, key=lambda name: name != self.time)
+
     def one_row_per_key(self, batch: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Reduce ``batch`` to the table's columns, keeping each key's greatest row by ``order``.
 
@@ -44,7 +49,7 @@ class TableLayout:
         """
         schema = self.schema
         values = [name for name in schema.names if name not in self.key]
-        winners = greatest_per_key(batch, self.key, [*self.version, *order, *values])
+        winners = greatest_per_key(batch, self.sort_key, [*self.version, *order, *values])
         return winners.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
@@ -75,8 +80,8 @@ VERDICTS = TableLayout(
     time="timestamp",
 )
 
-# Which scored row of a key is stored. Windows close in order, so a stream ends on the same row.
-VERDICT_ORDER = ("timestamp_utc", "price", "percent_change", "window_start")
+# Which of a key's ticks is stored. Windows close in order, so a stream ends on the same one.
+VERDICT_ORDER = ("timestamp_utc", "price", "percent_change")
 
 LEARNED_VERDICTS = TableLayout(
     "symbol string, price double, timestamp timestamp, percent_change double, score double, "

@@ -1,4 +1,4 @@
-"""The markets and indicators that the jobs follow unless they are given others."""
+"""The markets, indicators and names that the jobs use unless they are given others."""
 
 from collections.abc import Iterable
 
@@ -19,6 +19,11 @@ MARKETS = (
 COUNTRIES = ("US", "CN", "DE", "JP", "IN")
 INDICATORS = ("FP.CPI.TOTL.ZG", "NY.GDP.MKTP.CD")
 
+# The names under which existing consumers and dashboards expect the topic and the tables.
+QUOTE_TOPIC = "stock_data"
+VERDICT_TABLE = "stock_data"
+HISTORY_TABLE = "historical_gdp_cpi_data"
+
 
 def default_markets(spark: SparkSession) -> DataFrame:
     """The default market registry."""

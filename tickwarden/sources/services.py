@@ -1,0 +1,108 @@
+"""Asking the quote and the statistics service, with the requests spread over the executors.
+
+The answers come back unchecked, in the shape of the landed tables. Evaluating a frame sends its
+requests, so write it once and let the jobs read the written table. When to ask is up to the
+caller's scheduler.
+"""
+
+import time
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickwarden.operators.markets import gate_polls, listings
+from tickwarden.settings import DEFAULT_YEARS, YearRange
+
+_ANSWER = "status_code int, body string, answered_micros bigint"
+
+
+@dataclass(frozen=True)
+class Service:
+    """An HTTP service.
+
+    Attributes:
+        url: The address, with a ``{placeholder}`` for each parameter of a request.
+        headers: Sent with every request, such as an access key.
+        timeout_seconds: After this long, a request is recorded without status and body.
+        connections: The number of requests under way at a time.
+    """
+
+    url: str
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    timeout_seconds: float = 10
+    connections: int = 8
+
+    def get(self, parameters: Mapping[str, object]) -> tuple[int | None, str | None]:
+        """The status and body of one request; both None if no answer came."""
+        escaped = {name: quote(str(value), safe="") for name, value in parameters.items()}
+        request = Request(self.url.format_map(escaped), headers=dict(self.headers))
+        try:
+            with _open(request, self.timeout_seconds) as answer:
+                return answer.status, answer.read().decode(errors="replace")
+        except (OSError, HTTPException):
+            return None, None
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """Send each row as a request, adding ``status_code``, ``body`` and ``answered_at``."""
+
+        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            added = [("status_code", "int32"), ("body", "string"), ("answered_micros", "int64")]
+            for batch in batches:
+                schema = pa.schema([*batch.schema, *added])
+                for parameters in batch.to_pylist():
+                    values = (*parameters.values(), *self.get(parameters), time.time_ns() // 1000)
+                    yield pa.record_batch([[value] for value in values], schema=schema)
+
+        answers = requests.repartition(self.connections).mapInArrow(
+            answer_all, f"{requests.schema.toDDL()}, {_ANSWER}"
+        )
+        answered_at = F.timestamp_micros("answered_micros").alias("answered_at")
+        return answers.select(*requests.columns, "status_code", "body", answered_at)
+
+
+def poll_quotes(service: Service, markets: DataFrame, now: Column | None = None) -> DataFrame:
+    """One ``QUOTE_POLLS`` row for each symbol whose market is open ``now``.
+
+    The service's address takes ``{symbol}``.
+    """
+    polled_at = (F.current_timestamp() if now is None else now).alias("polled_at")
+    listed = listings(markets).select("symbol", polled_at)
+    due = gate_polls(listed, markets).select("symbol").distinct()
+    return (
+        service.ask(due)
+        .select("symbol", polled_at, "status_code", "body")
+        .select(F.xxhash64("symbol", "polled_at").alias("poll_id"), "*")
+    )
+
+
+def fetch_indicators(
+    service: Service, pairs: DataFrame, years: YearRange = DEFAULT_YEARS
+) -> DataFrame:
+    """One ``INDICATOR_RESPONSES`` row for each country and indicator in ``pairs``.
+
+    The service's address takes ``{country}``, ``{indicator_id}``, ``{first}`` and ``{last}`` year.
+    """
+    series = ("country", "indicator_id")
+    requests = pairs.select(*series, F.lit(years.first), F.lit(years.last))
+    return service.ask(requests.toDF(*series, "first", "last")).select(
+        F.xxhash64(*series, "answered_at").alias("response_id"),
+        *series,
+        F.col("answered_at").alias("fetched_at"),
+        "status_code",
+        "body",
+    )
+
+
+def _open(request: Request, timeout_seconds: float):
+    """The service's answer, also if it has an error status."""
+    try:
+        return urlopen(request, timeout=timeout_seconds)
+    except HTTPError as answer:
+        return answer

@@ -5,16 +5,19 @@ time ``received_at`` at which it came in.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickwarden.sources import schemas
+from tickwarden.sources import defaults, schemas
 from tickwarden.storage import SharedPath
 
+# From this much input per core on, the files' own splits keep all cores busy.
+_BYTES_PER_CORE = 16 * 1024**2
+
 
 class StreamSource(Protocol):
     """Anything a streaming job can read."""
@@ -48,6 +51,8 @@ class FolderSource:
         max_files_per_batch: Rate limit of a stream.
         from_latest: Skip what the folder holds when a job first attaches, and tolerate files that
             expire before they are read.
+        spread: Deal the rows out to all cores if the files are too small to occupy them. JSON
+            compresses so well that a single Parquet row group can take minutes to parse.
     """
 
     path: str
@@ -56,11 +61,12 @@ class FolderSource:
     nested: bool = False
     max_files_per_batch: int | None = None
     from_latest: bool = False
+    spread: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that has landed so far."""
         reader = spark.read.option("recursiveFileLookup", self.nested)
-        return reader.load(self.path, self.file_format, self.schema)
+        return self._dealt_out(reader.load(self.path, self.file_format, self.schema))
 
     def read_stream(self, spark: SparkSession, checkpoint: str, throttled: bool) -> DataFrame:
         options = {"recursiveFileLookup": self.nested, "ignoreMissingFiles": self.from_latest}
@@ -68,7 +74,14 @@ class FolderSource:
             options["maxFilesPerTrigger"] = self.max_files_per_batch
         rows = spark.readStream.load(self._pattern(spark), self.file_format, self.schema, **options)
         if self.from_latest:
-            return rows.where(_landed_at() > self._attached_at(spark, checkpoint))
+            rows = rows.where(_landed_at() > self._attached_at(spark, checkpoint))
+        return self._dealt_out(rows)
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if self.spread and SharedPath(spark, self.path).size() < cores * _BYTES_PER_CORE:
+            return rows.repartition(cores)
         return rows
 
     def _pattern(self, spark: SparkSession) -> str:
@@ -82,7 +95,7 @@ class FolderSource:
         """The folder's newest position when the job first ran; restarts keep to it."""
         position = SharedPath(spark, checkpoint) / "attached_at"
         if not position.exists():
-            newest = self.read(spark).agg(F.max(_landed_at())).first()[0]
+            newest = replace(self, spread=False).read(spark).agg(F.max(_landed_at())).first()[0]
             position.write_text(str(newest or 0))
         return int(position.read_text())
 
@@ -123,7 +136,7 @@ class KafkaTopic:
     """
 
     servers: str
-    name: str = "stock_data"
+    name: str = defaults.QUOTE_TOPIC
     from_latest: bool = True
     max_offsets_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -1,5 +1,7 @@
 """The landed tables of a data folder: one Parquet file or folder ``<name>.parquet`` for each."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.sources.schemas import LANDED_TABLES
@@ -11,6 +13,21 @@ def landed_source(data_dir: str, name: str) -> FolderSource:
     return FolderSource(f"{data_dir.rstrip('/')}/{name}.parquet", LANDED_TABLES[name])
 
 
+def landed_documents(data_dir: str, name: str) -> FolderSource:
+    """Like ``landed_source``, for a reader that goes on to parse the table's JSON."""
+    return replace(landed_source(data_dir, name), spread=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the landed table ``name`` with its declared schema."""
     return landed_source(data_dir, name).read(spark)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan several landed tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for a reader that goes on to parse the table's JSON."""
+    return landed_documents(data_dir, name).read(spark)

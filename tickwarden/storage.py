@@ -1,15 +1,19 @@
 """Access to the cluster's shared file system, and scratch space on it.
 
-Nothing in the library deletes or overwrites a file. Scratch folders stay in place because lazily
-evaluated results still read from them; expire them with the storage's own retention policy.
+Scratch folders stay in place because lazily evaluated results still read from them; expire them
+with the storage's own retention policy.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.session import is_single_machine
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,6 +53,10 @@ class SharedPath:
         if not self._file_system().rename(self._path(), target._path()):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete a file or folder that the caller has itself created in this run."""
+        self._file_system().delete(self._path(), True)
+
     def write_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         folder = SharedPath(self.spark, self._path().getParent().toString())
@@ -91,12 +99,22 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` cached while it is in use. Its lineage stays, so a lost block is recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwarden-"))
     return context.getCheckpointDir()

@@ -1,10 +1,12 @@
 """What people are told about the detector's verdicts: alerts, notifications and the audit log."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.text import audit_text
+from tickwarden.functions.text import audit_opening, audit_text
 from tickwarden.operators.alerts import alerts_for, with_cooldown
 from tickwarden.operators.quotes import TICK_COLUMNS
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
@@ -12,9 +14,12 @@ from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.sinks.folders import BatchLog
 from tickwarden.sinks.layouts import VERDICT_ORDER, VERDICTS, KeyedTable
 from tickwarden.sources.streams import StreamSource
-from tickwarden.streaming.detector import tick_stream
-from tickwarden.streaming.runtime import Batch, StreamRun
-from tickwarden.streaming.windows import final_verdicts, provisional_verdicts
+from tickwarden.storage import cached
+from tickwarden.streaming.detector import parsed_once, tick_stream
+from tickwarden.streaming.runtime import StreamRun
+from tickwarden.streaming.windows import Closing, deliver_closings
+
+PAUSE_SECONDS = 300
 
 
 def alert_log(spark: SparkSession, folder: str) -> BatchLog:
@@ -34,13 +39,14 @@ def start_alerts(
     log: BatchLog,
     settings: DetectorSettings = DEFAULT_DETECTOR,
 ) -> StreamingQuery:
-    """Log an alert for each key whose standing verdict is an anomaly; provisional ones raise none."""
-    scored = final_verdicts(run, tick_stream(run, messages), settings.clock, settings)
+    """Log an alert for each key whose standing verdict is an anomaly, never a provisional one."""
 
-    def log_alerts(batch: Batch) -> None:
-        log.append(alerts_for(VERDICTS.one_row_per_key(batch.rows, VERDICT_ORDER)), batch.id)
+    def log_alerts(closing: Closing) -> None:
+        verdicts = VERDICTS.one_row_per_key(closing.final_verdicts(), VERDICT_ORDER)
+        log.append(alerts_for(verdicts), closing.batch_id)
 
-    return run.deliver(scored.select(*TICK_COLUMNS, "is_anomaly", "window_start"), log_alerts)
+    ticks = parsed_once(tick_stream(run, messages))
+    return deliver_closings(run, ticks, settings.clock, settings, log_alerts)
 
 
 def start_audit(
@@ -53,14 +59,18 @@ def start_audit(
 
     Provisional verdicts and repeated keys are included, so the log explains any stored row.
     """
-    ticks = as_quote_ticks(run.read(archive))
-    scored = provisional_verdicts(run, ticks, settings.clock, settings)
 
-    def log_lines(batch: Batch) -> None:
-        batch_rows = F.lit(batch.row_count).cast("long").alias("batch_rows")
-        log.append(batch.rows.select(batch_rows, audit_text().alias("line")), batch.id)
+    def log_lines(closing: Closing) -> None:
+        batch_rows = closing.windows.agg(F.sum("quotes")).first()[0]
+        described = replace(closing, ticks=closing.ticks.withColumn("opening", audit_opening()))
+        lines = described.all_verdicts().select(
+            F.lit(batch_rows).cast("long").alias("batch_rows"),
+            audit_text(F.col("opening"), F.col("is_anomaly")).alias("line"),
+        )
+        log.append(lines, closing.batch_id)
 
-    return run.deliver(scored.select(*TICK_COLUMNS, "is_anomaly"), log_lines)
+    ticks = as_quote_ticks(run.read(archive)).select(*TICK_COLUMNS)
+    return deliver_closings(run, ticks, settings.clock, settings, log_lines)
 
 
 def start_notifications(
@@ -68,18 +78,19 @@ def start_notifications(
     archive: StreamSource,
     table: KeyedTable,
     settings: DetectorSettings = DEFAULT_DETECTOR,
-    pause_seconds: int = 300,
+    pause_seconds: int = PAUSE_SECONDS,
 ) -> StreamingQuery:
     """Keep a ``NOTIFICATIONS`` table: flagged ticks, at most one per symbol and pause.
 
     The table itself remembers the running pauses, so they last across batches and restarts.
     """
-    ticks = clean_ticks(run.read(archive)).select("tick_id", "symbol", "quote_time", "price")
-    flagged = final_verdicts(run, ticks, "quote_time", settings).where("is_anomaly")
 
-    def notify(batch: Batch) -> None:
-        earliest = batch.rows.agg(F.min(F.unix_seconds("quote_time"))).first()[0]
-        still_pausing = F.col("quote_time") > F.timestamp_seconds(F.lit(earliest - pause_seconds))
-        table.upsert(with_cooldown(batch.rows, table.read().where(still_pausing), pause_seconds))
+    def notify(closing: Closing) -> None:
+        with cached(closing.final_verdicts().where("is_anomaly").select(*ticks.columns)) as flagged:
+            if flagged.count():
+                pause_ago = closing.oldest * settings.slide_seconds - pause_seconds
+                pausing = F.col("quote_time") > F.timestamp_seconds(F.lit(pause_ago))
+                table.upsert(with_cooldown(flagged, table.read().where(pausing), pause_seconds))
 
-    return run.deliver(flagged.select(*ticks.columns), notify)
+    ticks = clean_ticks(run.read(archive)).select("tick_id", "symbol", "quote_time", "price")
+    return deliver_closings(run, ticks, "quote_time", settings, notify)

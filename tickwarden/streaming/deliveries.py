@@ -19,7 +19,7 @@ class Deliveries:
         numbered.write.partitionBy("delivery").parquet(str(self._held))
         self._inbox.make_folder()
         self._pending = sorted(int(f.rpartition("=")[2]) for f in self._held.glob("delivery=*"))
-        self.inbox = FolderSource(str(self._inbox), rows.schema.toDDL(), nested=True)
+        self.inbox = FolderSource(str(self._inbox), rows.schema.toDDL(), nested=True, spread=True)
 
     @property
     def remaining(self) -> int:

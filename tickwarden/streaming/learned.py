@@ -10,9 +10,9 @@ from tickwarden.learning.classifier import ModelStore
 from tickwarden.learning.features import CENTRED, FEATURE_WINDOWS, with_features
 from tickwarden.sinks.layouts import KeyedTable
 from tickwarden.sources.streams import StreamSource
-from tickwarden.streaming.detector import tick_stream
-from tickwarden.streaming.runtime import Batch, StreamRun
-from tickwarden.streaming.windows import pair_with_windows
+from tickwarden.streaming.detector import parsed_once, tick_stream
+from tickwarden.streaming.runtime import StreamRun
+from tickwarden.streaming.windows import Closing, deliver_closings
 
 
 def start_learned_scoring(
@@ -24,7 +24,7 @@ def start_learned_scoring(
 ) -> StreamingQuery:
     """Upsert the classifier's verdict on each positively priced quote into ``LEARNED_VERDICTS``.
 
-    The stream's state holds only ticks and window statistics, and nothing of the model. Each batch
+    The checkpoint holds only ticks and window statistics, and nothing of the model. Each batch
     is scored by the store's newest version, so retraining needs no restart and loses no window.
     """
     load = lru_cache(maxsize=1)(store.load)
@@ -32,8 +32,8 @@ def start_learned_scoring(
     windows = replace(FEATURE_WINDOWS, lateness_seconds=lateness_seconds)
     ticks = tick_stream(run, messages).where(F.col("price") > 0).drop("timestamp_utc")
 
-    def score(batch: Batch) -> None:
-        classifier = load(store.newest_version())
-        table.upsert(classifier.score(with_features(batch.rows)), ["score"])
+    def score(closing: Closing) -> None:
+        features = with_features(closing.paired(F.col("slide") - CENTRED))
+        table.upsert(load(store.newest_version()).score(features), ["score"])
 
-    return run.deliver(pair_with_windows(run, ticks, "timestamp", windows, CENTRED), score)
+    return deliver_closings(run, parsed_once(ticks), "timestamp", windows, score)

@@ -8,9 +8,12 @@ from tickwarden.functions.clock import DAY, MINUTE, period_number, plus_seconds
 from tickwarden.operators.markets import on_market_clock
 from tickwarden.operators.ordered import SlicedOrder
 from tickwarden.settings import DetectorSettings
-from tickwarden.sinks.layouts import KeyedTable
+from tickwarden.sinks.folders import KeyedFolderTable
+from tickwarden.sinks.layouts import SIGHTINGS, KeyedTable
 from tickwarden.sources.streams import StreamSource
-from tickwarden.streaming.runtime import Batch, StreamRun
+from tickwarden.streaming.runtime import StreamRun
+
+PATIENCE_SECONDS = 180
 
 
 def start_silence_watch(
@@ -18,17 +21,17 @@ def start_silence_watch(
     archive: StreamSource,
     markets: DataFrame,
     silences: KeyedTable,
-    sightings: KeyedTable,
-    patience_seconds: int = 180,
+    patience_seconds: int = PATIENCE_SECONDS,
     lateness_seconds: int = 60,
 ) -> StreamingQuery:
     """Keep a ``SILENCES`` table of symbols that sent nothing for ``patience_seconds``.
 
     An alert is written once any symbol's arrivals show that it is due, and completed with
     ``resumed_at`` when its symbol returns. Arrivals are first reduced to each minute's first and
-    last, as no silence fits in between. ``sightings`` is a ``SIGHTINGS`` table, in which the job
-    carries each symbol's last arrival from batch to batch.
+    last, as no silence fits in between. A table in the checkpoint carries each symbol's last
+    arrival from batch to batch.
     """
+    sightings = KeyedFolderTable(run.spark, f"{run.checkpoint}/sightings", SIGHTINGS)
     span = min(MINUTE, patience_seconds)
     spans = DetectorSettings(span, span, lateness_seconds=lateness_seconds)
     arrivals = run.read(archive).where(F.col("symbol").isNotNull()).select("symbol", "received_at")
@@ -39,14 +42,14 @@ def start_silence_watch(
         .drop("window")
     )
 
-    def update(batch: Batch) -> None:
-        now = batch.rows.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    def update(batch: DataFrame) -> None:
+        now = batch.agg(F.max(F.unix_micros("last_seen"))).first()[0]
         remembered = sightings.read().withColumn("first_seen", F.col("last_seen"))
-        pauses = _pauses(batch.rows.unionByName(remembered), patience_seconds)
+        pauses = _pauses(batch.unionByName(remembered), patience_seconds)
         overdue = pauses.where(F.unix_micros("due_at") < now)
         # Alerts come first: were the job to fail in between, the replay would find them again.
         silences.upsert(on_market_clock(overdue, markets, "due_at").where("is_open"))
-        sightings.upsert(batch.rows, ["last_seen"])
+        sightings.upsert(batch, ["last_seen"])
 
     return run.deliver(activity, update)
 
