@@ -11,7 +11,7 @@ from tickwarden.learning.classifier import ModelStore, train
 from tickwarden.operators.indicators import all_pairs
 from tickwarden.plans.catalog import PLANS
 from tickwarden.sinks import layouts
-from tickwarden.sinks.folders import AppendFolderTable
+from tickwarden.sinks.folders import AppendFolderTable, KeyedFolderTable
 from tickwarden.sources import defaults, schemas, services
 from tickwarden.sources.streams import FolderSource
 from tickwarden.streaming import alerts, detector, feed, learned, quotes, silence
@@ -109,6 +109,11 @@ def replay(spark: SparkSession, options: Namespace) -> None:
     ticks.replay_archive(_archive(options).read(spark), given.topic(options))
 
 
+def extract(spark: SparkSession, options: Namespace) -> None:
+    """Append the topic's usable quotes to a table of typed ticks."""
+    ticks.extract_ticks(given.topic(options).read(spark), given.append_table(spark, options))
+
+
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Append the topic's unusable messages and quotes to a table, with the reason."""
     ticks.quarantine_rejects(given.topic(options).read(spark), given.append_table(spark, options))
@@ -151,6 +156,14 @@ def merge_indicators(spark: SparkSession, options: Namespace) -> None:
     indicators.merge_current(_responses(options).read(spark), table, given.years(options))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the commits of a keyed folder table, and print the folders that may now expire."""
+    table = KeyedFolderTable(spark, options.table, layouts.BY_NAME[options.layout])
+    table.compact()
+    for folder in table.superseded_commits():
+        print(folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a folder of landed tables."""
     result = PLANS[options.name](spark, options.data)
@@ -215,6 +228,7 @@ COMMANDS = {
     ),
     backfill: (_ARCHIVE, _VERDICTS, given.add_detector),
     replay: (_ARCHIVE, given.add_topic),
+    extract: (given.add_topic, given.add_table("ticks")),
     quarantine: (given.add_topic, given.add_table("quarantine")),
     learn: (_ARCHIVE, given.folder("--labels", "confirmed and rejected ticks"), _MODELS),
     classify: (*_TOPIC_STREAM, _MODELS, given.add_table("learned_verdicts")),
@@ -231,6 +245,10 @@ COMMANDS = {
         given.add_table(defaults.HISTORY_TABLE),
     ),
     merge_indicators: (_RESPONSES, given.add_years, given.add_table("current_indicators")),
+    compact: (
+        given.folder("--table", "the keyed table"),
+        given.option("--layout", choices=layouts.BY_NAME, required=True, help="what it holds"),
+    ),
     query: (
         given.option("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s"),
         given.folder("--data", "the landed tables, each as NAME.parquet"),

@@ -7,6 +7,7 @@ import json
 import os
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,6 +98,7 @@ def add_detector(parser: ArgumentParser) -> None:
         ("slide_seconds", int, "distance between the starts of windows"),
         ("threshold", float, "absolute z-score from which a tick is flagged"),
         ("lateness_seconds", int, "how long a stream keeps a window open after its end"),
+        ("max_lead_seconds", int, "a stream skips quotes dated further after their arrival"),
     ):
         flag, default = f"--{name.replace('_', '-')}", getattr(DEFAULT_DETECTOR, name)
         parser.add_argument(flag, type=kind, default=default, help=meaning + _WITH_DEFAULT)
@@ -109,13 +111,7 @@ def add_detector(parser: ArgumentParser) -> None:
 
 
 def detector(options: Namespace) -> DetectorSettings:
-    return DetectorSettings(
-        options.window_seconds,
-        options.slide_seconds,
-        options.threshold,
-        options.lateness_seconds,
-        options.clock,
-    )
+    return DetectorSettings(*(getattr(options, field.name) for field in fields(DetectorSettings)))
 
 
 def add_markets(parser: ArgumentParser) -> None:

@@ -2,7 +2,7 @@
 
 Overlapping windows share most of their ticks. Summarising short, disjoint stretches once and then
 merging the summaries reads every tick a single time, and shuffles summaries instead of ticks.
-A summary has ``prices``, ``price_sum``, ``squared_deviations``, ``low_price`` and ``high_price``.
+A summary consists of the columns ``MOMENTS``.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+MOMENTS = ("prices", "price_sum", "squared_deviations", "low_price", "high_price")
+
 
 def moments_of(price: Column) -> list[Column]:
     """Aggregates that summarise the non-null values of ``price``."""
@@ -49,6 +51,26 @@ def merged_moments(over: WindowSpec | None = None) -> list[Column]:
     ]
 
 
+def joint_moments(one: Column, other: Column) -> Column:
+    """The summary of two disjoint samples, from a struct of each. Either sample may be empty."""
+
+    def total(name: str) -> Column:
+        return F.coalesce(one[name] + other[name], one[name], other[name])
+
+    def mean(part: Column) -> Column:
+        return F.try_divide(part["price_sum"], part["prices"])
+
+    weight = one["prices"] * F.try_divide(other["prices"], total("prices"))
+    between_parts = F.coalesce(weight * (mean(one) - mean(other)) ** 2, F.lit(0.0))
+    return F.struct(
+        total("prices").alias("prices"),
+        total("price_sum").alias("price_sum"),
+        (total("squared_deviations") + between_parts).alias("squared_deviations"),
+        F.least(one["low_price"], other["low_price"]).alias("low_price"),
+        F.greatest(one["high_price"], other["high_price"]).alias("high_price"),
+    )
+
+
 def sample_statistics(field: Callable[[str], Column] = F.col) -> list[Column]:
     """A summary's count and extremes, with ``avg_price`` and the sample deviation ``stddev_price``.
 

@@ -1,26 +1,32 @@
-"""Batch jobs that load and repair stored verdicts."""
+"""Batch jobs that load, report and repair stored verdicts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.scoring import score_ticks, with_slide
+from tickwarden.operators.alerts import alerts_for
+from tickwarden.operators.scoring import score_keys, score_ticks, with_slide
 from tickwarden.operators.tick_health import delay_seconds
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
-from tickwarden.sinks.layouts import VERDICT_ORDER, KeyedTable
+from tickwarden.sinks.layouts import AppendTable, KeyedTable
 
 
 def backfill(
     archive: DataFrame, table: KeyedTable, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> None:
     """Score archived ticks as the stream would, and upsert them into a ``VERDICTS`` table."""
-    table.upsert(score_ticks(as_quote_ticks(archive), settings.clock, settings), VERDICT_ORDER)
+    table.upsert_unique(score_keys(as_quote_ticks(archive), settings))
+
+
+def store_alerts(verdicts: DataFrame, table: AppendTable) -> None:
+    """Append an alert to ``table`` for each flagged row of ``verdicts``."""
+    table.append(alerts_for(verdicts))
 
 
 def import_unscored(stored: DataFrame, table: KeyedTable) -> None:
     """Carry stored ticks over into a ``VERDICTS`` table as they are, without a verdict."""
     unknown = {"timestamp_utc": F.lit(None), "is_anomaly": F.lit(None)}
-    table.upsert(stored.withColumnRenamed("quote_time", "timestamp").withColumns(unknown))
+    table.upsert_unique(stored.withColumnRenamed("quote_time", "timestamp").withColumns(unknown))
 
 
 def flag_on_time_ticks(
@@ -34,7 +40,7 @@ def flag_on_time_ticks(
         "is_flagged": F.col("is_anomaly"),
         "rescored": F.lit(False),
     }
-    table.upsert(score_ticks(on_time, "quote_time", settings).withColumns(flags))
+    table.upsert_unique(score_ticks(on_time, "quote_time", settings).withColumns(flags))
 
 
 def rescore_late_windows(
@@ -56,9 +62,13 @@ def rescore_late_windows(
 
     reach = settings.windows_per_tick - 1
     scored = score_ticks(near_late(reach, 0), "quote_time", settings, near_late(reach, reach))
-    stored = table.read().select("tick_id", "was_flagged")
-    flags = {"is_flagged": F.col("is_anomaly"), "rescored": F.lit(True)}
-    table.upsert(scored.join(stored, "tick_id", "left").withColumns(flags))
+    flagged_before = table.read().where("was_flagged").select("tick_id", "was_flagged")
+    flags = {
+        "was_flagged": F.when(~F.col("is_late"), F.col("was_flagged").isNotNull()),
+        "is_flagged": F.col("is_anomaly"),
+        "rescored": F.lit(True),
+    }
+    table.upsert_unique(scored.join(flagged_before, "tick_id", "left").withColumns(flags))
 
 
 def _is_late(settings: DetectorSettings) -> Column:

@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import DAY, MINUTE, period_number, period_start
+from tickwarden.functions.moments import (
+    MOMENTS,
+    joint_moments,
+    merged_moments,
+    moments_of,
+    sample_statistics,
+)
 from tickwarden.functions.numbers import reaches, sorted_median, z_score
 from tickwarden.operators.medians import (
     MAX_GROUP_ROWS,
@@ -16,7 +23,7 @@ from tickwarden.operators.medians import (
 )
 from tickwarden.operators.ordered import incoming_states, overlapping_blocks
 from tickwarden.operators.prices import minute_closes
-from tickwarden.operators.scoring import Span, with_verdict, with_windows
+from tickwarden.operators.scoring import with_verdict
 from tickwarden.operators.ticks import ticks_with_finite
 from tickwarden.storage import materialize
 
@@ -31,11 +38,10 @@ def trailing_scores(
 ) -> DataFrame:
     """Score each priced tick against its symbol's prices of 1 to ``baseline_seconds`` earlier.
 
-    The tick is not in its own sample, so even a slowly polled symbol can reach the threshold. The
-    frame slides over one summary per second, however many ticks share that second.
+    The tick is not in its own sample, so even a slowly polled symbol can reach the threshold.
     """
-    baseline = {"window": Span(-baseline_seconds, -1)}
-    pairs = with_windows(ticks_with_finite(archive, "price"), "quote_time", 1, baseline)
+    ticks = ticks_with_finite(archive, "price").withColumn("second", F.unix_seconds("quote_time"))
+    pairs = ticks.join(_trailing_windows(ticks, baseline_seconds), ["second", "symbol"], "left")
     return with_verdict(pairs, threshold).select(
         "tick_id", "symbol", F.col("window.prices").alias("baseline_ticks"), "z_score", "is_anomaly"
     )
@@ -101,6 +107,32 @@ def ewma_chart(archive: DataFrame, smoothing: float = 0.1, threshold: float = 3.
     )
 
 
+def _trailing_windows(ticks: DataFrame, seconds: int) -> DataFrame:
+    """For each symbol and occupied ``second``, the ``window`` of the ``seconds`` before it.
+
+    Spark would merge a sliding frame anew for every row. With time cut into blocks as long as the
+    window, each window is the head of one block and the tail of the one before. Both are running
+    aggregates, so the cost per row does not depend on the window's length.
+    """
+    summaries = ticks.groupBy("second", "symbol").agg(*moments_of(F.col("price")))
+    head = Window.partitionBy("block", "symbol", "in_own_block").orderBy("second")
+    head = head.rowsBetween(Window.unboundedPreceding, -1)
+    tail = Window.partitionBy("block", "symbol").orderBy(F.desc("second"))
+    tail = tail.rangeBetween(Window.unboundedPreceding, seconds)
+    block_before = {name: F.when(~F.col("in_own_block"), F.col(name)) for name in MOMENTS}
+    window = F.struct(*sample_statistics(F.col("both").getField)).alias("window")
+    return (
+        overlapping_blocks(summaries, "second", seconds, before=seconds)
+        .repartition("block", "symbol")
+        .withColumn("head", F.struct(*merged_moments(head)))
+        .withColumns(block_before)
+        .withColumn("tail", F.struct(*merged_moments(tail)))
+        .where("in_own_block")
+        .withColumn("both", joint_moments(F.col("head"), F.col("tail")))
+        .select("second", "symbol", window)
+    )
+
+
 def _spreads_in_arrays(ticks: DataFrame, to_windows: Column) -> DataFrame:
     """Median and MAD per window, for ticks of which no minute is crowded."""
     distances = F.transform("prices", lambda price: F.abs(price - F.col("median_price")))

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from tickwarden.settings import DEFAULT_YEARS, YearRange
 from tickwarden.sources.schemas import OBSERVATION
 from tickwarden.storage import materialize
 
-HTTP_OK = 200
 SERIES = ("country", "indicator_id")
 OBSERVATION_KEY = (*SERIES, "year")
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -37,7 +37,8 @@ def valid_responses(responses: DataFrame) -> DataFrame:
         return F.when(F.size(elements) >= 2, F.array(records(elements[1], OBSERVATION)))
 
     entries = F.explode(let(raw_elements(F.col("body")), once_if_valid)).alias("entries")
-    return responses.where(F.col("status_code") == HTTP_OK).select(*SERIES, *FETCH_ORDER, entries)
+    succeeded = responses.where(F.col("status_code") == HTTPStatus.OK)
+    return succeeded.select(*SERIES, *FETCH_ORDER, entries)
 
 
 def observations(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
@@ -69,7 +70,8 @@ def short_code(indicator_id: Column) -> Column:
 def history_rows(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Rows for the history table. A response that landed twice counts once; refetches all stay."""
     indicator = short_code(F.col("indicator_id")).alias("indicator")
-    return observations(valid, years).distinct().select("date", "value", "country", indicator)
+    distinct = valid.dropDuplicates(["response_id", *SERIES])
+    return observations(distinct, years).select("date", "value", "country", indicator)
 
 
 def requested(responses: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:

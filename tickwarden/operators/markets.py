@@ -11,6 +11,11 @@ from tickwarden.functions.clock import local_clock, utc_date, within_hours
 from tickwarden.functions.documents import is_well_formed
 
 
+def registry_entries(markets: DataFrame) -> DataFrame:
+    """One row per entry of each market's list of symbols, repeats included, with its hours."""
+    return _expand(markets, F.col("indices"))
+
+
 def listings(markets: DataFrame) -> DataFrame:
     """One row per market and distinct symbol that it lists, with the market's hours."""
     return _expand(markets, F.array_distinct("indices"))
@@ -31,9 +36,8 @@ def gate_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
 
     A symbol that is entered twice is polled twice, so unlike elsewhere repeated entries count.
     """
-    entries = _expand(markets, F.col("indices"))
-    gated = _with_clock(polls.join(entries, "symbol"), "polled_at").where("is_open")
-    return gated.select("market", *polls.columns)
+    entered = polls.join(registry_entries(markets), "symbol")
+    return _with_clock(entered, "polled_at").where("is_open").select("market", *polls.columns)
 
 
 def poll_messages(polls: DataFrame, markets: DataFrame) -> DataFrame:

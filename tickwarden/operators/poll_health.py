@@ -1,14 +1,20 @@
 """Checks on the polling of the quote service. A poll that landed twice counts once."""
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import MICROS, MINUTE, hour_in_micros, micros_of_day
+from tickwarden.functions.clock import (
+    MICROS,
+    MINUTE,
+    hour_in_micros,
+    micros_of_day,
+    seconds_between,
+)
 from tickwarden.operators.markets import on_market_clock
 from tickwarden.operators.ordered import SlicedOrder, cut_points, first_in_run
-
-HTTP_OK = 200
-HTTP_TOO_MANY_REQUESTS = 429
+from tickwarden.operators.quotes import newest_quote_time
 
 
 def outages(polls: DataFrame) -> DataFrame:
@@ -19,9 +25,9 @@ def outages(polls: DataFrame) -> DataFrame:
         F.col("poll_id").alias("first_poll_id"),
         F.col("polled_at").alias("started_at"),
         F.col("polled_at").alias("ended_at"),
-        (~status.eqNullSafe(HTTP_OK)).cast("long").alias("failures"),
+        (~status.eqNullSafe(HTTPStatus.OK)).cast("long").alias("failures"),
         status.isNull().cast("long").alias("timeouts"),
-        status.eqNullSafe(HTTP_TOO_MANY_REQUESTS).cast("long").alias("throttled"),
+        status.eqNullSafe(HTTPStatus.TOO_MANY_REQUESTS).cast("long").alias("throttled"),
     )
     failed = F.col("failures") > 0
     order = SlicedOrder(["symbol"], ["started_at", "first_poll_id"]).balanced(cut_points(attempts))
@@ -85,3 +91,26 @@ def session_coverage(polls: DataFrame, markets: DataFrame) -> DataFrame:
         )
         .drop("start_hour", "end_hour")
     )
+
+
+def idle_days(
+    polls: DataFrame, markets: DataFrame, max_age_seconds: int = 15 * MINUTE
+) -> DataFrame:
+    """Per market and local day: how many polls in market hours only brought back an old quote.
+
+    The gate knows hours but no calendar, so on weekends and holidays the feed republishes the last
+    close all day. A day ``is_idle`` when most of its quotes were older than ``max_age_seconds``.
+    """
+    age = seconds_between(newest_quote_time(F.col("body")), "polled_at").alias("age")
+    distinct = polls.select("poll_id", "symbol", "polled_at", age).distinct()
+    return (
+        on_market_clock(distinct, markets, "polled_at")
+        .where("is_open")
+        .groupBy("market", "local_date")
+        .agg(
+            F.count("*").alias("polls"),
+            F.count("age").alias("quoted"),
+            F.count_if(F.col("age") > max_age_seconds).alias("stale"),
+        )
+        .withColumn("is_idle", 2 * F.col("stale") > F.col("quoted"))
+    )

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwarden.functions.binding import let
 from tickwarden.functions.clock import exchange_shifted, is_epoch_seconds, is_known_zone
 from tickwarden.functions.documents import is_well_formed, records, utf8_text
 from tickwarden.functions.numbers import finite_or_null
-from tickwarden.sources.schemas import DETAILED_QUOTE, QUOTE, QUOTES_PATH
+from tickwarden.sources.schemas import DETAILED_QUOTE, ENVELOPE, QUOTE, QUOTES_PATH
 
 MESSAGE_ORIGIN = ("partition_id", "offset_no", "received_at")
 QUOTE_ORIGIN = ("partition_id", "offset_no", "position")
@@ -74,6 +73,12 @@ def rejected_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
+def newest_quote_time(body: Column) -> Column:
+    """The latest plausible time among the quotes in the text ``body``; null if there is none."""
+    times = records(body, QUOTE, QUOTES_PATH)["regularMarketTime"]
+    return F.timestamp_seconds(F.array_max(F.filter(times, is_epoch_seconds)))
+
+
 def encode_ticks(archive: DataFrame) -> DataFrame:
     """One message per archived tick, however dirty, in the quote service's own envelope."""
     quote = F.struct(
@@ -83,17 +88,16 @@ def encode_ticks(archive: DataFrame) -> DataFrame:
         F.col("zone_name").alias("exchangeTimezoneName"),
         finite_or_null(F.col("percent_change")).alias("regularMarketChangePercent"),
     )
-    envelope = F.array(quote)
-    for name in reversed(QUOTES_PATH):
-        envelope = F.struct(envelope.alias(name))
+    envelope = F.struct(F.struct(F.array(quote))).cast(ENVELOPE)
     return archive.select("received_at", F.to_json(envelope).cast("binary").alias("payload"))
 
 
 def decode_unchecked(messages: DataFrame) -> DataFrame:
     """The inverse of ``encode_ticks``: each message's text ``value`` and its quote's fields."""
-    quotes = F.inline(_quotes_in(F.col("payload"), QUOTE))
-    return messages.select("payload", quotes).select(
-        F.col("payload").cast("string").alias("value"),
+    text = F.col("payload").cast("string")
+    quotes = F.inline(F.from_json(text, ENVELOPE)["quoteResponse"]["result"])
+    return messages.select(text.alias("value"), quotes).select(
+        "value",
         "symbol",
         F.col("regularMarketPrice").alias("price"),
         F.timestamp_seconds("regularMarketTime").alias("quote_time"),

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import period_number, period_start
 from tickwarden.functions.moments import merged_moments, moments_of, sample_statistics
 from tickwarden.functions.numbers import reaches, z_score
-from tickwarden.operators.ordered import overlapping_blocks
+from tickwarden.operators.ordered import greatest_per_key, overlapping_blocks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 
+# Of a key's ticks the greatest is stored. Windows close in order, so a stream ends on it too.
+VERDICT_ORDER = ("timestamp_utc", "price", "percent_change")
+
 _SLIDES_PER_BLOCK = 4096
 
 
@@ -102,6 +105,16 @@ def score_ticks(
     return with_verdict(pairs, settings.threshold)
 
 
+def score_keys(ticks: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """For each symbol and ``timestamp`` of quote ticks, the one that is stored, with its verdict.
+
+    All ticks count in the statistics, but only these are joined: at most one per second.
+    """
+    winners = greatest_per_key(ticks, ["timestamp", "symbol"], VERDICT_ORDER)
+    scored = score_ticks(winners, settings.clock, settings, sample=ticks)
+    return scored.select(*ticks.columns, "is_anomaly")
+
+
 def score_slides(
     ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:

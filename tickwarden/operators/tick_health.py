@@ -1,4 +1,4 @@
-"""Checks on archived ticks: delays, frozen prices, repeated keys and drift from the keyed table."""
+"""Checks on archived ticks: delays, faulty prices, repeated keys and drift from the keyed table."""
 
 from collections.abc import Mapping
 
@@ -16,6 +16,7 @@ from tickwarden.functions.clock import (
     utc_date,
 )
 from tickwarden.operators.markets import by_market
+from tickwarden.operators.medians import group_medians
 from tickwarden.operators.ordered import SlicedOrder, cut_points, first_in_run, running_max
 from tickwarden.operators.ticks import clean_ticks, keyed_ticks, traded_ticks
 
@@ -95,6 +96,26 @@ def frozen_runs(archive: DataFrame, min_seconds: int = 120) -> DataFrame:
     return runs.select(*ticks.columns)
 
 
+def decimal_slips(archive: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Prices that are off by a power of ten, with the ``repaired_price`` that was probably meant.
+
+    A price has slipped if moving its point brings it within ``tolerance`` of the hour's median.
+    One such price inflates a window's deviation enough to hide every real anomaly in it.
+    """
+    hour = ["hour", "symbol"]
+    ticks = traded_ticks(archive).withColumn("hour", period_number("quote_time", HOUR))
+    places = F.rint(F.log10("price") - F.log10("median_price")).cast("int")
+    repaired = F.try_divide("price", F.pow(10.0, "slipped_places"))
+    return (
+        ticks.join(group_medians(ticks, hour, "price"), hour)
+        .select("tick_id", "symbol", "quote_time", "price", F.col("median").alias("median_price"))
+        .withColumn("slipped_places", places)
+        .where(F.col("slipped_places") != 0)
+        .withColumn("repaired_price", repaired)
+        .where(F.abs(F.col("repaired_price") / F.col("median_price") - 1) <= tolerance)
+    )
+
+
 def repeated_keys(archive: DataFrame) -> DataFrame:
     """Keys that arrived more than once, and whether their copies disagree on the price."""
     return (

@@ -37,7 +37,6 @@ def as_quote_ticks(archive: DataFrame) -> DataFrame:
         clean_ticks(archive)
         .where(is_known_zone("zone_name"))
         .select(
-            "tick_id",
             "symbol",
             "price",
             F.col("quote_time").alias("timestamp"),

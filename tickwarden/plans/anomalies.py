@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.jobs import verdicts as jobs
 from tickwarden.operators import anomalies, tuning
 from tickwarden.operators.quotes import TICK_COLUMNS, parse_ticks
-from tickwarden.operators.scoring import score_in_every_window, score_ticks
-from tickwarden.operators.ticks import clean_ticks
-from tickwarden.plans.scratch import new_keyed_table
-from tickwarden.settings import DEFAULT_DETECTOR
-from tickwarden.sinks.layouts import TICK_FLAGS, VERDICT_ORDER, VERDICTS
+from tickwarden.operators.scoring import score_in_every_window, score_keys
+from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
+from tickwarden.plans.scratch import new_append_table, new_keyed_table
+from tickwarden.sinks.layouts import TICK_FLAGS, VERDICTS
 from tickwarden.sources.tables import read_documents, read_table, read_tables
 from tickwarden.storage import materialize
 
@@ -17,8 +16,7 @@ from tickwarden.storage import materialize
 def tick_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per key of the quote messages: what the streaming detector ends up storing."""
     parsed = parse_ticks(read_documents(spark, data_dir, "quote_messages")).select(*TICK_COLUMNS)
-    scored = score_ticks(materialize(parsed, "ticks"), DEFAULT_DETECTOR.clock)
-    return VERDICTS.one_row_per_key(scored, VERDICT_ORDER)
+    return score_keys(materialize(parsed, "ticks"))
 
 
 def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +26,14 @@ def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert lines that the streaming detector would have written for the archive."""
+    verdicts = score_keys(as_quote_ticks(read_table(spark, data_dir, "tick_archive")))
+    table = new_append_table(spark)
+    jobs.store_alerts(verdicts, table)
+    return table.read()
+
+
 def anomaly_late_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flags that late ticks could have changed, before and after their repair."""
     archive, table = read_table(spark, data_dir, "tick_archive"), new_keyed_table(spark, TICK_FLAGS)

@@ -1,16 +1,21 @@
-"""Checks on the quality of polls, messages and archived ticks."""
+"""Checks on the quality of polls, messages, archived ticks and the market registry."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.operators import message_health, poll_health, tick_health
+from tickwarden.operators import message_health, poll_health, registry_health, tick_health
 from tickwarden.operators.quotes import parse_ticks
-from tickwarden.sources.tables import read_documents, read_table
+from tickwarden.sources.tables import read_documents, read_table, read_tables
 
 
 def market_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol was polled every minute of its market's hours, and how often outside."""
-    markets = read_table(spark, data_dir, "markets")
-    return poll_health.session_coverage(read_table(spark, data_dir, "quote_polls"), markets)
+    return poll_health.session_coverage(*read_tables(spark, data_dir, "quote_polls", "markets"))
+
+
+def market_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's polled days, marking those without trading, on which polls are wasted."""
+    polls = read_documents(spark, data_dir, "quote_polls")
+    return poll_health.idle_days(polls, read_table(spark, data_dir, "markets"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +41,7 @@ def percent_change_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delivery delay per market and day, for choosing the lateness allowance."""
-    markets = read_table(spark, data_dir, "markets")
-    return tick_health.delay_percentiles(read_table(spark, data_dir, "tick_archive"), markets)
+    return tick_health.delay_percentiles(*read_tables(spark, data_dir, "tick_archive", "markets"))
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,11 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_health.frozen_runs(read_table(spark, data_dir, "tick_archive"))
 
 
+def decimal_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks whose decimal point has slipped, with the price that was probably meant."""
+    return tick_health.decimal_slips(read_table(spark, data_dir, "tick_archive"))
+
+
 def conflicting_tick_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that arrived more than once, and whether their prices disagree."""
     return tick_health.repeated_keys(read_table(spark, data_dir, "tick_archive"))
@@ -57,10 +66,19 @@ def conflicting_tick_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's matching, outdated, extra and missing rows, measured by the archive."""
-    stored = read_table(spark, data_dir, "stored_ticks")
-    return tick_health.reconcile(stored, read_table(spark, data_dir, "tick_archive"))
+    return tick_health.reconcile(*read_tables(spark, data_dir, "stored_ticks", "tick_archive"))
 
 
 def distinct_quote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct symbols and keys per day, week and overall, for sizing the keyed table."""
     return tick_health.distinct_counts(read_table(spark, data_dir, "tick_archive"))
+
+
+def symbol_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that are misspelled, unlisted, listed twice or never quoted."""
+    return registry_health.symbol_findings(*read_tables(spark, data_dir, "tick_archive", "markets"))
+
+
+def quote_zone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that a symbol's ticks state although none of its markets lies there."""
+    return registry_health.zone_mismatches(*read_tables(spark, data_dir, "tick_archive", "markets"))

@@ -2,21 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.functions.text import clock_text
 from tickwarden.jobs import ticks as jobs
 from tickwarden.operators.arrivals import arrival_batches
-from tickwarden.operators.markets import gate_polls
+from tickwarden.operators.markets import gate_polls, on_market_clock
 from tickwarden.operators.quotes import QUOTE_ORIGIN, decode_unchecked
 from tickwarden.plans.scratch import new_append_table, new_keyed_table
 from tickwarden.sinks.layouts import TICKS
 from tickwarden.sources.streams import FolderTopic
-from tickwarden.sources.tables import read_documents, read_table
+from tickwarden.sources.tables import read_documents, read_table, read_tables
 from tickwarden.storage import scratch_folder
 
 
+def market_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct poll on the clock of each market that lists it: why it is published or not."""
+    polls, markets = read_tables(spark, data_dir, "quote_polls", "markets")
+    distinct = polls.select("poll_id", "symbol", "polled_at").distinct()
+    return on_market_clock(distinct, markets, "polled_at").select(
+        "market", *distinct.columns, clock_text("local_clock").alias("local_time"), "is_open"
+    )
+
+
 def market_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct polls that pass the feed's gate, each with the open market that lets it pass."""
-    polls = read_table(spark, data_dir, "quote_polls").drop("body").distinct()
-    return gate_polls(polls, read_table(spark, data_dir, "markets"))
+    polls, markets = read_tables(spark, data_dir, "quote_polls", "markets")
+    return gate_polls(polls.drop("body").distinct(), markets)
 
 
 def quote_tick_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +52,8 @@ def tick_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ticks after the archive has been merged into them in order of arrival."""
+    stored, archive = read_tables(spark, data_dir, "stored_ticks", "tick_archive")
     table = new_keyed_table(spark, TICKS)
-    table.upsert(read_table(spark, data_dir, "stored_ticks"))
-    archive = read_table(spark, data_dir, "tick_archive")
+    table.upsert_unique(stored)
     jobs.merge_arrivals(arrival_batches(archive, "received_at", 3), table)
     return table.read()

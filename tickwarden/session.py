@@ -32,6 +32,14 @@ _SINGLE_MACHINE_STREAMS = {
     ),
 }
 
+# The default store holds all state on the heap, which a long backlog of open windows outgrows.
+CLUSTER_STREAMS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def submitted_session(app_name: str) -> SparkSession:
     """The session of a job started with ``spark-submit``, which chooses master and sizes."""
@@ -58,7 +66,10 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def stream_partitions(spark: SparkSession) -> int:
-    """Shuffle partitions of a new stream: as configured, or on a single machine one per core."""
+    """Shuffle partitions of a new stream: as configured, or on a single machine one per core.
+
+    Every state partition costs files in every batch, and adaptive execution cannot merge them.
+    """
     if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
@@ -66,12 +77,10 @@ def stream_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start on a single machine fitting values for what the session leaves unset.
-
-    Every state partition costs files in every batch, and adaptive execution cannot merge them.
-    """
-    wanted = {_SHUFFLE_PARTITIONS: str(stream_partitions(spark)), **_SINGLE_MACHINE_STREAMS}
-    unset = [key for key in wanted if is_single_machine(spark) and not spark.conf.get(key, None)]
+    """Give streams that start in this block fitting values for what the session leaves unset."""
+    wanted = _SINGLE_MACHINE_STREAMS if is_single_machine(spark) else CLUSTER_STREAMS
+    wanted = {**wanted, _SHUFFLE_PARTITIONS: str(stream_partitions(spark))}
+    unset = [key for key in wanted if not spark.conf.get(key, None)]
     for key in unset:
         spark.conf.set(key, wanted[key])
     try:

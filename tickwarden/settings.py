@@ -17,6 +17,8 @@ class DetectorSettings:
         clock: Which time of a quote places it in windows. ``timestamp_utc`` is shifted by the
             exchange's zone, so on a stream that mixes zones the western exchanges make the eastern
             ones look late. ``timestamp`` is the true instant and has no such effect.
+        max_lead_seconds: If set, a stream skips quotes dated further than this after their arrival.
+            A single such quote would close all windows up to its date, for every symbol.
     """
 
     window_seconds: int = 300
@@ -24,6 +26,7 @@ class DetectorSettings:
     threshold: float = 3.0
     lateness_seconds: int = 60
     clock: str = "timestamp_utc"
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.slide_seconds <= self.window_seconds:

@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwarden.sinks.layouts import TableLayout
+from tickwarden.sinks.layouts import KeyedTable, TableLayout
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +33,10 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **self._options(table))
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """Scan ``table``; given an integer or timestamp column, in parallel ranges of it."""
+        ranges = self._ranges(table, split_by) if split_by else {}
+        return self.spark.read.load(format="jdbc", **self._options(table), **ranges)
 
     def write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
         rows.write.save(format="jdbc", mode=mode, **self._options(table) | options)
@@ -58,6 +61,12 @@ class Database:
         finally:
             connection.close()
 
+    def _ranges(self, table: str, column: str) -> dict[str, str]:
+        name = self.quoted(column)
+        ends = self.read(f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) ends")
+        low, high = ends.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high} if low else {}
+
     def _options(self, table: str) -> dict[str, str]:
         defaults = {"numPartitions": "16", "batchsize": "10000"}
         return {**defaults, **self.options, "url": self.url, "dbtable": table}
@@ -88,7 +97,7 @@ class AppendDatabaseTable:
 
 
 @dataclass(frozen=True)
-class KeyedDatabaseTable:
+class KeyedDatabaseTable(KeyedTable):
     """A keyed database table, created with a unique index by the first upsert.
 
     Executors write a batch to a staging table in parallel, and one ``MERGE`` applies it as a whole.
@@ -99,9 +108,8 @@ class KeyedDatabaseTable:
     layout: TableLayout
     text_length: int = 255
 
-    def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        """Insert or overwrite each key of ``batch`` with its greatest row by ``order``."""
-        rows = self.layout.one_row_per_key(batch, order)
+    def upsert_unique(self, rows: DataFrame) -> None:
+        rows = self.layout.conformed(rows)
         if not self.database.has_table(self.name):
             self._create(rows.limit(0), self.name)
             index = f"{self.name.rpartition('.')[2]}_key"
@@ -116,7 +124,7 @@ class KeyedDatabaseTable:
     def read(self) -> DataFrame:
         if not self.database.has_table(self.name):
             return self.database.spark.createDataFrame([], self.layout.schema)
-        return self.database.read(self.name).select(*self.layout.schema.names)
+        return self.layout.conformed(self.database.read(self.name, split_by=self.layout.time))
 
     def merge_statement(self, staging: str) -> str:
         """The SQL that applies the table ``staging`` to this one."""

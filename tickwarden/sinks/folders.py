@@ -8,7 +8,6 @@ Each table takes one writer at a time.
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 
 from tickwarden.functions.clock import DAY, period_number
 from tickwarden.operators.ordered import greatest_per_key
-from tickwarden.sinks.layouts import TableLayout
+from tickwarden.sinks.layouts import KeyedTable, TableLayout
 from tickwarden.storage import SharedPath
 
 logger = logging.getLogger(__name__)
@@ -26,7 +25,7 @@ _MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
-class KeyedFolderTable:
+class KeyedFolderTable(KeyedTable):
     """A keyed table laid out as ``commit=N/kind=upsert|compaction/epoch_day=D``.
 
     An upsert writes only its own rows, so its cost does not depend on the size of the table.
@@ -39,38 +38,38 @@ class KeyedFolderTable:
     layout: TableLayout
     compact_every: int = 256
 
-    def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        """Insert or overwrite each key of ``batch`` with its greatest row by ``order``."""
-        self._commit(self.layout.one_row_per_key(batch, order), "upsert")
+    def upsert_unique(self, rows: DataFrame) -> None:
+        self._commit(rows, "upsert")
         recent = self._commits()[-self.compact_every :]
         if len(recent) == self.compact_every and not any(map(_is_compaction, recent)):
             self.compact()
 
     def read(self) -> DataFrame:
         """A snapshot of the table. Filters on key columns reach the files."""
-        days = self._live_folders().values()
-        settled = [folders[0] for folders in days if len(folders) == 1]
-        contested = [folder for folders in days if len(folders) > 1 for folder in folders]
+        settled, contested = self._live_folders()
         rows = self._scan(settled).unionByName(self._merged(contested))
         return rows.select(*self.layout.schema.names)
 
     def compact(self) -> None:
         """Rewrite the days that several commits have touched, so that reads need not merge them."""
-        days = self._live_folders().values()
-        contested = [folder for folders in days if len(folders) > 1 for folder in folders]
+        _, contested = self._live_folders()
         if contested:
-            self._commit(self._merged(contested).select(*self.layout.schema.names), "compaction")
+            self._commit(self._merged(contested), "compaction")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new snapshot reads, which a retention policy may expire."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        return [folder for folder in self._day_folders() if folder not in live]
+    def superseded_commits(self) -> list[str]:
+        """The commit folders that no new snapshot reads, which a retention policy may expire."""
+        settled, contested = self._live_folders()
+        live = {_number(folder, "commit") for folder in settled + contested}
+        superseded = set(range(max(live, default=0))) - live
+        begun = SharedPath(self.spark, self.path).glob("commit=*")
+        return [folder for folder in begun if _number(folder, "commit") in superseded]
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         begun = SharedPath(self.spark, self.path).glob("commit=*")
         number = 1 + max((_number(folder, "commit") for folder in begun), default=0)
         day = period_number(self.layout.time, DAY) if self.layout.time else F.lit(0)
-        writer = _clustered(rows.withColumn("epoch_day", day), "epoch_day").write
+        dated = self.layout.conformed(rows).withColumn("epoch_day", day)
+        writer = _clustered(dated, "epoch_day").write
         target = f"{self.path}/commit={number}/kind={kind}"
         _marked(writer).partitionBy("epoch_day").parquet(target)
         logger.info("Wrote %s", target)
@@ -86,15 +85,17 @@ class KeyedFolderTable:
         finished = [folder for folder in folders if folder.rpartition("/")[0] in commits]
         return sorted(finished, key=lambda folder: _number(folder, "commit"))
 
-    def _live_folders(self) -> dict[str, list[str]]:
-        """For each day, its folders from its latest compaction onwards."""
-        live = defaultdict(list)
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The folders since each day's latest compaction: of days with one, and with several."""
+        days = defaultdict(list)
         for folder in self._day_folders():
             commit, _, day = folder.rpartition("/")
             if _is_compaction(commit):
-                live[day].clear()
-            live[day].append(folder)
-        return live
+                days[day].clear()
+            days[day].append(folder)
+        settled = [folders[0] for folders in days.values() if len(folders) == 1]
+        contested = [folder for folders in days.values() if len(folders) > 1 for folder in folders]
+        return settled, contested
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return _read(self.spark, self.path, folders, self.layout.schema.add("commit", "long"))
@@ -106,7 +107,7 @@ class KeyedFolderTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table that takes each batch of one stream once, as ``batch_id=N/attempt=K``."""
+    """An append-only table that takes each batch of a stream once, as ``batch_id=N/attempt=K``."""
 
     spark: SparkSession
     path: str

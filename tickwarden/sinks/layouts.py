@@ -1,5 +1,6 @@
 """What jobs expect of a table, and the columns, keys and conflict rules of the keyed ones."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -39,7 +40,7 @@ class TableLayout:
 
     @property
     def sort_key(self) -> list[str]:
-        """The key with its time first, which sorts faster than text and keeps files in time order."""
+        """The key with its time first, which sorts faster than text and keeps files in order."""
         return sorted(self.key, key=lambda name: name != self.time)
 
     def one_row_per_key(self, batch: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -47,18 +48,29 @@ class TableLayout:
 
         Remaining ties are broken by the row's values, so a replayed batch gives the same rows.
         """
-        schema = self.schema
-        values = [name for name in schema.names if name not in self.key]
+        values = [name for name in self.schema.names if name not in self.key]
         winners = greatest_per_key(batch, self.sort_key, [*self.version, *order, *values])
-        return winners.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+        return self.conformed(winners)
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types."""
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
-class KeyedTable(Protocol):
-    """A table with one row per key."""
+
+class KeyedTable(ABC):
+    """A table with one row per key. A write applies as a whole or not at all."""
+
+    layout: TableLayout
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        """Insert new keys and overwrite known ones, nulls included: all of the batch, or none."""
+        """Insert or overwrite each key of ``batch`` with its greatest row by ``order``."""
+        self.upsert_unique(self.layout.one_row_per_key(batch, order))
+
+    @abstractmethod
+    def upsert_unique(self, rows: DataFrame) -> None:
+        """Insert new keys and overwrite known ones, nulls included. No key may come twice."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows."""
 
@@ -80,9 +92,6 @@ VERDICTS = TableLayout(
     time="timestamp",
 )
 
-# Which of a key's ticks is stored. Windows close in order, so a stream ends on the same one.
-VERDICT_ORDER = ("timestamp_utc", "price", "percent_change")
-
 LEARNED_VERDICTS = TableLayout(
     "symbol string, price double, timestamp timestamp, percent_change double, score double, "
     "is_anomaly boolean, model_version int",
@@ -125,3 +134,15 @@ SILENCES = TableLayout(
 )
 
 SIGHTINGS = TableLayout("symbol string, last_seen timestamp", key=("symbol",))
+
+BY_NAME = {
+    "verdicts": VERDICTS,
+    "learned-verdicts": LEARNED_VERDICTS,
+    "ticks": TICKS,
+    "tick-flags": TICK_FLAGS,
+    "current-indicators": CURRENT_INDICATORS,
+    "quote-board": QUOTE_BOARD,
+    "notifications": NOTIFICATIONS,
+    "silences": SILENCES,
+    "sightings": SIGHTINGS,
+}

@@ -13,6 +13,7 @@ QUOTE = T.StructType(
         T.StructField("regularMarketChangePercent", T.DoubleType()),
     ]
 )
+ENVELOPE = T.StructType().add("quoteResponse", T.StructType().add("result", T.ArrayType(QUOTE)))
 
 # The declared quote, with the two further fields that the volume panel and the feed checks read.
 DETAILED_QUOTE = T.StructType(

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.functions.text import audit_opening, audit_text
 from tickwarden.operators.alerts import alerts_for, with_cooldown
-from tickwarden.operators.quotes import TICK_COLUMNS
+from tickwarden.operators.scoring import VERDICT_ORDER
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.sinks.folders import BatchLog
-from tickwarden.sinks.layouts import VERDICT_ORDER, VERDICTS, KeyedTable
+from tickwarden.sinks.layouts import VERDICTS, KeyedTable
 from tickwarden.sources.streams import StreamSource
 from tickwarden.storage import cached
-from tickwarden.streaming.detector import parsed_once, tick_stream
+from tickwarden.streaming.detector import archive_stream, parsed_once, tick_stream
 from tickwarden.streaming.runtime import StreamRun
 from tickwarden.streaming.windows import Closing, deliver_closings
 
@@ -45,7 +45,7 @@ def start_alerts(
         verdicts = VERDICTS.one_row_per_key(closing.final_verdicts(), VERDICT_ORDER)
         log.append(alerts_for(verdicts), closing.batch_id)
 
-    ticks = parsed_once(tick_stream(run, messages))
+    ticks = parsed_once(tick_stream(run, messages, settings))
     return deliver_closings(run, ticks, settings.clock, settings, log_alerts)
 
 
@@ -69,7 +69,7 @@ def start_audit(
         )
         log.append(lines, closing.batch_id)
 
-    ticks = as_quote_ticks(run.read(archive)).select(*TICK_COLUMNS)
+    ticks = as_quote_ticks(archive_stream(run, archive, settings))
     return deliver_closings(run, ticks, settings.clock, settings, log_lines)
 
 
@@ -84,13 +84,15 @@ def start_notifications(
 
     The table itself remembers the running pauses, so they last across batches and restarts.
     """
+    arriving = clean_ticks(archive_stream(run, archive, settings))
+    ticks = arriving.select("tick_id", "symbol", "quote_time", "price")
 
     def notify(closing: Closing) -> None:
         with cached(closing.final_verdicts().where("is_anomaly").select(*ticks.columns)) as flagged:
             if flagged.count():
                 pause_ago = closing.oldest * settings.slide_seconds - pause_seconds
                 pausing = F.col("quote_time") > F.timestamp_seconds(F.lit(pause_ago))
-                table.upsert(with_cooldown(flagged, table.read().where(pausing), pause_seconds))
+                earlier = table.read().where(pausing)
+                table.upsert_unique(with_cooldown(flagged, earlier, pause_seconds))
 
-    ticks = clean_ticks(run.read(archive)).select("tick_id", "symbol", "quote_time", "price")
     return deliver_closings(run, ticks, "quote_time", settings, notify)

@@ -21,6 +21,7 @@ def start_learned_scoring(
     store: ModelStore,
     table: KeyedTable,
     lateness_seconds: int = 60,
+    max_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """Upsert the classifier's verdict on each positively priced quote into ``LEARNED_VERDICTS``.
 
@@ -29,8 +30,10 @@ def start_learned_scoring(
     """
     load = lru_cache(maxsize=1)(store.load)
     load(store.newest_version())
-    windows = replace(FEATURE_WINDOWS, lateness_seconds=lateness_seconds)
-    ticks = tick_stream(run, messages).where(F.col("price") > 0).drop("timestamp_utc")
+    windows = replace(
+        FEATURE_WINDOWS, lateness_seconds=lateness_seconds, max_lead_seconds=max_lead_seconds
+    )
+    ticks = tick_stream(run, messages, windows).where(F.col("price") > 0).drop("timestamp_utc")
 
     def score(closing: Closing) -> None:
         features = with_features(closing.paired(F.col("slide") - CENTRED))

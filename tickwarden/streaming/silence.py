@@ -45,7 +45,7 @@ def start_silence_watch(
     def update(batch: DataFrame) -> None:
         now = batch.agg(F.max(F.unix_micros("last_seen"))).first()[0]
         remembered = sightings.read().withColumn("first_seen", F.col("last_seen"))
-        pauses = _pauses(batch.unionByName(remembered), patience_seconds)
+        pauses = _pauses(remembered.unionByName(batch), patience_seconds)
         overdue = pauses.where(F.unix_micros("due_at") < now)
         # Alerts come first: were the job to fail in between, the replay would find them again.
         silences.upsert(on_market_clock(overdue, markets, "due_at").where("is_open"))
