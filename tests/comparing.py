@@ -1,9 +1,10 @@
-"""Comparing whole results, whatever their row order."""
+"""Comparing whole results, whatever their row order, and looking at how they were computed."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,9 +22,14 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def select(data_dir: Path | str, statement: str):
-    """The pandas result of a statement that may use the shared views."""
-    return run_sql(data_dir, with_shared_views(statement)).to_pandas()
+def select_table(data_dir: Path | str, statement: str) -> pa.Table:
+    """The result of a statement that may use the shared views."""
+    return run_sql(data_dir, with_shared_views(statement))
+
+
+def select(data_dir: Path | str, statement: str) -> pd.DataFrame:
+    """Like ``select_table``, for pandas."""
+    return select_table(data_dir, statement).to_pandas()
 
 
 def as_table(rows: DataFrame | pa.Table) -> pa.Table:
@@ -61,3 +67,8 @@ def assert_same_rows(
             f"{column.name} differs in {(~same).sum()} rows, first in "
             f"{actual.slice(at, 1).to_pylist()} against {expected.slice(at, 1).to_pylist()}"
         )
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan of ``rows``; once they have been fetched, as adaptive execution has revised it."""
+    return rows._jdf.queryExecution().executedPlan().toString()

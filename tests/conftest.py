@@ -1,24 +1,78 @@
-"""Fixtures: one Spark session for the whole run, and the folders of landed tables."""
+"""Fixtures: one Spark session for the whole run, and folders of landed tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
+from tests.rows import land
+from tests.streams import Job
 from tickwarden.session import local_session
+from tickwarden.sources.schemas import LANDED_TABLES
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The session runs in a zone with an odd offset and clock changes, which must never show."""
     session = local_session(cores=4)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def job(spark, tmp_path) -> Job:
+    """Fresh folders for one streaming job."""
+    return Job(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """Landed tables with about 30,000 ticks."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Landed tables with enough labels and days to measure the learned models."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small landed tables full of faults, in which one symbol and second holds a third of all."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the landed tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Landed tables without any row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, columns in LANDED_TABLES.items():
+        land(folder / f"{name}.parquet", columns, [])
+    return str(folder)

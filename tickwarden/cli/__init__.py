@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tickwarden.cli.commands import COMMANDS
-from tickwarden.session import submitted_session
+from tickwarden.session import job_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -31,5 +31,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
         logging.getLogger("tickwarden").setLevel(logging.INFO)
-        spark = submitted_session(f"tickwarden {options.command}")
+        spark = job_session(f"tickwarden {options.command}")
     options.run(spark, options)

@@ -163,5 +163,5 @@ def service(options: Namespace) -> Service:
 
 
 def _database(spark: SparkSession, url: str) -> Database:
-    given = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
-    return Database(spark, url, given)
+    login = {key: os.environ.get(name) for key, name in DATABASE_VARIABLES.items()}
+    return Database(spark, url, {key: value for key, value in login.items() if value})

@@ -5,6 +5,7 @@ a whole array when one element has the wrong type. The readers here take only we
 (the bare words NaN and Infinity count as numbers) and confine a wrong type to its own field.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,6 +18,9 @@ _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 
+# A field name that no document can guess, and so none can imitate the frame that is put around it.
+_SEAL = secrets.token_hex(8)
+
 
 def utf8_text(payload: Column) -> Column:
     """The text in a binary ``payload``; null unless it is valid UTF-8."""
@@ -25,14 +29,14 @@ def utf8_text(payload: Column) -> Column:
 
 def is_well_formed(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind."""
-    return let(_framed(text, T.StringType()), _is_intact)
+    return let(_framed(text, T.StringType()), _holds_one_value)
 
 
 def parse_whole(text: Column, schema: T.DataType, path: Sequence[str] = ()) -> Column:
     """The value at ``path``; null unless ``text`` is well-formed and the value fits ``schema``."""
     for name in reversed(path):
         schema = T.StructType([T.StructField(name, schema)])
-    value = let(_framed(text, schema), lambda frame: F.when(_is_intact(frame), frame["value"][0]))
+    value = let(_framed(text, schema), _only_value)
     for name in path:
         value = value[name]
     return value
@@ -112,16 +116,17 @@ def _json_type(marked_value: Column) -> Column:
 
 def _framed(text: Column, schema: T.DataType) -> Column:
     """Parse ``text`` inside a frame, whose end is reached only if nothing trails the value."""
-    frame = (
-        T.StructType()
-        .add("value", T.ArrayType(schema))
-        .add("closed", T.BooleanType())
-        .add("fault", T.StringType())
-    )
-    framed_text = F.concat(F.lit('{"value":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed_text, frame, _STRICT)
+    content = T.MapType(T.StringType(), T.ArrayType(schema))
+    frame = T.StructType().add(_SEAL, content).add("fault", T.StringType())
+    opening, closing = f'{{"{_SEAL}":{{"values":[', f'],"{_SEAL}":null}}}}'
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), frame, _STRICT)
+
+
+def _holds_one_value(frame: Column) -> Column:
+    content = frame[_SEAL]
+    intact = frame["fault"].isNull() & (F.map_keys(content) == F.lit(["values", _SEAL]))
+    return F.coalesce(intact & (F.size(content["values"]) == 1), F.lit(False))
 
 
-def _is_intact(frame: Column) -> Column:
-    intact = frame["fault"].isNull() & frame["closed"] & (F.size(frame["value"]) == 1)
-    return F.coalesce(intact, F.lit(False))
+def _only_value(frame: Column) -> Column:
+    return F.when(_holds_one_value(frame), frame[_SEAL]["values"][0])

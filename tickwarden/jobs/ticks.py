@@ -23,7 +23,7 @@ def extract_ticks(messages: DataFrame, table: AppendTable) -> None:
 
 
 def quarantine_rejects(messages: DataFrame, table: AppendTable) -> None:
-    """Append what ``extract_ticks`` skips to ``table``, with the reason and the original payload."""
+    """Append what ``extract_ticks`` skips to ``table``, with its reason and its payload."""
     table.append(rejected_quotes(messages))
 
 

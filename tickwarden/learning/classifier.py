@@ -76,7 +76,7 @@ def train(archive: DataFrame, labelled: DataFrame) -> LogisticRegressionModel:
 def score_newest_days(
     archive: DataFrame, labels: DataFrame, store: ModelStore, days: int = 2
 ) -> DataFrame:
-    """Train on what precedes the latest ``days`` UTC dates, save the model, and score those dates."""
+    """Train on what precedes the latest ``days`` UTC dates, save the model, and score them."""
     ticks = traded_ticks(archive)
     dates = ticks.select(period_number("quote_time", DAY).alias("day")).distinct()
     first_day = dates.orderBy(F.desc("day")).limit(days).agg(F.min("day")).first()[0] or 0

@@ -20,7 +20,7 @@ _RESOLUTION, _CEILING = 1e-4, 100.0
 
 
 def archive_features(archive: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """The traded ticks of ``archive``, or just the ``chosen`` ones among them, with ``FEATURES``."""
+    """The traded ticks of ``archive``, or just the ``chosen`` among them, with ``FEATURES``."""
     ticks = traded_ticks(archive)
     wanted = ticks if chosen is None else chosen
     centred = {"window": Span.of(FEATURE_WINDOWS, CENTRED)}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import DAY, period_number, period_start, plus_seconds
-from tickwarden.operators.markets import by_market, listings, on_market_clock
+from tickwarden.operators.markets import by_market, on_market_clock
 from tickwarden.operators.ordered import SlicedOrder, cut_points, overlapping_blocks, row_number
 from tickwarden.operators.scoring import flagged_ticks, score_slides
 from tickwarden.operators.ticks import clean_ticks, keyed_ticks, ticks_with_finite
@@ -21,7 +21,7 @@ def find_anomalies(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETE
 
 def anomaly_feed(flagged: DataFrame, markets: DataFrame) -> DataFrame:
     """Flagged ticks under each market that lists them, numbered by ``recency`` from the newest."""
-    listed = flagged.join(listings(markets), "symbol", "left")
+    listed = by_market(flagged, markets, "left")
     market = F.coalesce("market", F.lit(UNLISTED)).alias("market")
     feed = listed.select(market, "tick_id", "symbol", "quote_time", "price", "z_score")
     newest_first = {"age": -F.unix_seconds("quote_time"), "id_rank": F.bitwise_not("tick_id")}

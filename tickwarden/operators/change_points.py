@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import DAY, MINUTE, period_number, period_start
-from tickwarden.operators.medians import MAX_GROUP_ROWS, group_medians
+from tickwarden.operators.medians import group_medians
+from tickwarden.operators.sizing import MAX_GROUP_ROWS
 from tickwarden.operators.ticks import traded_ticks
 
 

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import HOUR, floor_time
 from tickwarden.functions.moments import merged_moments, sample_statistics
 from tickwarden.functions.numbers import reaches, z_score
-from tickwarden.operators.medians import (
-    MAX_GROUP_ROWS,
-    crowded_groups,
-    split_groups,
-    value_counts,
-)
+from tickwarden.operators.medians import value_counts
+from tickwarden.operators.sizing import MAX_GROUP_ROWS, crowded_groups, split_groups
 from tickwarden.operators.ticks import ticks_with_finite
 from tickwarden.storage import materialize
 

@@ -9,13 +9,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.graph import component_labels
-from tickwarden.storage import materialize
+from tickwarden.storage import cached, materialize
 
 TILE_SYMBOLS = 1024
 TILE_DAYS = 7
@@ -63,7 +64,7 @@ def pair_sums(
 def correlations(
     returns: DataFrame, markets: DataFrame, min_minutes: int = 10, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
-    """Pearson correlation of two symbols of a market over the minutes in which both have a return."""
+    """Pearson correlation of the returns of two symbols of a market, over their shared minutes."""
     count = F.col("shared_minutes")
 
     def spread(side: str) -> Column:
@@ -71,7 +72,8 @@ def correlations(
         centred = squares - total * total / count
         return F.when(centred > _ROUNDING * squares, F.sqrt(centred))
 
-    ratio = (F.col("products") - F.col("sum_a") * F.col("sum_b") / count) / spread("a") / spread("b")
+    joint_spread = F.col("products") - F.col("sum_a") * F.col("sum_b") / count
+    ratio = joint_spread / spread("a") / spread("b")
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     return (
         pair_sums(returns, markets, tile_symbols)
@@ -176,9 +178,8 @@ def _wide_factor(returns: DataFrame, market: DataFrame) -> DataFrame:
     width, squares = cells.agg(F.max("width"), F.sum(F.col("log_return") ** 2)).first()
     loadings, share = [], 0.0
     if squares:
-        minutes = cells.groupBy("minute").agg(F.collect_list(F.struct("place", "log_return")))
-        matrix = RowMatrix(minutes.rdd.map(lambda row: Vectors.sparse(width, row[1])), numCols=width)
-        leading = matrix.computeSVD(1)
+        with cached(_minute_vectors(cells, width)) as minutes:
+            leading = RowMatrix(minutes, numCols=width).computeSVD(1)
         loadings = _pointing_up(leading.V.toArray()[:, 0]).tolist()
         share = float(leading.s[0]) ** 2 / squares
     by_place = market.sparkSession.createDataFrame(enumerate(loadings), "place int, loading double")
@@ -186,6 +187,21 @@ def _wide_factor(returns: DataFrame, market: DataFrame) -> DataFrame:
     return moving.join(by_place, "place").drop("place").withColumn("explained_share", F.lit(share))
 
 
+def _minute_vectors(cells: DataFrame, width: int) -> DataFrame:
+    """For each minute, the vector of all symbols' returns by ``place``, with zeros in the gaps."""
+    points = F.sort_array(F.collect_list(F.struct("place", "log_return"))).alias("points")
+
+    def with_gap_before(point: Column, index: Column) -> Column:
+        first_free = F.coalesce(F.get("points", index - 1)["place"] + 1, F.lit(0))
+        gap = F.array_repeat(F.lit(0.0), point["place"] - first_free)
+        return F.concat(gap, F.array(point["log_return"]))
+
+    filled = F.flatten(F.transform("points", with_gap_before))
+    row = F.concat(filled, F.array_repeat(F.lit(0.0), width - F.size(filled)))
+    minutes = cells.groupBy("minute").agg(points).select(array_to_vector(row).alias("returns"))
+    return MLUtils.convertVectorColumnsFromML(minutes)
+
+
 def _pointing_up(direction: np.ndarray) -> np.ndarray:
     """A singular vector is only defined up to its sign; choose the one with a non-negative sum."""
     return direction if direction.sum() >= 0 else -direction

@@ -14,16 +14,11 @@ from tickwarden.functions.moments import (
     sample_statistics,
 )
 from tickwarden.functions.numbers import reaches, sorted_median, z_score
-from tickwarden.operators.medians import (
-    MAX_GROUP_ROWS,
-    crowded_groups,
-    split_groups,
-    value_counts,
-    weighted_medians,
-)
+from tickwarden.operators.medians import value_counts, weighted_medians
 from tickwarden.operators.ordered import incoming_states, overlapping_blocks
 from tickwarden.operators.prices import minute_closes
 from tickwarden.operators.scoring import with_verdict
+from tickwarden.operators.sizing import MAX_GROUP_ROWS, crowded_groups, rejoin_groups, split_groups
 from tickwarden.operators.ticks import ticks_with_finite
 from tickwarden.storage import materialize
 
@@ -53,7 +48,7 @@ def median_deviation_scores(
     threshold: float = 3.0,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Score each priced tick by the median and ``mad`` of the window that starts with its minute."""
+    """Score each priced tick by the median and ``mad`` of the window starting in its minute."""
     ticks = ticks_with_finite(archive, "price")
     ticks = ticks.withColumn("minute", period_number("quote_time", MINUTE))
     to_windows = F.explode(F.sequence(F.col("minute") - (window_minutes - 1), F.col("minute")))
@@ -66,7 +61,7 @@ def median_deviation_scores(
         ordinary_ticks, _ = split_groups(ticks, crowded_minutes)
         ordinary, _ = split_groups(_spreads_in_arrays(ordinary_ticks, to_windows), crowded)
         counts = value_counts(ticks, _WINDOW, "price").withColumn("minute", to_windows)
-        spreads = ordinary.unionByName(_spreads_by_rank(split_groups(counts, crowded)[1]))
+        spreads = rejoin_groups(ordinary, _spreads_by_rank(split_groups(counts, crowded)[1]))
 
     score = NORMAL_MAD * z_score(F.col("price"), F.col("median_price"), F.col("mad"))
     return (

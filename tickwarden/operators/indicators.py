@@ -123,7 +123,7 @@ def with_attempts(pairs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def revisions(responses: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
-    """The numbered versions of each value, each valid from its fetch until the next that differs."""
+    """The numbered versions of each value, valid from one fetch until the next that differs."""
     fetched = (
         observations(valid_responses(responses), years)
         .groupBy(*OBSERVATION_KEY, *FETCH_ORDER)

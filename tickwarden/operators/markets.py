@@ -1,14 +1,11 @@
-"""The market registry: which market lists a symbol, and when that market is open.
-
-The joins carry no broadcast hint. Spark broadcasts the registry while it is below the session's
-size threshold, and shuffles, splitting hot symbols, beyond it.
-"""
+"""The market registry: which market lists a symbol, and when that market is open."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import local_clock, utc_date, within_hours
 from tickwarden.functions.documents import is_well_formed
+from tickwarden.operators.sizing import broadcast_if_small
 
 
 def registry_entries(markets: DataFrame) -> DataFrame:
@@ -21,14 +18,15 @@ def listings(markets: DataFrame) -> DataFrame:
     return _expand(markets, F.array_distinct("indices"))
 
 
-def by_market(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each row once under every ``market`` that lists its symbol; unlisted symbols are left out."""
-    return rows.join(listings(markets).select("symbol", "market"), "symbol")
+def by_market(rows: DataFrame, markets: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row once under every ``market`` that lists its symbol; a left join keeps the others."""
+    listed = listings(markets).select("symbol", "market")
+    return rows.join(broadcast_if_small(listed), "symbol", how)
 
 
 def on_market_clock(rows: DataFrame, markets: DataFrame, time: str) -> DataFrame:
     """Like ``by_market``, adding the hours and ``local_clock``, ``local_date`` and ``is_open``."""
-    return _with_clock(rows.join(listings(markets), "symbol"), time)
+    return _with_clock(rows.join(broadcast_if_small(listings(markets)), "symbol"), time)
 
 
 def gate_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def gate_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
 
     A symbol that is entered twice is polled twice, so unlike elsewhere repeated entries count.
     """
-    entered = polls.join(registry_entries(markets), "symbol")
+    entered = polls.join(broadcast_if_small(registry_entries(markets)), "symbol")
     return _with_clock(entered, "polled_at").where("is_open").select("market", *polls.columns)
 
 

@@ -11,22 +11,9 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import midpoint, sorted_median
 from tickwarden.operators.ordered import SlicedOrder, cut_points, running_total
+from tickwarden.operators.sizing import MAX_GROUP_ROWS, crowded_groups, rejoin_groups, split_groups
 from tickwarden.storage import materialize
 
-MAX_GROUP_ROWS = 50_000
-
-
-def crowded_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys of groups with more than ``max_rows`` rows, or None if there is no such group."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-    return None if crowded.isEmpty() else materialize(crowded, "crowded-groups")
-
-
-def split_groups(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows outside and the rows inside ``groups``."""
-    keys = groups.columns
-    return rows.join(groups, keys, "left_anti"), rows.join(groups, keys, "left_semi")
-
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with their number of ``copies``."""
@@ -34,7 +21,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def weighted_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` of ``value``, counted ``copies`` times; no task sees a whole group."""
+    """Each group's ``median`` of ``value``, counted ``copies`` times; no task sees it whole."""
     counts = materialize(counts.select(*keys, value, "copies"), "value-counts")
     order = SlicedOrder(keys, [value]).balanced(cut_points(counts))
     ranked = order.scan(counts, rank=running_total(F.col("copies")))
@@ -51,7 +38,7 @@ def weighted_medians(counts: DataFrame, keys: Sequence[str], value: str) -> Data
 def group_medians(
     rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Each group's ``median`` of the non-null ``value``."""
+    """Each group's ``median`` of the non-null ``value``, fit to be joined back to ``rows``."""
 
     def in_arrays(small: DataFrame) -> DataFrame:
         gathered = small.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("values"))
@@ -62,4 +49,4 @@ def group_medians(
         return in_arrays(rows)
     small, large = split_groups(rows, crowded)
     ranked = weighted_medians(value_counts(large, keys, value), keys, value)
-    return in_arrays(small).unionByName(ranked)
+    return rejoin_groups(in_arrays(small), ranked)

@@ -287,7 +287,7 @@ def _sort_key(rows: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
-    """How many of the ``size`` elements of ``ascending`` are at most ``value``, by binary search."""
+    """How many of the ``size`` elements of ``ascending`` are at most ``value``, by bisection."""
     steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
 
     def search(bound: Column) -> Column:

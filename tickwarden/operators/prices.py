@@ -34,7 +34,7 @@ def minute_closes(archive: DataFrame) -> DataFrame:
 
 
 def minute_returns(archive: DataFrame, bad_print: float = 0.005) -> DataFrame:
-    """The ``log_return`` between closes of adjacent minutes; those beyond ``bad_print`` are faults."""
+    """The ``log_return`` between closes of adjacent minutes, unless beyond ``bad_print``."""
     in_order = Window.partitionBy("symbol", "block").orderBy("minute")
     adjacent = F.lag("minute").over(in_order) == F.col("minute") - 1
     log_return = F.log(F.col("close_price") / F.lag("close_price").over(in_order))
@@ -85,7 +85,7 @@ def minute_grid(archive: DataFrame, carry_minutes: int = 30) -> DataFrame:
 def average_bands(
     archive: DataFrame, fast: int = 5, slow: int = 20, width: float = 3.0
 ) -> DataFrame:
-    """Means of the last ``fast`` and ``slow`` closes, and bands ``width`` deviations around the slow.
+    """Means of the last ``fast`` and ``slow`` closes, the latter with deviation bands.
 
     Empty minutes and nights are skipped. Each figure is null until it has all its closes.
     """

@@ -82,8 +82,11 @@ def drawdowns(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR)
 
     top, peak = F.col("top"), F.col("worst.peak_price")
     recovers = (top >= peak) & (F.struct(*TICK_ORDER) > F.col("worst.trough"))
+    # Each slice gets its own copy of the symbol's worst fall, so the join spreads a busy symbol.
+    sliced = order.sliced(descents)
+    worst_per_slice = sliced.select(SLICE, "symbol").distinct().join(worst, "symbol")
     return (
-        descents.join(worst, "symbol")
+        sliced.join(worst_per_slice, [SLICE, "symbol"])
         .groupBy("symbol", "worst")
         .agg(
             F.min(F.when(top == peak, F.col("quote_time"))).alias("peak_at"),

@@ -54,9 +54,8 @@ def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
     before = max(0, *(-span.first for span in spans.values()))
     after = max(0, *(span.last for span in spans.values()))
     in_order = Window.partitionBy("symbol", "block").orderBy("slide")
-    merged = {
-        name: F.struct(*merged_moments(in_order.rangeBetween(*span))) for name, span in spans.items()
-    }
+    frames = {name: in_order.rangeBetween(*span) for name, span in spans.items()}
+    merged = {name: F.struct(*merged_moments(frame)) for name, frame in frames.items()}
     windows = [F.struct(*sample_statistics(F.col(name).getField)).alias(name) for name in spans]
     return (
         overlapping_blocks(summaries, "slide", _SLIDES_PER_BLOCK, before, after)

@@ -18,7 +18,7 @@ def trailing_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_deviation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick scored by its distance from the window's median, which one bad price cannot move."""
+    """Each tick scored by its distance from the median, which one bad price cannot move."""
     return detectors.median_deviation_scores(read_table(spark, data_dir, "tick_archive"))
 
 

@@ -45,7 +45,7 @@ def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ticks fall behind a shared one-minute watermark, on the true and the shifted clock."""
+    """The ticks behind a shared one-minute watermark, on the true and the shifted clock."""
     return tick_health.late_ticks(read_table(spark, data_dir, "tick_archive"))
 
 

@@ -19,5 +19,5 @@ def new_append_table(spark: SparkSession) -> AppendFolderTable:
 
 
 def new_run(spark: SparkSession, mode: Mode = Mode.DRAIN) -> StreamRun:
-    """A stream's first run; by default it takes its source as one backlog and closes all windows."""
+    """A stream's first run; by default it reads one backlog and closes all windows."""
     return StreamRun(spark, scratch_folder(spark, "checkpoint"), mode)

@@ -3,6 +3,7 @@
 The operators themselves work in any session: none depends on its time zone or ANSI mode.
 """
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,9 @@ _COMMON = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Unlike the legacy default, this type has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let streams share compiled code, instead of each compiling it for a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -41,18 +45,22 @@ CLUSTER_STREAMS = {
 }
 
 
-def submitted_session(app_name: str) -> SparkSession:
-    """The session of a job started with ``spark-submit``, which chooses master and sizes."""
+def job_session(app_name: str) -> SparkSession:
+    """The session whose master and sizes ``spark-submit`` has chosen; without it, a local one."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
     return SparkSession.builder.appName(app_name).config(map=_COMMON).getOrCreate()
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session on this machine, for development and tests."""
+    """A session on this machine, with a garbage collector that favours throughput over pauses."""
+    collector = f"-XX:+UseParallelGC -Xms{memory} -XX:NewRatio=7 -XX:MetaspaceSize=256m"
     spark = (
         SparkSession.builder.appName("tickwarden")
         .master(f"local[{cores}]")
         .config(map=_COMMON)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", collector)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()
     )

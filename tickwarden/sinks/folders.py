@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tickwarden.functions.clock import DAY, period_number
 from tickwarden.operators.ordered import greatest_per_key
 from tickwarden.sinks.layouts import KeyedTable, TableLayout
-from tickwarden.storage import SharedPath
+from tickwarden.storage import SharedPath, verbatim
 
 logger = logging.getLogger(__name__)
 
@@ -140,7 +140,7 @@ class AppendFolderTable:
         rows.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(verbatim(self.path))
 
 
 def _marked(writer: DataFrameWriter) -> DataFrameWriter:
@@ -175,4 +175,4 @@ def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructTy
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return spark.range(1).select(*nulls).where(F.lit(False))
     reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*folders).select(*schema.names)
+    return reader.parquet(*map(verbatim, folders)).select(*schema.names)

@@ -42,8 +42,7 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[str]:
         """Full locations of the entries below this folder that match ``pattern``."""
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.location)
-        matches = self._file_system().globStatus(self._path(f"{literal}/{pattern}"))
+        matches = self._file_system().globStatus(self._path(f"{verbatim(self.location)}/{pattern}"))
         return [status.getPath().toString() for status in matches or []]
 
     def make_folder(self) -> None:
@@ -83,6 +82,11 @@ class SharedPath:
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def verbatim(location: str) -> str:
+    """A pattern that matches just ``location``; Spark's readers take every path for a pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh location below the shared folder that the session names for checkpoints."""
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -101,7 +105,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached while it is in use. Its lineage stays, so a lost block is recomputed."""
+    """Keep ``frame`` cached while in use. Its lineage stays, so a lost block is recomputed."""
     frame.persist()
     try:
         yield frame

@@ -26,10 +26,10 @@ def start_silence_watch(
 ) -> StreamingQuery:
     """Keep a ``SILENCES`` table of symbols that sent nothing for ``patience_seconds``.
 
-    An alert is written once any symbol's arrivals show that it is due, and completed with
-    ``resumed_at`` when its symbol returns. Arrivals are first reduced to each minute's first and
-    last, as no silence fits in between. A table in the checkpoint carries each symbol's last
-    arrival from batch to batch.
+    Arrivals are reduced to each minute's first and last, as no silence fits in between, and count
+    once the watermark has closed their minute. An alert is written when any symbol's arrivals show
+    that it is due, and completed with ``resumed_at`` when its own symbol returns. A table in the
+    checkpoint carries each symbol's last arrival from batch to batch.
     """
     sightings = KeyedFolderTable(run.spark, f"{run.checkpoint}/sightings", SIGHTINGS)
     span = min(MINUTE, patience_seconds)
