@@ -44,8 +44,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def job(spark, tmp_path) -> Job:
-    """Fresh folders for one streaming job."""
+def job(spark, configure, tmp_path) -> Job:
+    """Fresh folders for one streaming job, which gets few state partitions to keep it quick."""
+    configure({"spark.sql.shuffle.partitions": 2})
     return Job(spark, tmp_path)
 
 

@@ -71,6 +71,14 @@ def test_a_learned_model_classifies_the_topic(run, written):
     assert values(written().where("is_anomaly"), "price") == [200.0]
 
 
+@pytest.mark.usefixtures("one_spike")
+def test_prices_are_read_from_the_verdict_table(run, written):
+    run(f"backfill {ARCHIVE} --table {{here}}/verdicts")
+    chosen = "--between 2025-01-15T12:00:09 2025-01-15T13:00:30+01:00 --only-markets Testland"
+    run(f"prices --table {{here}}/verdicts --markets {{here}}/markets {chosen} {OUTPUT}")
+    assert values(written(), "price") == [100.0, 200.0]
+
+
 @pytest.mark.usefixtures("one_spike")
 def test_compacting_names_the_commits_that_may_expire(run, capsys):
     for _ in range(2):

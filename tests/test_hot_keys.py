@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.rows import frame, values
 from tickwarden.operators.anomalies import find_anomalies
-from tickwarden.operators.arrivals import arrival_batches
+from tickwarden.operators.arrivals import arrival_batches, arrival_period
 from tickwarden.operators.clipping import clipped_baselines
 from tickwarden.operators.detectors import median_deviation_scores, trailing_scores
 from tickwarden.operators.medians import group_medians
@@ -162,3 +162,5 @@ def test_arrival_batches_hold_every_row_once_and_in_order(spark, odd_dir, count)
     batches = arrival_batches(archive, "received_at", count)
     in_turn = [time for batch in batches for time in values(batch, "received_at")]
     assert in_turn == values(archive, "received_at")
+    periods = archive.groupBy(arrival_period(archive, "received_at", count).alias("period")).count()
+    assert [size for _, size in values(periods)] == [batch.count() for batch in batches]

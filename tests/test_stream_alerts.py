@@ -6,15 +6,20 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.comparing import select_table
+from tests.comparing import assert_same_rows, run_sql, select_table
 from tests.rows import archive_of, at, calm_ticks, frame, tick, values
 from tests.streams import pulse
 from tickwarden.functions.clock import DAY, HOUR
 from tickwarden.operators.alerts import with_cooldown
+from tickwarden.operators.arrivals import arrival_period
+from tickwarden.operators.ticks import keyed_ticks
+from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.plans.streams import scored_tick_audit_log
 from tickwarden.sinks.layouts import NOTIFICATIONS, SILENCES
 from tickwarden.sources import schemas
+from tickwarden.sources.tables import read_table, read_tables
 from tickwarden.streaming import alerts
+from tickwarden.streaming.deliveries import delivered_in_turn
 from tickwarden.streaming.silence import start_silence_watch
 
 
@@ -116,3 +121,20 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_when_it_ends(job):
     job.land_ticks(tick(900, 1.0), pulse(1080))
     start_silence_watch(job.drain, job.archive, markets, table, lateness_seconds=0)
     assert values(table.read()) == [("^A", at(180), at(360), at(900))]
+
+
+def test_notifications_do_not_depend_on_where_batches_are_cut(spark, job, odd_dir, tmp_path):
+    archive = keyed_ticks(read_table(spark, odd_dir, "tick_archive"))
+    table, third = job.table(NOTIFICATIONS), arrival_period(archive, "quote_time", 3)
+    for run, inbox in delivered_in_turn(archive, third, str(tmp_path)):
+        alerts.start_notifications(run, inbox, table)
+    expected = run_sql(odd_dir, crosscheck_sql("stream_alert_cooldown"))
+    assert_same_rows(table.read().drop("counted_through"), expected)
+
+
+def test_silences_do_not_depend_on_where_batches_are_cut(spark, job, odd_dir, tmp_path):
+    archive, markets = read_tables(spark, odd_dir, "tick_archive", "markets")
+    table, quarter = job.table(SILENCES), arrival_period(archive, "received_at", 4)
+    for run, inbox in delivered_in_turn(archive, quarter, str(tmp_path)):
+        start_silence_watch(run, inbox, markets, table)
+    assert_same_rows(table.read(), run_sql(odd_dir, crosscheck_sql("stream_silence_alerts")))

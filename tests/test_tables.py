@@ -5,8 +5,10 @@ The database is the embedded, in-memory Derby that ships with Spark: no server a
 
 import shutil
 import uuid
+from dataclasses import replace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +191,22 @@ def test_a_keyed_database_table_is_read_in_parallel(database):
     assert values(sizes, "count") == [5, 5]
 
 
+@pytest.mark.parametrize("version, first_note", [((), 1.0), (("major", "minor"), 0.0)])
+def test_the_postgresql_statement_upserts_in_duckdb_which_shares_it(spark, version, first_note):
+    layout = replace(VERSIONED, version=version)
+    table = KeyedDatabaseTable(Database(spark, "jdbc:postgresql://unused/"), "notes", layout)
+    with duckdb.connect() as connection:
+        connection.execute(f"""
+            CREATE TABLE notes ({layout.ddl}, UNIQUE (id));
+            CREATE TABLE staging ({layout.ddl});
+            INSERT INTO notes VALUES (0, 5, 5, 0), (1, 5, 5, 0);
+            INSERT INTO staging VALUES (0, 5, 4, 1), (1, 5, 6, NULL), (2, 0, 0, 1), (2, 0, 0, 1);
+        """)
+        connection.execute(table.on_conflict_statement("staging"))
+        notes = connection.sql("SELECT id, note FROM notes ORDER BY id").fetchall()
+    assert notes == [(0, first_note), (1, None), (2, 1.0)]
+
+
 def test_credentials_do_not_show_in_messages(spark):
     # The password is made up for the test.
     database = Database(spark, "jdbc:derby:x;password=made-up", {"password": "made-up"})

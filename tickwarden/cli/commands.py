@@ -2,13 +2,14 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.cli import options as given
 from tickwarden.jobs import indicators, ticks, verdicts
 from tickwarden.learning.classifier import ModelStore, train
 from tickwarden.operators.indicators import all_pairs
+from tickwarden.operators.panels import price_series
 from tickwarden.plans.catalog import PLANS
 from tickwarden.sinks import layouts
 from tickwarden.sinks.folders import AppendFolderTable, KeyedFolderTable
@@ -130,7 +131,8 @@ def classify(spark: SparkSession, options: Namespace) -> None:
     """Score the topic's quotes with the newest classifier and upsert the verdicts."""
     run, store = given.stream_run(spark, options), ModelStore(spark, options.models)
     table = given.keyed_table(spark, options, layouts.LEARNED_VERDICTS)
-    _wait(learned.start_learned_scoring(run, given.topic(options), store, table))
+    allowances = options.lateness_seconds, options.max_lead_seconds
+    _wait(learned.start_learned_scoring(run, given.topic(options), store, table, *allowances))
 
 
 def fetch_indicators(spark: SparkSession, options: Namespace) -> None:
@@ -156,6 +158,19 @@ def merge_indicators(spark: SparkSession, options: Namespace) -> None:
     indicators.merge_current(_responses(options).read(spark), table, given.years(options))
 
 
+def prices(spark: SparkSession, options: Namespace) -> None:
+    """Read the price series of chosen markets or symbols from the verdict table."""
+    series = price_series(
+        given.keyed_table(spark, options, layouts.VERDICTS).read(),
+        given.markets(spark, options),
+        *options.between,
+        options.only_markets,
+        options.only_symbols,
+        time="timestamp",
+    )
+    _present(series, options)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the commits of a keyed folder table, and print the folders that may now expire."""
     table = KeyedFolderTable(spark, options.table, layouts.BY_NAME[options.layout])
@@ -166,7 +181,10 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a folder of landed tables."""
-    result = PLANS[options.name](spark, options.data)
+    _present(PLANS[options.name](spark, options.data), options)
+
+
+def _present(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -200,6 +218,9 @@ _ARCHIVE = given.folder("--archive", "flat ticks as they arrived")
 _RESPONSES = given.folder("--responses", "landed answers of the statistics service")
 _MODELS = given.folder("--models", "the versions of the classifier")
 _OUTPUT = given.folder("--output", "where the result goes")
+_SHOWN_OR_WRITTEN = given.option(
+    "--output", metavar="FOLDER", help="write all rows as Parquet instead of showing the first"
+)
 _VERDICTS = given.add_table(defaults.VERDICT_TABLE)
 _TOPIC_STREAM = (given.add_topic, given.add_run)
 _ARCHIVE_STREAM = (_ARCHIVE, given.add_run)
@@ -231,7 +252,7 @@ COMMANDS = {
     extract: (given.add_topic, given.add_table("ticks")),
     quarantine: (given.add_topic, given.add_table("quarantine")),
     learn: (_ARCHIVE, given.folder("--labels", "confirmed and rejected ticks"), _MODELS),
-    classify: (*_TOPIC_STREAM, _MODELS, given.add_table("learned_verdicts")),
+    classify: (*_TOPIC_STREAM, _MODELS, given.add_table("learned_verdicts"), given.add_allowances),
     fetch_indicators: (
         given.add_service("{country}, {indicator_id}, {first} and {last}"),
         given.add_series,
@@ -245,6 +266,7 @@ COMMANDS = {
         given.add_table(defaults.HISTORY_TABLE),
     ),
     merge_indicators: (_RESPONSES, given.add_years, given.add_table("current_indicators")),
+    prices: (_VERDICTS, given.add_markets, given.add_selection, _SHOWN_OR_WRITTEN),
     compact: (
         given.folder("--table", "the keyed table"),
         given.option("--layout", choices=layouts.BY_NAME, required=True, help="what it holds"),
@@ -252,6 +274,6 @@ COMMANDS = {
     query: (
         given.option("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s"),
         given.folder("--data", "the landed tables, each as NAME.parquet"),
-        given.option("--output", metavar="FOLDER", help="write Parquet instead of showing rows"),
+        _SHOWN_OR_WRITTEN,
     ),
 }

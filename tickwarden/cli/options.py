@@ -8,6 +8,7 @@ import os
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import fields
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,22 +93,17 @@ def append_table(spark: SparkSession, options: Namespace) -> AppendTable:
     return AppendFolderTable(spark, options.table)
 
 
+def add_allowances(parser: ArgumentParser) -> None:
+    _add_setting(parser, "lateness_seconds", "how long a stream keeps an ended window open")
+    _add_setting(parser, "max_lead_seconds", "a stream skips quotes dated this far in the future")
+
+
 def add_detector(parser: ArgumentParser) -> None:
-    for name, kind, meaning in (
-        ("window_seconds", int, "length of a sliding window"),
-        ("slide_seconds", int, "distance between the starts of windows"),
-        ("threshold", float, "absolute z-score from which a tick is flagged"),
-        ("lateness_seconds", int, "how long a stream keeps a window open after its end"),
-        ("max_lead_seconds", int, "a stream skips quotes dated further after their arrival"),
-    ):
-        flag, default = f"--{name.replace('_', '-')}", getattr(DEFAULT_DETECTOR, name)
-        parser.add_argument(flag, type=kind, default=default, help=meaning + _WITH_DEFAULT)
-    parser.add_argument(
-        "--clock",
-        choices=CLOCKS,
-        default=DEFAULT_DETECTOR.clock,
-        help="window on the zone-shifted or on the true time" + _WITH_DEFAULT,
-    )
+    _add_setting(parser, "window_seconds", "length of a sliding window")
+    _add_setting(parser, "slide_seconds", "distance between the starts of windows")
+    _add_setting(parser, "threshold", "absolute z-score from which a tick is flagged", type=float)
+    _add_setting(parser, "clock", "the zone-shifted or the true time", type=str, choices=CLOCKS)
+    add_allowances(parser)
 
 
 def detector(options: Namespace) -> DetectorSettings:
@@ -124,6 +120,19 @@ def markets(spark: SparkSession, options: Namespace) -> DataFrame:
     return defaults.default_markets(spark)
 
 
+def add_selection(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--between",
+        nargs=2,
+        type=_instant,
+        required=True,
+        metavar=("START", "END"),
+        help="ISO times, both included; UTC unless they have an offset",
+    )
+    parser.add_argument("--only-markets", nargs="+", metavar="NAME", help="default: all")
+    parser.add_argument("--only-symbols", nargs="+", metavar="SYMBOL", help="default: all")
+
+
 def add_series(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--countries", nargs="+", default=defaults.COUNTRIES, help="codes" + _WITH_DEFAULT
@@ -162,6 +171,17 @@ def service(options: Namespace) -> Service:
     return Service(options.url, json.loads(os.environ.get(HEADERS_VARIABLE, "{}")))
 
 
+def _add_setting(parser: ArgumentParser, name: str, meaning: str, **details) -> None:
+    """An option for one of the ``DetectorSettings``, by default a whole number."""
+    details = {"type": int, "default": getattr(DEFAULT_DETECTOR, name), **details}
+    parser.add_argument(f"--{name.replace('_', '-')}", help=meaning + _WITH_DEFAULT, **details)
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _database(spark: SparkSession, url: str) -> Database:
     login = {key: os.environ.get(name) for key, name in DATABASE_VARIABLES.items()}
     return Database(spark, url, {key: value for key, value in login.items() if value})

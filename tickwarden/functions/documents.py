@@ -16,6 +16,7 @@ from tickwarden.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_FLAT_HEADER = rf'\A\[(\s*+\{{(?:[^{{}}"]++|{_STRING_LITERAL})*+\}})'
 _STRING_MARK = "'"
 
 # A field name that no document can guess, and so none can imitate the frame that is put around it.
@@ -28,8 +29,12 @@ def utf8_text(payload: Column) -> Column:
 
 
 def is_well_formed(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value of any kind."""
-    return let(_framed(text, T.StringType()), _holds_one_value)
+    """Whether ``text`` is exactly one JSON value of any kind.
+
+    Most texts are objects, whose fields can be skipped instead of being copied.
+    """
+    is_object = let(_framed(text, T.StructType()), _holds_one_value)
+    return is_object | let(_framed(text, T.StringType()), _holds_one_value)
 
 
 def parse_whole(text: Column, schema: T.DataType, path: Sequence[str] = ()) -> Column:
@@ -70,6 +75,20 @@ def records(text: Column, record: T.StructType, path: Sequence[str] = ()) -> Col
     )
 
 
+def records_after_header(text: Column, record: T.StructType) -> Column:
+    """For an array ``[header, page, ...]``, the ``records`` of each page; null for other texts.
+
+    The usual header, a flat object, is put in an array of its own. All elements then have the same
+    type, and the document is read in one go instead of element by element.
+    """
+    uniform = F.regexp_replace(text, _FLAT_HEADER, "[[$1]")
+    elements = F.coalesce(
+        parse_whole(uniform, T.ArrayType(T.ArrayType(record))),
+        F.transform(raw_elements(text), lambda element: records(element, record)),
+    )
+    return F.filter(elements, lambda _, index: index > 0)
+
+
 def field_types(text: Column, path: Sequence[str]) -> Column:
     """For each object in the array at ``path``, its own fields as ``(field, json_type)`` pairs.
 

@@ -6,7 +6,7 @@ A series has at most one row per year, so windows over a whole series are small.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.operators.indicators import OBSERVATION_KEY, SERIES
+from tickwarden.operators.indicators import OBSERVATION_KEY, SERIES, only_listed
 from tickwarden.settings import DEFAULT_YEARS, YearRange
 
 
@@ -55,7 +55,7 @@ def top_countries(current: DataFrame, countries: DataFrame, places: int = 5) ->
     ranking = Window.partitionBy("indicator_id", "year").orderBy(F.desc("value"), "country")
     year_before = Window.partitionBy(*SERIES).orderBy("year").rangeBetween(-1, -1)
     return (
-        current.join(countries, "country", "left_semi")
+        only_listed(current, countries, "country")
         .withColumn("place", F.row_number().over(ranking))
         .withColumn("previous_place", F.max("place").over(year_before))
         .where(F.col("place") <= places)

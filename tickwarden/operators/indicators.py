@@ -7,8 +7,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.binding import let
-from tickwarden.functions.documents import raw_elements, records
+from tickwarden.functions.documents import records_after_header
 from tickwarden.functions.numbers import is_finite
 from tickwarden.operators.ordered import (
     SlicedOrder,
@@ -18,6 +17,7 @@ from tickwarden.operators.ordered import (
     previous,
     row_number,
 )
+from tickwarden.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from tickwarden.settings import DEFAULT_YEARS, YearRange
 from tickwarden.sources.schemas import OBSERVATION
 from tickwarden.storage import materialize
@@ -32,13 +32,9 @@ def valid_responses(responses: DataFrame) -> DataFrame:
 
     A valid response may well hold no entries: the service answers so for a series without data.
     """
-
-    def once_if_valid(elements: Column) -> Column:
-        return F.when(F.size(elements) >= 2, F.array(records(elements[1], OBSERVATION)))
-
-    entries = F.explode(let(raw_elements(F.col("body")), once_if_valid)).alias("entries")
+    first_page = F.slice(records_after_header(F.col("body"), OBSERVATION), 1, 1)
     succeeded = responses.where(F.col("status_code") == HTTPStatus.OK)
-    return succeeded.select(*SERIES, *FETCH_ORDER, entries)
+    return succeeded.select(*SERIES, *FETCH_ORDER, F.explode(first_page).alias("entries"))
 
 
 def observations(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
@@ -74,10 +70,14 @@ def history_rows(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFram
     return observations(distinct, years).select("date", "value", "country", indicator)
 
 
+def only_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``listing``."""
+    return rows.join(broadcast_if_small(listing.select(column)), column, "left_semi")
+
+
 def requested(responses: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:
     """The responses for a listed country and a listed indicator."""
-    for_countries = responses.join(countries, "country", "left_semi")
-    return for_countries.join(catalog, "indicator_id", "left_semi")
+    return only_listed(only_listed(responses, countries, "country"), catalog, "indicator_id")
 
 
 def unanswered_pairs(
@@ -92,8 +92,7 @@ def unanswered_pairs(
     block = F.pmod(F.hash("country"), F.lit(blocks)).alias("block")
     wanted = countries.groupBy(block).agg(F.collect_set("country").alias("wanted"))
     got = (
-        answered.select(*SERIES)
-        .join(countries, "country", "left_semi")
+        only_listed(answered.select(*SERIES), countries, "country")
         .groupBy("indicator_id", block)
         .agg(F.collect_set("country").alias("got"))
     )
@@ -101,7 +100,7 @@ def unanswered_pairs(
     return (
         catalog.select("indicator_id", F.explode(F.lit(list(range(blocks)))).alias("block"))
         .join(got, ["indicator_id", "block"], "left")
-        .join(wanted, "block")
+        .join(broadcast_if_small(wanted, MAX_BROADCAST_ROWS // block_size), "block")
         .select(F.explode(missing).alias("country"), "indicator_id")
     )
 

@@ -203,7 +203,7 @@ class SlicedOrder:
 def cut_points(rows: DataFrame) -> DataFrame:
     """A few random ``rows`` per shuffle partition, however many rows there are."""
     wanted = _POINTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
 def overlapping_blocks(

@@ -55,8 +55,8 @@ def late_ticks(archive: DataFrame, lateness_seconds: int = 60) -> DataFrame:
     before it. Simultaneous arrivals are ordered by their own time, so none makes another late.
     """
     arrival = ["received_at", "time", "tick_id"]
-    hourly = SlicedOrder(["clock"], arrival, period_number("received_at", HOUR))
-    order = hourly.balanced(_clock_readings(cut_points(archive)))
+    by_minute = SlicedOrder(["clock"], arrival, period_number("received_at", MINUTE))
+    order = by_minute.balanced(_clock_readings(cut_points(archive)))
     is_late = F.col("newest") - F.col("time") > lateness_seconds
     on_true_clock = F.col("clock") == 0
     return (

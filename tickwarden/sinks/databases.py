@@ -1,7 +1,4 @@
-"""Tables in a relational database, reached through JDBC.
-
-The keyed table relies on the standard ``MERGE`` statement, which PostgreSQL has from version 15.
-"""
+"""Tables in a relational database, reached through JDBC."""
 
 import logging
 import uuid
@@ -13,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.sinks.layouts import KeyedTable, TableLayout
+from tickwarden.sinks.layouts import KeyedTable, TableLayout, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -100,7 +97,9 @@ class AppendDatabaseTable:
 class KeyedDatabaseTable(KeyedTable):
     """A keyed database table, created with a unique index by the first upsert.
 
-    Executors write a batch to a staging table in parallel, and one ``MERGE`` applies it as a whole.
+    Executors write a batch to a staging table in parallel, and one statement applies it as a whole:
+    ``INSERT ... ON CONFLICT`` in PostgreSQL, and the standard ``MERGE`` elsewhere. Only distinct
+    rows are applied, since a task that is retried after its commit stages its rows twice.
     """
 
     database: Database
@@ -111,42 +110,59 @@ class KeyedDatabaseTable(KeyedTable):
     def upsert_unique(self, rows: DataFrame) -> None:
         rows = self.layout.conformed(rows)
         if not self.database.has_table(self.name):
-            self._create(rows.limit(0), self.name)
+            self._create(self._no_rows(), self.name)
             index = f"{self.name.rpartition('.')[2]}_key"
             key = self._listed(self.layout.key)
             self.database.execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({key})")
 
-        # A task that is retried after its commit writes its rows twice, which MERGE would refuse.
-        with self._staged(rows) as landed, self._staged(rows.limit(0)) as distinct:
-            self.database.execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {landed}")
-            self.database.execute(self.merge_statement(distinct))
+        with self._staged(rows) as staging:
+            if self.database.url.startswith("jdbc:postgresql:"):
+                self.database.execute(self.on_conflict_statement(staging))
+            else:
+                self._merge(staging)
 
     def read(self) -> DataFrame:
         if not self.database.has_table(self.name):
-            return self.database.spark.createDataFrame([], self.layout.schema)
+            return self._no_rows()
         return self.layout.conformed(self.database.read(self.name, split_by=self.layout.time))
 
-    def merge_statement(self, staging: str) -> str:
-        """The SQL that applies the table ``staging`` to this one."""
-        columns = self.layout.schema.names
-        key = [self.database.quoted(name) for name in self.layout.key]
-        values = [self.database.quoted(name) for name in columns if name not in self.layout.key]
-        same_key = " AND ".join(f"stored.{name} = fresh.{name}" for name in key)
-        assignments = ", ".join(f"{name} = fresh.{name}" for name in values)
-        guard = f" AND {self._not_older(self.layout.version)}" if self.layout.version else ""
+    def on_conflict_statement(self, staging: str) -> str:
+        """The PostgreSQL statement that applies the table ``staging`` to this one."""
+        columns = self._listed(self.layout.schema.names)
+        guard = f" WHERE {self._not_older(self.layout.version)}" if self.layout.version else ""
         return (
-            f"MERGE INTO {self.name} stored USING {staging} fresh ON {same_key} "
-            f"WHEN MATCHED{guard} THEN UPDATE SET {assignments} "
-            f"WHEN NOT MATCHED THEN INSERT ({self._listed(columns)}) "
-            f"VALUES ({self._listed(columns, 'fresh.')})"
+            f"INSERT INTO {self.name} AS kept ({columns}) SELECT DISTINCT {columns} FROM {staging} "
+            f"ON CONFLICT ({self._listed(self.layout.key)}) DO {self._overwrite()}{guard}"
         )
 
+    def _merge(self, staging: str) -> None:
+        """Some databases merge only from a plain table, so the distinct rows are staged again."""
+        columns, key = self.layout.schema.names, map(self.database.quoted, self.layout.key)
+        same_key = " AND ".join(f"kept.{name} = excluded.{name}" for name in key)
+        guard = f" AND {self._not_older(self.layout.version)}" if self.layout.version else ""
+        with self._staged(self._no_rows()) as distinct:
+            self.database.execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
+            self.database.execute(
+                f"MERGE INTO {self.name} kept USING {distinct} excluded ON {same_key} "
+                f"WHEN MATCHED{guard} THEN {self._overwrite()} "
+                f"WHEN NOT MATCHED THEN INSERT ({self._listed(columns)}) "
+                f"VALUES ({self._listed(columns, 'excluded.')})"
+            )
+
+    def _overwrite(self) -> str:
+        """The stored row is ``kept``; the new one is ``excluded``, as PostgreSQL calls it."""
+        values = map(self.database.quoted, self.layout.values)
+        return "UPDATE SET " + ", ".join(f"{name} = excluded.{name}" for name in values)
+
     def _not_older(self, version: Sequence[str]) -> str:
         name = self.database.quoted(version[0])
         if len(version) == 1:
-            return f"fresh.{name} >= stored.{name}"
-        on_a_tie = f"fresh.{name} = stored.{name} AND {self._not_older(version[1:])}"
-        return f"(fresh.{name} > stored.{name} OR ({on_a_tie}))"
+            return f"excluded.{name} >= kept.{name}"
+        on_a_tie = f"excluded.{name} = kept.{name} AND {self._not_older(version[1:])}"
+        return f"(excluded.{name} > kept.{name} OR ({on_a_tie}))"
+
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.database.spark, self.layout.schema)
 
     def _listed(self, columns: Sequence[str], prefix: str = "") -> str:
         return ", ".join(prefix + self.database.quoted(name) for name in columns)

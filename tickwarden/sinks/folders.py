@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tickwarden.functions.clock import DAY, period_number
 from tickwarden.operators.ordered import greatest_per_key
-from tickwarden.sinks.layouts import KeyedTable, TableLayout
+from tickwarden.sinks.layouts import KeyedTable, TableLayout, no_rows
 from tickwarden.storage import SharedPath, verbatim
 
 logger = logging.getLogger(__name__)
@@ -67,13 +67,23 @@ class KeyedFolderTable(KeyedTable):
     def _commit(self, rows: DataFrame, kind: str) -> None:
         begun = SharedPath(self.spark, self.path).glob("commit=*")
         number = 1 + max((_number(folder, "commit") for folder in begun), default=0)
-        day = period_number(self.layout.time, DAY) if self.layout.time else F.lit(0)
-        dated = self.layout.conformed(rows).withColumn("epoch_day", day)
-        writer = _clustered(dated, "epoch_day").write
         target = f"{self.path}/commit={number}/kind={kind}"
+        writer = self._by_day(self.layout.conformed(rows)).write
         _marked(writer).partitionBy("epoch_day").parquet(target)
         logger.info("Wrote %s", target)
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Add ``epoch_day``, and gather each day's rows for a few well-sized files.
+
+        Only adaptive execution splits a large day again. It is off in stateful micro-batches,
+        which span few days anyway.
+        """
+        if not self.layout.time:
+            return rows.withColumn("epoch_day", F.lit(0))
+        dated = rows.withColumn("epoch_day", period_number(self.layout.time, DAY))
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        return dated.hint("rebalance", "epoch_day") if adaptive else dated
+
     def _commits(self) -> list[str]:
         finished = _finished(SharedPath(self.spark, self.path), "commit=*/kind=*")
         return sorted(finished, key=lambda folder: _number(folder, "commit"))
@@ -107,7 +117,10 @@ class KeyedFolderTable(KeyedTable):
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table that takes each batch of a stream once, as ``batch_id=N/attempt=K``."""
+    """An append-only table that takes each batch of a stream once, as ``batch_id=N/attempt=K``.
+
+    Batches are numbered per checkpoint, so a stream with a new checkpoint needs a new log.
+    """
 
     spark: SparkSession
     path: str
@@ -160,19 +173,8 @@ def _is_compaction(commit: str) -> bool:
     return commit.endswith("/kind=compaction")
 
 
-def _clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Gather each partition's rows into a few well-sized files.
-
-    Only adaptive execution splits a large partition again. It is off in stateful micro-batches,
-    which span few partitions anyway.
-    """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", partition) if adaptive else rows
-
-
 def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
     if not folders:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return spark.range(1).select(*nulls).where(F.lit(False))
+        return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", root)
     return reader.parquet(*map(verbatim, folders)).select(*schema.names)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,11 @@ class TableLayout:
     def schema(self) -> T.StructType:
         return T.StructType.fromDDL(self.ddl)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.schema.names if name not in self.key]
+
     @property
     def sort_key(self) -> list[str]:
         """The key with its time first, which sorts faster than text and keeps files in order."""
@@ -48,8 +53,7 @@ class TableLayout:
 
         Remaining ties are broken by the row's values, so a replayed batch gives the same rows.
         """
-        values = [name for name in self.schema.names if name not in self.key]
-        winners = greatest_per_key(batch, self.sort_key, [*self.version, *order, *values])
+        winners = greatest_per_key(batch, self.sort_key, [*self.version, *order, *self.values])
         return self.conformed(winners)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
@@ -85,6 +89,12 @@ class AppendTable(Protocol):
         """The table's rows."""
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so removes from any plan."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 VERDICTS = TableLayout(
     "symbol string, price double, timestamp timestamp, timestamp_utc timestamp, "
     "percent_change double, is_anomaly boolean",

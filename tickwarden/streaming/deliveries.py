@@ -1,33 +1,34 @@
-"""Replaying a landed table to a stream piece by piece, as it once arrived."""
+"""Replaying a landed table to a streaming job piece by piece, as it once arrived."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
 from tickwarden.sources.streams import FolderSource
 from tickwarden.storage import SharedPath
+from tickwarden.streaming.runtime import Mode, StreamRun
 
 
-class Deliveries:
-    """Rows split by an integer ``delivery`` number and released to an inbox in ascending order.
+def delivered_in_turn(
+    rows: DataFrame, delivery: Column, folder: str
+) -> Iterator[tuple[StreamRun, FolderSource]]:
+    """Fill an inbox with ``rows`` in ascending order of their whole number ``delivery``.
 
-    The rows are written once, below the new folder ``folder``; a release only moves files.
+    After each delivery this yields the inbox, and the run with which to read it. All runs share a
+    checkpoint, and the last one drains it. The rows are written once, below the new ``folder``;
+    a delivery only moves files.
     """
-
-    def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
-        root = SharedPath(rows.sparkSession, folder)
-        self._held, self._inbox = root / "held", root / "inbox"
-        numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
-        numbered.write.partitionBy("delivery").parquet(str(self._held))
-        self._inbox.make_folder()
-        self._pending = sorted(int(f.rpartition("=")[2]) for f in self._held.glob("delivery=*"))
-        self.inbox = FolderSource(str(self._inbox), rows.schema.toDDL(), nested=True, spread=True)
-
-    @property
-    def remaining(self) -> int:
-        """Number of deliveries that are still held back."""
-        return len(self._pending)
-
-    def release(self, count: int = 1) -> None:
-        """Put the next ``count`` deliveries, or as many as remain, into the inbox."""
-        due, self._pending = self._pending[:count], self._pending[count:]
-        for number in due:
-            (self._held / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
+    spark = rows.sparkSession
+    held, inbox = SharedPath(spark, folder) / "held", SharedPath(spark, folder) / "inbox"
+    numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
+    numbered.write.partitionBy("delivery").parquet(str(held))
+    numbers = sorted(int(name.rpartition("=")[2]) for name in held.glob("delivery=*"))
+
+    inbox.make_folder()
+    source = FolderSource(str(inbox), rows.schema.toDDL(), nested=True, spread=True)
+    checkpoint = f"{folder}/checkpoint"
+    for number in numbers:
+        (held / f"delivery={number}").move_to(inbox / f"delivery-{number}")
+        if number < numbers[-1]:
+            yield StreamRun(spark, checkpoint, Mode.CATCH_UP), source
+    yield StreamRun(spark, checkpoint, Mode.DRAIN), source

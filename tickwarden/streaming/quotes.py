@@ -35,4 +35,4 @@ def start_quote_board(run: StreamRun, messages: StreamSource, table: KeyedTable)
         .agg(F.max(by_recency).alias("newest"), F.count("*").alias("quotes"))
         .select("symbol", "newest.timestamp", "newest.price", "newest.percent_change", "quotes")
     )
-    return run.deliver(board, table.upsert, output_mode="update")
+    return run.deliver(board, table.upsert_unique, output_mode="update")

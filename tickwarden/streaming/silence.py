@@ -31,7 +31,8 @@ def start_silence_watch(
     that it is due, and completed with ``resumed_at`` when its own symbol returns. A table in the
     checkpoint carries each symbol's last arrival from batch to batch.
     """
-    sightings = KeyedFolderTable(run.spark, f"{run.checkpoint}/sightings", SIGHTINGS)
+    folder = f"{run.checkpoint}/sightings"
+    sightings = KeyedFolderTable(run.spark, folder, SIGHTINGS, compact_every=16)
     span = min(MINUTE, patience_seconds)
     spans = DetectorSettings(span, span, lateness_seconds=lateness_seconds)
     arrivals = run.read(archive).where(F.col("symbol").isNotNull()).select("symbol", "received_at")
