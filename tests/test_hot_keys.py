@@ -2,15 +2,16 @@
 
 import itertools
 import random
+import shutil
 import statistics
-from functools import partial
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, physical_plan, run_sql
-from tests.rows import frame, values
+from tests.comparing import as_table, assert_same_rows, physical_plan, run_sql, select_table
+from tests.rows import frame, land, tick, values
 from tickwarden.operators.anomalies import find_anomalies
 from tickwarden.operators.arrivals import arrival_batches, arrival_period
 from tickwarden.operators.clipping import clipped_baselines
@@ -25,10 +26,11 @@ from tickwarden.operators.ordered import (
     row_number,
     running_max,
 )
-from tickwarden.operators.sizing import broadcast_if_small
-from tickwarden.operators.tick_health import decimal_slips
+from tickwarden.operators.sizing import MAX_GROUP_ROWS, broadcast_if_small
 from tickwarden.operators.tuning import threshold_sweep, verdict_stability
+from tickwarden.plans.catalog import PLANS
 from tickwarden.plans.crosscheck import crosscheck_sql
+from tickwarden.sources import schemas
 from tickwarden.sources.tables import read_table
 
 COLUMNS = "key string, time int, id int, value double"
@@ -54,6 +56,50 @@ def order(request, spark, events):
     return whole if request.param == "whole keys" else fixed
 
 
+@pytest.fixture(scope="module")
+def piled_dir(empty_dir, tmp_path_factory) -> str:
+    """Tables whose archive has half of its ticks in one second. One price in 20 has slipped."""
+    folder, dice = tmp_path_factory.mktemp("piled"), random.Random(6)
+    shutil.copytree(empty_dir, folder, dirs_exist_ok=True)
+    seconds = [dice.choice([4000, dice.randrange(80_000)]) for _ in range(3 * MAX_GROUP_ROWS)]
+    ticks = [
+        tick(second, round(dice.gauss(100, 1), 2) * (1 if number % 20 else 10))
+        for number, second in enumerate(seconds)
+    ]
+    land(folder / "tick_archive.parquet", schemas.TICK_ARCHIVE, ticks)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "tick_window_zscores",
+        "trailing_zscore_anomalies",
+        "median_deviation_anomalies",
+        "decimal_slip_repairs",
+    ],
+)
+def test_a_hot_second_is_spread_over_tasks_without_adaptive_help(spark, configure, piled_dir, name):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 8,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    result = as_table(PLANS[name](spark, piled_dir).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(result["task"].to_pylist()).values()) < result.num_rows / 4
+    assert_same_rows(result.drop_columns("task"), run_sql(piled_dir, crosscheck_sql(name)))
+
+
+def test_a_stream_scores_a_hot_second_like_any_other(spark, piled_dir):
+    log = PLANS["scored_tick_audit_log"](spark, piled_dir)
+    assert_same_rows(
+        log.groupBy(F.col("line").endswith("True").alias("is_anomaly")).count(),
+        select_table(piled_dir, "SELECT is_anomaly, count() AS count FROM tick_windows GROUP BY 1"),
+    )
+
+
 def test_balancing_cuts_even_a_single_instant(spark, events):
     rows = frame(COLUMNS, events)
     balanced = SlicedOrder(["key"], ["time", "id"], F.col("time")).balanced(cut_points(rows))
@@ -116,17 +162,9 @@ def test_crowded_groups_take_the_distributed_way_to_the_same_result(spark, odd_d
 
 
 @pytest.mark.parametrize(
-    "operator",
-    [
-        find_anomalies,
-        threshold_sweep,
-        verdict_stability,
-        trailing_scores,
-        partial(median_deviation_scores, max_group_rows=500),
-        partial(decimal_slips, max_group_rows=500),
-    ],
+    "operator", [find_anomalies, threshold_sweep, verdict_stability, trailing_scores]
 )
-def test_joins_split_the_crowded_second_when_nothing_can_be_broadcast(
+def test_adaptive_execution_can_split_a_group_that_was_too_small_to_salt(
     spark, configure, odd_dir, operator
 ):
     configure(

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.alerts import alerts_for
-from tickwarden.operators.scoring import score_keys, score_ticks, with_slide
+from tickwarden.operators.scoring import (
+    SLIDE_KEY,
+    score_keys,
+    score_slides,
+    score_ticks,
+    score_within,
+    with_slide,
+)
 from tickwarden.operators.tick_health import delay_seconds
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
@@ -51,17 +58,13 @@ def rescore_late_windows(
     Only ticks whose last window holds a late tick are scored again and upserted. They keep their
     on-time verdict as ``was_flagged``. All other rows are left alone.
     """
-    ticks = with_slide(clean_ticks(archive), "quote_time", settings.slide_seconds)
-    ticks = ticks.withColumn("is_late", _is_late(settings))
-    late_slides = ticks.where("is_late").select("symbol", "slide").distinct()
+    ticks = clean_ticks(archive).withColumn("is_late", _is_late(settings))
+    late = with_slide(ticks.where("is_late"), "quote_time", settings.slide_seconds)
+    window_starts = F.sequence(F.col("slide") - settings.windows_per_tick + 1, F.col("slide"))
+    affected = late.select(*SLIDE_KEY).distinct().withColumn("slide", F.explode(window_starts))
+    slides = score_slides(ticks, "quote_time", settings).join(affected, SLIDE_KEY, "left_semi")
+    scored = score_within(ticks, slides, "quote_time", settings)
 
-    def near_late(before: int, after: int) -> DataFrame:
-        around = F.sequence(F.col("slide") - before, F.col("slide") + after)
-        slides = late_slides.withColumn("slide", F.explode(around))
-        return ticks.join(slides, ["slide", "symbol"], "left_semi")
-
-    reach = settings.windows_per_tick - 1
-    scored = score_ticks(near_late(reach, 0), "quote_time", settings, near_late(reach, reach))
     flagged_before = table.read().where("was_flagged").select("tick_id", "was_flagged")
     flags = {
         "was_flagged": F.when(~F.col("is_late"), F.col("was_flagged").isNotNull()),

@@ -70,9 +70,11 @@ def cluster_days(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFr
         for name, deviation in zip(_PROFILE, deviations, strict=True)
     }
     points = profiles.withColumns(scaled).select(*profiles.columns, as_vector(tuple(scaled)))
-    model = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    clustered = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points).transform(points)
 
-    volatilities = [centre[0] for centre in model.clusterCenters()]
-    calm_to_wild = sorted(range(len(volatilities)), key=volatilities.__getitem__)
+    # Rising and falling days are about equally wild, too close to order by the model's centres.
+    means = clustered.groupBy("prediction").agg(F.avg("log_volatility").alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("mean", "prediction")))
+    calm_to_wild = means.agg(in_order["prediction"]).first()[0]
     regime = (F.array_position(F.lit(calm_to_wild), F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select(*profiles.columns, regime.alias("regime"))
+    return clustered.select(*profiles.columns, regime.alias("regime"))

@@ -18,7 +18,7 @@ from tickwarden.operators.medians import value_counts, weighted_medians
 from tickwarden.operators.ordered import incoming_states, overlapping_blocks
 from tickwarden.operators.prices import minute_closes
 from tickwarden.operators.scoring import with_verdict
-from tickwarden.operators.sizing import MAX_GROUP_ROWS, crowded_groups, rejoin_groups, split_groups
+from tickwarden.operators.sizing import MAX_GROUP_ROWS, crowded_groups, salted_join, split_groups
 from tickwarden.operators.ticks import ticks_with_finite
 from tickwarden.storage import materialize
 
@@ -36,7 +36,8 @@ def trailing_scores(
     The tick is not in its own sample, so even a slowly polled symbol can reach the threshold.
     """
     ticks = ticks_with_finite(archive, "price").withColumn("second", F.unix_seconds("quote_time"))
-    pairs = ticks.join(_trailing_windows(ticks, baseline_seconds), ["second", "symbol"], "left")
+    windows = _trailing_windows(ticks, baseline_seconds)
+    pairs = salted_join(ticks, windows, ["second", "symbol"], "left")
     return with_verdict(pairs, threshold).select(
         "tick_id", "symbol", F.col("window.prices").alias("baseline_ticks"), "z_score", "is_anomaly"
     )
@@ -55,20 +56,18 @@ def median_deviation_scores(
 
     crowded_minutes = crowded_groups(ticks, _WINDOW, max_group_rows)
     if crowded_minutes is None:
-        spreads = _spreads_in_arrays(ticks, to_windows)
+        pairs = ticks.join(_spreads_in_arrays(ticks, to_windows), _WINDOW)
     else:
         crowded = crowded_minutes.withColumn("minute", to_windows)
         ordinary_ticks, _ = split_groups(ticks, crowded_minutes)
         ordinary, _ = split_groups(_spreads_in_arrays(ordinary_ticks, to_windows), crowded)
         counts = value_counts(ticks, _WINDOW, "price").withColumn("minute", to_windows)
-        spreads = rejoin_groups(ordinary, _spreads_by_rank(split_groups(counts, crowded)[1]))
+        spreads = ordinary.unionByName(_spreads_by_rank(split_groups(counts, crowded)[1]))
+        pairs = salted_join(ticks, spreads, _WINDOW)
 
     score = NORMAL_MAD * z_score(F.col("price"), F.col("median_price"), F.col("mad"))
-    return (
-        ticks.join(spreads, _WINDOW)
-        .select("tick_id", "symbol", "median_price", "mad", score.alias("robust_score"))
-        .withColumn("is_anomaly", reaches(F.col("robust_score"), threshold))
-    )
+    scored = pairs.select("tick_id", "symbol", "median_price", "mad", score.alias("robust_score"))
+    return scored.withColumn("is_anomaly", reaches(F.col("robust_score"), threshold))
 
 
 def ewma_chart(archive: DataFrame, smoothing: float = 0.1, threshold: float = 3.0) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwarden.functions.binding import let
+from tickwarden.session import shuffle_partitions
 
 SLICE = "_slice"
 _POSITION = "_position"
@@ -202,7 +203,7 @@ class SlicedOrder:
 
 def cut_points(rows: DataFrame) -> DataFrame:
     """A few random ``rows`` per shuffle partition, however many rows there are."""
-    wanted = _POINTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _POINTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 

@@ -1,12 +1,13 @@
 """The z-score detector in batch.
 
-Ticks have a ``symbol``, a finite or null ``price`` and a time column. Time is cut into numbered
-slides, and a window is a span of slides. A tick lies in several windows, is part of each one's
-sample, and gets a verdict from each. The verdict that stands is that of its last window: the one
-that starts with the tick's own slide.
+Ticks have a ``tick_id``, a ``symbol``, a finite or null ``price`` and a time column. Time is cut
+into numbered slides, and a window is a span of slides. A tick lies in several windows, is part of
+each one's sample, and gets a verdict from each. The verdict that stands is that of its last window:
+the one that starts with the tick's own slide.
 
 The statistics are merged from one summary per symbol and slide. They meet the ticks in a single
-equi-join on those two, so a busy symbol is spread over as many tasks as it has slides.
+equi-join on those two, so a busy symbol is spread over as many tasks as it has slides. A slide that
+is hot by itself is salted.
 """
 
 from collections.abc import Mapping
@@ -19,11 +20,14 @@ from tickwarden.functions.clock import period_number, period_start
 from tickwarden.functions.moments import merged_moments, moments_of, sample_statistics
 from tickwarden.functions.numbers import reaches, z_score
 from tickwarden.operators.ordered import greatest_per_key, overlapping_blocks
+from tickwarden.operators.sizing import salted_join
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 
 # Of a key's ticks the greatest is stored. Windows close in order, so a stream ends on it too.
 VERDICT_ORDER = ("timestamp_utc", "price", "percent_change")
 
+SLIDE_KEY = ["slide", "symbol"]
+
 _SLIDES_PER_BLOCK = 4096
 
 
@@ -50,7 +54,7 @@ def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
     It has the slide's own ``low_price`` and ``high_price``, and a struct of ``sample_statistics``
     for each of the named ``spans``.
     """
-    summaries = ticks.groupBy("slide", "symbol").agg(*moments_of(F.col("price")))
+    summaries = ticks.groupBy(*SLIDE_KEY).agg(*moments_of(F.col("price")))
     before = max(0, *(-span.first for span in spans.values()))
     after = max(0, *(span.last for span in spans.values()))
     in_order = Window.partitionBy("symbol", "block").orderBy("slide")
@@ -61,7 +65,7 @@ def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
         overlapping_blocks(summaries, "slide", _SLIDES_PER_BLOCK, before, after)
         .withColumns(merged)
         .where("in_own_block")
-        .select("slide", "symbol", "low_price", "high_price", *windows)
+        .select(*SLIDE_KEY, "low_price", "high_price", *windows)
     )
 
 
@@ -77,8 +81,9 @@ def with_windows(
     To score only some ticks, pass the full set from which the statistics are taken as ``sample``.
     """
     sample = with_slide(ticks if sample is None else sample, time, slide_seconds)
-    windows = slide_windows(sample, spans).select("slide", "symbol", *spans)
-    return with_slide(ticks, time, slide_seconds).join(windows, ["slide", "symbol"], "left")
+    windows = slide_windows(sample, spans).select(*SLIDE_KEY, *spans)
+    placed = with_slide(ticks, time, slide_seconds)
+    return salted_join(placed, windows, SLIDE_KEY, "left", like=sample)
 
 
 def score_in(window: str, price: str = "price") -> Column:
@@ -110,7 +115,9 @@ def score_keys(ticks: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR)
     All ticks count in the statistics, but only these are joined: at most one per second.
     """
     winners = greatest_per_key(ticks, ["timestamp", "symbol"], VERDICT_ORDER)
-    scored = score_ticks(winners, settings.clock, settings, sample=ticks)
+    windows = score_slides(ticks, settings.clock, settings)
+    placed = with_slide(winners, settings.clock, settings.slide_seconds)
+    scored = with_verdict(placed.join(windows, SLIDE_KEY, "left"), settings.threshold)
     return scored.select(*ticks.columns, "is_anomaly")
 
 
@@ -129,15 +136,21 @@ def score_slides(
     )
 
 
+def score_within(
+    ticks: DataFrame, slides: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Like ``score_ticks``, for only the ticks in some rows of ``score_slides``."""
+    placed = with_slide(ticks, time, settings.slide_seconds)
+    pairs = salted_join(placed, slides.select(*SLIDE_KEY, "window"), SLIDE_KEY)
+    return with_verdict(pairs, settings.threshold)
+
+
 def flagged_ticks(
     ticks: DataFrame, time: str, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:
     """The anomalies among ``score_ticks``, found by joining only the few slides that hold one."""
     slides = score_slides(ticks, time, settings).where(F.col("flagged_up") | F.col("flagged_down"))
-    pairs = with_slide(ticks, time, settings.slide_seconds).join(
-        slides.select("slide", "symbol", "window"), ["slide", "symbol"]
-    )
-    return with_verdict(pairs, settings.threshold).where("is_anomaly")
+    return score_within(ticks, slides, time, settings).where("is_anomaly")
 
 
 def with_all_windows(ticks: DataFrame, time: str, settings: DetectorSettings) -> DataFrame:

@@ -1,15 +1,22 @@
-"""Choosing a strategy by measured size: for small tables, and for groups too large for a task."""
+"""Choosing a strategy by measured size: for small tables, and for groups too large for a task.
+
+Samples only decide which way a group takes. Every way gives the same result, from all rows.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.session import shuffle_partitions
 from tickwarden.storage import materialize
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_GROUP_ROWS = 50_000
 
+_SAMPLED_AT_LIMIT = 64
+_SALTS_PER_TASK = 4
+
 
 def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count ``narrow_rows`` now, and mark them for broadcast if there are at most ``max_rows``.
@@ -21,8 +28,8 @@ def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROW
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys of groups with more than ``max_rows`` rows, or None if there is no such group."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    """The keys of groups with more than about ``max_rows`` rows, or None if there are none."""
+    crowded = _larger_groups(rows, keys, max_rows)
     return None if crowded.isEmpty() else materialize(crowded, "crowded-groups")
 
 
@@ -32,10 +39,43 @@ def split_groups(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFra
     return rows.join(lookup, keys, "left_anti"), rows.join(lookup, keys, "left_semi")
 
 
-def rejoin_groups(ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The results for both kinds of groups as one table.
+def salted_join(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "tick_id",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join of ``rows`` to their groups' ``summaries``, spreading out the hot groups.
 
-    It is written out because adaptive execution splits a crowded group in a later join only if
-    both sides are shuffled for it. A plain union would keep the partitioning of its aggregates.
+    Adaptive execution finds hot groups by their compressed size, in which copies hardly show. Here
+    they are found by their number of rows, right away. Their rows are dealt out by ``row_id``, and
+    only their summaries are copied. Where ``rows`` are costly to compute, pass as ``like`` a cheap
+    frame with the same hot groups; it affects only the balance, never the result.
     """
-    return materialize(ordinary.unionByName(crowded), "group-results")
+    group = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = _hot_values(rows if like is None else like, group, tasks)
+    if not hot:
+        return rows.join(summaries, list(keys), how)
+    salts = F.when(group.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = summaries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values that fill more than half a task's share, so at most about ``2 * tasks``."""
+    total = rows.count()
+    if total <= MAX_GROUP_ROWS:
+        return []
+    hot = _larger_groups(rows, [value], max(MAX_GROUP_ROWS, total // (2 * tasks)))
+    return hot.toDF("value").agg(F.collect_list("value")).first()[0]
+
+
+def _larger_groups(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame:
+    """The groups whose size, estimated from a sample to about an eighth, exceeds ``limit``."""
+    rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sampled = rows.sample(fraction=rate, seed=0).groupBy(*keys).count()
+    return sampled.where(F.col("count") > rate * limit).drop("count")

@@ -18,7 +18,7 @@ from tickwarden.functions.clock import (
 from tickwarden.operators.markets import by_market
 from tickwarden.operators.medians import group_medians
 from tickwarden.operators.ordered import SlicedOrder, cut_points, first_in_run, running_max
-from tickwarden.operators.sizing import MAX_GROUP_ROWS
+from tickwarden.operators.sizing import salted_join
 from tickwarden.operators.ticks import clean_ticks, keyed_ticks, traded_ticks
 
 DELAY_FRACTIONS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -97,9 +97,7 @@ def frozen_runs(archive: DataFrame, min_seconds: int = 120) -> DataFrame:
     return runs.select(*ticks.columns)
 
 
-def decimal_slips(
-    archive: DataFrame, tolerance: float = 0.05, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def decimal_slips(archive: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Prices that are off by a power of ten, with the ``repaired_price`` that was probably meant.
 
     A price has slipped if moving its point brings it within ``tolerance`` of the hour's median.
@@ -110,7 +108,7 @@ def decimal_slips(
     places = F.rint(F.log10("price") - F.log10("median_price")).cast("int")
     repaired = F.try_divide("price", F.pow(10.0, "slipped_places"))
     return (
-        ticks.join(group_medians(ticks, hour, "price", max_group_rows), hour)
+        salted_join(ticks, group_medians(ticks, hour, "price"), hour)
         .select("tick_id", "symbol", "quote_time", "price", F.col("median").alias("median_price"))
         .withColumn("slipped_places", places)
         .where(F.col("slipped_places") != 0)

@@ -1,9 +1,8 @@
 SELECT tick_id, symbol, median_price, mad,
        0.6745 * (price - median_price) / nullif(mad, 0) AS robust_score,
        coalesce(abs(robust_score) >= 3, false) AS is_anomaly
-FROM (
-    SELECT *, median(price) OVER sample AS median_price, mad(price) OVER sample AS mad
-    FROM ticks WHERE price IS NOT NULL
-    WINDOW sample AS (PARTITION BY symbol ORDER BY minute_start
-                      RANGE BETWEEN CURRENT ROW AND INTERVAL 4 MINUTE FOLLOWING)
-)
+FROM ticks JOIN (
+    SELECT symbol, window_start AS minute_start, median(price) AS median_price, mad(price) AS mad
+    FROM tick_windows GROUP BY symbol, window_start
+) USING (symbol, minute_start)
+WHERE price IS NOT NULL

@@ -73,6 +73,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def stream_partitions(spark: SparkSession) -> int:
     """Shuffle partitions of a new stream: as configured, or on a single machine one per core.
 
@@ -80,7 +85,7 @@ def stream_partitions(spark: SparkSession) -> int:
     """
     if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return shuffle_partitions(spark)
 
 
 @contextmanager
