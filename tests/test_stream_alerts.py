@@ -1,7 +1,9 @@
 """Alerts, notifications, the audit log and the silence watch, across batches and restarts."""
 
 import random
+import time
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
@@ -123,6 +125,22 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_when_it_ends(job):
     assert values(table.read()) == [("^A", at(180), at(360), at(900))]
 
 
+def test_the_wall_clock_reveals_that_the_whole_feed_has_stopped(job):
+    table, last_seen = job.table(SILENCES), datetime.now(timezone.utc)
+    around_the_clock = [(zone, zone, 0, 23, ["^A"]) for zone in ("UTC", "Asia/Tokyo")]
+    markets = frame(schemas.MARKETS, around_the_clock)
+    job.land_ticks(tick(0, 1.0, received_at=last_seen))
+    impatient = {"patience_seconds": 2, "lateness_seconds": 0, "wall_clock": True}
+    watch = start_silence_watch(job.live, job.archive, markets, table, **impatient)
+    try:
+        deadline = time.monotonic() + 120
+        while table.read().isEmpty() and time.monotonic() < deadline:
+            watch.awaitTermination(timeout=1)
+    finally:
+        watch.stop()
+    assert values(table.read()) == [("^A", last_seen, last_seen + timedelta(seconds=2), None)]
+
+
 def test_notifications_do_not_depend_on_where_batches_are_cut(spark, job, odd_dir, tmp_path):
     archive = keyed_ticks(read_table(spark, odd_dir, "tick_archive"))
     table, third = job.table(NOTIFICATIONS), arrival_period(archive, "quote_time", 3)

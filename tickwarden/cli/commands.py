@@ -95,6 +95,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
         given.markets(spark, options),
         given.keyed_table(spark, options, layouts.SILENCES),
         options.patience,
+        wall_clock=options.wall_clock,
     )
     _wait(watching)
 
@@ -246,6 +247,7 @@ COMMANDS = {
         given.add_markets,
         given.add_table("silences"),
         given.option("--patience", type=int, default=silence.PATIENCE_SECONDS, metavar="SECONDS"),
+        given.option("--wall-clock", action="store_true", help="also alert if no symbol arrives"),
     ),
     backfill: (_ARCHIVE, _VERDICTS, given.add_detector),
     replay: (_ARCHIVE, given.add_topic),

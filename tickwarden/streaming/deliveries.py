@@ -20,8 +20,7 @@ def delivered_in_turn(
     """
     spark = rows.sparkSession
     held, inbox = SharedPath(spark, folder) / "held", SharedPath(spark, folder) / "inbox"
-    numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(str(held))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(held))
     numbers = sorted(int(name.rpartition("=")[2]) for name in held.glob("delivery=*"))
 
     inbox.make_folder()

@@ -23,6 +23,7 @@ def start_silence_watch(
     silences: KeyedTable,
     patience_seconds: int = PATIENCE_SECONDS,
     lateness_seconds: int = 60,
+    wall_clock: bool = False,
 ) -> StreamingQuery:
     """Keep a ``SILENCES`` table of symbols that sent nothing for ``patience_seconds``.
 
@@ -30,12 +31,17 @@ def start_silence_watch(
     once the watermark has closed their minute. An alert is written when any symbol's arrivals show
     that it is due, and completed with ``resumed_at`` when its own symbol returns. A table in the
     checkpoint carries each symbol's last arrival from batch to batch.
+
+    With ``wall_clock``, time also passes while the whole feed is silent. That suits only a job that
+    keeps up with current arrivals, and must be the same in all runs of a checkpoint.
     """
     folder = f"{run.checkpoint}/sightings"
     sightings = KeyedFolderTable(run.spark, folder, SIGHTINGS, compact_every=16)
     span = min(MINUTE, patience_seconds)
     spans = DetectorSettings(span, span, lateness_seconds=lateness_seconds)
     arrivals = run.read(archive).where(F.col("symbol").isNotNull()).select("symbol", "received_at")
+    if wall_clock:
+        arrivals = arrivals.unionByName(_heartbeat(run))
     activity = (
         run.windowed(arrivals, "received_at", spans)
         .groupBy("symbol", "window")
@@ -55,6 +61,12 @@ def start_silence_watch(
     return run.deliver(activity, update)
 
 
+def _heartbeat(run: StreamRun) -> DataFrame:
+    """An arrival every second, of a symbol that no market lists."""
+    seconds = run.spark.readStream.format("rate").load()
+    return seconds.select(F.lit("(clock)").alias("symbol"), F.col("timestamp").alias("received_at"))
+
+
 def _pauses(activity: DataFrame, patience_seconds: int) -> DataFrame:
     """The end of each unbroken stretch of a symbol's arrivals, and when the next one began."""
     order = SlicedOrder(["symbol"], ["first_seen"], period_number("first_seen", DAY))
