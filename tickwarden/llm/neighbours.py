@@ -23,7 +23,8 @@ from tickwarden.llm.arrays import Ragged
 from tickwarden.llm.corpus import one_row_per_id
 
 _HALF_WINDOW = 1.5
-_LEAST_RADIUS = 1e-3
+_PAGES = 255
+_LEAST_RADIUS = 0.05
 _RADIUS_PROBES = 16
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -104,12 +105,12 @@ class CollisionIndex:
         self.reach = 2 * math.sqrt(self.points.shape[1]) + 1
         self.shifts = 4 * self.reach * np.arange(settings.projections)
         self.arrays = (np.take_along_axis(projected, order, 1) + self.shifts[:, None]).ravel()
-        self.places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(vectors)))
 
-        rate = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
-        spread = math.sqrt(settings.projections * rate * (1 - rate))
-        slack = NormalDist().inv_cdf(settings.recall) * spread
-        self.threshold = max(0, math.floor(settings.projections * rate - slack))
+        # Windows take whole pages of an array, so a vector's place in it fits into a byte.
+        self.page_rows = math.ceil(len(vectors) / _PAGES)
+        self.pages, self.scratch = np.empty((2, *order.shape), np.uint8)
+        np.put_along_axis(self.pages, order, np.arange(len(vectors)) // self.page_rows, 1)
+        self.threshold = _collision_threshold(self.points.shape[1], settings)
 
     def search(self, query: np.ndarray, excluded: np.ndarray, radius: float) -> Answer:
         """Search the vectors that are not ``excluded``, with windows that start at ``radius``."""
@@ -135,12 +136,12 @@ class CollisionIndex:
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """For each vector, the number of arrays in whose window it lies."""
         half = min(_HALF_WINDOW * radius, self.reach)
-        first = np.searchsorted(self.arrays, centres - half, side="left")
-        width = np.searchsorted(self.arrays, centres + half, side="right") - first
-        first -= len(self.vectors) * np.arange(len(centres))
-        first, width = (bound.astype(self.places.dtype)[:, None] for bound in (first, width))
-        # Places before the window wrap around to large unsigned numbers.
-        inside = (self.places - first < width).view(np.uint8)
+        bases = len(self.vectors) * np.arange(len(centres))
+        first = (np.searchsorted(self.arrays, centres - half) - bases) // self.page_rows
+        end = -((bases - np.searchsorted(self.arrays, centres + half, "right")) // self.page_rows)
+        # Pages before the window wrap around to large numbers.
+        inside = np.subtract(self.pages, first.astype(np.uint8)[:, None], out=self.scratch)
+        np.less(inside, (end - first).astype(np.uint8)[:, None], out=inside.view(bool))
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
@@ -153,6 +154,19 @@ def _directions(dimension: int, settings: SearchSettings) -> np.ndarray:
     return bases[: settings.projections] * math.sqrt(dimension)
 
 
+def _collision_threshold(dimension: int, settings: SearchSettings) -> int:
+    """The count that a vector at exactly the radius reaches with the chance ``recall``.
+
+    Orthogonal projections share the squared distance among them, which takes the part that
+    follows it out of the count's binomial variance.
+    """
+    normal, count = NormalDist(), settings.projections
+    rate = 2 * normal.cdf(_HALF_WINDOW) - 1
+    explained = 2 * (_HALF_WINDOW * normal.pdf(_HALF_WINDOW)) ** 2 * min(1, count / dimension)
+    spread = math.sqrt(count * (rate * (1 - rate) - explained))
+    return math.floor(count * rate - normal.inv_cdf(settings.recall) * spread)
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, settings: SearchSettings) -> pa.Table:
     """The first queries widen from almost nothing; the rest start at the radius those ended with."""
     if not len(block) or not len(shard):
