@@ -2,7 +2,8 @@
 
 A mean of embeddings is as extreme for three words as for three thousand, so raw softmax outputs say
 little about certainty. The logits are therefore scaled by a temperature that depends on the text's
-length and is fitted on texts that the model did not learn from.
+length and is fitted on texts that the model did not learn from. The model has no bias, so a text
+of unknown n-grams, such as one in another script, favours no language and is rejected.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,8 @@ from tickwarden.llm.subwords import Descent, SubwordModel, Subwords, fit_subword
 UNDETERMINED = "und"
 
 _CALIBRATION_EVERY = 5
-_EXCERPT_CHARACTERS = (12, 40, 160)
+_LEARNED_EXCERPTS = (16, 50, 160)
+_CALIBRATION_EXCERPTS = (1, 3, 8, 20, 50, 160)
 _SCALES = 2.0 ** np.arange(-1, 4.1, 0.5)
 _HALF_LENGTHS = (0, 8, 32, 128, 512)
 
@@ -32,7 +34,7 @@ class LanguageSettings:
 
     sample: SampleBound = SampleBound(rows=4000, text_bytes=8 << 20)
     subwords: Subwords = Subwords(characters=(2, 3, 4), fold_case=True)
-    descent: Descent = Descent(dimension=16, epochs=3)
+    descent: Descent = Descent(dimension=16, epochs=3, bias_rate=0)
     min_confidence: float = 0.7
 
 
@@ -86,8 +88,11 @@ def train_language_model(
     learned, spared, n_seen = [], [], dict.fromkeys(languages, 0)
     for text, language in zip(sample["text"].to_pylist(), sample["label"].to_pylist()):
         n_seen[language] += 1
-        examples = learned if n_seen[language] % _CALIBRATION_EVERY else spared
-        examples += [(part, languages.index(language)) for part in _with_excerpts(text, random)]
+        number = languages.index(language)
+        if n_seen[language] % _CALIBRATION_EVERY:
+            learned += [(part, number) for part in _excerpts(text, _LEARNED_EXCERPTS, random)]
+        else:
+            spared += [(part, number) for part in _excerpts(text, _CALIBRATION_EXCERPTS, random)]
 
     classifier = fit_subword_model(
         *_columns(learned), max(len(languages), 1), settings.subwords, settings.descent
@@ -96,8 +101,9 @@ def train_language_model(
     return LanguageModel(languages, classifier, scale, half_length, settings.min_confidence)
 
 
-def _with_excerpts(text: str, random: np.random.Generator) -> list[str]:
-    lengths = [length for length in _EXCERPT_CHARACTERS if length < len(text)]
+def _excerpts(text: str, lengths: tuple[int, ...], random: np.random.Generator) -> list[str]:
+    """The whole text, and a random part of it for each of the shorter ``lengths``."""
+    lengths = [length for length in lengths if length < len(text)]
     starts = [random.integers(len(text) - length) for length in lengths]
     return [text, *(text[start : start + length] for start, length in zip(starts, lengths))]
 

@@ -1,7 +1,8 @@
 """A linear text classifier on averaged embeddings of hashed n-grams (Joulin et al., 2017).
 
 A text's vector is the mean of the embeddings of its character and word n-grams, and a softmax layer
-reads it. Both are learned by stochastic gradient descent.
+reads it. Both are learned by stochastic gradient descent. Each kind of n-gram has the same weight
+in the mean, so that the many characters do not drown the few words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -60,12 +61,14 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Descent:
-    """The size of the embeddings, and how they are learned; the rate falls linearly to zero."""
+    """The size of the embeddings, and how they are learned; the rates fall linearly to zero."""
 
     dimension: int = 8
     epochs: int = 4
     min_steps: int = 4000
-    learning_rate: float = 0.3
+    embedding_rate: float = 0.3
+    weight_rate: float = 0.03
+    bias_rate: float = 0.03
     seed: int = 0
 
 
@@ -82,12 +85,12 @@ class SubwordModel:
         """One row of class scores for each non-null text, from all of its n-grams."""
         means = [np.zeros((0, len(self.embeddings)))]
         for rows in pieces(texts, _PIECE_BYTES):
-            totals, n_grams = 0.0, 0
+            by_kind = []
             for kind in self.subwords.buckets(texts[rows]):
                 buckets = kind.values.astype(np.intp)
                 sums = [kind.holding(axis.take(buckets)).sums() for axis in self.embeddings]
-                totals, n_grams = totals + np.column_stack(sums), n_grams + kind.sizes
-            means.append(totals / n_grams[:, None])
+                by_kind.append(np.column_stack(sums) / np.maximum(kind.sizes, 1)[:, None])
+            means.append(sum(by_kind) / len(by_kind))
         return (np.concatenate(means)[:, None, :] * self.weights).sum(axis=2) + self.bias
 
 
@@ -112,15 +115,16 @@ def fit_subword_model(
     bags = list(_bags(texts, subwords))
     n_steps = max(descent.epochs * len(bags), descent.min_steps) if bags else 0
     for step, example in enumerate(random.permutation(n_steps) % max(len(bags), 1)):
-        rate = descent.learning_rate * (1 - step / n_steps)
         buckets, shares = bags[example]
         rows = embeddings.take(buckets, axis=0)
         vector = shares @ rows
         error = softmax(weights @ vector + bias)
         error[classes[example]] -= 1
-        embeddings[buckets] = rows - np.outer(shares * (rate / (shares @ shares)), error @ weights)
-        weights -= np.outer(error * (rate / 10), vector)
-        bias -= error * (rate / 10)
+        error *= 1 - step / n_steps
+        stride = descent.embedding_rate / (shares @ shares)
+        embeddings[buckets] = rows - np.outer(stride * shares, error @ weights)
+        weights -= np.outer(descent.weight_rate * error, vector)
+        bias -= descent.bias_rate * error
 
     # With fewer classes than dimensions, only the embeddings' part in the weights' span matters.
     basis, reduced = np.linalg.qr(weights.T)
@@ -128,8 +132,10 @@ def fit_subword_model(
 
 
 def _bags(texts: pa.Array, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets, and their shares of its n-grams."""
+    """Each text's distinct buckets, and their shares in its mean."""
     for rows in pieces(texts, _PIECE_BYTES):
         for kinds in zip(*subwords.buckets(texts[rows])):
-            buckets, counts = np.unique(np.concatenate(kinds), return_counts=True)
-            yield buckets, (counts / counts.sum()).astype(np.float32)
+            sizes = [len(kind) for kind in kinds]
+            shares = np.repeat(1 / np.maximum(sizes, 1) / len(kinds), sizes)
+            buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
+            yield buckets, np.bincount(places, shares).astype(np.float32)
