@@ -46,7 +46,10 @@ def labeller(spark, sample_dir):
         ("<div hidden><p>a</div><p style='display: none'>b<p>c", ["c"]),
         ("<p>a<svg><title>b</title><path/></svg> c<![if x]> d<![endif]>", ["a c d"]),
         ("<table><tr><td>a<td>b<tr><td>1 < 2</table>", ["a", "b", "1 < 2"]),
+        ("<P title='>' CLASS=x>a</P><a href='b", ["a"]),
+        (f"&#{'9' * 5000};&nbsp;", ["\ufffd"]),
     ],
+    ids=lambda value: value[:20] if isinstance(value, str) else "",
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts

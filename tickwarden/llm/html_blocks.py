@@ -2,9 +2,9 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ INLINE = _names(
     "ruby s samp small source span strike strong sub sup time tt u var wbr"
 )
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
-UNRENDERED = _names("iframe noscript object script style svg template title")
+UNRENDERED = _names("object svg template")
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 # Elements whose end tag may be left out, by the start tags that then end them.
 ENDED_BY = {
@@ -59,7 +59,19 @@ _N_MEASURES = 6
 _MARKUP_SLOTS = _ZONE_SLOTS + _LEAF_SLOTS + _PATH_SLOTS
 N_FEATURES = _MARKUP_SLOTS + _WORD_SLOTS + _N_MEASURES
 
+# Markup between runs of text. As in a browser, what is left open reaches to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | [!?][^>]*>?
+           | (script|style|title|noscript|iframe|textarea)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+           | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)>? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
+_MAY_NAME_A_PART = re.compile("class|id|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDDEN_MARK = "!"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,9 +96,15 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The visible runs of text between block-level tags, with references and spaces resolved."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment; the standard parser may refuse it.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    first_text, *parts = _MARKUP.split(html)
+    reader.text(first_text)
+    for slash, tag, attributes, text in zip(*(parts[group::5] for group in range(1, 5))):
+        if slash:
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), attributes)
+        if text:
+            reader.text(text)
     reader.end_block()
     return reader.blocks
 
@@ -139,27 +157,41 @@ def _bit(name: str, slots: int) -> int:
 
 def _zone(outer: int, tag: str, words: set[str]) -> int:
     """What the markup says of an element. Only ``<main>`` leads out of furniture again."""
+    if outer == HIDDEN or tag in UNRENDERED or _HIDDEN_MARK in words:
+        return HIDDEN
     if tag == "main":
         return CONTENT
-    marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    if marks == {"header"} and outer in (CONTENT, CONTENT_HEADER):
-        return CONTENT_HEADER
-    if marks or outer == FURNITURE:
-        return FURNITURE
+    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        is_header = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS) == {"header"}
+        return CONTENT_HEADER if is_header and outer in (CONTENT, CONTENT_HEADER) else FURNITURE
     if outer == UNMARKED and (tag in CONTENT_TAGS or words & CONTENT_WORDS):
         return CONTENT
     return outer
 
 
-class _BlockReader(HTMLParser):
+def _name_words(attributes: str) -> set[str]:
+    """The words in an element's class, id and role, and a mark if it is not displayed."""
+    words = set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role"):
+            own = " ".join(part for part in value.split() if not part.startswith(_STATE_PREFIXES))
+            words.update(word.lower() for word in _NAME_WORD.findall(own))
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
+            words.add(_HIDDEN_MARK)
+    return words
+
+
+class _BlockReader:
+    """Follows the open elements of a page, and gathers its runs of text into blocks."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.open = [Element("", "", 0, UNMARKED, 0, 0)]
-        self.n_open, self.n_elements = Counter(), 0
+        self.n_open, self.n_elements = defaultdict(int), 0
         self.runs, self.n_linked, self.holder = [], 0, None
 
-    def handle_starttag(self, tag: str, attributes: list) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.runs.append(" ")
             return
@@ -168,53 +200,49 @@ class _BlockReader(HTMLParser):
                 self._close("p")
             if self.open[-1].zone != HIDDEN:
                 self.end_block()
-        self._close_implied(tag)
-        if tag not in VOID:
+        for ended in ENDED_BY.get(tag, ()):
+            if ended in (self.open[-1].tag, self.open[-1].leaf):
+                self._close(ended)
+        if tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
             self.open.append(self._element(tag, attributes))
             self.n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID and self.open[-1].zone != HIDDEN:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, text: str) -> None:
+    def text(self, text: str) -> None:
         element = self.open[-1]
         if element.zone == HIDDEN:
             return
-        self.runs.append(text)
-        if not text.isspace():
+        self.runs.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+        if text and not text.isspace():
             self.n_linked += len(text) if self.n_open["a"] else 0
             if self.holder is None or element.zone < self.holder.zone:
                 self.holder = element
 
     def end_block(self) -> None:
-        if self.holder and (text := " ".join("".join(self.runs).split())):
+        if not self.runs:
+            return
+        text = "".join(self.runs).strip()
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
             self.blocks.append(Block(text, self.n_linked, self.holder))
         self.runs, self.n_linked, self.holder = [], 0, None
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever was left open in it."""
         closed = None
-        while self.n_open[tag] and closed != tag:
+        while closed != tag and self.n_open[tag]:
             closed = self.open.pop().tag
             self.n_open[closed] -= 1
 
-    def _close_implied(self, tag: str) -> None:
-        for ended in ENDED_BY.get(tag, ()):
-            if self.open[-1].leaf == ended or self.open[-1].tag == ended:
-                self._close(ended)
-
-    def _element(self, tag: str, attributes: list) -> Element:
-        outer, words = self.open[-1], set()
-        is_hidden = outer.zone == HIDDEN or tag in UNRENDERED
-        for name, value in attributes if tag not in ("html", "body") else ():
-            if name in ("class", "id", "role") and value:
-                names = " ".join(n for n in value.split() if not n.startswith(_STATE_PREFIXES))
-                words.update(word.lower() for word in _NAME_WORD.findall(names))
-            elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
-                is_hidden = True
-        zone = HIDDEN if is_hidden else _zone(outer.zone, tag, words)
+    def _element(self, tag: str, attributes: str) -> Element:
+        is_named = attributes and tag not in ("html", "body") and _MAY_NAME_A_PART.search(attributes)
+        outer, words = self.open[-1], _name_words(attributes) if is_named else set()
+        zone = _zone(outer.zone, tag, words)
         if tag in INLINE:
             return Element(tag, outer.leaf, outer.path, zone, outer.number, outer.parent)
         path = outer.path | _bit(tag, _PATH_SLOTS)

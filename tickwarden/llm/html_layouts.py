@@ -84,7 +84,7 @@ class _Layout:
 
     def _masthead(self) -> str:
         tag = self.chance.choice(["h1", "div", "div"])
-        name = f"<{tag}>{self._link(3)}</{tag}>{self._some(0.5, self._line, self._menu)}"
+        name = f"<{tag}>{self._maybe_link(3)}</{tag}>{self._some(0.5, self._line, self._menu)}"
         return self._part("header", "header masthead site-header", name)
 
     def _notice(self) -> str:
@@ -93,9 +93,7 @@ class _Layout:
         return self._part("dialog", "cookie-notice consent alert popup", f"<p>{words}</p>{answer}")
 
     def _advert(self) -> str:
-        is_linked = "none" in self.styles or self.chance.random() < 0.4
-        words = self._link(14) if is_linked else self._words(40)
-        return self._part("aside", "ad advert promo sponsored", words)
+        return self._part("aside", "ad advert promo sponsored", self._maybe_link(40))
 
     def _sidebar(self) -> str:
         teasers = self._times(2, 5, lambda: f"<div>{self._link(9)}</div>{self._some(0.3, self._line)}")
@@ -136,6 +134,11 @@ class _Layout:
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{self._words(most_words)}</a>'
 
+    def _maybe_link(self, most_words: int) -> str:
+        """Furniture that no markup names is linked, or nothing would tell it from main text."""
+        is_linked = "none" in self.styles or self.chance.random() < 0.4
+        return self._link(most_words) if is_linked else self._words(most_words)
+
     def _words(self, most: int | None = None) -> str:
         words = self.chance.choice(self.texts).replace(_MAIN, "").split()
         return html.escape(" ".join(words[: most and self.chance.randint(1, most)]))
