@@ -37,6 +37,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def days_spanning(first_second: float, last_second: float) -> range:
+    """The epoch days from that of one epoch second through that of another."""
+    return range(int(first_second // DAY), int(last_second // DAY) + 1)
+
+
 def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
     """The instant ``seconds`` later."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)

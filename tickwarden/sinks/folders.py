@@ -5,72 +5,130 @@ Stored files are never changed, so this needs no atomic rename and readers keep
 Each table takes one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections import defaultdict
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwarden.functions.clock import DAY, period_number
 from tickwarden.operators.ordered import greatest_per_key
 from tickwarden.sinks.layouts import KeyedTable, TableLayout, no_rows
-from tickwarden.storage import SharedPath, verbatim
+from tickwarden.storage import SharedPath, marked, verbatim, write_once
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_SUCCESS"
+_LIVE_LIST = "_live.json"
+_NEWEST_HINT = "_newest"
+
+LiveFolders = dict[int, list[str]]
+"""For each day, its folders since its latest compaction, oldest first and relative to the table."""
 
 
 @dataclass(frozen=True)
 class KeyedFolderTable(KeyedTable):
     """A keyed table laid out as ``commit=N/kind=upsert|compaction/epoch_day=D``.
 
-    An upsert writes only its own rows, so its cost does not depend on the size of the table.
-    Readers merge the days that several commits have touched, and scan the others as they are.
-    Every ``compact_every`` commits, those days are rewritten as one.
+    An upsert writes only its own rows, and a list of the folders that are live after it. Readers
+    start from the newest list, so neither depends on the table's age. They merge the days that
+    several commits have touched, and scan the others as they are. Such a day is rewritten as one
+    folder when it has ``compact_every`` of them, or when as many commits have passed it by.
     """
 
     spark: SparkSession
     path: str
     layout: TableLayout
-    compact_every: int = 256
+    compact_every: int = 32
 
     def upsert_unique(self, rows: DataFrame) -> None:
-        self._commit(rows, "upsert")
-        recent = self._commits()[-self.compact_every :]
-        if len(recent) == self.compact_every and not any(map(_is_compaction, recent)):
-            self.compact()
+        newest, live = self._commit(rows, "upsert")
 
-    def read(self) -> DataFrame:
-        """A snapshot of the table. Filters on key columns reach the files."""
-        settled, contested = self._live_folders()
-        rows = self._scan(settled).unionByName(self._merged(contested))
+        def is_due(folders: list[str]) -> bool:
+            return max(len(folders), newest - _number(folders[-1], "commit")) >= self.compact_every
+
+        self._compact(filter(is_due, live.values()))
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """A snapshot. Only the folders of ``days`` are listed, and key filters reach the files."""
+        _, live = self._survey()
+        chosen = [folders for day, folders in live.items() if days is None or day in days]
+        settled = [folders[0] for folders in chosen if len(folders) == 1]
+        rows = self._scan(settled)
+        if contested := _contested(chosen):
+            rows = rows.unionByName(self._merged(contested))
         return rows.select(*self.layout.schema.names)
 
     def compact(self) -> None:
         """Rewrite the days that several commits have touched, so that reads need not merge them."""
-        _, contested = self._live_folders()
-        if contested:
-            self._commit(self._merged(contested), "compaction")
+        _, live = self._survey()
+        self._compact(live.values())
 
     def superseded_commits(self) -> list[str]:
         """The commit folders that no new snapshot reads, which a retention policy may expire."""
-        settled, contested = self._live_folders()
-        live = {_number(folder, "commit") for folder in settled + contested}
-        superseded = set(range(max(live, default=0))) - live
-        begun = SharedPath(self.spark, self.path).glob("commit=*")
+        hinted, (_, live) = self._hinted_commit(), self._survey()
+        needed = {_number(folder, "commit") for folders in live.values() for folder in folders}
+        superseded = set(range(hinted)) - needed
+        begun = self._root.glob("commit=*")
         return [folder for folder in begun if _number(folder, "commit") in superseded]
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        begun = SharedPath(self.spark, self.path).glob("commit=*")
-        number = 1 + max((_number(folder, "commit") for folder in begun), default=0)
-        target = f"{self.path}/commit={number}/kind={kind}"
-        writer = self._by_day(self.layout.conformed(rows)).write
-        _marked(writer).partitionBy("epoch_day").parquet(target)
-        logger.info("Wrote %s", target)
+    @property
+    def _root(self) -> SharedPath:
+        return SharedPath(self.spark, self.path)
+
+    def _compact(self, days: Iterable[list[str]]) -> None:
+        if contested := _contested(days):
+            self._commit(self._merged(contested), "compaction")
+
+    def _commit(self, rows: DataFrame, kind: str) -> tuple[int, LiveFolders]:
+        """Write the next commit and return the table's new state. An empty one is taken back."""
+        newest, live = self._survey()
+        commit = self._root / f"commit={newest + 1}"
+        writer = marked(self._by_day(self.layout.conformed(rows)).write)
+        writer.partitionBy("epoch_day").parquet(f"{commit}/kind={kind}")
+        if not (folders := commit.glob(f"kind={kind}/epoch_day=*")):
+            commit.remove()
+            return newest, live
+        _enter(live, folders)
+        (commit / _LIVE_LIST).write_text(json.dumps(list(live.items())))
+        (self._root / _NEWEST_HINT).overwrite_text(str(newest + 1))
+        logger.info("Wrote %s", commit)
+        return newest + 1, live
+
+    def _survey(self) -> tuple[int, LiveFolders]:
+        """The number of the last commit that was begun, and the folders that are live now.
+
+        The hint and the lists only spare work. Where a writer died before leaving them, the
+        finished commits since the last list are looked into instead.
+        """
+        newest = self._hinted_commit() or max(
+            (_number(path, "commit") for path in self._root.glob("commit=*")), default=0
+        )
+        while (self._root / f"commit={newest + 1}").exists():
+            newest += 1
+        live, unlisted = {}, []
+        for number in range(newest, 0, -1):
+            commit = self._root / f"commit={number}"
+            if commit.finished("kind=*"):
+                if (commit / _LIVE_LIST).exists():
+                    live = dict(json.loads((commit / _LIVE_LIST).read_text()))
+                    break
+                unlisted += commit.glob("kind=*/epoch_day=*")
+        _enter(live, reversed(unlisted))
+        return newest, live
+
+    def _hinted_commit(self) -> int:
+        """A recent commit, or 0 if the hint is missing or just being rewritten."""
+        hint = self._root / _NEWEST_HINT
+        with suppress(Py4JJavaError, ValueError):
+            if hint.exists():
+                return int(hint.read_text())
+        return 0
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Add ``epoch_day``, and gather each day's rows for a few well-sized files.
@@ -84,31 +142,9 @@ class KeyedFolderTable(KeyedTable):
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
         return dated.hint("rebalance", "epoch_day") if adaptive else dated
 
-    def _commits(self) -> list[str]:
-        finished = _finished(SharedPath(self.spark, self.path), "commit=*/kind=*")
-        return sorted(finished, key=lambda folder: _number(folder, "commit"))
-
-    def _day_folders(self) -> list[str]:
-        """The day folders of all finished commits, oldest first."""
-        commits = set(self._commits())
-        folders = SharedPath(self.spark, self.path).glob("commit=*/kind=*/epoch_day=*")
-        finished = [folder for folder in folders if folder.rpartition("/")[0] in commits]
-        return sorted(finished, key=lambda folder: _number(folder, "commit"))
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The folders since each day's latest compaction: of days with one, and with several."""
-        days = defaultdict(list)
-        for folder in self._day_folders():
-            commit, _, day = folder.rpartition("/")
-            if _is_compaction(commit):
-                days[day].clear()
-            days[day].append(folder)
-        settled = [folders[0] for folders in days.values() if len(folders) == 1]
-        contested = [folder for folders in days.values() if len(folders) > 1 for folder in folders]
-        return settled, contested
-
     def _scan(self, folders: list[str]) -> DataFrame:
-        return _read(self.spark, self.path, folders, self.layout.schema.add("commit", "long"))
+        paths = [str(self._root / folder) for folder in folders]
+        return _read(self.spark, self.path, paths, self.layout.schema.add("commit", "long"))
 
     def _merged(self, folders: list[str]) -> DataFrame:
         newest_last = [*self.layout.version, "commit"]
@@ -128,16 +164,11 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless an earlier attempt has already done so."""
-        batch = SharedPath(self.spark, self.path) / f"batch_id={batch_id}"
-        if _finished(batch, "attempt=*"):
-            logger.info("Batch %d is already in %s", batch_id, self.path)
-            return
-        attempt = 1 + max((_number(f, "attempt") for f in batch.glob("attempt=*")), default=0)
-        _marked(rows.write).parquet(f"{batch}/attempt={attempt}")
+        write_once(rows, SharedPath(self.spark, self.path) / f"batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All logged rows, with their ``batch_id``."""
-        folders = _finished(SharedPath(self.spark, self.path), "batch_id=*/attempt=*")
+        folders = SharedPath(self.spark, self.path).finished("batch_id=*/attempt=*")
         schema = T.StructType.fromDDL(f"batch_id bigint, {self.ddl}")
         return _read(self.spark, self.path, folders, schema)
 
@@ -156,21 +187,22 @@ class AppendFolderTable:
         return self.spark.read.parquet(verbatim(self.path))
 
 
-def _marked(writer: DataFrameWriter) -> DataFrameWriter:
-    """Ask for the success marker even on a cluster that turns it off."""
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def _enter(live: LiveFolders, day_folders: Iterable[str]) -> None:
+    """Add the full locations ``day_folders``, oldest first, to ``live``."""
+    for location in day_folders:
+        commit, kind, day = location.split("/")[-3:]
+        folders = live.setdefault(_number(day, "epoch_day"), [])
+        if kind == "kind=compaction":
+            folders.clear()
+        folders.append(f"{commit}/{kind}/{day}")
 
 
-def _finished(root: SharedPath, pattern: str) -> list[str]:
-    return [marker.removesuffix(f"/{_MARKER}") for marker in root.glob(f"{pattern}/{_MARKER}")]
+def _contested(days: Iterable[list[str]]) -> list[str]:
+    return [folder for folders in days if len(folders) > 1 for folder in folders]
 
 
 def _number(folder: str, name: str) -> int:
-    return int(re.findall(rf"/{name}=(\d+)", folder)[-1])
-
-
-def _is_compaction(commit: str) -> bool:
-    return commit.endswith("/kind=compaction")
+    return int(re.findall(rf"\b{name}=(-?\d+)", folder)[-1])
 
 
 def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """What jobs expect of a table, and the columns, keys and conflict rules of the keyed ones."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwarden.functions.clock import DAY, period_number
 from tickwarden.operators.ordered import greatest_per_key
 from tickwarden.sources import schemas
 
@@ -53,9 +54,15 @@ class TableLayout:
 
         Remaining ties are broken by the row's values, so a replayed batch gives the same rows.
         """
+        if not self.values:
+            return self.conformed(batch).distinct()
         winners = greatest_per_key(batch, self.sort_key, [*self.version, *order, *self.values])
         return self.conformed(winners)
 
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The epoch days on which ``rows`` lie; the calendar bounds their number."""
+        return set(rows.agg(F.collect_set(period_number(self.time, DAY))).first()[0])
+
     def conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
@@ -75,8 +82,15 @@ class KeyedTable(ABC):
         """Insert new keys and overwrite known ones, nulls included. No key may come twice."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The table's rows; given ``days``, only those whose time lies on these UTC epoch days."""
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks. Only their own days are read."""
+        stored = self.read(self.layout.days_of(rows)).select(*self.layout.key)
+        both = rows.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+        firsts = greatest_per_key(both, self.layout.sort_key, ["_stored"])
+        return firsts.where(F.isnull("_stored")).drop("_stored")
 
 
 class AppendTable(Protocol):
@@ -109,6 +123,22 @@ LEARNED_VERDICTS = TableLayout(
     time="timestamp",
 )
 
+ALERTS = TableLayout(
+    "symbol string, timestamp timestamp, price double, message string, withdrawn boolean",
+    key=("symbol", "timestamp"),
+    time="timestamp",
+)
+
+DISTINCT_QUOTES = TableLayout(
+    "symbol string, timestamp timestamp, price double, percent_change double",
+    key=("symbol", "timestamp", "price", "percent_change"),
+    time="timestamp",
+)
+
+HANDLED_POLLS = TableLayout(
+    "poll_id bigint, polled_at timestamp", key=("poll_id", "polled_at"), time="polled_at"
+)
+
 TICKS = TableLayout(schemas.STORED_TICKS, key=("symbol", "quote_time"), time="quote_time")
 
 TICK_FLAGS = TableLayout(
@@ -148,6 +178,9 @@ SIGHTINGS = TableLayout("symbol string, last_seen timestamp", key=("symbol",))
 BY_NAME = {
     "verdicts": VERDICTS,
     "learned-verdicts": LEARNED_VERDICTS,
+    "alerts": ALERTS,
+    "distinct-quotes": DISTINCT_QUOTES,
+    "handled-polls": HANDLED_POLLS,
     "ticks": TICKS,
     "tick-flags": TICK_FLAGS,
     "current-indicators": CURRENT_INDICATORS,

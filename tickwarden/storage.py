@@ -10,12 +10,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickwarden.session import is_single_machine
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -45,6 +47,10 @@ class SharedPath:
         matches = self._file_system().globStatus(self._path(f"{verbatim(self.location)}/{pattern}"))
         return [status.getPath().toString() for status in matches or []]
 
+    def finished(self, pattern: str) -> list[str]:
+        """Like ``glob``, for only the folders in which a ``marked`` write has succeeded."""
+        return [marker.removesuffix(f"/{_MARKER}") for marker in self.glob(f"{pattern}/{_MARKER}")]
+
     def make_folder(self) -> None:
         self._file_system().mkdirs(self._path())
 
@@ -60,12 +66,16 @@ class SharedPath:
         """Create a small file that readers see whole or not at all."""
         folder = SharedPath(self.spark, self._path().getParent().toString())
         draft = folder / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system().create(draft._path(), False)
+        draft.overwrite_text(text)
+        draft.move_to(self)
+
+    def overwrite_text(self, text: str) -> None:
+        """Set the content of a small file. A reader may catch it empty."""
+        stream = self._file_system().create(self._path(), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -87,6 +97,21 @@ def verbatim(location: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)
 
 
+def marked(writer: DataFrameWriter) -> DataFrameWriter:
+    """Ask for Spark's success marker even on a cluster that turns it off."""
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def write_once(rows: DataFrame, folder: SharedPath, file_format: str = "parquet") -> SharedPath:
+    """The one finished ``attempt=K`` below ``folder``; ``rows`` are written if there is none."""
+    if finished := folder.finished("attempt=*"):
+        return SharedPath(folder.spark, finished[0])
+    begun = [int(attempt.rpartition("=")[2]) for attempt in folder.glob("attempt=*")]
+    attempt = folder / f"attempt={max(begun, default=0) + 1}"
+    marked(rows.write).save(str(attempt), file_format)
+    return attempt
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh location below the shared folder that the session names for checkpoints."""
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
