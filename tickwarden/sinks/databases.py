@@ -2,18 +2,24 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickwarden.functions.clock import DAY, period_number, period_start
 from tickwarden.sinks.layouts import KeyedTable, TableLayout, no_rows
+from tickwarden.storage import cached
 
 logger = logging.getLogger(__name__)
 
+# PostgreSQL refuses index entries of more than about 2,700 bytes.
+_POSTGRESQL_KEY_BYTES = 2600
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,13 +36,17 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def is_postgresql(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Scan ``table``; given an integer or timestamp column, in parallel ranges of it."""
         ranges = self._ranges(table, split_by) if split_by else {}
         return self.spark.read.load(format="jdbc", **self._options(table), **ranges)
 
-    def write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, **self._options(table) | options)
+    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.save(format="jdbc", mode=mode, **self._options(table))
 
     def has_table(self, table: str) -> bool:
         with self._connection() as connection:
@@ -50,6 +60,12 @@ class Database:
     def quoted(self, column: str) -> str:
         return self._dialect().quoteIdentifier(column)
 
+    def type_name(self, kind: T.DataType) -> str:
+        """The column type that Spark would choose in this database."""
+        in_jvm = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson(kind.json())
+        chosen = self._jdbc_package().JdbcUtils.getJdbcType(in_jvm, self._dialect())
+        return chosen.databaseTypeDefinition()
+
     @contextmanager
     def _connection(self) -> Iterator:
         connection = self._dialect().createConnectionFactory(self._settings("unused")).apply(-1)
@@ -95,36 +111,76 @@ class AppendDatabaseTable:
 
 @dataclass(frozen=True)
 class KeyedDatabaseTable(KeyedTable):
-    """A keyed database table, created with a unique index by the first upsert.
+    """A keyed database table, created together with its primary key by the first upsert.
 
     Executors write a batch to a staging table in parallel, and one statement applies it as a whole:
     ``INSERT ... ON CONFLICT`` in PostgreSQL, and the standard ``MERGE`` elsewhere. Only distinct
     rows are applied, since a task that is retried after its commit stages its rows twice.
+
+    Text is ``TEXT`` in PostgreSQL. Many other databases cannot compare their unbounded type, and
+    get ``VARCHAR(text_length)``. A row with text that the database cannot store or index does not
+    stop the batch: it is appended to ``rejects``, and again if the batch is replayed.
     """
 
     database: Database
     name: str
     layout: TableLayout
-    text_length: int = 255
-
-    def upsert_unique(self, rows: DataFrame) -> None:
-        rows = self.layout.conformed(rows)
-        if not self.database.has_table(self.name):
-            self._create(self._no_rows(), self.name)
-            index = f"{self.name.rpartition('.')[2]}_key"
-            key = self._listed(self.layout.key)
-            self.database.execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({key})")
+    text_length: int = 700
 
-        with self._staged(rows) as staging:
-            if self.database.url.startswith("jdbc:postgresql:"):
-                self.database.execute(self.on_conflict_statement(staging))
-            else:
-                self._merge(staging)
+    @property
+    def rejects(self) -> AppendDatabaseTable:
+        """The rows that did not fit, each whole as JSON in the column ``rejected_row``."""
+        return AppendDatabaseTable(self.database, f"{self.name}_rejects")
 
-    def read(self) -> DataFrame:
+    def upsert_unique(self, rows: DataFrame) -> None:
         if not self.database.has_table(self.name):
+            key = f"PRIMARY KEY ({self._listed(self.layout.key)})"
+            self.database.execute(self.create_statement(self.name, key))
+
+        with cached(self.layout.conformed(rows)) as rows:
+            as_json = F.to_json(F.struct("*")).alias("rejected_row")
+            misfits = rows.where(~self.fits()).select(as_json)
+            if count := misfits.count():
+                logger.warning("%d rows do not fit and go to %s", count, self.rejects.name)
+                self.rejects.append(misfits)
+            with self._staged(rows.where(self.fits())) as staging:
+                if self.database.is_postgresql:
+                    self.database.execute(self.on_conflict_statement(staging))
+                else:
+                    self._merge(staging)
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        if (days is not None and not days) or not self.database.has_table(self.name):
             return self._no_rows()
-        return self.layout.conformed(self.database.read(self.name, split_by=self.layout.time))
+        rows = self.layout.conformed(self.database.read(self.name, split_by=self.layout.time))
+        if days is None:
+            return rows
+        first, end, time = min(days), max(days) + 1, F.col(self.layout.time)
+        rows = rows.where(time >= period_start(F.lit(first).cast("long"), DAY))
+        rows = rows.where(time < period_start(F.lit(end).cast("long"), DAY))
+        has_gaps = len(days) < end - first
+        return rows.where(period_number(time, DAY).isin(list(days))) if has_gaps else rows
+
+    def fits(self) -> Column:
+        """Whether the database can hold a row's text. PostgreSQL takes no NUL character."""
+        texts = [column.name for column in self.layout.schema if column.dataType == T.StringType()]
+        if not self.database.is_postgresql:
+            sizes = (F.octet_length(name) for name in texts)
+            return F.array_max(F.array(F.lit(0), *sizes)) <= self.text_length
+        key_text = F.concat_ws("", *(name for name in texts if name in self.layout.key))
+        has_nul = F.concat_ws("", *texts).contains("\0")
+        return (F.octet_length(key_text) <= _POSTGRESQL_KEY_BYTES) & ~has_nul
+
+    def create_statement(self, table: str, *constraints: str) -> str:
+        """The statement that creates ``table`` with this table's columns."""
+        text = "TEXT" if self.database.is_postgresql else f"VARCHAR({self.text_length})"
+        other_type = self.database.type_name
+        columns = [
+            f"{self.database.quoted(column.name)} "
+            + (text if column.dataType == T.StringType() else other_type(column.dataType))
+            for column in self.layout.schema
+        ]
+        return f"CREATE TABLE {table} ({', '.join([*columns, *constraints])})"
 
     def on_conflict_statement(self, staging: str) -> str:
         """The PostgreSQL statement that applies the table ``staging`` to this one."""
@@ -167,18 +223,12 @@ class KeyedDatabaseTable(KeyedTable):
     def _listed(self, columns: Sequence[str], prefix: str = "") -> str:
         return ", ".join(prefix + self.database.quoted(name) for name in columns)
 
-    def _create(self, rows: DataFrame, table: str) -> None:
-        """Text is declared with a length, as many databases cannot compare their unbounded type."""
-        text = [name for name, kind in rows.dtypes if kind == "string"]
-        types = ", ".join(f"{name} VARCHAR({self.text_length})" for name in text)
-        options = {"createTableColumnTypes": types} if text else {}
-        self.database.write(rows, table, "errorifexists", **options)
-
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        self.database.execute(self.create_statement(staging))
         try:
-            self._create(rows, staging)
+            self.database.write(rows, staging, "append")
             yield staging
         finally:
             try:
