@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import as_table, assert_same_rows, physical_plan, run_sql, select_table
 from tests.rows import frame, land, tick, values
-from tickwarden.operators.anomalies import find_anomalies
+from tickwarden.operators.anomalies import aftermath, anomaly_feed, find_anomalies
 from tickwarden.operators.arrivals import arrival_batches, arrival_period
 from tickwarden.operators.clipping import clipped_baselines
 from tickwarden.operators.detectors import median_deviation_scores, trailing_scores
@@ -26,14 +26,21 @@ from tickwarden.operators.ordered import (
     row_number,
     running_max,
 )
+from tickwarden.operators.scoring import score_in_every_window
 from tickwarden.operators.sizing import MAX_GROUP_ROWS, broadcast_if_small
+from tickwarden.operators.ticks import clean_ticks
 from tickwarden.operators.tuning import threshold_sweep, verdict_stability
 from tickwarden.plans.catalog import PLANS
 from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.sources import schemas
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_table, read_tables
 
 COLUMNS = "key string, time int, id int, value double"
+UNAIDED = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+}
 
 
 @pytest.fixture(scope="module")
@@ -80,18 +87,44 @@ def piled_dir(empty_dir, tmp_path_factory) -> str:
     ],
 )
 def test_a_hot_second_is_spread_over_tasks_without_adaptive_help(spark, configure, piled_dir, name):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": 8,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.enabled": False,
-        }
-    )
+    configure(UNAIDED)
     result = as_table(PLANS[name](spark, piled_dir).withColumn("task", F.spark_partition_id()))
     assert max(Counter(result["task"].to_pylist()).values()) < result.num_rows / 4
     assert_same_rows(result.drop_columns("task"), run_sql(piled_dir, crosscheck_sql(name)))
 
 
+def test_the_aftermath_of_a_hot_second_is_spread_over_tasks(spark, configure, piled_dir):
+    configure(UNAIDED)
+    archive = read_table(spark, piled_dir, "tick_archive")
+    of_every_tick = aftermath(archive, flagged=archive)
+    result = as_table(of_every_tick.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(result["task"].to_pylist()).values()) < result.num_rows / 4
+    expected = run_sql(piled_dir, crosscheck_sql("anomaly_aftermath"))
+    truly_flagged = result.join(expected.select(["tick_id"]), "tick_id", join_type="left semi")
+    assert_same_rows(truly_flagged.drop_columns("task"), expected)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda archive, _: score_in_every_window(clean_ticks(archive), "quote_time"),
+        lambda archive, markets: anomaly_feed(find_anomalies(archive), markets),
+    ],
+    ids=["scores", "feed"],
+)
+def test_looking_for_hot_slides_takes_no_scan_of_its_own(spark, odd_dir, report):
+    archive, markets = read_tables(spark, odd_dir, "tick_archive", "markets")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    report(archive.mapInArrow(counted, archive.schema), markets).toArrow()
+    assert rows_read.value == 2 * archive.count()
+
+
 def test_a_stream_scores_a_hot_second_like_any_other(spark, piled_dir):
     log = PLANS["scored_tick_audit_log"](spark, piled_dir)
     assert_same_rows(

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import DAY, period_number, period_start, plus_seconds
-from tickwarden.operators.markets import by_market, on_market_clock
+from tickwarden.operators.markets import by_market, on_market_clock, under_markets
 from tickwarden.operators.ordered import SlicedOrder, cut_points, overlapping_blocks, row_number
 from tickwarden.operators.scoring import flagged_ticks, score_slides
+from tickwarden.operators.sizing import join_stored, salted_join
 from tickwarden.operators.ticks import clean_ticks, keyed_ticks, ticks_with_finite
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.storage import materialize
 
-UNLISTED = "(unlisted)"
-
 
 def find_anomalies(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
     """The flagged ticks with their ``z_score``, judged in windows of their true ``quote_time``."""
@@ -21,9 +20,8 @@ def find_anomalies(archive: DataFrame, settings: DetectorSettings = DEFAULT_DETE
 
 def anomaly_feed(flagged: DataFrame, markets: DataFrame) -> DataFrame:
     """Flagged ticks under each market that lists them, numbered by ``recency`` from the newest."""
-    listed = by_market(flagged, markets, "left")
-    market = F.coalesce("market", F.lit(UNLISTED)).alias("market")
-    feed = listed.select(market, "tick_id", "symbol", "quote_time", "price", "z_score")
+    listed = under_markets(flagged, markets)
+    feed = listed.select("market", "tick_id", "symbol", "quote_time", "price", "z_score")
     newest_first = {"age": -F.unix_seconds("quote_time"), "id_rank": F.bitwise_not("tick_id")}
     rows = materialize(feed, "anomaly-feed").withColumns(newest_first)
     order = SlicedOrder(["market"], list(newest_first)).balanced(cut_points(rows))
@@ -111,10 +109,18 @@ def market_shocks(
 
 
 def aftermath(archive: DataFrame, flagged: DataFrame, reach_seconds: int = 300) -> DataFrame:
-    """The last price within reach before and after each flagged tick, and whether it came back."""
+    """The last price within reach before and after each flagged tick, and whether it came back.
+
+    Time is cut into periods as long as the reach, and only those beside a flag are sorted.
+    """
     second = F.unix_seconds("quote_time").alias("second")
+    anomalies = materialize(flagged.select("tick_id", "symbol", "price", second), "anomalies")
+    own = F.floor(F.col("second") / reach_seconds)
+    beside = anomalies.select("symbol", F.explode(F.sequence(own - 1, own + 1)).alias("period"))
+    ticks = ticks_with_finite(archive, "price")
+    ticks = ticks.withColumn("period", period_number("quote_time", reach_seconds))
     closes = (
-        ticks_with_finite(archive, "price")
+        join_stored(ticks, materialize(beside.distinct(), "periods"), ["period", "symbol"])
         .groupBy("symbol", second)
         .agg(F.max_by("price", "tick_id").alias("close"))
     )
@@ -136,9 +142,8 @@ def aftermath(archive: DataFrame, flagged: DataFrame, reach_seconds: int = 300)
     def distance_to(price: str) -> Column:
         return F.abs(F.col("price_after") - F.col(price))
 
-    anomalies = flagged.select("tick_id", "symbol", "price", second)
     reverted = (distance_to("price_before") < distance_to("price")).alias("reverted")
-    return anomalies.join(surroundings, ["second", "symbol"]).select(
+    return salted_join(anomalies, surroundings, ["second", "symbol"]).select(
         "tick_id", "symbol", "price", "price_before", "price_after", reverted
     )
 

@@ -7,6 +7,8 @@ from tickwarden.functions.clock import local_clock, utc_date, within_hours
 from tickwarden.functions.documents import is_well_formed
 from tickwarden.operators.sizing import broadcast_if_small
 
+UNLISTED = "(unlisted)"
+
 
 def registry_entries(markets: DataFrame) -> DataFrame:
     """One row per entry of each market's list of symbols, repeats included, with its hours."""
@@ -24,11 +26,24 @@ def by_market(rows: DataFrame, markets: DataFrame, how: str = "inner") -> DataFr
     return rows.join(broadcast_if_small(listed), "symbol", how)
 
 
+def under_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Like ``by_market``, with the symbols that no market lists under ``UNLISTED``."""
+    return by_market(rows, markets, "left").fillna({"market": UNLISTED})
+
+
 def on_market_clock(rows: DataFrame, markets: DataFrame, time: str) -> DataFrame:
     """Like ``by_market``, adding the hours and ``local_clock``, ``local_date`` and ``is_open``."""
     return _with_clock(rows.join(broadcast_if_small(listings(markets)), "symbol"), time)
 
 
+def open_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
+    """The polls made while any market that lists their symbol was open."""
+    listed = broadcast_if_small(listings(markets).withColumnRenamed("symbol", "listed"))
+    clock = local_clock("polled_at", F.col("timezone"))
+    is_open = within_hours(clock, F.col("start_hour"), F.col("end_hour"))
+    return polls.join(listed, (F.col("symbol") == F.col("listed")) & is_open, "left_semi")
+
+
 def gate_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
     """Polls made while their market was open, once per entry of the registry.
 

@@ -7,7 +7,7 @@ the one that starts with the tick's own slide.
 
 The statistics are merged from one summary per symbol and slide. They meet the ticks in a single
 equi-join on those two, so a busy symbol is spread over as many tasks as it has slides. A slide that
-is hot by itself is salted.
+is hot by itself, as its summary shows, is salted. So the ticks are read twice in all.
 """
 
 from collections.abc import Mapping
@@ -22,6 +22,7 @@ from tickwarden.functions.numbers import reaches, z_score
 from tickwarden.operators.ordered import greatest_per_key, overlapping_blocks
 from tickwarden.operators.sizing import salted_join
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
+from tickwarden.storage import materialize
 
 # Of a key's ticks the greatest is stored. Windows close in order, so a stream ends on it too.
 VERDICT_ORDER = ("timestamp_utc", "price", "percent_change")
@@ -48,13 +49,17 @@ def with_slide(ticks: DataFrame, time: str, slide_seconds: int) -> DataFrame:
     return ticks.withColumn("slide", period_number(time, slide_seconds))
 
 
-def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
-    """One row per symbol and ``slide`` that holds a tick.
+def slide_summaries(ticks: DataFrame, time: str, slide_seconds: int) -> DataFrame:
+    """The ``row_count`` and the moments of the prices of each symbol and ``slide`` with a tick."""
+    slides = with_slide(ticks, time, slide_seconds).groupBy(*SLIDE_KEY)
+    return slides.agg(F.count("*").alias("row_count"), *moments_of(F.col("price")))
 
-    It has the slide's own ``low_price`` and ``high_price``, and a struct of ``sample_statistics``
-    for each of the named ``spans``.
+
+def slide_windows(summaries: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
+    """A struct of ``sample_statistics`` for each of the named ``spans`` around each summary.
+
+    The slide's own ``row_count``, ``low_price`` and ``high_price`` are kept.
     """
-    summaries = ticks.groupBy(*SLIDE_KEY).agg(*moments_of(F.col("price")))
     before = max(0, *(-span.first for span in spans.values()))
     after = max(0, *(span.last for span in spans.values()))
     in_order = Window.partitionBy("symbol", "block").orderBy("slide")
@@ -65,7 +70,7 @@ def slide_windows(ticks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
         overlapping_blocks(summaries, "slide", _SLIDES_PER_BLOCK, before, after)
         .withColumns(merged)
         .where("in_own_block")
-        .select(*SLIDE_KEY, "low_price", "high_price", *windows)
+        .select(*SLIDE_KEY, "row_count", "low_price", "high_price", *windows)
     )
 
 
@@ -80,10 +85,11 @@ def with_windows(
 
     To score only some ticks, pass the full set from which the statistics are taken as ``sample``.
     """
-    sample = with_slide(ticks if sample is None else sample, time, slide_seconds)
-    windows = slide_windows(sample, spans).select(*SLIDE_KEY, *spans)
+    summaries = slide_summaries(ticks if sample is None else sample, time, slide_seconds)
+    summaries = materialize(summaries, "slide-summaries")
+    windows = slide_windows(summaries, spans).select(*SLIDE_KEY, *spans)
     placed = with_slide(ticks, time, slide_seconds)
-    return salted_join(placed, windows, SLIDE_KEY, "left", like=sample)
+    return salted_join(placed, windows, SLIDE_KEY, "left", sizes=summaries)
 
 
 def score_in(window: str, price: str = "price") -> Column:
@@ -128,10 +134,10 @@ def score_slides(
 
     A slide holds a flagged tick exactly when one of its extremes is flagged, so this needs no join.
     """
-    ticks = with_slide(ticks, time, settings.slide_seconds)
+    summaries = slide_summaries(ticks, time, settings.slide_seconds)
     up = score_in("window", "high_price") >= settings.threshold
     down = score_in("window", "low_price") <= -settings.threshold
-    return slide_windows(ticks, {"window": Span.of(settings)}).withColumns(
+    return slide_windows(summaries, {"window": Span.of(settings)}).withColumns(
         {"flagged_up": up.eqNullSafe(True), "flagged_down": down.eqNullSafe(True)}
     )
 
@@ -141,7 +147,8 @@ def score_within(
 ) -> DataFrame:
     """Like ``score_ticks``, for only the ticks in some rows of ``score_slides``."""
     placed = with_slide(ticks, time, settings.slide_seconds)
-    pairs = salted_join(placed, slides.select(*SLIDE_KEY, "window"), SLIDE_KEY)
+    slides = materialize(slides.select(*SLIDE_KEY, "row_count", "window"), "scored-slides")
+    pairs = salted_join(placed, slides.drop("row_count"), SLIDE_KEY, sizes=slides)
     return with_verdict(pairs, settings.threshold)
 
 

@@ -45,18 +45,18 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     row_id: str = "tick_id",
-    like: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to their groups' ``summaries``, spreading out the hot groups.
 
     Adaptive execution finds hot groups by their compressed size, in which copies hardly show. Here
     they are found by their number of rows, right away. Their rows are dealt out by ``row_id``, and
-    only their summaries are copied. Where ``rows`` are costly to compute, pass as ``like`` a cheap
-    frame with the same hot groups; it affects only the balance, never the result.
+    only their summaries are copied. If a stored frame already has the groups' ``row_count``, pass
+    it as ``sizes`` and ``rows`` are not read for this; it affects the balance, never the result.
     """
     group = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
     tasks = shuffle_partitions(rows.sparkSession)
-    hot = _hot_values(rows if like is None else like, group, tasks)
+    hot = _hot_values(rows, group, tasks) if sizes is None else _largest(sizes, group, 2 * tasks)
     if not hot:
         return rows.join(summaries, list(keys), how)
     salts = F.when(group.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1)
@@ -65,6 +65,24 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_stored(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "tick_id",
+) -> DataFrame:
+    """Join stored, narrow ``summaries``: by broadcast if they are few, else by ``salted_join``."""
+    if summaries.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summaries), list(keys), how)
+    return salted_join(rows, summaries, keys, how, row_id)
+
+
+def _largest(sizes: DataFrame, value: Column, most: int) -> list[int]:
+    crowded = sizes.where(F.col("row_count") > MAX_GROUP_ROWS)
+    return [row[0] for row in crowded.orderBy(F.desc("row_count")).select(value).take(most)]
+
+
 def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
     """The values that fill more than half a task's share, so at most about ``2 * tasks``."""
     total = rows.count()
