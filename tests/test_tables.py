@@ -3,6 +3,7 @@
 The database is the embedded, in-memory Derby that ships with Spark: no server and no port.
 """
 
+import json
 import shutil
 import uuid
 from dataclasses import replace
@@ -16,11 +17,19 @@ from tests.comparing import physical_plan
 from tests.rows import NAN, archive_of, at, calm_ticks, frame, tick, values
 from tickwarden.functions.clock import DAY
 from tickwarden.jobs.ticks import merge_arrivals
-from tickwarden.jobs.verdicts import backfill, flag_on_time_ticks, rescore_late_windows
+from tickwarden.jobs.verdicts import (
+    backfill,
+    flag_on_time_ticks,
+    read_verdicts,
+    rescore_late_windows,
+)
+from tickwarden.operators import scoring
 from tickwarden.settings import DetectorSettings
 from tickwarden.sinks.databases import AppendDatabaseTable, Database, KeyedDatabaseTable
 from tickwarden.sinks.folders import BatchLog, KeyedFolderTable
 from tickwarden.sinks.layouts import TICK_FLAGS, TICKS, VERDICTS, TableLayout
+from tickwarden.sources import schemas
+from tickwarden.storage import SharedPath
 
 VERSIONED = TableLayout(
     "id int, major int, minor int, note double", key=("id",), version=("major", "minor")
@@ -112,6 +121,84 @@ def test_late_ticks_rescore_only_the_windows_that_hold_them(spark, tmp_path):
         ]
 
 
+def test_a_late_tick_sends_only_its_nine_minutes_into_the_aggregation(spark, tmp_path, monkeypatch):
+    each_minute = [tick(60 * minute, 1.0, symbol=name) for minute in range(60) for name in "AB"]
+    archive = archive_of([*each_minute, tick(1800, 2.0, symbol="A", received_at=at(DAY))])
+    summarised, summarise = [], scoring.slide_summaries
+
+    def watched(ticks, *arguments):
+        summarised.extend(values(ticks, "symbol", "quote_time"))
+        return summarise(ticks, *arguments)
+
+    monkeypatch.setattr(scoring, "slide_summaries", watched)
+    rescore_late_windows(archive, KeyedFolderTable(spark, str(tmp_path), TICK_FLAGS))
+    assert summarised == [("A", at(60 * minute)) for minute in sorted([30, *range(26, 35)])]
+
+
+def test_a_read_of_some_days_gives_just_their_rows(keyed_table):
+    table, first = keyed_table(TICKS), int(at(0).timestamp()) // DAY
+    table.upsert(archive_of([tick(half * DAY // 2, float(half)) for half in range(6)]))
+    assert values(table.read({first, first + 2}), "price") == [0.0, 3.0, 4.0]
+    assert table.read(set()).isEmpty()
+
+
+def test_stored_verdicts_are_chosen_by_market_symbol_time_and_flag(spark, tmp_path):
+    table = KeyedFolderTable(spark, str(tmp_path), VERDICTS)
+    others = [tick(0, 1.0, symbol="^B"), tick(1, 2.0, symbol="^C"), tick(DAY, 3.0)]
+    backfill(archive_of([*calm_ticks(0), tick(30, 200.0), *others]), table)
+    markets = frame(schemas.MARKETS, [("Testland", "UTC", 9, 17, ["^A", "^A", "^B"])])
+
+    def read(**choices):
+        return values(read_verdicts(table, markets, **choices), "market", "price", "is_anomaly")
+
+    assert read(flagged_only=True) == [("Testland", 200.0, True)]
+    assert read(market_names=["(unlisted)"]) == [("(unlisted)", 2.0, False)]
+    assert read(symbols=["^B"]) == [("Testland", 1.0, False)]
+    assert read(between=(at(31), at(DAY))) == [("Testland", 3.0, False)]
+
+
+def test_a_read_lists_as_little_after_5000_commits_as_after_10(spark, tmp_path, monkeypatch):
+    def entries_seen(age: int) -> int:
+        folder = tmp_path / str(age)
+        table = KeyedFolderTable(spark, str(folder), TICKS)
+        # These stand in for old commits whose days have since been compacted.
+        for number in range(1, age):
+            (folder / f"commit={number}/kind=upsert").mkdir(parents=True)
+            (folder / f"commit={number}/kind=upsert/_SUCCESS").touch()
+            (folder / f"commit={number}/_live.json").write_text("[]")
+        table.upsert(archive_of([tick(day * DAY, 1.0) for day in range(3)]))
+
+        seen, glob, exists = [], SharedPath.glob, SharedPath.exists
+        with monkeypatch.context() as patch:
+            patch.setattr(SharedPath, "glob", lambda *call: seen.extend(glob(*call)) or glob(*call))
+            patch.setattr(SharedPath, "exists", lambda path: seen.append(path) or exists(path))
+            table.upsert(archive_of([tick(DAY, 2.0)]))
+            assert len(table.read({int(at(0).timestamp()) // DAY}).inputFiles()) == 1
+        return len(seen)
+
+    assert entries_seen(10) == entries_seen(5000)
+
+
+@pytest.mark.parametrize("hint", [None, "", "1"])
+def test_a_commit_counts_although_its_writer_died_before_listing_it(spark, tmp_path, hint):
+    table = KeyedFolderTable(spark, str(tmp_path), TICKS)
+    for price in (1.0, 2.0):
+        table.upsert(archive_of([tick(0, price), tick(int(price) * DAY, price)]))
+    for name in ("commit=2/_live.json", "_newest", "._newest.crc"):
+        (tmp_path / name).unlink()
+    if hint is not None:
+        (tmp_path / "_newest").write_text(hint)
+    table.upsert(archive_of([tick(1, 3.0)]))
+    assert values(table.read(), "price") == [1.0, 2.0, 2.0, 3.0]
+
+
+def test_a_day_that_commits_have_passed_by_is_compacted(spark, tmp_path):
+    table = KeyedFolderTable(spark, str(tmp_path), TICKS, compact_every=3)
+    for day in (0, 0, 1, 2, 3):
+        table.upsert(archive_of([tick(day * DAY, 1.0)]))
+    assert "Exchange" not in physical_plan(table.read())
+
+
 def test_files_without_a_success_marker_do_not_count(spark, tmp_path):
     table = KeyedFolderTable(spark, str(tmp_path), TICKS)
     for price in (1.0, 2.0):
@@ -141,7 +228,7 @@ def test_compaction_spares_readers_the_merge_and_frees_old_commits(spark, tmp_pa
     assert "Exchange" not in physical_plan(table.read())
     for folder in table.superseded_commits():
         shutil.rmtree(urlparse(folder).path)
-    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["commit=1", "commit=4"]
+    assert sorted(entry.name for entry in tmp_path.glob("commit=*")) == ["commit=1", "commit=4"]
     assert values(table.read(), "price") == [1.0, 2.0, 3.0]
 
 
@@ -184,6 +271,23 @@ def test_a_database_upsert_tolerates_a_retried_task_and_leaves_no_staging_table(
     assert values(catalogue, "TABLENAME") == ["TICKS"]
 
 
+def test_long_symbols_neither_stop_a_database_upsert_nor_vanish(database):
+    table = KeyedDatabaseTable(database, "ticks", TICKS)
+    symbols = ["S" * 300, "T" * 700, "U" * 9000]
+    table.upsert(archive_of([tick(0, 1.0, symbol=symbol) for symbol in symbols]))
+    assert values(table.read(), "symbol") == symbols[:2]
+    [rejected] = values(table.rejects.read(), "rejected_row")
+    assert json.loads(rejected)["symbol"] == symbols[2]
+
+
+def test_postgresql_gets_unbounded_text_and_only_rows_that_it_can_index(spark):
+    table = KeyedDatabaseTable(Database(spark, "jdbc:postgresql://unused/"), "ticks", TICKS)
+    assert '"symbol" TEXT' in table.create_statement("ticks")
+    ticks = [tick(0, 1.0, symbol=symbol) for symbol in ("S" * 2000, "T" * 9000, "U\0")]
+    fitting = archive_of([*ticks, tick(0, 1.0, zone_name="Z" * 9000)]).where(table.fits())
+    assert values(fitting, "symbol") == ["S" * 2000, "^A"]
+
+
 def test_a_keyed_database_table_is_read_in_parallel(database):
     table = KeyedDatabaseTable(database, "ticks", TICKS)
     table.upsert(archive_of([tick(day * DAY, 1.0) for day in range(10)]))

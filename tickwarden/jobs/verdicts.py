@@ -1,9 +1,14 @@
 """Batch jobs that load, report and repair stored verdicts."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.clock import days_spanning
 from tickwarden.operators.alerts import alerts_for
+from tickwarden.operators.markets import under_markets
 from tickwarden.operators.scoring import (
     SLIDE_KEY,
     score_keys,
@@ -12,10 +17,12 @@ from tickwarden.operators.scoring import (
     score_within,
     with_slide,
 )
+from tickwarden.operators.sizing import join_stored
 from tickwarden.operators.tick_health import delay_seconds
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
 from tickwarden.sinks.layouts import AppendTable, KeyedTable
+from tickwarden.storage import materialize
 
 
 def backfill(
@@ -25,6 +32,39 @@ def backfill(
     table.upsert_unique(score_keys(as_quote_ticks(archive), settings))
 
 
+def stored_verdicts(
+    table: KeyedTable, between: tuple[datetime, datetime] | None = None, flagged_only: bool = False
+) -> DataFrame:
+    """The rows of a ``VERDICTS`` table from one time through another; only those days are read."""
+    if between is None:
+        rows = table.read()
+    else:
+        days = days_spanning(*(instant.timestamp() for instant in between))
+        rows = table.read(days).where(F.col("timestamp").between(*between))
+    return rows.where("is_anomaly") if flagged_only else rows
+
+
+def read_verdicts(
+    table: KeyedTable,
+    markets: DataFrame,
+    market_names: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+    between: tuple[datetime, datetime] | None = None,
+    flagged_only: bool = False,
+) -> DataFrame:
+    """Stored ticks with their stored flags, once under each market that lists them.
+
+    Nothing is scored. A choice that is left out takes all, unlisted symbols included.
+    """
+    rows = under_markets(stored_verdicts(table, between, flagged_only), markets)
+    for column, chosen in (("market", market_names), ("symbol", symbols)):
+        if chosen is not None:
+            rows = rows.where(F.col(column).isin(list(chosen)))
+    return rows.select(
+        "market", "symbol", "timestamp", "timestamp_utc", "price", "percent_change", "is_anomaly"
+    )
+
+
 def store_alerts(verdicts: DataFrame, table: AppendTable) -> None:
     """Append an alert to ``table`` for each flagged row of ``verdicts``."""
     table.append(alerts_for(verdicts))
@@ -55,17 +95,16 @@ def rescore_late_windows(
 ) -> None:
     """Bring a ``TICK_FLAGS`` table up to date with the late ticks of ``archive``.
 
-    Only ticks whose last window holds a late tick are scored again and upserted. They keep their
-    on-time verdict as ``was_flagged``. All other rows are left alone.
+    Only ticks whose last window holds a late tick are scored again and upserted, and only those
+    windows are computed. The ticks keep their on-time verdict as ``was_flagged``. All other rows
+    are left alone, and other days are not read.
     """
-    ticks = clean_ticks(archive).withColumn("is_late", _is_late(settings))
-    late = with_slide(ticks.where("is_late"), "quote_time", settings.slide_seconds)
-    window_starts = F.sequence(F.col("slide") - settings.windows_per_tick + 1, F.col("slide"))
-    affected = late.select(*SLIDE_KEY).distinct().withColumn("slide", F.explode(window_starts))
-    slides = score_slides(ticks, "quote_time", settings).join(affected, SLIDE_KEY, "left_semi")
-    scored = score_within(ticks, slides, "quote_time", settings)
+    nearby = materialize(ticks_near_late_ones(archive, settings), "ticks-near-late-ones")
+    slides = score_slides(nearby, "quote_time", settings)
+    scored = score_within(nearby.where("is_affected"), slides, "quote_time", settings)
 
-    flagged_before = table.read().where("was_flagged").select("tick_id", "was_flagged")
+    stored = table.read(table.layout.days_of(nearby))
+    flagged_before = stored.where("was_flagged").select("tick_id", "was_flagged")
     flags = {
         "was_flagged": F.when(~F.col("is_late"), F.col("was_flagged").isNotNull()),
         "is_flagged": F.col("is_anomaly"),
@@ -74,5 +113,21 @@ def rescore_late_windows(
     table.upsert_unique(scored.join(flagged_before, "tick_id", "left").withColumns(flags))
 
 
+def ticks_near_late_ones(archive: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """The ticks that share a window with a late tick; ``is_affected`` if that is their last one."""
+    ticks = clean_ticks(archive).withColumn("is_late", _is_late(settings))
+    ticks = with_slide(ticks, "quote_time", settings.slide_seconds)
+    late, reach = F.col("slide"), settings.windows_per_tick - 1
+    around = (
+        ticks.where("is_late")
+        .select(*SLIDE_KEY, F.explode(F.sequence(late - reach, late + reach)).alias("near"))
+        .groupBy("near", "symbol")
+        .agg(F.bool_or(F.col("near") <= late).alias("is_affected"))
+        .withColumnRenamed("near", "slide")
+    )
+    nearby = join_stored(ticks, materialize(around, "slides-near-late-ticks"), SLIDE_KEY)
+    return nearby.select("tick_id", "symbol", "quote_time", "price", "is_late", "is_affected")
+
+
 def _is_late(settings: DetectorSettings) -> Column:
     return delay_seconds() > settings.lateness_seconds

@@ -23,7 +23,7 @@ def price_series(
     """Stored ticks from ``start`` through ``end``, under each chosen market, with its local time.
 
     Without ``market_names`` or ``symbols`` all are shown. The range and the symbols reach the scan.
-    Pass ``time="timestamp"`` to read the verdict table.
+    Pass ``time="timestamp"`` to read the verdict table, whose ``is_anomaly`` is then kept.
     """
     ticks = ticks.where(F.col(time).between(start, end))
     if symbols is not None:
@@ -31,8 +31,9 @@ def price_series(
     if market_names is not None:
         markets = markets.where(F.col("market").isin(list(market_names)))
     local_time = clock_text("local_clock").alias("local_time")
+    flag = ["is_anomaly"] if "is_anomaly" in ticks.columns else []
     return on_market_clock(ticks, markets, time).select(
-        "market", "symbol", time, local_time, "price", "percent_change"
+        "market", "symbol", time, local_time, "price", "percent_change", *flag
     )
 
 
