@@ -8,12 +8,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tickwarden.operators.sizing import broadcast_if_small
 from tickwarden.sources import defaults, schemas
-from tickwarden.storage import SharedPath
+from tickwarden.storage import SharedPath, verbatim, write_once
 
 # From this much input per core on, the files' own splits keep all cores busy.
 _BYTES_PER_CORE = 16 * 1024**2
@@ -35,8 +35,8 @@ class Topic(StreamSource, Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages."""
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages."""
+    def publish_batch(self, messages: DataFrame, name: str) -> None:
+        """Append a stream's batch. If a failure repeats it, it comes with the same ``name``."""
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ class FolderSource:
             options["maxFilesPerTrigger"] = self.max_files_per_batch
         rows = spark.readStream.load(self._pattern(spark), self.file_format, self.schema, **options)
         if self.from_latest:
-            rows = rows.where(_landed_at() > self._attached_at(spark, checkpoint))
+            earlier = broadcast_if_small(self._files_at_attach(spark, checkpoint))
+            rows = _with_file(rows).join(earlier, "_file", "left_anti").drop("_file")
         return self._dealt_out(rows)
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
@@ -91,22 +92,19 @@ class FolderSource:
             return f"{folder}{slash}{{{name}}}"
         return self.path
 
-    def _attached_at(self, spark: SparkSession, checkpoint: str) -> int:
-        """The folder's newest position when the job first ran; restarts keep to it."""
-        position = SharedPath(spark, checkpoint) / "attached_at"
-        if not position.exists():
-            newest = replace(self, spread=False).read(spark).agg(F.max(_landed_at())).first()[0]
-            position.write_text(str(newest or 0))
-        return int(position.read_text())
+    def _files_at_attach(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The files that the folder held when the job first ran; restarts keep to that list.
+
+        File times would not do: they are coarse, and a file that is moved in keeps an old one.
+        """
+        present = _with_file(replace(self, spread=False).read(spark)).select("_file").distinct()
+        listed = write_once(present, SharedPath(spark, checkpoint) / "files_at_attach")
+        return spark.read.schema(present.schema).parquet(verbatim(str(listed)))
 
 
 @dataclass(frozen=True)
 class FolderTopic(FolderSource):
-    """A topic kept as files.
-
-    A stream that publishes here keeps a file log, and readers then see only the files in that
-    log. So a folder takes either one publishing stream or any number of batches.
-    """
+    """A topic kept as files."""
 
     schema: str = schemas.QUOTE_MESSAGES
 
@@ -118,9 +116,13 @@ class FolderTopic(FolderSource):
         writer = messages.select("received_at", "payload").write
         writer.save(self.path, self.file_format, mode="append")
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.select("received_at", "payload").writeStream
-        return writer.format(self.file_format).option("path", self.path)
+    def publish_batch(self, messages: DataFrame, name: str) -> None:
+        """Exactly once: the batch is written once where readers do not look, and then moved in."""
+        folder = SharedPath(messages.sparkSession, self.path)
+        rows = messages.select("received_at", "payload")
+        staged = write_once(rows, folder / "_staged" / name, self.file_format)
+        for file in (location.rpartition("/")[2] for location in staged.glob("part-*")):
+            (staged / file).move_to(folder / file)
 
 
 @dataclass(frozen=True)
@@ -153,9 +155,9 @@ class KafkaTopic:
         values = messages.select(F.col("payload").alias("value"))
         values.write.save(format="kafka", topic=self.name, **self._connection())
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        values = messages.select(F.col("payload").alias("value"))
-        return values.writeStream.format("kafka").options(topic=self.name, **self._connection())
+    def publish_batch(self, messages: DataFrame, name: str) -> None:
+        """At least once: Spark's connector has no transactions."""
+        self.publish(messages)
 
     def subscription(self, throttled: bool) -> dict[str, str]:
         """Reader options. Offsets that the broker has already expired do not stop the job."""
@@ -182,5 +184,5 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _landed_at() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_file", F.col("_metadata.file_path"))

@@ -1,32 +1,39 @@
 """The quote feed: from landed polls to the quote topic, and on to the detector."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.clock import DAY
-from tickwarden.operators.markets import poll_messages
+from tickwarden.operators.markets import open_polls, poll_messages
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
-from tickwarden.sinks.layouts import KeyedTable
+from tickwarden.sinks.folders import KeyedFolderTable
+from tickwarden.sinks.layouts import HANDLED_POLLS, KeyedTable
 from tickwarden.sources.streams import StreamSource, Topic
+from tickwarden.storage import SharedPath
 from tickwarden.streaming.detector import start_detector
-from tickwarden.streaming.runtime import StreamRun, drop_repeats
+from tickwarden.streaming.runtime import StreamRun
 
 
 def start_feed(
-    run: StreamRun,
-    polls: StreamSource,
-    markets: DataFrame,
-    topic: Topic,
-    memory_seconds: int = 2 * DAY,
+    run: StreamRun, polls: StreamSource, markets: DataFrame, topic: Topic
 ) -> StreamingQuery:
     """Publish the answer of each poll that was made while its market was open.
 
-    A poll that lands again within ``memory_seconds`` is published once. After a failure a folder
-    topic gets each message exactly once, and Kafka at least once.
+    Closed markets' polls are dropped before any shuffle or parsing. A table in the checkpoint
+    records the others, so one that lands again is not published again, however late it comes.
+    After a failure a folder topic gets each message exactly once, and Kafka at least once.
     """
+    handled = KeyedFolderTable(run.spark, f"{run.checkpoint}/handled_polls", HANDLED_POLLS)
+    publisher = _publisher_name(run)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        messages = poll_messages(handled.unknown(batch), markets)
+        topic.publish_batch(messages, f"{publisher}/{batch_id}")
+        handled.upsert(batch)
+
     landed = run.read(polls).select("poll_id", "symbol", "polled_at", "body")
-    distinct = drop_repeats(landed, ["poll_id"], memory_seconds)
-    return run.start(topic.stream_writer(poll_messages(distinct, markets)))
+    return run.start(open_polls(landed, markets).writeStream.foreachBatch(publish))
 
 
 def start_feed_and_detector(
@@ -47,3 +54,11 @@ def start_feed_and_detector(
     except Exception:
         feed.stop()
         raise
+
+
+def _publisher_name(run: StreamRun) -> str:
+    """A name that only the runs of this checkpoint share, as batch numbers start anew in each."""
+    name = SharedPath(run.spark, run.checkpoint) / "publisher"
+    if not name.exists():
+        name.write_text(uuid.uuid4().hex)
+    return name.read_text()

@@ -3,24 +3,23 @@
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwarden.functions.clock import DAY
 from tickwarden.operators.quotes import QUOTE_ORIGIN, parse_ticks
 from tickwarden.sinks.layouts import KeyedTable
 from tickwarden.sources.streams import StreamSource
-from tickwarden.streaming.runtime import StreamRun, drop_repeats
+from tickwarden.streaming.runtime import StreamRun
 
 
 def start_distinct_quotes(
-    run: StreamRun, messages: StreamSource, folder: str, memory_seconds: int = 2 * DAY
+    run: StreamRun, messages: StreamSource, table: KeyedTable
 ) -> StreamingQuery:
-    """Append each distinct quote to ``folder`` once; a correction is a quote of its own.
+    """Add each distinct quote to a ``DISTINCT_QUOTES`` table once; a correction is a new quote.
 
-    Copies are recognised for ``memory_seconds`` after the first, which bounds the state.
+    The table is the job's only memory, so a copy is recognised however late it comes.
     """
-    # Adding zero turns -0.0 into 0.0; the state store would take them for different keys.
+    # Adding zero turns -0.0 into 0.0, so that it does not matter which of the two came first.
     numbers = [(F.col(name) + 0.0).alias(name) for name in ("price", "percent_change")]
     quotes = parse_ticks(run.read(messages)).select("symbol", "timestamp", *numbers)
-    return run.append(drop_repeats(quotes, quotes.columns, memory_seconds), folder)
+    return run.deliver(quotes, lambda batch: table.upsert_unique(table.unknown(batch)))
 
 
 def start_quote_board(run: StreamRun, messages: StreamSource, table: KeyedTable) -> StreamingQuery:
