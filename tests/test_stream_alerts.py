@@ -12,12 +12,12 @@ from tests.comparing import assert_same_rows, run_sql, select_table
 from tests.rows import archive_of, at, calm_ticks, frame, tick, values
 from tests.streams import pulse
 from tickwarden.functions.clock import DAY, HOUR
-from tickwarden.operators.alerts import with_cooldown
+from tickwarden.operators.alerts import standing_alerts, with_cooldown
 from tickwarden.operators.arrivals import arrival_period
 from tickwarden.operators.ticks import keyed_ticks
 from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.plans.streams import scored_tick_audit_log
-from tickwarden.sinks.layouts import NOTIFICATIONS, SILENCES
+from tickwarden.sinks.layouts import ALERTS, NOTIFICATIONS, SILENCES
 from tickwarden.sources import schemas
 from tickwarden.sources.tables import read_table, read_tables
 from tickwarden.streaming import alerts
@@ -25,23 +25,41 @@ from tickwarden.streaming.deliveries import delivered_in_turn
 from tickwarden.streaming.silence import start_silence_watch
 
 
-def test_only_standing_verdicts_raise_an_alert_and_only_once(spark, job):
-    log = alerts.alert_log(spark, str(job.output))
+def test_only_standing_verdicts_raise_an_alert_and_only_once(job):
+    table = job.table(ALERTS)
     standing = [*calm_ticks(0), tick(30, 200.5), tick(30, 100.0)]
     provisional = [*calm_ticks(0, symbol="^B"), tick(60, 200.0, symbol="^B")]
     job.publish(*standing, *provisional, pulse(200))
-    alerts.start_alerts(job.catch_up, job.topic, log)
-    assert log.read().isEmpty()
+    alerts.start_alerts(job.catch_up, job.topic, table)
+    assert table.read().isEmpty()
 
     job.publish(pulse(600))
-    alerts.start_alerts(job.catch_up, job.topic, log)
+    alerts.start_alerts(job.catch_up, job.topic, table)
     job.forget_last_batch()
-    alerts.start_alerts(job.drain, job.topic, log)
-    assert values(log.read(), "message") == [
+    alerts.start_alerts(job.drain, job.topic, table)
+    assert values(table.read(), "message") == [
         "Anomaly detected: ^A at 2025-01-15 12:00:30 with price 200.5"
     ]
 
 
+@pytest.mark.parametrize("restart", [False, True])
+def test_alerts_for_keys_in_two_zones_do_not_depend_on_where_batches_are_cut(job, restart):
+    def quotes(zone: str, **prices: float):
+        for name, price in prices.items():
+            yield from calm_ticks(0, symbol=name, zone_name=zone)
+            yield tick(30, price, symbol=name, zone_name=zone)
+
+    table = job.table(ALERTS)
+    job.publish(*quotes("UTC", both=200.0, first=200.0, second=100.0), pulse(600))
+    if restart:
+        alerts.start_alerts(job.catch_up, job.topic, table)
+        assert values(standing_alerts(table.read()), "symbol") == ["both", "first"]
+    job.publish(*quotes("America/New_York", both=300.0, first=100.0, second=300.0))
+    alerts.start_alerts(job.drain, job.topic, table)
+    standing = values(standing_alerts(table.read()), "symbol", "price")
+    assert standing == [("both", 300.0), ("second", 300.0)]
+
+
 def test_the_audit_log_has_a_line_for_each_tick_and_window(spark, odd_dir):
     verdicts = select_table(
         odd_dir,
@@ -119,6 +137,10 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_when_it_ends(job):
     start_silence_watch(job.catch_up, job.archive, markets, table, lateness_seconds=0)
     assert values(table.read()) == [("^A", at(180), at(360), None)]
 
+    job.land_ticks(pulse(480), pulse(540))
+    start_silence_watch(job.catch_up, job.archive, markets, table, lateness_seconds=0)
+    assert len(list(job.output.glob("commit=*"))) == 1, "an open silence is not written again"
+
     job.forget_last_batch()
     job.land_ticks(tick(900, 1.0), pulse(1080))
     start_silence_watch(job.drain, job.archive, markets, table, lateness_seconds=0)

@@ -16,6 +16,31 @@ def alerts_for(verdicts: DataFrame) -> DataFrame:
     return flagged.select("symbol", "timestamp", "price", alert_text().alias("message"))
 
 
+def alert_changes(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """What brings stored ``alerts`` in line with newer ``verdicts``, of which each key has one.
+
+    A flagged verdict raises or replaces its key's alert, and a normal one withdraws it.
+    """
+    raised = standing_alerts(alerts).select("symbol", "timestamp", F.struct("*").alias("raised"))
+    flagged = F.col("is_anomaly")
+    return (
+        verdicts.join(raised, ["timestamp", "symbol"], "left")
+        .where(flagged | F.isnotnull("raised"))
+        .select(
+            "symbol",
+            "timestamp",
+            F.when(flagged, F.col("price")).otherwise(F.col("raised.price")).alias("price"),
+            F.when(flagged, alert_text()).otherwise(F.col("raised.message")).alias("message"),
+            (~flagged).alias("withdrawn"),
+        )
+    )
+
+
+def standing_alerts(alerts: DataFrame) -> DataFrame:
+    """The rows of an alert table that have not been withdrawn."""
+    return alerts.where(~F.col("withdrawn")).drop("withdrawn")
+
+
 def with_cooldown(flagged: DataFrame, earlier: DataFrame, pause_seconds: int) -> DataFrame:
     """Send a flagged tick only if its symbol's last notification is at least a pause old.
 

@@ -24,7 +24,7 @@ def market_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct polls that pass the feed's gate, each with the open market that lets it pass."""
+    """Each poll once per open registry entry, as the feed publishes it: twice if entered twice."""
     polls, markets = read_tables(spark, data_dir, "quote_polls", "markets")
     return gate_polls(polls.drop("body").distinct(), markets)
 

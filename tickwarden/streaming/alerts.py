@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwarden.functions.clock import DAY
 from tickwarden.functions.text import audit_opening, audit_text
-from tickwarden.operators.alerts import alerts_for, with_cooldown
+from tickwarden.operators.alerts import alert_changes, with_cooldown
 from tickwarden.operators.scoring import VERDICT_ORDER
 from tickwarden.operators.ticks import as_quote_ticks, clean_ticks
 from tickwarden.settings import DEFAULT_DETECTOR, DetectorSettings
@@ -22,12 +23,6 @@ from tickwarden.streaming.windows import Closing, deliver_closings
 PAUSE_SECONDS = 300
 
 
-def alert_log(spark: SparkSession, folder: str) -> BatchLog:
-    """The table that ``start_alerts`` writes."""
-    columns = "symbol string, timestamp timestamp, price double, message string"
-    return BatchLog(spark, folder, columns)
-
-
 def audit_log(spark: SparkSession, folder: str) -> BatchLog:
     """The table that ``start_audit`` writes."""
     return BatchLog(spark, folder, "batch_rows bigint, line string")
@@ -36,17 +31,21 @@ def audit_log(spark: SparkSession, folder: str) -> BatchLog:
 def start_alerts(
     run: StreamRun,
     messages: StreamSource,
-    log: BatchLog,
+    table: KeyedTable,
     settings: DetectorSettings = DEFAULT_DETECTOR,
 ) -> StreamingQuery:
-    """Log an alert for each key whose standing verdict is an anomaly, never a provisional one."""
+    """Keep an ``ALERTS`` table of the keys whose standing verdict is an anomaly.
+
+    A provisional verdict raises nothing. On the shifted clock, a key that is also quoted under a
+    zone further west is decided again hours later; its alert is then replaced or withdrawn.
+    """
 
-    def log_alerts(closing: Closing) -> None:
+    def update(closing: Closing) -> None:
         verdicts = VERDICTS.one_row_per_key(closing.final_verdicts(), VERDICT_ORDER)
-        log.append(alerts_for(verdicts), closing.batch_id)
+        table.upsert_unique(alert_changes(verdicts, table.read(closing.days(margin_seconds=DAY))))
 
     ticks = parsed_once(tick_stream(run, messages, settings))
-    return deliver_closings(run, ticks, settings.clock, settings, log_alerts)
+    return deliver_closings(run, ticks, settings.clock, settings, update)
 
 
 def start_audit(
@@ -92,7 +91,7 @@ def start_notifications(
             if flagged.count():
                 pause_ago = closing.oldest * settings.slide_seconds - pause_seconds
                 pausing = F.col("quote_time") > F.timestamp_seconds(F.lit(pause_ago))
-                earlier = table.read().where(pausing)
+                earlier = table.read(closing.days(pause_seconds)).where(pausing)
                 table.upsert_unique(with_cooldown(flagged, earlier, pause_seconds))
 
     return deliver_closings(run, ticks, "quote_time", settings, notify)

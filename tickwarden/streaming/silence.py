@@ -1,6 +1,6 @@
 """A watchdog for symbols whose feed goes quiet while their market is open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +29,8 @@ def start_silence_watch(
 
     Arrivals are reduced to each minute's first and last, as no silence fits in between, and count
     once the watermark has closed their minute. An alert is written when any symbol's arrivals show
-    that it is due, and completed with ``resumed_at`` when its own symbol returns. A table in the
-    checkpoint carries each symbol's last arrival from batch to batch.
+    that it is due, and only once more, with ``resumed_at``, when its own symbol returns. A table in
+    the checkpoint carries each symbol's last arrival from batch to batch.
 
     With ``wall_clock``, time also passes while the whole feed is silent. That suits only a job that
     keeps up with current arrivals, and must be the same in all runs of a checkpoint.
@@ -50,10 +50,11 @@ def start_silence_watch(
     )
 
     def update(batch: DataFrame) -> None:
-        now = batch.agg(F.max(F.unix_micros("last_seen"))).first()[0]
         remembered = sightings.read().withColumn("first_seen", F.col("last_seen"))
         pauses = _pauses(remembered.unionByName(batch), patience_seconds)
-        overdue = pauses.where(F.unix_micros("due_at") < now)
+        was_due = (F.col("due_at") < _latest_arrival(remembered)).eqNullSafe(True)
+        is_news = F.isnotnull("resumed_at") | ~was_due
+        overdue = pauses.where((F.col("due_at") < _latest_arrival(batch)) & is_news)
         # Alerts come first: were the job to fail in between, the replay would find them again.
         silences.upsert(on_market_clock(overdue, markets, "due_at").where("is_open"))
         sightings.upsert(batch, ["last_seen"])
@@ -61,6 +62,11 @@ def start_silence_watch(
     return run.deliver(activity, update)
 
 
+def _latest_arrival(activity: DataFrame) -> Column:
+    micros = activity.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def _heartbeat(run: StreamRun) -> DataFrame:
     """An arrival every second, of a symbol that no market lists."""
     seconds = run.spark.readStream.format("rate").load()
