@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import INFINITY, NAN, at, frame, values
 from tickwarden.jobs.indicators import HistoryWriteError, load_history, merge_current
-from tickwarden.operators.indicators import all_pairs, unanswered_pairs
+from tickwarden.operators.indicators import unanswered_pairs
 from tickwarden.settings import YearRange
 from tickwarden.sinks.folders import AppendFolderTable, KeyedFolderTable
 from tickwarden.sinks.layouts import CURRENT_INDICATORS
@@ -31,11 +31,15 @@ def table(spark, tmp_path):
 
 
 @pytest.fixture
-def load(spark, table):
+def load(spark, table, tmp_path):
+    """A function that loads responses into ``table`` and gives the report."""
+    report = AppendFolderTable(spark, str(tmp_path / "report"))
+
     def run(*responses, countries=("US",), ids=(CPI,), **options):
         requests = country_list(spark, countries), indicator_list(spark, ids)
         landed = frame(schemas.INDICATOR_RESPONSES, responses)
-        return load_history(landed, *requests, table, **options)
+        load_history(landed, *requests, table, report, **options)
+        return report.read()
 
     return run
 
@@ -61,7 +65,7 @@ def test_a_copy_counts_once_but_refetches_and_further_loads_pile_up(load, table)
     assert values(table.read(), "indicator") == [None, "CPI", "CPI", "CPI"]
 
 
-def test_failed_pairs_are_reported_and_do_not_stop_the_load(load, table, caplog):
+def test_failed_pairs_are_reported_and_do_not_stop_the_load(load, table):
     answers = {
         "sound": body(("2020", 1)),
         "no data": "[{}, null]",
@@ -73,13 +77,26 @@ def test_failed_pairs_are_reported_and_do_not_stop_the_load(load, table, caplog)
     }
     responses = [response(text, country=name) for name, text in answers.items()]
     responses.append(response(answers["sound"], country="status", status=500))
-    failed = load(*responses, countries=[*answers, "status", "unasked"])
+    failed = load(*responses, countries=[*answers, "status", "unasked"]).where("failed")
 
     assert values(failed, "country") == ["cut", "error", "html", "object", "status", "unasked"]
-    assert "6 requested pairs have no valid response" in caplog.text
     assert values(table.read(), "country") == ["sound"]
 
 
+def test_the_report_accounts_for_every_pair_however_many_fail(load):
+    first = response(body(("2020", 1), ("2020", 2), ("1999", 3), ("2021", None)))
+    responses = [first, first, response("[{}, [null, 7]]", 2), response("[{}, null]", 3, "DE")]
+    unasked = [f"X{number:02}" for number in range(40)]
+    assert values(load(*responses, countries=["DE", "US", *unasked])) == [
+        ("DE", CPI, 0, 0, False, None),
+        ("US", CPI, 2, 4, False, None),
+        *(
+            (code, CPI, 0, 0, True, f"Failed to fetch new data for {code}, {CPI}")
+            for code in unasked
+        ),
+    ]
+
+
 def test_a_failed_write_is_raised(load, tmp_path):
     (tmp_path / "history").write_text("a file where the table's folder should be")
     with pytest.raises(HistoryWriteError):
@@ -91,7 +108,7 @@ def test_unanswered_pairs_are_the_grid_without_the_answers(spark, block_size):
     grid = [(country, name) for country in "ABCDEFG" for name in (CPI, GDP)]
     answered = frame("country string, indicator_id string", [*grid[::3], ("Z", CPI), ("A", "Z")])
     requests = country_list(spark, "ABCDEFG"), indicator_list(spark)
-    assert values(all_pairs(*requests)) == grid
+    assert values(unanswered_pairs(answered.limit(0), *requests, block_size)) == grid
     missing = unanswered_pairs(answered, *requests, block_size)
     assert values(missing) == sorted(set(grid) - set(grid[::3]))
 

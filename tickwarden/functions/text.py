@@ -7,6 +7,7 @@ from tickwarden.functions.binding import let
 
 # Line formats that downstream log readers match on.
 ALERT_FORMAT = "Anomaly detected: %s at %s with price %s"
+FAILURE_FORMAT = "Failed to fetch new data for %s, %s"
 AUDIT_FORMAT = (
     "Symbol: %s, Price: %s, Timestamp: %s, Timestamp UTC: %s, Percent Change: %s, Is Anomaly: %s"
 )
@@ -38,6 +39,11 @@ def alert_text() -> Column:
     )
 
 
+def failure_text() -> Column:
+    """The report of a ``country`` and ``indicator_id`` for which no valid answer came."""
+    return _fill(FAILURE_FORMAT, F.col("country"), F.col("indicator_id"))
+
+
 def audit_opening() -> Column:
     """A tick's audit line up to the flag: the part that all verdicts on the tick share."""
     return _fill(

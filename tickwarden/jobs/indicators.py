@@ -1,24 +1,18 @@
 """Batch jobs that load landed indicator responses into tables."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tickwarden.operators.indicators import (
     history_rows,
+    load_report,
     observations,
     requested,
-    unanswered_pairs,
     valid_responses,
 )
 from tickwarden.settings import DEFAULT_YEARS, YearRange
 from tickwarden.sinks.layouts import AppendTable, KeyedTable
 from tickwarden.storage import materialize
 
-logger = logging.getLogger(__name__)
-
-_LOGGED_EXAMPLES = 10
-
 
 class HistoryWriteError(RuntimeError):
     """The history table did not take a load."""
@@ -29,28 +23,24 @@ def load_history(
     countries: DataFrame,
     catalog: DataFrame,
     table: AppendTable,
+    report: AppendTable,
     years: YearRange = DEFAULT_YEARS,
-) -> DataFrame:
+) -> None:
     """Append the yearly values of the requested countries and indicators to ``table``.
 
-    The table has no key, so loading the same responses again doubles their rows.
-
-    Returns:
-        All requested pairs without a valid response. They are logged and do not stop the load.
+    The table has no key, so loading the same responses again doubles their rows. Once it has taken
+    them, ``report`` gets a row for every requested pair, with the numbers of entries appended and
+    dropped. Pairs without a valid response are marked there as failed, and do not stop the load.
 
     Raises:
         HistoryWriteError: If the rows could not be written.
     """
     valid = materialize(valid_responses(requested(responses, countries, catalog)), "responses")
-    failed = materialize(unanswered_pairs(valid, countries, catalog), "failed-requests")
-    if count := failed.count():
-        examples = ", ".join("/".join(pair) for pair in failed.take(_LOGGED_EXAMPLES))
-        logger.warning("%d requested pairs have no valid response, among them %s", count, examples)
     try:
         table.append(history_rows(valid, years))
     except Exception as error:
         raise HistoryWriteError(f"could not append the indicator history to {table}") from error
-    return failed
+    report.append(load_report(valid, countries, catalog, years))
 
 
 def merge_current(

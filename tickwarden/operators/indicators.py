@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.documents import records_after_header
 from tickwarden.functions.numbers import is_finite
+from tickwarden.functions.text import failure_text
 from tickwarden.operators.ordered import (
     SlicedOrder,
     cut_points,
@@ -42,12 +43,12 @@ def observations(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFram
 
     Country and indicator are those of the request, whatever the body says.
     """
-    date = F.col("entry.date")
-    year = F.when(date.rlike(r"\A[0-9]{4}\z"), date.try_cast("int"))
+    entry = F.col("entry")
+    year = entry["date"].try_cast("int").alias("year")
     return (
         valid.select(*SERIES, *FETCH_ORDER, F.posexplode("entries").alias("position", "entry"))
-        .select(*SERIES, year.alias("year"), "entry.value", *FETCH_ORDER, "position", date)
-        .where(F.col("year").between(years.first, years.last) & is_finite(F.col("value")))
+        .where(_is_observation(entry, years))
+        .select(*SERIES, year, "entry.value", *FETCH_ORDER, "position", "entry.date")
     )
 
 
@@ -70,6 +71,29 @@ def history_rows(valid: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFram
     return observations(distinct, years).select("date", "value", "country", indicator)
 
 
+def load_report(
+    valid: DataFrame, countries: DataFrame, catalog: DataFrame, years: YearRange = DEFAULT_YEARS
+) -> DataFrame:
+    """For every requested pair, how many of its entries ``history_rows`` appends and drops.
+
+    A pair without a response in ``valid`` has ``failed``, and a ``message`` that says so.
+    """
+    entries = F.coalesce("entries", F.array())
+    appended = F.size(F.filter(entries, lambda entry: _is_observation(entry, years)))
+    answered = (
+        valid.select("response_id", *SERIES, appended.alias("kept"), F.size(entries).alias("all"))
+        .distinct()
+        .groupBy(*SERIES)
+        .agg(F.sum("kept").alias("appended"), (F.sum("all") - F.sum("kept")).alias("dropped"))
+    )
+    failed = unanswered_pairs(valid, countries, catalog).withColumn("message", failure_text())
+    return (
+        answered.unionByName(failed, allowMissingColumns=True)
+        .select(*answered.columns, F.isnotnull("message").alias("failed"), "message")
+        .fillna(0)
+    )
+
+
 def only_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` occurs in ``listing``."""
     return rows.join(broadcast_if_small(listing.select(column)), column, "left_semi")
@@ -105,12 +129,6 @@ def unanswered_pairs(
     )
 
 
-def all_pairs(countries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The requests to make: each listed country with each listed indicator."""
-    nothing_answered = countries.select("country", F.lit("").alias("indicator_id")).where("false")
-    return unanswered_pairs(nothing_answered, countries, catalog)
-
-
 def with_attempts(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add how often each pair was fetched, and the time and status of the last try."""
     attempts = responses.groupBy(*SERIES).agg(
@@ -149,3 +167,8 @@ def revisions(responses: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFra
         F.col("fetched_at").alias("valid_from"),
         F.col("followed_at").alias("valid_to"),
     )
+
+
+def _is_observation(entry: Column, years: YearRange) -> Column:
+    year = F.when(entry["date"].rlike(r"\A[0-9]{4}\z"), entry["date"].try_cast("int"))
+    return year.between(years.first, years.last) & is_finite(entry["value"])

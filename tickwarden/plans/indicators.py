@@ -8,7 +8,7 @@ from tickwarden.operators import economy, indicators
 from tickwarden.operators.anomalies import find_anomalies, market_totals
 from tickwarden.operators.arrivals import arrival_batches
 from tickwarden.plans.scratch import new_append_table, new_keyed_table
-from tickwarden.sinks.layouts import CURRENT_INDICATORS
+from tickwarden.sinks.layouts import CURRENT_INDICATORS, AppendTable
 from tickwarden.sources.tables import read_documents, read_table, read_tables
 
 # The ids of GDP and of yearly CPI inflation, in percent, in the landed indicator catalog.
@@ -18,14 +18,14 @@ CPI_ID = "PR.CPI.YEAR.PC"
 
 def indicator_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after one load of all requested countries and indicators."""
-    table = new_append_table(spark)
-    jobs.load_history(
-        _responses(spark, data_dir),
-        read_table(spark, data_dir, "countries"),
-        read_table(spark, data_dir, "indicator_catalog"),
-        table,
-    )
-    return table.read()
+    history, _ = _load(spark, data_dir)
+    return history.read()
+
+
+def indicator_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That load's account of every requested pair: entries appended, entries dropped, failure."""
+    _, report = _load(spark, data_dir)
+    return report.read()
 
 
 def indicator_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,13 @@ def market_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load(spark: SparkSession, data_dir: str) -> tuple[AppendTable, AppendTable]:
+    history, report = new_append_table(spark), new_append_table(spark)
+    requests = read_tables(spark, data_dir, "countries", "indicator_catalog")
+    jobs.load_history(_responses(spark, data_dir), *requests, history, report)
+    return history, report
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "indicator_responses")
 
