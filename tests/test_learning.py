@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out data, and no leak from it."""
 
 import math
+from datetime import date, timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -8,12 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import as_table, assert_same_rows, select
+from tests.comparing import as_table, assert_same_rows, select, select_table
 from tests.rows import archive_of, calm_ticks, frame, tick, values
 from tickwarden.learning.classifier import ModelStore, score_newest_days, train
 from tickwarden.learning.outliers import outlier_scores
 from tickwarden.learning.trading_days import cluster_days, day_profiles, forecast_volatility
 from tickwarden.plans import detectors as plans
+from tickwarden.plans.streams import stream_learned_scoring
 from tickwarden.sources import schemas
 from tickwarden.sources.tables import read_table, read_tables
 
@@ -25,8 +27,8 @@ DAY_PROFILES = """
 EXTREME_TICKS = [tick(0, 1e308), tick(1, 1e308), tick(2, 5e-324), tick(3, 1.0), tick(9000, 7.0)]
 
 
-def area_under_curve(scored: pd.DataFrame, data_dir: str) -> float:
-    judged = scored.merge(select(data_dir, "FROM tick_labels WHERE confirmed IS NOT NULL"))
+def area_under_curve(scored: pd.DataFrame, data_dir: str, labels: str = "tick_labels") -> float:
+    judged = scored.merge(select(data_dir, f"FROM {labels} WHERE confirmed IS NOT NULL"))
     positives, negatives = judged["confirmed"].sum(), (~judged["confirmed"]).sum()
     assert min(positives, negatives) >= 20
     mean_rank = judged["score"].rank()[judged["confirmed"]].mean()
@@ -46,6 +48,18 @@ def test_the_classifier_ranks_the_held_out_days_well(spark, large_dir):
     assert area_under_curve(scored, large_dir) >= 0.85
 
 
+def test_the_classifier_scores_every_streamed_quote_and_ranks_them_well(spark, large_dir):
+    scored = as_table(stream_learned_scoring(spark, large_dir))
+    keys = select_table(large_dir, "SELECT DISTINCT symbol, timestamp FROM quotes WHERE price > 0")
+    assert_same_rows(scored.select(keys.column_names), keys)
+    labels = f"""(
+        SELECT symbol, timestamp, price, confirmed
+        FROM '{large_dir}/quote_labels.parquet'
+        JOIN quotes USING (partition_id, offset_no, position)
+    )"""
+    assert area_under_curve(scored.to_pandas(), large_dir, labels) >= 0.85
+
+
 def test_labels_of_the_scored_days_change_no_score(spark, odd_dir, tmp_path):
     archive, labels = read_tables(spark, odd_dir, "tick_archive", "tick_labels")
     store = ModelStore(spark, str(tmp_path))
@@ -109,6 +123,17 @@ def test_the_volatility_forecast_beats_the_previous_day(spark, large_dir):
     assert errors["forecast"] < errors["previous"]
 
 
+def test_fifteen_training_rows_are_enough_to_beat_the_previous_day(spark):
+    dice, days = np.random.default_rng(0), [date(2025, 1, 1) + timedelta(n) for n in range(24)]
+    rows = [("^OLD", day, dice.normal(-7, 0.4)) for day in days]
+    for number, level in enumerate(dice.normal(-7, 1, 60)):
+        rows += [(f"^{number}", day, dice.normal(level, 0.4)) for day in days[16:]]
+    profiles = frame("symbol string, day date, log_volatility double", rows)
+    found = forecast_volatility(profiles).toPandas()
+    errors = found[["forecast", "previous"]].sub(found["actual"], axis=0).pow(2).mean()
+    assert len(found) >= 400 and errors["forecast"] < 0.9 * errors["previous"]
+
+
 def test_no_forecast_depends_on_its_own_day(spark, sample_dir):
     profiles = day_profiles(read_table(spark, sample_dir, "tick_archive"))
     on_last_day = (F.col("day") == max(values(profiles, "day"))).cast("int")

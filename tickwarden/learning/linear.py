@@ -1,6 +1,6 @@
 """Linear models applied as column expressions, which keeps scoring inside generated code."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,3 +45,20 @@ def fit_ridge(rows: DataFrame, target: Column, columns: Sequence[str], penalty:
         weighted_sum(columns, weights, intercept=residual @ means),
         float(np.sqrt(max(residual @ covariances @ residual, 0.0))),
     )
+
+
+def fit_toward(
+    rows: DataFrame, target: Column, prior: Mapping[str, float], penalty: float
+) -> Column:
+    """The prediction of a ridge regression that is drawn toward the ``prior`` column weights.
+
+    The intercept is drawn toward zero. Any number of ``rows`` will do; with none, the prior holds.
+    """
+    inputs = [*map(F.col, prior), F.lit(1.0)]
+    terms = [*inputs, target]
+    sums = [F.array(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for b in terms)) for a in inputs]
+    moments = np.array(rows.agg(*sums).first())
+    damped = moments[:, :-1] + penalty * np.eye(len(inputs))
+    pulled = moments[:, -1] + penalty * np.array([*prior.values(), 0.0])
+    *weights, intercept = np.linalg.solve(damped, pulled)
+    return weighted_sum(list(prior), weights, intercept)

@@ -4,13 +4,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.learning.linear import as_vector, fit_ridge
+from tickwarden.learning.linear import as_vector, fit_toward
 from tickwarden.operators.risk import daily_returns
 from tickwarden.storage import materialize
 
 _MIN_RETURNS = 3
-_MIN_TRAINING_DAYS = 20
 _HORIZONS = {"short_gap": 3, "medium_gap": 10, "long_gap": 60}
+# Before any training, a day is expected to go 60% of the way back to the symbol's averages.
+_PRIOR_WEIGHTS = dict.fromkeys(_HORIZONS, 0.2)
+_PRIOR_STRENGTH = 10.0
 _PROFILE = ("log_volatility", "drift")
 
 
@@ -35,7 +37,7 @@ def forecast_volatility(profiles: DataFrame) -> DataFrame:
     Volatility is persistent but reverts to its mean. As in Corsi's heterogeneous autoregression
     (2009), the change from the previous day is regressed on how far that day lay from the symbol's
     averages over several horizons. One model serves all symbols and sees only the earlier dates.
-    With too few of those to learn from, the forecast is the previous day's value.
+    A ridge penalty pulls it toward plain reversion, and weighs less the more days there are.
     """
     by_day = Window.partitionBy("symbol").orderBy("day")
     actual, previous = F.col("actual"), F.col("previous")
@@ -51,10 +53,7 @@ def forecast_volatility(profiles: DataFrame) -> DataFrame:
     first_test_day = history.agg(F.get(dates, (F.size(dates) * 2 / 3).cast("int"))).first()[0]
     is_test = F.col("day") >= F.lit(first_test_day).cast("date")
     usable = history.where(previous.isNotNull())
-    training = usable.where(~is_test)
-    change = F.lit(0.0)
-    if training.count() >= _MIN_TRAINING_DAYS:
-        change = fit_ridge(training, actual - previous, list(gaps), penalty=0.05).prediction
+    change = fit_toward(usable.where(~is_test), actual - previous, _PRIOR_WEIGHTS, _PRIOR_STRENGTH)
     forecast = (previous + change).alias("forecast")
     return usable.where(is_test).select("symbol", "day", actual, previous, forecast)
 
