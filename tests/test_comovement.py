@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, select
 from tests.rows import frame, values
-from tickwarden.operators.comovement import correlations, factor_loadings
+from tickwarden.operators.comovement import correlations
+from tickwarden.operators.factors import factor_loadings
 from tickwarden.operators.graph import component_labels
 from tickwarden.operators.prices import minute_returns
 from tickwarden.plans.crosscheck import crosscheck_sql
@@ -45,8 +46,36 @@ def test_a_series_that_is_constant_in_the_shared_minutes_has_no_correlation(spar
     ]
 
 
-@pytest.mark.parametrize("max_dense_symbols", [2, 100])
-def test_loadings_are_the_leading_singular_vector(odd_dir, returns_and_markets, max_dense_symbols):
+def returns_of(series: dict, minutes_per_day: int = 1440):
+    """The returns and the one market of symbols whose series all begin in the same minute."""
+    rows = [
+        (symbol, minute // minutes_per_day, minute, float(move))
+        for symbol, moves in series.items()
+        for minute, move in enumerate(moves)
+    ]
+    returns = frame("symbol string, epoch_day long, minute long, log_return double", rows)
+    return returns, frame(schemas.MARKETS, [("Testland", "UTC", 0, 23, list(series))])
+
+
+@pytest.mark.parametrize("minutes_per_day", [1440, 1], ids=["one tile", "many tiles"])
+def test_barely_varying_returns_are_not_taken_for_constant(spark, minutes_per_day):
+    cents = np.arange(58) / 100
+    rising = {f"^{start}": np.diff(np.log(start + cents)) for start in (40_000, 50_000)}
+    returns, markets = returns_of({**rising, "^FLAT": [0.0007] * 57}, minutes_per_day)
+    expected = pytest.approx(np.corrcoef(*rising.values())[0, 1], rel=0, abs=1e-9)
+    assert values(correlations(returns, markets), "correlation") == [None, None, expected]
+
+
+def test_loadings_converge_in_a_wide_market_without_a_clear_factor(spark):
+    matrix = np.random.default_rng(0).normal(0, 1e-3, (150, 200))
+    found = factor_loadings(*returns_of({f"^{n:03}": moves for n, moves in enumerate(matrix)}))
+    leading = np.linalg.svd(matrix.T)[2][0]
+    loadings = [loading for _, loading in values(found, "symbol", "loading")]
+    assert loadings == pytest.approx(leading * np.sign(leading.sum()), abs=1e-6)
+
+
+@pytest.mark.parametrize("probes", [1, 16])
+def test_loadings_are_the_leading_singular_vector(odd_dir, returns_and_markets, probes):
     expected = []
     listed = select(odd_dir, "FROM minute_returns JOIN listings USING (symbol)")
     for market, returns in listed.query("log_return != 0").groupby("market"):
@@ -57,7 +86,7 @@ def test_loadings_are_the_leading_singular_vector(odd_dir, returns_and_markets,
         expected += [(market, symbol, loading, share) for symbol, loading in loadings]
 
     columns = "market string, symbol string, loading double, explained_share double"
-    found = factor_loadings(*returns_and_markets, max_dense_symbols)
+    found = factor_loadings(*returns_and_markets, probes)
     assert_same_rows(found, frame(columns, expected), tolerance=1e-6)
 
 

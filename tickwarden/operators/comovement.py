@@ -1,38 +1,36 @@
-"""How the symbols of a market move together: correlations, groups and the common factor.
+"""How the symbols of a market move together: their correlations, and the groups these form.
 
-All three rest on sums of products over pairs of symbols. Joining the returns with themselves would
-make a row for every pair in every minute. Instead each market's matrix of minutes by symbols is cut
-into tiles of bounded size, and a tile yields its sums by matrix multiplication.
+Joining the returns with themselves would make a row for every pair in every minute. Instead each
+market's matrix of minutes by symbols is cut into tiles of bounded size. A tile yields the centred
+moments of its pairs by matrix multiplication, and those are merged.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.graph import component_labels
-from tickwarden.storage import cached, materialize
+from tickwarden.storage import materialize
 
 TILE_SYMBOLS = 1024
 TILE_DAYS = 7
-MAX_DENSE_SYMBOLS = 2048
 
 _PAIR = ("market", "symbol_a", "symbol_b")
-_SUMS = ("shared_minutes", "sum_a", "sum_b", "squares_a", "squares_b", "products")
+_MOMENTS = ("minutes", "mean_a", "mean_b", "moment_aa", "moment_bb", "moment_ab")
 
-# A spread this small, relative to the sum of squares, is rounding error on a constant series.
-_ROUNDING = 1e-12
+# Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
+_TRUSTED_SHARE = 1e-4
+_CELLS_PER_PASS = 1 << 20
 
 
-def pair_sums(
+def tile_moments(
     returns: DataFrame, markets: DataFrame, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
-    """Sums over the minutes that two symbols of a market share, for ``symbol_a <= symbol_b``."""
+    """Means and centred sums over the minutes that ``symbol_a < symbol_b`` share in each tile.
+
+    A series that is constant there has exactly its value as its mean, and exactly zero as its sums.
+    """
     days = returns.groupBy("symbol", "epoch_day").agg(
         F.collect_list(F.struct("minute", "log_return")).alias("points")
     )
@@ -52,33 +50,40 @@ def pair_sums(
             "points.log_return",
         )
     )
-    columns = [f"{name} string" for name in _PAIR] + [f"{name} double" for name in _SUMS]
-    return (
-        tiled.groupBy("market", "period", "band_a", "band_b")
-        .applyInPandas(_tile_sums, ", ".join(columns))
-        .groupBy(*_PAIR)
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-    )
+    columns = [f"{name} string" for name in _PAIR] + [f"{name} double" for name in _MOMENTS]
+    tiles = tiled.groupBy("market", "period", "band_a", "band_b")
+    return tiles.applyInPandas(_moments_of_tile, ", ".join(columns))
 
 
 def correlations(
     returns: DataFrame, markets: DataFrame, min_minutes: int = 10, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
-    """Pearson correlation of the returns of two symbols of a market, over their shared minutes."""
-    count = F.col("shared_minutes")
+    """Pearson correlation of the returns of two symbols of a market, over their shared minutes.
+
+    It is null if all those returns of either symbol are equal.
+    """
+
+    def merged(one: str, other: str) -> Column:
+        """The tiles' own sums, plus the part between their means as ``merged_moments`` finds it."""
+        total, mean = F.col("minutes") * F.col(f"mean_{one}"), F.col(f"mean_{other}")
+        overall = F.sum(total) / F.sum("minutes")
+        between = F.count("*") * (F.covar_pop(total, mean) - overall * F.covar_pop("minutes", mean))
+        return F.sum(f"moment_{one}{other}") + between
 
     def spread(side: str) -> Column:
-        total, squares = F.col(f"sum_{side}"), F.col(f"squares_{side}")
-        centred = squares - total * total / count
-        return F.when(centred > _ROUNDING * squares, F.sqrt(centred))
+        mean = f"mean_{side}"
+        varies = (F.max(f"moment_{side}{side}") > 0) | (F.min(mean) < F.max(mean))
+        return F.when(varies, F.sqrt(F.abs(merged(side, side))))
 
-    joint_spread = F.col("products") - F.col("sum_a") * F.col("sum_b") / count
-    ratio = joint_spread / spread("a") / spread("b")
+    ratio = F.try_divide(merged("a", "b"), spread("a") * spread("b"))
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     return (
-        pair_sums(returns, markets, tile_symbols)
-        .where((F.col("symbol_a") != F.col("symbol_b")) & (count >= min_minutes))
-        .select(*_PAIR, count.cast("long"), correlation.alias("correlation"))
+        tile_moments(returns, markets, tile_symbols)
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("minutes").cast("long").alias("shared_minutes"), correlation.alias("correlation")
+        )
+        .where(F.col("shared_minutes") >= min_minutes)
     )
 
 
@@ -101,32 +106,6 @@ def symbol_groups(
     return labelled.join(groups, "label").drop("label")
 
 
-def factor_loadings(
-    returns: DataFrame, markets: DataFrame, max_dense_symbols: int = MAX_DENSE_SYMBOLS
-) -> DataFrame:
-    """Each moving symbol's entry in the leading right singular vector of its market's returns.
-
-    Missing returns count as zero, and nothing is centred or scaled. A market that lists at most
-    ``max_dense_symbols`` is solved from its Gram matrix in one task, and a wider one by MLlib's
-    distributed Lanczos iteration.
-    """
-    returns = returns.where(F.col("log_return") != 0)
-    is_narrow = F.size("indices") <= max_dense_symbols
-    narrow = (
-        pair_sums(returns, markets.where(is_narrow))
-        .select(*_PAIR, "products")
-        .groupBy("market")
-        .applyInPandas(
-            _leading_factor, "market string, symbol string, loading double, explained_share double"
-        )
-    )
-    wide = [
-        _wide_factor(returns, markets.where(F.col("market") == row.market))
-        for row in markets.where(~is_narrow).select("market").collect()
-    ]
-    return reduce(DataFrame.unionByName, wide, narrow)
-
-
 def _members(markets: DataFrame) -> DataFrame:
     """Each market's distinct symbols with their ``place`` in sorted order, and its ``width``."""
     symbols = F.sort_array(F.array_distinct(F.array_compact("indices")))
@@ -134,7 +113,7 @@ def _members(markets: DataFrame) -> DataFrame:
     return listed.select("market", "width", F.posexplode("symbols").alias("place", "symbol"))
 
 
-def _tile_sums(tile: pd.DataFrame) -> pd.DataFrame:
+def _moments_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
     codes, symbols = pd.factorize(tile["symbol"], sort=True)
     rows, minutes = pd.factorize(np.concatenate(tile["minute"].to_numpy()))
     cells = rows, np.repeat(codes, tile["minute"].map(len))
@@ -142,66 +121,36 @@ def _tile_sums(tile: pd.DataFrame) -> pd.DataFrame:
     values[cells], present[cells] = np.concatenate(tile["log_return"].to_numpy()), 1.0
 
     a, b = (np.unique(codes[tile["band"] == tile[side]]) for side in ("band_a", "band_b"))
-    values_a, present_a = values[:, a].T, present[:, a].T
-    values_b, present_b = values[:, b], present[:, b]
-    sums = {
-        "shared_minutes": present_a @ present_b,
-        "sum_a": values_a @ present_b,
-        "sum_b": present_a @ values_b,
-        "squares_a": values_a**2 @ present_b,
-        "squares_b": present_a @ values_b**2,
-        "products": values_a @ values_b,
-    }
-    i, j = np.nonzero((sums["shared_minutes"] > 0) & (a[:, None] <= b))
-    pairs = {"market": tile["market"].iat[0], "symbol_a": symbols[a[i]], "symbol_b": symbols[b[j]]}
-    return pd.DataFrame(pairs | {name: matrix[i, j] for name, matrix in sums.items()})
-
-
-def _leading_factor(pairs: pd.DataFrame) -> pd.DataFrame:
-    rows, symbols = pd.factorize(pairs["symbol_a"], sort=True)
-    gram = np.zeros((len(symbols), len(symbols)))
-    gram[rows, symbols.get_indexer(pairs["symbol_b"])] = pairs["products"]
-    strengths, directions = np.linalg.eigh(gram, UPLO="U")
-    return pd.DataFrame(
-        {
-            "market": pairs["market"].iat[0],
-            "symbol": symbols,
-            "loading": _pointing_up(directions[:, -1]),
-            "explained_share": strengths[-1] / gram.trace(),
-        }
-    )
-
-
-def _wide_factor(returns: DataFrame, market: DataFrame) -> DataFrame:
-    members = _members(market)
-    cells = materialize(returns.join(members, "symbol"), "market-returns")
-    width, squares = cells.agg(F.max("width"), F.sum(F.col("log_return") ** 2)).first()
-    loadings, share = [], 0.0
-    if squares:
-        with cached(_minute_vectors(cells, width)) as minutes:
-            leading = RowMatrix(minutes, numCols=width).computeSVD(1)
-        loadings = _pointing_up(leading.V.toArray()[:, 0]).tolist()
-        share = float(leading.s[0]) ** 2 / squares
-    by_place = market.sparkSession.createDataFrame(enumerate(loadings), "place int, loading double")
-    moving = cells.select("market", "symbol", "place").distinct()
-    return moving.join(by_place, "place").drop("place").withColumn("explained_share", F.lit(share))
-
-
-def _minute_vectors(cells: DataFrame, width: int) -> DataFrame:
-    """For each minute, the vector of all symbols' returns by ``place``, with zeros in the gaps."""
-    points = F.sort_array(F.collect_list(F.struct("place", "log_return"))).alias("points")
-
-    def with_gap_before(point: Column, index: Column) -> Column:
-        first_free = F.coalesce(F.get("points", index - 1)["place"] + 1, F.lit(0))
-        gap = F.array_repeat(F.lit(0.0), point["place"] - first_free)
-        return F.concat(gap, F.array(point["log_return"]))
-
-    filled = F.flatten(F.transform("points", with_gap_before))
-    row = F.concat(filled, F.array_repeat(F.lit(0.0), width - F.size(filled)))
-    minutes = cells.groupBy("minute").agg(points).select(array_to_vector(row).alias("returns"))
-    return MLUtils.convertVectorColumnsFromML(minutes)
-
-
-def _pointing_up(direction: np.ndarray) -> np.ndarray:
-    """A singular vector is only defined up to its sign; choose the one with a non-negative sum."""
-    return direction if direction.sum() >= 0 else -direction
+    minutes = present[:, a].T @ present[:, b]
+    i, j = np.nonzero((minutes > 0) & (a[:, None] < b))
+    minutes, firsts, seconds = minutes[i, j], a[i], b[j]
+
+    def summed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left[:, a].T @ right[:, b])[i, j]
+
+    means = np.stack((summed(values, present), summed(present, values))) / minutes
+    squares = np.stack((summed(values**2, present), summed(present, values**2)))
+    products = summed(values, values) - minutes * means.prod(axis=0)
+    moments = np.vstack((minutes, means, squares - minutes * means**2, products))
+
+    doubtful = np.flatnonzero((minutes > 1) & (moments[3:5] < _TRUSTED_SHARE * squares).any(axis=0))
+    for some in np.array_split(doubtful, 1 + len(doubtful) * len(values) // _CELLS_PER_PASS):
+        moments[1:, some] = _careful_moments(values, present, firsts[some], seconds[some])
+    pairs = dict(zip(_PAIR, (tile["market"].iat[0], symbols[firsts], symbols[seconds])))
+    return pd.DataFrame(pairs | dict(zip(_MOMENTS, moments, strict=True)))
+
+
+def _careful_moments(
+    values: np.ndarray, present: np.ndarray, firsts: np.ndarray, seconds: np.ndarray
+) -> list[np.ndarray]:
+    """The moments of some pairs in two passes, each series shifted by its first shared value."""
+    shared = present[:, firsts] * present[:, seconds]
+
+    def centred(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        origin = values[shared.argmax(axis=0), symbols]
+        shifted = (values[:, symbols] - origin) * shared
+        offset = shifted.sum(axis=0) / shared.sum(axis=0)
+        return origin + offset, shifted - offset * shared
+
+    (mean_a, a), (mean_b, b) = centred(firsts), centred(seconds)
+    return [mean_a, mean_b, *((one * other).sum(axis=0) for one, other in ((a, a), (b, b), (a, b)))]

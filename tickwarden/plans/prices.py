@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import HOUR, plus_seconds
 from tickwarden.jobs.ticks import store_bars
-from tickwarden.operators import comovement, panels, prices, risk, sessions
+from tickwarden.operators import comovement, factors, panels, prices, risk, sessions
 from tickwarden.operators.quotes import parse_ticks
 from tickwarden.plans.scratch import new_append_table
 from tickwarden.sources.tables import read_documents, read_table, read_tables
@@ -92,7 +92,7 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol follows its market's main common movement."""
     archive, markets = _archive_and_markets(spark, data_dir)
-    return comovement.factor_loadings(prices.minute_returns(archive), markets)
+    return factors.factor_loadings(prices.minute_returns(archive), markets)
 
 
 def _archive_and_markets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
