@@ -1,10 +1,12 @@
 """Every ready-made plan, run on sample tables, on odd tables and on empty ones."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import as_table, assert_same_rows, physical_plan, run_sql
 from tickwarden.plans.catalog import PLANS
@@ -15,21 +17,33 @@ UNSCALABLE_STEPS = ("Cartesian", "NestedLoopJoin", "Exchange SinglePartition", "
 
 
 class Outcome(NamedTuple):
+    """A run's result, and the physical plans of that result and of all that was written for it."""
+
     rows: pa.Table
     plan: str
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The runs that the selected tests need. They are small, so several go at a time."""
+    """The runs that the selected tests need. They are small, so several go at a time.
+
+    A local property tells which run a write belongs to, also on the threads of its streams.
+    """
+    context, written, new_writer = spark.sparkContext, defaultdict(list), DataFrameWriter.__init__
+
+    def recording_writer(writer, rows) -> None:
+        written[context.getLocalProperty("plan.run")].append(physical_plan(rows))
+        new_writer(writer, rows)
 
     def run(name: str, folder: str) -> Outcome:
+        context.setLocalProperty("plan.run", name + folder)
         result = PLANS[name](spark, folder)
-        return Outcome(as_table(result), physical_plan(result))
+        return Outcome(as_table(result), "".join([physical_plan(result), *written[name + folder]]))
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     needed = dict.fromkeys((case["name"], case["tables"]) for case in selected)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", recording_writer)
         yield {
             (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
             for name, tables in needed
