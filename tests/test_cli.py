@@ -5,8 +5,9 @@ import shlex
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import calm_ticks, envelope, land, quote, tick, values
+from tests.rows import NOON, calm_ticks, envelope, land, quote, tick, values
 from tickwarden.cli import main
+from tickwarden.functions.clock import DAY
 from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.plans.indicators import GDP_ID
 from tickwarden.sinks.folders import KeyedFolderTable
@@ -47,8 +48,8 @@ TABLE, OUTPUT = "--table {here}/out", "--output {here}/out"
     "command, options, rows",
     [
         ("detect", [TOPIC, DRAIN, TABLE], 12),
-        ("alert", [TOPIC, DRAIN, OUTPUT], 1),
-        ("alert", [TOPIC, DRAIN, OUTPUT, "--threshold 0.1"], 11),
+        ("alert", [TOPIC, DRAIN, TABLE], 1),
+        ("alert", [TOPIC, DRAIN, TABLE, "--threshold 0.1"], 11),
         ("window-stats", [TOPIC, DRAIN, OUTPUT, "--window-seconds 120"], 4),
         ("deduplicate", [TOPIC, DRAIN, OUTPUT], 12),
         ("board", [TOPIC, DRAIN, TABLE], 1),
@@ -79,6 +80,21 @@ def test_prices_are_read_from_the_verdict_table(run, written):
     assert values(written(), "price") == [100.0, 200.0]
 
 
+@pytest.mark.parametrize("command", ["prices", "flags"])
+def test_stored_flags_are_read_back_from_only_the_chosen_days(run, written, tmp_path, command):
+    ticks = [*calm_ticks(0), tick(30, 200.0), tick(DAY, 1.0)]
+    land(tmp_path / "archive", schemas.TICK_ARCHIVE, ticks)
+    land(tmp_path / "markets", schemas.MARKETS, [("Testland", "UTC", 9, 17, ["^A"])])
+    run(f"replay {ARCHIVE} {TOPIC}")
+    run(f"detect {TOPIC} {DRAIN} --table {{here}}/verdicts")
+    # The next day's files are corrupted on purpose: reading them would fail.
+    for file in max(tmp_path.glob("verdicts/*/*/epoch_day=*")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    chosen = "--between 2025-01-15 2025-01-15T23:59 --flagged-only"
+    run(f"{command} --table {{here}}/verdicts --markets {{here}}/markets {chosen} {OUTPUT}")
+    assert values(written(), "market", "price", "is_anomaly") == [("Testland", 200.0, True)]
+
+
 @pytest.mark.usefixtures("one_spike")
 def test_compacting_names_the_commits_that_may_expire(run, capsys):
     for _ in range(2):
@@ -96,24 +112,14 @@ def test_polls_run_through_feed_and_detector(spark, run, tmp_path, odd_dir):
 
 
 def test_a_polled_answer_is_published(run, written, tmp_path):
-    # At least one of the two made-up markets is open whenever the test runs.
-    around_the_clock = [(zone, zone, 0, 23, ["^A"]) for zone in ("UTC", "Asia/Tokyo")]
-    land(tmp_path / "markets", schemas.MARKETS, around_the_clock)
     answer = envelope(quote(tick(0, 1.0)))
-    (tmp_path / "^A").write_text(answer)
-    folders = "--polls {here}/polls --markets {here}/markets"
-    run("poll --url file://{here}/{{symbol}} " + folders)
-    run(f"publish {folders} {DRAIN} --topic {{here}}/out")
-    assert set(values(written(), "payload")) == {answer.encode()}
-
-
-def test_indicators_are_fetched_for_the_default_pairs(run, written):
-    run("fetch-indicators --url data:,{{country}} --responses {here}/out")
-    assert written().count() == 10
+    land(tmp_path / "polls", schemas.QUOTE_POLLS, [(1, "^GDAXI", NOON, 200, answer)])
+    run(f"publish --polls {{here}}/polls {DRAIN} --topic {{here}}/out")
+    assert values(written(), "payload") == [answer.encode()]
 
 
 def test_the_history_takes_only_the_named_series_and_years(run, written):
-    chosen = f"--countries WE --indicators {GDP_ID} --years 2010 2011"
+    chosen = f"--countries WE --indicators {GDP_ID} --years 2010 2011 --report {{here}}/report"
     run(f"load-indicators --responses {{odd}}/indicator_responses.parquet {chosen} {TABLE}")
     assert set(values(written().drop("value"))) == {("2010", "WE", "GDP"), ("2011", "WE", "GDP")}
 

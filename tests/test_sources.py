@@ -1,20 +1,9 @@
-"""Kafka settings and service requests, without a broker or a server.
-
-Files stand in for the services' answers. Addresses, keys and answers are made up for the tests.
-"""
-
-import io
-from urllib.error import HTTPError
-
-import pytest
-from pyspark.sql import functions as F
+"""Kafka settings, without a broker. Addresses are made up for the tests."""
 
 from tests.rows import NOON, frame, values
-from tickwarden.operators.indicators import all_pairs
-from tickwarden.settings import YearRange
-from tickwarden.sources import defaults, schemas, services
-from tickwarden.sources.services import Service
-from tickwarden.sources.streams import KafkaTopic, messages_from_kafka
+from tickwarden.cli import build_parser, options
+from tickwarden.sources import schemas
+from tickwarden.sources.streams import FolderTopic, KafkaTopic, messages_from_kafka
 
 
 def test_kafka_is_tailed_and_lost_offsets_are_tolerated():
@@ -39,41 +28,14 @@ def test_kafka_records_become_landed_messages(spark):
     assert values(messages) == [(3, 41, NOON, b"{}")]
 
 
-@pytest.mark.parametrize(
-    "failure, recorded",
-    [
-        (HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
-        (TimeoutError(), (None, None)),
-    ],
-)
-def test_a_failed_request_is_recorded_and_not_raised(monkeypatch, failure, recorded):
-    def answer(request, timeout):
-        assert request.full_url == "https://quotes.example/?symbols=%5EA%26B"
-        assert (request.get_header("X-api-key"), timeout) == ("made-up", 10)
-        raise failure
-
-    monkeypatch.setattr(services, "urlopen", answer)
-    service = Service("https://quotes.example/?symbols={symbol}", {"x-api-key": "made-up"})
-    assert service.get({"symbol": "^A&B"}) == recorded
-    assert "made-up" not in repr(service)
-
-
-def test_only_open_markets_are_polled(spark, tmp_path):
-    (tmp_path / "^GDAXI").write_text('{"data": "test"}')
-    service, now = Service(f"{tmp_path.as_uri()}/{{symbol}}"), NOON.replace(hour=14)
-    polls = services.poll_quotes(service, defaults.default_markets(spark), F.lit(now))
-    assert polls.dtypes == frame(schemas.QUOTE_POLLS, []).dtypes
-    assert values(polls, "symbol", "polled_at", "body") == [
-        ("^GDAXI", now, '{"data": "test"}'),
-        ("^GSPC", now, None),
-    ]
-
+def test_rate_limits_and_connector_options_come_from_the_command_line(monkeypatch):
+    def topic(arguments: str):
+        line = f"detect --table verdicts --checkpoint progress {arguments}"
+        return options.topic(build_parser().parse_args(line.split()))
 
-def test_every_pair_is_fetched_for_the_range_of_years(spark):
-    echo = Service("data:,{country} {indicator_id} {first}:{last}")
-    pairs = all_pairs(defaults.country_list(spark), defaults.indicator_list(spark))
-    responses = services.fetch_indicators(echo, pairs, YearRange(2010, 2020))
-    assert responses.dtypes == frame(schemas.INDICATOR_RESPONSES, []).dtypes
-    assert values(responses, "body") == sorted(
-        f"{code} {name} 2010:2020" for code in defaults.COUNTRIES for name in defaults.INDICATORS
+    monkeypatch.setenv(options.KAFKA_VARIABLE, '{"kafka.security.protocol": "SSL"}')
+    limited_folder = FolderTopic("inbox", max_files_per_batch=3)
+    assert topic("--topic inbox --max-files-per-batch 3") == limited_folder
+    assert topic("--topic kafka://broker:9092 --max-offsets-per-batch 500") == KafkaTopic(
+        "broker:9092", max_offsets_per_batch=500, options={"kafka.security.protocol": "SSL"}
     )

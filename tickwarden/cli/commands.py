@@ -8,22 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwarden.cli import options as given
 from tickwarden.jobs import indicators, ticks, verdicts
 from tickwarden.learning.classifier import ModelStore, train
-from tickwarden.operators.indicators import all_pairs
 from tickwarden.operators.panels import price_series
 from tickwarden.plans.catalog import PLANS
 from tickwarden.sinks import layouts
-from tickwarden.sinks.folders import AppendFolderTable, KeyedFolderTable
-from tickwarden.sources import defaults, schemas, services
+from tickwarden.sinks.folders import KeyedFolderTable
+from tickwarden.sources import defaults, schemas
 from tickwarden.sources.streams import FolderSource
 from tickwarden.streaming import alerts, detector, feed, learned, quotes, silence
 
 
-def poll(spark: SparkSession, options: Namespace) -> None:
-    """Ask the quote service once for each symbol whose market is open, and land the answers."""
-    polls = services.poll_quotes(given.service(options), given.markets(spark, options))
-    AppendFolderTable(spark, options.polls).append(polls)
-
-
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish each landed answer to the topic if its market was open."""
     run, markets = given.stream_run(spark, options), given.markets(spark, options)
@@ -51,9 +44,9 @@ def publish_and_detect(spark: SparkSession, options: Namespace) -> None:
 
 
 def alert(spark: SparkSession, options: Namespace) -> None:
-    """Log an alert for each quote of the topic whose standing verdict is an anomaly."""
-    run, log = given.stream_run(spark, options), alerts.alert_log(spark, options.output)
-    _wait(alerts.start_alerts(run, given.topic(options), log, given.detector(options)))
+    """Keep a table of alerts for the topic's quotes whose standing verdict is an anomaly."""
+    run, table = given.stream_run(spark, options), given.keyed_table(spark, options, layouts.ALERTS)
+    _wait(alerts.start_alerts(run, given.topic(options), table, given.detector(options)))
 
 
 def window_stats(spark: SparkSession, options: Namespace) -> None:
@@ -65,7 +58,8 @@ def window_stats(spark: SparkSession, options: Namespace) -> None:
 def deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Append each distinct quote of the topic once."""
     run = given.stream_run(spark, options)
-    _wait(quotes.start_distinct_quotes(run, given.topic(options), options.output))
+    table = KeyedFolderTable(spark, options.output, layouts.DISTINCT_QUOTES)
+    _wait(quotes.start_distinct_quotes(run, given.topic(options), table))
 
 
 def board(spark: SparkSession, options: Namespace) -> None:
@@ -136,19 +130,13 @@ def classify(spark: SparkSession, options: Namespace) -> None:
     _wait(learned.start_learned_scoring(run, given.topic(options), store, table, *allowances))
 
 
-def fetch_indicators(spark: SparkSession, options: Namespace) -> None:
-    """Ask the statistics service for each country and indicator, and land the answers."""
-    pairs = all_pairs(*given.series(spark, options))
-    responses = services.fetch_indicators(given.service(options), pairs, given.years(options))
-    AppendFolderTable(spark, options.responses).append(responses)
-
-
 def load_indicators(spark: SparkSession, options: Namespace) -> None:
-    """Append the yearly values in the landed answers to the history table."""
+    """Append the landed answers' yearly values to the history table, and report on every pair."""
     indicators.load_history(
         _responses(options).read(spark),
         *given.series(spark, options),
         given.append_table(spark, options),
+        given.report_table(spark, options),
         given.years(options),
     )
 
@@ -160,9 +148,10 @@ def merge_indicators(spark: SparkSession, options: Namespace) -> None:
 
 
 def prices(spark: SparkSession, options: Namespace) -> None:
-    """Read the price series of chosen markets or symbols from the verdict table."""
+    """Read chosen markets' price series and flags, in local time, from the verdict table."""
+    table = given.keyed_table(spark, options, layouts.VERDICTS)
     series = price_series(
-        given.keyed_table(spark, options, layouts.VERDICTS).read(),
+        verdicts.stored_verdicts(table, options.between, options.flagged_only),
         given.markets(spark, options),
         *options.between,
         options.only_markets,
@@ -172,6 +161,19 @@ def prices(spark: SparkSession, options: Namespace) -> None:
     _present(series, options)
 
 
+def flags(spark: SparkSession, options: Namespace) -> None:
+    """Read what the detector has stored, by market and with unlisted symbols, without scoring."""
+    stored = verdicts.read_verdicts(
+        given.keyed_table(spark, options, layouts.VERDICTS),
+        given.markets(spark, options),
+        options.only_markets,
+        options.only_symbols,
+        options.between,
+        options.flagged_only,
+    )
+    _present(stored, options)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the commits of a keyed folder table, and print the folders that may now expire."""
     table = KeyedFolderTable(spark, options.table, layouts.BY_NAME[options.layout])
@@ -193,11 +195,11 @@ def _present(result: DataFrame, options: Namespace) -> None:
 
 
 def _polls(options: Namespace) -> FolderSource:
-    return FolderSource(options.polls, schemas.QUOTE_POLLS)
+    return given.landed(options, options.polls, schemas.QUOTE_POLLS)
 
 
 def _archive(options: Namespace) -> FolderSource:
-    return FolderSource(options.archive, schemas.TICK_ARCHIVE)
+    return given.landed(options, options.archive, schemas.TICK_ARCHIVE)
 
 
 def _responses(options: Namespace) -> FolderSource:
@@ -227,11 +229,10 @@ _TOPIC_STREAM = (given.add_topic, given.add_run)
 _ARCHIVE_STREAM = (_ARCHIVE, given.add_run)
 
 COMMANDS = {
-    poll: (given.add_service("{symbol}"), given.add_markets, _POLLS),
     publish: (_POLLS, given.add_markets, *_TOPIC_STREAM),
     detect: (*_TOPIC_STREAM, _VERDICTS, given.add_detector),
     publish_and_detect: (_POLLS, given.add_markets, *_TOPIC_STREAM, _VERDICTS, given.add_detector),
-    alert: (*_TOPIC_STREAM, _OUTPUT, given.add_detector),
+    alert: (*_TOPIC_STREAM, given.add_table("alerts"), given.add_detector),
     window_stats: (*_TOPIC_STREAM, _OUTPUT, given.add_detector),
     deduplicate: (*_TOPIC_STREAM, _OUTPUT),
     board: (*_TOPIC_STREAM, given.add_table("quote_board")),
@@ -255,20 +256,16 @@ COMMANDS = {
     quarantine: (given.add_topic, given.add_table("quarantine")),
     learn: (_ARCHIVE, given.folder("--labels", "confirmed and rejected ticks"), _MODELS),
     classify: (*_TOPIC_STREAM, _MODELS, given.add_table("learned_verdicts"), given.add_allowances),
-    fetch_indicators: (
-        given.add_service("{country}, {indicator_id}, {first} and {last}"),
-        given.add_series,
-        given.add_years,
-        _RESPONSES,
-    ),
     load_indicators: (
         _RESPONSES,
         given.add_series,
         given.add_years,
         given.add_table(defaults.HISTORY_TABLE),
+        given.add_report,
     ),
     merge_indicators: (_RESPONSES, given.add_years, given.add_table("current_indicators")),
     prices: (_VERDICTS, given.add_markets, given.add_selection, _SHOWN_OR_WRITTEN),
+    flags: (_VERDICTS, given.add_markets, given.add_selection, _SHOWN_OR_WRITTEN),
     compact: (
         given.folder("--table", "the keyed table"),
         given.option("--layout", choices=layouts.BY_NAME, required=True, help="what it holds"),

@@ -17,14 +17,16 @@ from tickwarden.sinks.databases import AppendDatabaseTable, Database, KeyedDatab
 from tickwarden.sinks.folders import AppendFolderTable, KeyedFolderTable
 from tickwarden.sinks.layouts import AppendTable, KeyedTable, TableLayout
 from tickwarden.sources import defaults, schemas
-from tickwarden.sources.services import Service
 from tickwarden.sources.streams import FolderSource, FolderTopic, KafkaTopic, Topic
 from tickwarden.streaming.runtime import Mode, StreamRun
 
 DATABASE_VARIABLES = {"user": "TICKWARDEN_DB_USER", "password": "TICKWARDEN_DB_PASSWORD"}
-HEADERS_VARIABLE = "TICKWARDEN_HTTP_HEADERS"
+KAFKA_VARIABLE = "TICKWARDEN_KAFKA_OPTIONS"
 
 _KAFKA, _JDBC = "kafka://", "jdbc:"
+_TOPIC_HELP = (
+    f"a folder, or {_KAFKA}SERVERS[/NAME] with more connector options as JSON in {KAFKA_VARIABLE}"
+)
 _WITH_DEFAULT = " (default: %(default)s)"
 
 OptionGroup = Callable[[ArgumentParser], object]
@@ -48,14 +50,20 @@ def add_run(parser: ArgumentParser) -> None:
         default=Mode.LIVE.value,
         help="run until stopped, stop when caught up, or also close all windows" + _WITH_DEFAULT,
     )
+    parser.add_argument("--max-files-per-batch", type=int, metavar="N", help="limit on a folder")
+    parser.add_argument("--max-offsets-per-batch", type=int, metavar="N", help="limit on Kafka")
 
 
 def stream_run(spark: SparkSession, options: Namespace) -> StreamRun:
     return StreamRun(spark, options.checkpoint, Mode(options.mode))
 
 
+def landed(options: Namespace, path: str, schema: str) -> FolderSource:
+    return FolderSource(path, schema, **_set(options, "max_files_per_batch"))
+
+
 def add_topic(parser: ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help=f"a folder, or {_KAFKA}SERVERS[/NAME]")
+    parser.add_argument("--topic", required=True, help=_TOPIC_HELP)
     parser.add_argument(
         "--from-latest",
         action=BooleanOptionalAction,
@@ -64,11 +72,15 @@ def add_topic(parser: ArgumentParser) -> None:
 
 
 def topic(options: Namespace) -> Topic:
-    start = {} if options.from_latest is None else {"from_latest": options.from_latest}
     if not options.topic.startswith(_KAFKA):
-        return FolderTopic(options.topic, **start)
+        return FolderTopic(options.topic, **_set(options, "from_latest", "max_files_per_batch"))
     servers, _, name = options.topic.removeprefix(_KAFKA).partition("/")
-    return KafkaTopic(servers, name or defaults.QUOTE_TOPIC, **start)
+    return KafkaTopic(
+        servers,
+        name or defaults.QUOTE_TOPIC,
+        options=json.loads(os.environ.get(KAFKA_VARIABLE, "{}")),
+        **_set(options, "from_latest", "max_offsets_per_batch"),
+    )
 
 
 def add_table(default_name: str) -> OptionGroup:
@@ -88,9 +100,18 @@ def keyed_table(spark: SparkSession, options: Namespace, layout: TableLayout) ->
 
 
 def append_table(spark: SparkSession, options: Namespace) -> AppendTable:
-    if options.table.startswith(_JDBC):
-        return AppendDatabaseTable(_database(spark, options.table), options.table_name)
-    return AppendFolderTable(spark, options.table)
+    return _append_table(spark, options.table, options.table_name)
+
+
+def add_report(parser: ArgumentParser) -> None:
+    parser.add_argument("--report", required=True, help="the account of every pair, as for --table")
+    parser.add_argument(
+        "--report-name", default="indicator_load_report", help="as --table-name" + _WITH_DEFAULT
+    )
+
+
+def report_table(spark: SparkSession, options: Namespace) -> AppendTable:
+    return _append_table(spark, options.report, options.report_name)
 
 
 def add_allowances(parser: ArgumentParser) -> None:
@@ -131,6 +152,7 @@ def add_selection(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--only-markets", nargs="+", metavar="NAME", help="default: all")
     parser.add_argument("--only-symbols", nargs="+", metavar="SYMBOL", help="default: all")
+    parser.add_argument("--flagged-only", action="store_true", help="leave out the normal ticks")
 
 
 def add_series(parser: ArgumentParser) -> None:
@@ -163,20 +185,23 @@ def years(options: Namespace) -> YearRange:
     return YearRange(*options.years)
 
 
-def add_service(placeholders: str) -> OptionGroup:
-    return option("--url", required=True, help=f"the service's address, with {placeholders}")
-
-
-def service(options: Namespace) -> Service:
-    return Service(options.url, json.loads(os.environ.get(HEADERS_VARIABLE, "{}")))
-
-
 def _add_setting(parser: ArgumentParser, name: str, meaning: str, **details) -> None:
     """An option for one of the ``DetectorSettings``, by default a whole number."""
     details = {"type": int, "default": getattr(DEFAULT_DETECTOR, name), **details}
     parser.add_argument(f"--{name.replace('_', '-')}", help=meaning + _WITH_DEFAULT, **details)
 
 
+def _set(options: Namespace, *names: str) -> dict[str, object]:
+    """Those of the named options that the command has and the user has set."""
+    return {name: vars(options)[name] for name in names if vars(options).get(name) is not None}
+
+
+def _append_table(spark: SparkSession, address: str, name: str) -> AppendTable:
+    if address.startswith(_JDBC):
+        return AppendDatabaseTable(_database(spark, address), name)
+    return AppendFolderTable(spark, address)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
