@@ -12,9 +12,10 @@ from tests.llm.corpora import (
     with_odd_ids,
     words,
 )
-from tickwarden.llm import corpus
-from tickwarden.llm.jaccard import JoinSettings, jaccard_join
+from tickwarden.llm import jaccard
+from tickwarden.llm.jaccard import JoinSettings, jaccard_groups, jaccard_join
 from tickwarden.llm.queries import near_duplicate_groups
+from tickwarden.operators import sizing
 
 
 def all_pairs(texts, settings):
@@ -60,12 +61,26 @@ def test_groups_and_links_equal_all_pairs(spark, settings):
     assert sorted(map(tuple, joined.collect())) == all_pairs(texts, settings)
 
 
-def test_the_result_is_the_same_without_broadcasts(spark, configure, monkeypatch):
+def test_groups_alone_equal_all_pairs_also_without_broadcasts(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", -1)
     texts, settings = mixed_texts(), JoinSettings(block_places=8)
-    joined = jaccard_join(documents(spark, texts), settings)
-    assert sorted(map(tuple, joined.collect())) == all_pairs(texts, settings)
+    groups = jaccard_groups(documents(spark, texts), settings)
+    assert sorted(map(tuple, groups.collect())) == [row[:3] for row in all_pairs(texts, settings)]
+
+
+def test_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    n_visits, link = [], jaccard._link
+
+    def counted(visits, *others):
+        n_visits.append(visits.count())
+        return link(visits, *others)
+
+    monkeypatch.setattr(jaccard, "_link", counted)
+    texts = [f"{prose(1, 100)} copy{number}" for number in range(1000)]
+    groups = jaccard_groups(documents(spark, texts), JoinSettings(block_places=20))
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert sum(n_visits) < 4 * len(texts)
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.arrays import Ragged, ranges, run_starts, scramble, word_hashes
+from tickwarden.llm.arrays import Ragged, run_starts, scramble, word_hashes
 from tickwarden.llm.corpus import ExactCopies, join_summaries, split_exact_copies, texts_by_id
 from tickwarden.llm.occurrences import map_with_frequencies
 from tickwarden.operators.graph import component_labels
@@ -61,23 +61,30 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     share one count once with their greatest text, and other columns are ignored.
     """
     corpus = split_exact_copies(texts_by_id(documents))
-    prefixes = map_with_frequencies(
-        corpus.originals,
-        chunk_by="doc_id",
-        total_bytes=corpus.total_bytes,
-        keys_per_byte=_SHINGLES_PER_BYTE,
-        parse=partial(_parse_chunk, width=settings.width),
-        finish=partial(_prefixes, settings=settings),
-        schema="doc_id long, n_shingles long, home long, prefixes array<long>",
-    )
-    prefixes = materialize(prefixes, "shingle-prefixes")
+    sizes, blocked = _sizes_and_blocks(corpus, settings)
+    each_block_apart = blocked.withColumns({"group": F.col("block"), "members": F.lit(1)})
+    visits = _foreign_visits(each_block_apart, settings).union(blocked.select("doc_id", "block"))
+    return _per_document(sizes, _link(visits, blocked, corpus, settings), corpus.copies)
 
-    def join_cell(cell: pa.Table) -> pa.Table:
-        return _join_cell(cell, settings)
 
-    cells = _cells(prefixes.where(F.size("prefixes") > 0), corpus, settings).groupBy("low", "high")
-    forest = materialize(cells.applyInArrow(join_cell, "doc_id long, root long, links long"), "links")
-    return _per_document(prefixes.select("doc_id", "n_shingles"), forest, corpus.copies)
+def jaccard_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``doc_id``, ``n_shingles`` and ``component_id`` of ``jaccard_join``, for the same input.
+
+    To count links, every block of a large group of near copies must meet every other. Here each
+    meets only the group's first block, and later just the documents that it is not yet connected
+    with. So the work on such a group grows with its size, and not with the square of it.
+    """
+    corpus = split_exact_copies(texts_by_id(documents))
+    sizes, blocked = _sizes_and_blocks(corpus, settings)
+    first, part = F.lit(0).cast("long"), F.col("part")
+    met = F.when(part == 0, F.sequence(first, F.col("parts") - 1)).otherwise(F.array(first, part))
+    partners = F.explode(F.transform(met, lambda other: F.xxhash64("home", other)))
+    at_home = _link(blocked.select("doc_id", partners.alias("partner")), blocked, corpus, settings)
+
+    grouped = blocked.join(_components(at_home), "doc_id", "left").fillna({"members": 1})
+    grouped = materialize(grouped.withColumn("group", F.coalesce("first", "doc_id")), "grouped")
+    abroad = _link(_foreign_visits(grouped, settings), blocked, corpus, settings)
+    return _per_document(sizes, at_home.union(abroad), corpus.copies).drop("n_links")
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
@@ -93,6 +100,32 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
     return shingles.where(run_starts(shingles.values) | run_starts(shingles.owners))
 
 
+def _sizes_and_blocks(corpus: ExactCopies, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Each text's ``n_shingles``; and for those that can link, ``prefixes`` and a ``block``."""
+    described = map_with_frequencies(
+        corpus.originals,
+        chunk_by="doc_id",
+        total_bytes=corpus.total_bytes,
+        keys_per_byte=_SHINGLES_PER_BYTE,
+        parse=partial(_parse_chunk, width=settings.width),
+        finish=partial(_prefixes, settings=settings),
+        schema="doc_id long, n_shingles long, home long, prefixes array<long>",
+    )
+    described = materialize(described, "shingle-prefixes")
+    candidates = described.where(F.size("prefixes") > 0)
+
+    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+    homes = candidates.groupBy("home").agg(F.ceil(places / settings.block_places).alias("parts"))
+    crowded = materialize(homes.where("parts > 1"), "crowded-homes")
+    blocked = (
+        join_summaries(candidates, crowded, ["home"], "left")
+        .fillna({"parts": 1})
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .withColumn("block", F.xxhash64("home", "part"))
+    )
+    return described.select("doc_id", "n_shingles"), blocked
+
+
 def _parse_chunk(chunk: pa.Table, width: int):
     sets = shingle_sets(chunk["text"], width)
     return sets.values, (chunk["doc_id"], sets)
@@ -127,15 +160,52 @@ def _prefixes(parsed, levels: np.ndarray, settings: JoinSettings) -> pa.Table:
     )
 
 
-def _cells(candidates: DataFrame, corpus: ExactCopies, settings: JoinSettings) -> DataFrame:
-    """Each candidate with its text, once for every cell ``(low, high)`` that it must visit."""
-    blocked = _in_blocks(candidates, settings.block_places)
-    visits = _foreign_blocks(blocked, settings.orders).union(blocked.select("doc_id", "block"))
+def _foreign_visits(grouped: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``doc_id`` with each ``partner`` block whose prefixes meet the document's under every order.
+
+    Documents of one ``group`` need not meet. Those of the largest group that holds a token are
+    joined only to the blocks in which some other group holds it, so they make no rows among them.
+    """
+    length = (F.size("prefixes") / settings.orders).alias("length")
+    tokens = grouped.select("*", length, F.posexplode("prefixes").alias("at", "token"))
+    holders = tokens.groupBy("token").agg(
+        F.max_by("group", "members").alias("largest"),
+        ((F.min("block") < F.max("block")) & (F.min("group") < F.max("group"))).alias("bridges"),
+    )
+    bridges = materialize(holders.where("bridges").drop("bridges"), "bridge-tokens")
+    bridging = join_summaries(tokens, bridges, ["token"]).select(
+        *["token", "doc_id", "block"],
+        F.floor(F.col("at") / F.col("length")).alias("order"),
+        (F.col("group") == F.col("largest")).alias("in_largest"),
+    )
+    bridging = materialize(bridging, "bridging-prefixes")
+
+    blocks = bridging.groupBy("token", "block").agg(F.bool_or(~F.col("in_largest")).alias("other"))
+    open_to = F.explode(F.array_distinct(F.array(F.lit(False), "other"))).alias("in_largest")
+    partners = blocks.select("token", F.col("block").alias("partner"), open_to)
+    partners = materialize(partners, "bridged-blocks")
+    return (
+        join_summaries(bridging, partners, ["token", "in_largest"])
+        .where("block != partner")
+        .groupBy("doc_id", "partner")
+        .agg(F.size(F.collect_set("order")).alias("orders"))
+        .where(F.col("orders") == settings.orders)
+        .drop("orders")
+    )
+
+
+def _link(
+    visits: DataFrame, blocked: DataFrame, corpus: ExactCopies, settings: JoinSettings
+) -> DataFrame:
+    """Send each text to the cell of its block and each ``partner``; store what the cells find."""
+
+    def join_cell(cell: pa.Table) -> pa.Table:
+        return _join_cell(cell, settings)
+
     visits = materialize(visits, "cell-visits")
-    visitors = broadcast_if_small(visits.select("doc_id"))
     n_copies = corpus.copies.groupBy(F.col("original").alias("doc_id")).count()
-    return (
-        corpus.originals.join(visitors, "doc_id", "left_semi")
+    cells = (
+        corpus.originals.join(broadcast_if_small(visits.select("doc_id")), "doc_id", "left_semi")
         .join(blocked, "doc_id")
         .join(n_copies, "doc_id", "left")
         .join(visits, "doc_id")
@@ -145,37 +215,9 @@ def _cells(candidates: DataFrame, corpus: ExactCopies, settings: JoinSettings) -
             (F.coalesce("count", F.lit(0)) + 1).alias("weight"),
             *["block", "doc_id", "text", "prefixes"],
         )
+        .groupBy("low", "high")
     )
-
-
-def _in_blocks(candidates: DataFrame, block_places: int) -> DataFrame:
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    homes = candidates.groupBy("home").agg(F.ceil(places / block_places).alias("parts"))
-    crowded = materialize(homes.where("parts > 1"), "crowded-homes")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
-    return join_summaries(candidates, crowded, ["home"], "left").select("doc_id", block, "prefixes")
-
-
-def _foreign_blocks(blocked: DataFrame, orders: int) -> DataFrame:
-    """``doc_id`` with each other block whose prefixes meet the document's under every order."""
-    length = (F.size("prefixes") / orders).alias("length")
-    tokens = blocked.select("doc_id", "block", length, F.posexplode("prefixes").alias("at", "token"))
-    holders = tokens.groupBy("token").agg(F.min("block").alias("one"), F.max("block").alias("other"))
-    bridges = materialize(holders.where("one != other").select("token"), "bridge-tokens")
-    order = F.floor(F.col("at") / F.col("length")).alias("order")
-    bridging = join_summaries(tokens, bridges, ["token"]).select("token", "doc_id", "block", order)
-    bridging = materialize(bridging, "bridging-prefixes")
-    partners = materialize(
-        bridging.select("token", F.col("block").alias("partner")).distinct(), "bridged-blocks"
-    )
-    return (
-        join_summaries(bridging, partners, ["token"])
-        .where("block != partner")
-        .groupBy("doc_id", "partner")
-        .agg(F.size(F.collect_set("order")).alias("orders"))
-        .where(F.col("orders") == orders)
-        .drop("orders")
-    )
+    return materialize(cells.applyInArrow(join_cell, "doc_id long, root long, links long"), "links")
 
 
 def _join_cell(cell: pa.Table, settings: JoinSettings) -> pa.Table:
@@ -231,14 +273,21 @@ def _smallest_reachable(ends: np.ndarray, partners: np.ndarray, n_nodes: int) ->
     return roots
 
 
+def _components(forest: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with its component's ``first`` id and number of ``members``."""
+    labels = component_labels(forest.select("doc_id", "root")).toDF("doc_id", "label")
+    labels = materialize(labels, "component-labels")
+    totals = labels.groupBy("label").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("members")
+    )
+    return join_summaries(labels, materialize(totals, "components"), ["label"]).drop("label")
+
+
 def _per_document(sizes: DataFrame, forest: DataFrame, copies: DataFrame) -> DataFrame:
-    labels = materialize(component_labels(forest.select("doc_id", "root")), "component-labels")
-    smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("first")), "components")
-    components = join_summaries(labels, smallest, ["label"], row_id="node")
     copy_links = copies.select(F.col("original").alias("doc_id"), F.lit(1).alias("links"))
     links = forest.drop("root").union(copy_links).groupBy("doc_id").agg(F.sum("links").alias("n"))
     originals = (
-        sizes.join(components.select(F.col("node").alias("doc_id"), "first"), "doc_id", "left")
+        sizes.join(_components(forest), "doc_id", "left")
         .join(links, "doc_id", "left")
         .select(
             F.col("doc_id").alias("original"),
