@@ -27,7 +27,8 @@ def words(text: str | None) -> list[str]:
 
 def prose(seed: int, n_words: int, letters: str = "aeiouklmnprst") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
+    drawn = (chance.choices(letters, k=chance.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:

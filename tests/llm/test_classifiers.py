@@ -23,7 +23,8 @@ def language_model(spark):
         for seed in range(100)
     ]
     rows += [(text, None) for text in odd_texts()] + [(None, "dd"), ("123", "dd")]
-    return train_language_model(with_clashes(spark.createDataFrame(rows, "text string, lang string")))
+    table = spark.createDataFrame(rows, "text string, lang string")
+    return train_language_model(with_clashes(table))
 
 
 def verdicts(spark, model, texts):

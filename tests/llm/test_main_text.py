@@ -28,7 +28,8 @@ LAYOUTS = {
         <div class=ad-slot>{prose(8, 15)}</div></div><div class=comment>{COMMENT}</div>
         <div role=contentinfo>{prose(9, 12)}</div>""",
     "nothing": f"""<div class=q1>{LINKS}</div><div class=zz>{BODY}</div><div class=k>
-        <h3>Replies</h3><div>{COMMENT}</div><div>{COMMENT}</div></div><div><p>&copy; A site</div>""",
+        <h3>Replies</h3><div>{COMMENT}</div><div>{COMMENT}</div></div>
+        <div><p>&copy; A site</div>""",
 }
 
 
@@ -99,7 +100,8 @@ def test_odd_pages(spark, labeller):
     deep = f"<article>{'<div>' * 20_000}{BODY}"
     pages = [None, "", " ", f"<nav>{LINKS}", "<script>never closed", long, deep, deep]
     table = with_clashes(spark.createDataFrame(enumerate(pages), "page_id long, html string"))
-    texts = [row[1] for row in sorted(table.select("page_id", labeller.main_text("html")).collect())]
+    rows = table.select("page_id", labeller.main_text("html")).collect()
+    texts = [text for _, text in sorted(rows)]
     assert texts == [*[""] * 5, "\n\n".join(paragraphs), *["\n\n".join(ARTICLE)] * 2]
 
 

@@ -63,7 +63,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables_dir):
 @pytest.mark.parametrize(("name", "stage"), STAGES, ids=[name for name, _ in STAGES])
 def test_stages_take_odd_rows_and_empty_tables(spark, tables_dir, name, stage):
     texts = odd_texts()
-    kept = {row.doc_id for row in stage(spark, with_odd_ids(table_of(spark, texts)), tables_dir).collect()}
+    docs = with_odd_ids(table_of(spark, texts))
+    kept = {row.doc_id for row in stage(spark, docs, tables_dir).collect()}
     blank, everything = {0, 1, 2, 8, 9, 10}, set(range(len(texts)))
     expected = {
         "language_id": everything - blank | {None},

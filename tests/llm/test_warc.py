@@ -50,7 +50,8 @@ def test_http_bodies(message, payload):
 
 
 def test_folded_fields_are_joined():
-    archive = b"WARC/1.0\r\nwarc-TYPE:resource\r\nNote: a\r\n b\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-TYPE:resource\r\nNote: a\r\n b\r\nContent-Length: 1\r\n\r\n"
+    archive = header + b"x\r\n\r\n"
     fields = {"warc-type": "resource", "note": "a b", "content-length": "1"}
     assert list(parse_records(archive)) == [(fields, b"x")]
 

@@ -1,18 +1,21 @@
 """Reading corpus tables, and the rules for ids, texts and copies that the operators share."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, salted_join
+from tickwarden.operators.sizing import broadcast_if_small, join_stored
 from tickwarden.storage import SharedPath, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SMALL_FILE_BYTES = 64 << 20
 
+# Joins stored summaries by broadcast if they are few, and otherwise with hot keys salted by id.
+join_summaries = partial(join_stored, row_id="doc_id")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<name>.parquet``. A single small file, which one task would read, is dealt out."""
@@ -51,19 +54,6 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return one_row_per_id(texts, "doc_id", "text")
 
 
-def join_summaries(
-    rows: DataFrame,
-    summaries: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    row_id: str = "doc_id",
-) -> DataFrame:
-    """Join stored, narrow ``summaries`` to rows: broadcast if few, otherwise with salted keys."""
-    if summaries.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(summaries), list(keys), how)
-    return salted_join(rows, summaries, keys, how, row_id)
-
-
 @dataclass(frozen=True)
 class ExactCopies:
     """A corpus split into the first document of each text and the later copies."""
@@ -81,7 +71,9 @@ def split_exact_copies(texts: DataFrame) -> ExactCopies:
     digests = materialize(
         texts.select("doc_id", digest, F.octet_length("text").alias("n_bytes")), "text-digests"
     )
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     repeated = materialize(groups.where("n > 1").drop("n"), "repeated-texts")
     later = join_summaries(digests, repeated, ["digest"]).where("doc_id != original")
     copies = materialize(later.select("doc_id", "original", "n_bytes"), "exact-copies")

@@ -88,7 +88,8 @@ def _item_sets(items: DataFrame, settings: ContainmentSettings) -> DataFrame:
         )
         .withColumn("size", F.size("shingles").cast("long"))
     )
-    return sets.where("size > 0").withColumn("needed", F.ceil(F.col("size") * settings.percent / 100))
+    needed = F.ceil(F.col("size") * settings.percent / 100)
+    return sets.where("size > 0").withColumn("needed", needed)
 
 
 def _candidates(

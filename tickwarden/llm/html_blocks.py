@@ -146,7 +146,8 @@ def _measures(page: list[Block]) -> list[tuple[float, ...]]:
         size, parent = len(block.text), block.element.parent
         link_density = min(1.0, block.linked_characters / size)
         about_block = (size / (size + 80), link_density, block.element.leaf == "h1")
-        measures.append((*about_block, prose[parent] / most, prose[parent] == most, parent == previous))
+        about_parent = (prose[parent] / most, prose[parent] == most, parent == previous)
+        measures.append(about_block + about_parent)
         previous = parent
     return measures
 
@@ -240,7 +241,7 @@ class _BlockReader:
             self.n_open[closed] -= 1
 
     def _element(self, tag: str, attributes: str) -> Element:
-        is_named = attributes and tag not in ("html", "body") and _MAY_NAME_A_PART.search(attributes)
+        is_named = tag not in ("html", "body") and _MAY_NAME_A_PART.search(attributes)
         outer, words = self.open[-1], _name_words(attributes) if is_named else set()
         zone = _zone(outer.zone, tag, words)
         if tag in INLINE:

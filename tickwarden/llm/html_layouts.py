@@ -96,7 +96,10 @@ class _Layout:
         return self._part("aside", "ad advert promo sponsored", self._maybe_link(40))
 
     def _sidebar(self) -> str:
-        teasers = self._times(2, 5, lambda: f"<div>{self._link(9)}</div>{self._some(0.3, self._line)}")
+        def teaser() -> str:
+            return f"<div>{self._link(9)}</div>{self._some(0.3, self._line)}"
+
+        teasers = self._times(2, 5, teaser)
         return self._part("aside", "sidebar related widget", f"<h3>{self._words(3)}</h3>{teasers}")
 
     def _comments(self) -> str:

@@ -26,7 +26,7 @@ class Keys:
 
 
 def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
-    """Each ``key`` of the non-null ``text`` column with its ``count``, aggregated on the map side."""
+    """Each ``key`` of the non-null ``text`` column with its ``count``, summed first per task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +84,9 @@ def _partial_sums(ids: pa.Array, lists: pa.ListArray, head: pa.Table) -> pa.Tabl
     missed = np.flatnonzero(places == len(head))
     owners = np.searchsorted(values.offsets, missed, side="right") - 1
     n_found = values.sizes - np.bincount(owners, minlength=len(ids))
-    settled = pa.table({"doc_id": ids, "n_keys": n_found, "n_found": n_found, "total": values.sums()})
+    settled = pa.table(
+        {"doc_id": ids, "n_keys": n_found, "n_found": n_found, "total": values.sums()}
+    )
     rest = pa.table({"doc_id": ids.take(owners), "key": keys.take(missed)})
     rest = rest.group_by(["doc_id", "key"], use_threads=False).aggregate([([], "count_all")])
     rest = rest.rename_columns({"count_all": "n_keys"})

@@ -80,7 +80,8 @@ class Pass:
         earlier_states, earlier_cells = np.zeros_like(self.states), np.zeros_like(self.cells)
         for before, step in pairwise(self.steps):
             source = slice(before.start, before.start + step.stop - step.start)
-            earlier_states[:, step], earlier_cells[:, step] = self.states[:, source], self.cells[:, source]
+            earlier_states[:, step] = self.states[:, source]
+            earlier_cells[:, step] = self.cells[:, source]
 
         update, admit, retain, emit = _quarters(self.gates)
         squashed = np.tanh(self.cells)
@@ -120,12 +121,14 @@ def fit_labeller(sequences: Ragged, labels: np.ndarray, training: Training) -> P
     by_length = np.argsort(sequences.sizes, kind="stable")
     for step in range(1, training.steps + 1):
         # Sequences of similar length make a batch with few steps.
-        nearby = random.integers(len(by_length)) + random.integers(-3, 4, training.batch) * training.batch
+        scatter = random.integers(-3, 4, training.batch) * training.batch
+        nearby = random.integers(len(by_length)) + scatter
         batch = by_length.take(nearby + np.arange(training.batch), mode="clip")
         forward = Pass(parameters, sequences.take(batch))
-        errors = (np.tanh(forward.logits / 2) + 1) / 2 - sequences.holding(labels).take(batch).values
+        chances = (np.tanh(forward.logits / 2) + 1) / 2
+        errors = np.nan_to_num(chances - sequences.holding(labels).take(batch).values)
         rate = training.learning_rate * (1 - step / (training.steps + 1))
-        for name, gradient in forward.gradients(np.nan_to_num(errors) / max(len(errors), 1)).items():
+        for name, gradient in forward.gradients(errors / max(len(errors), 1)).items():
             means[name] += (gradient - means[name]) * 0.1
             squares[name] += (gradient**2 - squares[name]) * 0.01
             scale = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-6
@@ -140,7 +143,8 @@ def _packing(sequences: Ragged) -> tuple[np.ndarray, list[slice]]:
     longest_first = np.argsort(-sizes, kind="stable")
     widths = len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))[:-1]
     members, times = longest_first[ranges(0, widths)], np.repeat(np.arange(len(widths)), widths)
-    rows = np.stack((sequences.offsets[members] + times, sequences.offsets[members + 1] - 1 - times))
+    firsts, lasts = sequences.offsets[members], sequences.offsets[members + 1] - 1
+    rows = np.stack((firsts + times, lasts - times))
     return rows, [slice(*bounds) for bounds in pairwise([0, *np.cumsum(widths).tolist()])]
 
 

@@ -75,9 +75,10 @@ def mix(documents: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     All columns are kept, but one named ``copy`` is replaced.
     """
     taken = plan_mix(documents, settings).where("copies > 0")
-    numbered = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = materialize(taken.select("doc_id", F.col("copies").alias("copy")), "mix")
     rows = one_row_per_id(documents.drop("copy"), "doc_id", "text", "source")
-    return join_summaries(rows, materialize(numbered, "mix"), ["doc_id"])
+    each_copy = F.explode(F.sequence(F.lit(1), "copy"))
+    return join_summaries(rows, taken, ["doc_id"]).withColumn("copy", each_copy)
 
 
 def _group(source: Column) -> Column:
@@ -97,7 +98,7 @@ def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFra
 
 
 def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share the volume by weight, and reshare what capped sources cannot take until none is over."""
+    """Share the volume by weight, and reshare what exceeds a source's cap until none is over."""
     cap = F.col("source_size") * float(settings.max_epochs)
     per_weight, n_capped = 0.0, -1
     while True:

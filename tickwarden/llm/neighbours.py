@@ -168,7 +168,7 @@ def _collision_threshold(dimension: int, settings: SearchSettings) -> int:
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, settings: SearchSettings) -> pa.Table:
-    """The first queries widen from almost nothing; the rest start at the radius those ended with."""
+    """The first queries widen from almost nothing; the rest start at the radius those reached."""
     if not len(block) or not len(shard):
         return _MATCHES.empty_table()
     (query_ids, queries), (ids, vectors) = _matrix(block), _matrix(shard)

@@ -148,4 +148,5 @@ def _gram_lists(texts: pa.Array, order: int) -> pa.ListArray:
     framed = Ragged.of_bytes(pc.binary_join_element_wise(START * order, lower, END, b""))
     grams = eight_bytes_at(framed.values) >> np.uint64(56 - 8 * order)
     crossing = (framed.offsets[1:, None] - np.arange(1, order + 1)).ravel()
-    return Ragged.of_sizes(np.delete(grams, crossing).view(np.int64), framed.sizes - order).to_lists()
+    inside = np.delete(grams, crossing).view(np.int64)
+    return Ragged.of_sizes(inside, framed.sizes - order).to_lists()

@@ -60,7 +60,8 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"), "label")
         .limit(_DRAWS_PER_ROW * settings.sample.rows)
     )
-    labelled = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    labelled = texts.join(F.broadcast(drawn), "doc_id")
     sample = bounded_sample(labelled.drop("doc_id"), settings.sample)
     texts, classes = sample["text"].combine_chunks(), sample["label"].to_pylist()
     return QualityModel(fit_subword_model(texts, classes, 2, settings.subwords, settings.descent))

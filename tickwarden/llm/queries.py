@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over the whole tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html).
 Models learn from all but one fold of the documents, which the results mark as ``held_out``.
 """
 

@@ -229,7 +229,8 @@ def _later_windows(stretches: pa.Table, min_bytes: int) -> pa.Table:
     distance = np.arange(-reach, min_bytes)
     aligned = np.zeros((len(texts), len(distance)), np.uint8)
     aligned[(distance >= -lead[:, None]) & (distance < tail[:, None])] = texts.values
-    forward, backward = sort_suffixes(aligned[:, reach:]), sort_suffixes(aligned[:, :reach][:, ::-1])
+    forward = sort_suffixes(aligned[:, reach:])
+    backward = sort_suffixes(aligned[:, :reach][:, ::-1])
 
     # Column c is the window that starts reach - c bytes before the anchor.
     repeated = np.zeros((len(texts), reach + 1), bool)

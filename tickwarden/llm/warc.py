@@ -1,7 +1,8 @@
 """Write web pages to WARC archives, and read archives back with their segments reassembled.
 
 Spark's own text writer and binary reader move the files, so archives can lie in any store that the
-session reaches, and a retried task leaves nothing behind.
+session reaches, and a retried task leaves nothing behind. The files keep the writer's names, which
+end in ``.txt``, but their content is that of a ``.warc.gz``.
 """
 
 import gzip
@@ -77,7 +78,7 @@ def write_warc(
     pages = one_row_per_id(pages, "page_id", "payload", "url").withColumn("sha1", F.sha1("payload"))
     revisits = _revisits(pages, settings.min_revisit_bytes)
     is_revisit = F.isnotnull("response")
-    captures = join_summaries(pages, revisits, ["page_id"], "left", "page_id").select(
+    captures = join_summaries(pages, revisits, ["page_id"], "left", row_id="page_id").select(
         *["page_id", "url", "sha1"],
         _record_id("page_id").alias("record_id"),
         F.when(is_revisit, _record_id("response")).alias("refers_to"),
@@ -111,7 +112,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def payloads(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
         pairs = zip(blocks.to_pylist(), is_http.to_pylist())
-        bodies = [warc_format.http_payload(block) if block and http else block for block, http in pairs]
+        bodies = [
+            warc_format.http_payload(block) if block and http else block for block, http in pairs
+        ]
         return pa.array(bodies, pa.binary())
 
     stored = F.when(~F.col("record_type").eqNullSafe("revisit"), F.col("block"))
@@ -125,7 +128,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_index(records: DataFrame) -> DataFrame:
-    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``fault``.
+    """Each capture's page, payload length and digest, type, ``refers_to`` and ``fault``.
 
     There is a row for each response and revisit. A revisit shows the length and hex SHA-1 of the
     payload that it refers to, and that record's ``page_id``; they are null if it is missing.
@@ -145,7 +148,7 @@ def capture_index(records: DataFrame) -> DataFrame:
     )
     wanted = revisits.select("refers_to_record").distinct()
     referred = materialize(referred.join(wanted, "refers_to_record").distinct(), "referred")
-    resolved = join_summaries(revisits, referred, ["refers_to_record"], "left", "record_id")
+    resolved = join_summaries(revisits, referred, ["refers_to_record"], "left", row_id="record_id")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault"
     )
@@ -161,35 +164,38 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
     repeated = materialize(groups.where("n > 1").drop("n"), "repeated-payloads")
     members = join_summaries(digests, repeated, ["sha1", "check"], row_id="page_id")
-    return materialize(members.where("page_id != response").select("page_id", "response"), "revisits")
+    revisits = members.where("page_id != response").select("page_id", "response")
+    return materialize(revisits, "revisits")
 
 
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, which a revisit can derive without looking its response up."""
     digits = F.md5(F.concat_ws(":", page_id, "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
     """Group segments by origin, order them by number, and check numbering and total length."""
     number = F.col("number").try_cast("int")
+    part = F.struct(number.alias("number"), F.col("block").cast("string").alias("block"))
     records = segments.groupBy(F.coalesce("origin", "record_id").alias("origin")).agg(
         F.max(F.when(number == 1, F.struct(*_FIELDS))).alias("head"),
         F.max(F.col("total_length").try_cast("long")).alias("total_length"),
-        F.sort_array(
-            F.collect_set(F.struct(number.alias("number"), F.col("block").cast("string").alias("block")))
-        ).alias("parts"),
+        F.sort_array(F.collect_set(part)).alias("parts"),
     )
     numbers = F.col("parts.number")
+    is_in_sequence = numbers.eqNullSafe(F.sequence(F.lit(1), F.size(numbers)))
     fault = (
-        F.when(~numbers.eqNullSafe(F.sequence(F.lit(1), F.size(numbers))), "segments out of sequence")
+        F.when(~is_in_sequence, "segments out of sequence")
         .when(F.isnull("total_length"), "last segment missing")
         .when(F.octet_length("block") != F.col("total_length"), "wrong total length")
     )
     return (
         records.withColumn("block", F.array_join("parts.block", "").cast("binary"))
         .withColumn("fault", fault)
-        .select("origin", "head.*", F.when(F.isnull("fault"), F.col("block")).alias("block"), "fault")
+        .withColumn("block", F.when(F.isnull("fault"), F.col("block")))
+        .select("origin", "head.*", "block", "fault")
         .drop("record_id")
         .withColumnRenamed("origin", "record_id")
     )
