@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm.corpus import one_row_per_id, read_corpus, whole_text
 from tickwarden.llm.decontamination import contained_items
-from tickwarden.llm.jaccard import jaccard_join
+from tickwarden.llm.jaccard import jaccard_groups
 from tickwarden.llm.language import train_language_model
 from tickwarden.llm.mixing import mix
 from tickwarden.llm.queries import TRAINING_MIX
@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are linked with nothing, and stay.
     """
     docs = _one_per_id(docs)
-    return _without(docs, jaccard_join(docs).where("doc_id != component_id"))
+    return _without(docs, jaccard_groups(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
