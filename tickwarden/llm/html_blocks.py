@@ -47,12 +47,12 @@ FURNITURE_WORDS = _names(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply search share sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
-CONTENT_TAGS = _names("article main")
-CONTENT_WORDS = _names("article content entry main post story")
+ARTICLE_WORDS = _names("article entry post story")
+MAIN_AREA_WORDS = _names("content main")
 # A class such as "has-sidebar" tells of a neighbour, not of its own element.
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
-UNMARKED, CONTENT, CONTENT_HEADER, FURNITURE, HIDDEN = range(5)
+UNMARKED, MAIN_AREA, ARTICLE, ARTICLE_HEADER, FURNITURE, HIDDEN = range(6)
 
 _ZONE_SLOTS, _LEAF_SLOTS, _PATH_SLOTS, _WORD_SLOTS = 8, 24, 96, 64
 _N_MEASURES = 6
@@ -161,13 +161,13 @@ def _zone(outer: int, tag: str, words: set[str]) -> int:
     if outer == HIDDEN or tag in UNRENDERED or _HIDDEN_MARK in words:
         return HIDDEN
     if tag == "main":
-        return CONTENT
+        return ARTICLE if outer == ARTICLE else MAIN_AREA
     if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         is_header = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS) == {"header"}
-        return CONTENT_HEADER if is_header and outer in (CONTENT, CONTENT_HEADER) else FURNITURE
-    if outer == UNMARKED and (tag in CONTENT_TAGS or words & CONTENT_WORDS):
-        return CONTENT
-    return outer
+        return ARTICLE_HEADER if is_header and UNMARKED < outer < FURNITURE else FURNITURE
+    if tag == "article" or words & ARTICLE_WORDS:
+        return max(outer, ARTICLE)
+    return max(outer, MAIN_AREA) if words & MAIN_AREA_WORDS else outer
 
 
 def _name_words(attributes: str) -> set[str]:

@@ -20,6 +20,9 @@ NOTICES = (
 )
 LEGAL_LINES = ("Copyright. All rights reserved.", "Terms of use, privacy and contact")
 
+# How a site marks the parts of its pages: by their own tags, by class names, or not at all.
+_SITE_STYLES = ("tags", "names", "tags names", "tags names none", "none", "none")
+
 # A private-use character that marks main text until the page has been cut into blocks.
 _MAIN = "\ue000"
 
@@ -36,7 +39,7 @@ def composed_page(texts: Sequence[str], seed: int) -> tuple[list[Block], list[fl
 class _Layout:
     def __init__(self, texts: Sequence[str], chance: random.Random) -> None:
         self.texts, self.chance = texts, chance
-        self.styles = chance.choice([["tags"], ["names"], ["tags", "names"], ["none"], ["none"]])
+        self.styles = chance.choice(_SITE_STYLES).split()
         self.paragraph_tag = chance.choice(["p", "p", "p", "div"])
 
     def page(self) -> str:
@@ -46,6 +49,8 @@ class _Layout:
         middle = before + self._article() + after
         if self.chance.random() < 0.5:
             middle = self._part("main", "content wrapper container row", middle)
+        elif self.chance.random() < 0.15:
+            middle = f"<table><tr><td>{self._links()}<td>{middle}<td>{self._links()}</table>"
         return f"<html><body>{top}{middle}{self._some(0.7, self._footer, self._notice)}"
 
     def _article(self) -> str:
@@ -53,13 +58,16 @@ class _Layout:
         if self.chance.random() < 0.3:
             body = self._part("section", "text article-body entry-content", body)
         headline = self._main("h1", 12) if self.chance.random() < 0.8 else ""
-        if self.chance.random() < 0.2:
-            headline = self._part("header", "entry-header", headline)
         if self.chance.random() < 0.1:
             return headline + body
         if "none" not in self.styles:
             body += self._some(0.15, self._comments, self._footer)
-        return self._part("article", "article content post story main-text", headline + body)
+        names = "article content post story main-text"
+        if self.chance.random() < 0.1:
+            return headline + self._part("article", names, body)
+        if self.chance.random() < 0.25:
+            headline = self._part("header", "entry-header", headline)
+        return self._part("article", names, headline + body)
 
     def _section(self) -> str:
         draw, paragraph = self.chance.random(), self._main(self.paragraph_tag)
@@ -76,11 +84,18 @@ class _Layout:
             return paragraph + self._main(self.chance.choice(["pre", "blockquote", "figcaption"]))
         if draw < 0.33:
             return paragraph + self.chance.choice([self._advert, self._menu, self._form])()
+        if draw < 0.36:
+            return f'{paragraph}<p><a href="/">{_MAIN}{self._words(12)}</a></p>'
         return paragraph
 
     def _menu(self) -> str:
         items = self._times(2, 7, lambda: f"<li>{self._link(3)}")
-        return self._part("nav", "menu navbar breadcrumbs share", f"<ul>{items}</ul>")
+        entries = self.chance.choice([f"<ul>{items}</ul>", self._links()])
+        return self._part("nav", "menu navbar breadcrumbs share", entries)
+
+    def _links(self) -> str:
+        separator = self.chance.choice([" ", " | ", "<br>"])
+        return separator.join(self._link(3) for _ in range(self.chance.randint(1, 7)))
 
     def _masthead(self) -> str:
         tag = self.chance.choice(["h1", "div", "div"])

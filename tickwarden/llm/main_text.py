@@ -89,13 +89,15 @@ def fit_block_labeller(sample: list[str], settings: ExtractorSettings) -> BlockL
 
 def _labels_by_markup(page: list[Block]) -> list[float]:
     """1 for main text, 0 for the rest, and NaN where the markup does not tell."""
-    marks_content = any(block.element.zone == html_blocks.CONTENT for block in page)
-
-    def label(element: html_blocks.Element) -> float:
-        if element.zone == html_blocks.CONTENT_HEADER:
-            return float(element.leaf in html_blocks.HEADINGS)
-        if element.zone == html_blocks.UNMARKED and not marks_content:
-            return math.nan
-        return float(element.zone == html_blocks.CONTENT)
-
-    return [label(block.element) for block in page]
+    marks_article = any(block.element.zone == html_blocks.ARTICLE for block in page)
+
+    def label(block: Block) -> float:
+        zone, leaf = block.element.zone, block.element.leaf
+        if zone == html_blocks.ARTICLE and 2 * block.linked_characters < len(block.text):
+            return 1.0
+        if zone == html_blocks.ARTICLE_HEADER:
+            return float(leaf in html_blocks.HEADINGS)
+        is_outside = zone == html_blocks.UNMARKED and marks_article and leaf != "h1"
+        return 0.0 if is_outside or zone == html_blocks.FURNITURE else math.nan
+
+    return [label(block) for block in page]
