@@ -42,7 +42,7 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
 def test_malformed_bytes_become_replacement_characters(spark):
     # Corrupted on purpose: the middle byte is not UTF-8.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert texts_by_id(broken).first().text == "a�b"
+    assert texts_by_id(broken).first().text == "a\ufffdb"
 
 
 def test_copies_point_to_the_smallest_id(spark):

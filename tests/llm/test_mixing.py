@@ -9,7 +9,7 @@ from tests.llm.corpora import DOCUMENTS, by_id, odd_texts, with_clashes, with_od
 from tickwarden.llm.mixing import MixSettings, mix, plan_mix
 from tickwarden.llm.queries import TRAINING_MIX, source_mix
 
-SOURCES = ["hot", "hot", "hot", "hot", "", "B", "a", "~", "￿", "🙂", None]
+SOURCES = ["hot", "hot", "hot", "hot", "", "B", "a", "~", "\uffff", "🙂", None]
 
 
 @pytest.fixture(scope="module")

@@ -54,7 +54,7 @@ def test_deep_shallow_sorting_equals_plain_sorting(seed, n_rows, width, shallow)
     "chosen",
     [
         RepeatSettings(),
-        RepeatSettings(hot_level=2),
+        RepeatSettings(hot_level=2, piece_bytes=150),
         RepeatSettings(min_bytes=20, anchor_bytes=5, hot_level=4),
         RepeatSettings(min_bytes=12, anchor_bytes=12),
     ],

@@ -15,7 +15,7 @@ only route: every removal rests on a comparison of bytes.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -41,16 +41,18 @@ _STRETCHES = f"{_SPANS}, lead long, route long, hot boolean, data binary"
 class RepeatSettings:
     """Passages of ``min_bytes`` or more count as repeats. The other values affect only the cost.
 
-    An anchor is hot from ``2 ** hot_level`` occurrences on.
+    An anchor is hot from ``2 ** hot_level`` occurrences on. Texts of more than ``piece_bytes`` are
+    searched in pieces.
     """
 
     min_bytes: int = 100
     anchor_bytes: int = 32
     hot_level: int = 10
+    piece_bytes: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if not 1 <= self.anchor_bytes <= self.min_bytes or self.hot_level < 1:
-            raise ValueError(f"need 1 <= anchor_bytes <= min_bytes and a positive level: {self}")
+        if min(astuple(self)) < 1 or self.anchor_bytes > self.min_bytes:
+            raise ValueError(f"all values must be positive, and an anchor fit a window: {self}")
 
 
 def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -62,14 +64,12 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     their greatest text, and other columns are ignored.
     """
     corpus = split_exact_copies(texts_by_id(documents))
-    start = F.lit(0).cast("long").alias("start")
-    texts = corpus.originals.select("doc_id", start, F.col("text").cast("binary").alias("data"))
-    stretches = _shared_stretches(texts, "doc_id", corpus.total_bytes, settings)
+    stretches = _shared_stretches(_pieces(corpus.originals, settings), corpus.total_bytes, settings)
 
     hot = stretches.where("hot").select("doc_id", "start", "route", "data")
     if hot_bytes := stretches.where("hot").agg(F.sum(F.col("end") - F.col("start"))).first()[0]:
         by_window = RepeatSettings(settings.min_bytes, settings.min_bytes)
-        windows = _shared_stretches(hot, "route", hot_bytes, by_window)
+        windows = _shared_stretches(hot, hot_bytes, by_window)
         stretches = stretches.where("hot IS NOT TRUE").union(windows)
 
     def compare(partition: pa.Table) -> pa.Table:
@@ -83,7 +83,7 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     spans = (
         partitions.applyInArrow(compare, _SPANS)
         .union(stretches.where("route IS NULL").select("doc_id", "start", "end"))
-        .union(copies.select("doc_id", start, "n_bytes"))
+        .union(copies.select("doc_id", F.lit(0), "n_bytes"))
     )
     return materialize(_maximal_runs(spans), "repeated-spans")
 
@@ -138,14 +138,26 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     )
 
 
-def _shared_stretches(
-    texts: DataFrame, chunk_by: str, total_bytes: int, settings: RepeatSettings
-) -> DataFrame:
+def _pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Texts in overlapping pieces of bounded size, so that each window lies in exactly one."""
+    texts = texts.select("doc_id", F.col("text").cast("binary").alias("data"))
+    last_window = F.greatest(F.length("data") - settings.min_bytes, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_window, F.lit(settings.piece_bytes)))
+    length = F.lit(settings.piece_bytes + settings.min_bytes - 1)
+    return texts.withColumn("start", starts).select(
+        "doc_id",
+        F.col("start").cast("long"),
+        F.xxhash64("doc_id", "start").alias("route"),
+        F.col("data").substr(F.col("start") + 1, length).alias("data"),
+    )
+
+
+def _shared_stretches(texts: DataFrame, total_bytes: int, settings: RepeatSettings) -> DataFrame:
     """The stretches whose anchor is not unique; those without ``route`` are known to repeat."""
     stretches = map_with_frequencies(
         texts,
-        chunk_by,
-        total_bytes,
+        chunk_by="route",
+        total_bytes=total_bytes,
         keys_per_byte=2 / (settings.min_bytes - settings.anchor_bytes + 2),
         parse=partial(_find_anchors, settings=settings),
         finish=partial(_cut_stretches, settings=settings),
