@@ -56,7 +56,7 @@ class KeyedFolderTable(KeyedTable):
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """A snapshot. Only the folders of ``days`` are listed, and key filters reach the files."""
-        _, live = self._survey()
+        _, live = self._state()
         chosen = [folders for day, folders in live.items() if days is None or day in days]
         settled = [folders[0] for folders in chosen if len(folders) == 1]
         rows = self._scan(settled)
@@ -66,12 +66,12 @@ class KeyedFolderTable(KeyedTable):
 
     def compact(self) -> None:
         """Rewrite the days that several commits have touched, so that reads need not merge them."""
-        _, live = self._survey()
+        _, live = self._state()
         self._compact(live.values())
 
     def superseded_commits(self) -> list[str]:
         """The commit folders that no new snapshot reads, which a retention policy may expire."""
-        hinted, (_, live) = self._hinted_commit(), self._survey()
+        hinted, (_, live) = self._hinted_commit(), self._state()
         needed = {_number(folder, "commit") for folders in live.values() for folder in folders}
         superseded = set(range(hinted)) - needed
         begun = self._root.glob("commit=*")
@@ -87,7 +87,7 @@ class KeyedFolderTable(KeyedTable):
 
     def _commit(self, rows: DataFrame, kind: str) -> tuple[int, LiveFolders]:
         """Write the next commit and return the table's new state. An empty one is taken back."""
-        newest, live = self._survey()
+        newest, live = self._state()
         commit = self._root / f"commit={newest + 1}"
         writer = marked(self._by_day(self.layout.conformed(rows)).write)
         writer.partitionBy("epoch_day").parquet(f"{commit}/kind={kind}")
@@ -100,7 +100,7 @@ class KeyedFolderTable(KeyedTable):
         logger.info("Wrote %s", commit)
         return newest + 1, live
 
-    def _survey(self) -> tuple[int, LiveFolders]:
+    def _state(self) -> tuple[int, LiveFolders]:
         """The number of the last commit that was begun, and the folders that are live now.
 
         The hint and the lists only spare work. Where a writer died before leaving them, the
