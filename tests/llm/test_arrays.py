@@ -2,10 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, words
+from tickwarden.llm import occurrences
 from tickwarden.llm.arrays import Ragged, pieces, word_hashes
 from tickwarden.llm.corpus import split_exact_copies, texts_by_id
 from tickwarden.llm.occurrences import map_with_frequencies
@@ -52,7 +54,9 @@ def test_copies_point_to_the_smallest_id(spark):
     assert corpus.total_bytes == 7
 
 
-def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("max_senders", [4, 100], ids=["relayed", "direct"])
+def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, max_senders):
+    monkeypatch.setattr(occurrences, "MAX_SENDERS", max_senders)
     rows = spark.range(3000).selectExpr("id", "xxhash64(IF(id % 3 = 0, 0, id * id % 1777)) AS key")
 
     def parse(chunk):

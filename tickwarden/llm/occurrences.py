@@ -3,7 +3,8 @@
 A corpus has about as many distinct shingles as words, too many to broadcast or to join as rows.
 Texts are therefore grouped into chunks. A chunk counts its own keys and sends them, packed into
 one row per slice of the key space, to be added up; one byte per key comes back. A key that occurs
-everywhere thus costs its slice one entry per chunk, not one per occurrence.
+everywhere thus costs its slice one entry per chunk, not one per occurrence. Where even the chunks
+are too many for one task, relays add up bounded groups of them first.
 
 Keys are shortened on the way. Two that collide both seem more frequent than they are, and every
 chunk is told the same, so a key that is reported as unique really is.
@@ -22,7 +23,11 @@ from tickwarden.llm.arrays import PIECE_BYTES, Ragged, run_starts
 
 Parsed = TypeVar("Parsed")
 
+MAX_SENDERS = 250_000
+
 _KEYS_PER_SLICE = 1_500_000
+_COUNTS = "slice long, sender long, keys binary, counts binary"
+_LEVELS = "slice long, sender long, levels binary"
 
 
 def map_with_frequencies(
@@ -55,9 +60,18 @@ def map_with_frequencies(
 
     chunks = rows.withColumn("chunk", F.pmod(F.xxhash64(chunk_by), F.lit(n_chunks)))
     chunks = chunks.repartition("chunk").groupBy("chunk")
-    counts = chunks.applyInArrow(ask, "slice long, sender long, keys binary, counts binary")
-    totals = counts.groupBy("slice").applyInArrow(_add_up, "slice long, sender long, levels binary")
-    return chunks.cogroup(totals.groupBy("sender")).applyInArrow(answer, schema)
+    levels = _levels(chunks.applyInArrow(ask, _COUNTS), n_chunks)
+    return chunks.cogroup(levels.groupBy("sender")).applyInArrow(answer, schema)
+
+
+def _levels(counts: DataFrame, n_senders: int) -> DataFrame:
+    """For each row of packed ``counts``, the levels of its keys in the same order."""
+    if n_senders <= MAX_SENDERS:
+        return counts.groupBy("slice").applyInArrow(_add_up, _LEVELS)
+    n_relays = math.ceil(n_senders / MAX_SENDERS)
+    relays = counts.withColumn("relay", F.col("sender") % n_relays).groupBy("slice", "relay")
+    replies = _levels(relays.applyInArrow(_pass_up, _COUNTS), n_relays)
+    return relays.cogroup(replies.groupBy("slice", "sender")).applyInArrow(_pass_down, _LEVELS)
 
 
 def _packed_counts(slots: np.ndarray, sender: int) -> pa.Table:
@@ -76,8 +90,29 @@ def _packed_counts(slots: np.ndarray, sender: int) -> pa.Table:
 
 
 def _add_up(packed: pa.Table) -> pa.Table:
-    keys, counts = Ragged.of_bytes(packed["keys"]), Ragged.of_bytes(packed["counts"])
-    key_numbers = np.unique(keys.values.view(np.uint32), return_inverse=True)[1]
-    totals = np.bincount(key_numbers, counts.values.view(np.uint32))
-    levels = Ragged(np.log2(totals).astype(np.uint8)[key_numbers], keys.offsets // 4)
-    return packed.select(["slice", "sender"]).append_column("levels", levels.to_binary())
+    _, places, totals = _merged(packed)
+    return _replies(packed, np.log2(totals).astype(np.uint8)[places])
+
+
+def _pass_up(packed: pa.Table) -> pa.Table:
+    keys, _, totals = _merged(packed)
+    counts = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
+    address = {"slice": packed["slice"][:1], "sender": packed["relay"][:1]}
+    return pa.table({**address, "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
+
+
+def _pass_down(packed: pa.Table, reply: pa.Table) -> pa.Table:
+    _, places, _ = _merged(packed)
+    return _replies(packed, Ragged.of_bytes(reply["levels"]).values[places])
+
+
+def _merged(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of all rows, the place of each entry among them, and their total counts."""
+    keys, counts = (Ragged.of_bytes(packed[name]).values for name in ("keys", "counts"))
+    distinct, places = np.unique(keys.view(np.uint32), return_inverse=True)
+    return distinct, places, np.bincount(places, counts.view(np.uint32))
+
+
+def _replies(packed: pa.Table, levels: np.ndarray) -> pa.Table:
+    by_row = Ragged(levels, Ragged.of_bytes(packed["keys"]).offsets // 4)
+    return packed.select(["slice", "sender"]).append_column("levels", by_row.to_binary())
