@@ -108,6 +108,10 @@ class FolderTopic(FolderSource):
 
     schema: str = schemas.QUOTE_MESSAGES
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        SharedPath(spark, self.path).make_folder()
+        return super().read(spark)
+
     def read_stream(self, spark: SparkSession, checkpoint: str, throttled: bool) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
         return super().read_stream(spark, checkpoint, throttled)
@@ -119,6 +123,8 @@ class FolderTopic(FolderSource):
     def publish_batch(self, messages: DataFrame, name: str) -> None:
         """Exactly once: the batch is written once where readers do not look, and then moved in."""
         folder = SharedPath(messages.sparkSession, self.path)
+        if (folder / "_spark_metadata").exists():
+            raise ValueError(f"{folder} has a file sink's log, so readers would miss new files")
         rows = messages.select("received_at", "payload")
         staged = write_once(rows, folder / "_staged" / name, self.file_format)
         for file in (location.rpartition("/")[2] for location in staged.glob("part-*")):
