@@ -82,6 +82,16 @@ def test_bytes_are_cut_exactly_and_text_between_characters(spark):
     assert kept[2][1:] == kept[3][1:] == (b"", "")
 
 
+def test_a_very_long_text_with_very_many_spans_is_cut(spark):
+    long = spark.range(1).selectExpr(
+        "repeat('ab', int(id) + 5000000) AS text",
+        "transform(sequence(0, 99999), n -> (100 * n + 1 AS start, 100 * n + 100 AS end)) AS spans",
+    )
+    text, spans = F.col("text"), F.col("spans")
+    kept = long.select(kept_bytes(text, spans), kept_text(text, spans)).first()
+    assert tuple(kept) == (b"a" * 100_000, "a" * 100_000)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "short", "short"]])
 def test_tables_without_windows(spark, texts):
     assert repeated_spans(documents(spark, texts)).isEmpty()

@@ -69,7 +69,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
-_MAY_NAME_A_PART = re.compile("class|id|role|style", re.IGNORECASE)
+_MAY_NAME_A_PART = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_MARK = "!"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

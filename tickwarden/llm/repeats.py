@@ -24,6 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwarden.functions.binding import let
 from tickwarden.llm.arrays import Ragged, eight_bytes_at, run_starts, scramble
 from tickwarden.llm.corpus import split_exact_copies, texts_by_id
 from tickwarden.llm.occurrences import map_with_frequencies
@@ -100,30 +101,35 @@ def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 def kept_bytes(text: Column, spans: Column) -> Column:
     """The bytes of ``text`` outside ``spans``. A span may begin or end inside a character."""
-    return F.array_join(_kept_parts(text.cast("binary"), spans), "").cast("binary")
+    return let(text.cast("binary"), lambda data: _without(data, spans)).cast("binary")
 
 
 def kept_text(text: Column, spans: Column) -> Column:
     """``text`` without the characters that lie wholly inside one of ``spans``."""
-    data = text.cast("binary")
+    kept = let(text.cast("binary"), lambda data: _without(data, _whole_characters(data, spans)))
+    return F.when(F.size(spans) > 0, kept).otherwise(text)
+
+
+def _without(data: Column, spans: Column) -> Column:
+    starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+    ends = F.array_append(spans["start"].cast("array<int>"), F.length(data))
+    parts = F.zip_with(starts, ends, lambda at, end: data.substr(at + 1, end - at).cast("string"))
+    return F.array_join(parts, "")
+
+
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """``spans``, with each end moved inward past any UTF-8 continuation bytes."""
 
     def boundary(offset: Column, step: int) -> Column:
-        moved = [offset + step * n for n in range(4)]
+        moved = [offset.cast("int") + step * n for n in range(4)]
         inside = [data.substr(at + 1, F.lit(1)).between(b"\x80", b"\xbf") for at in moved]
         return F.coalesce(*(F.when(~within, at) for at, within in zip(moved, inside)))
 
     def narrowed(span: Column) -> Column:
-        start, end = boundary(span["start"].cast("int"), 1), boundary(span["end"].cast("int"), -1)
+        start, end = boundary(span["start"], 1), boundary(span["end"], -1)
         return F.struct(start.alias("start"), F.greatest(start, end).alias("end"))
 
-    kept = F.array_join(_kept_parts(data, F.transform(spans, narrowed)), "")
-    return F.when(F.size(spans) > 0, kept).otherwise(text)
-
-
-def _kept_parts(data: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
-    ends = F.array_append(spans["start"].cast("array<int>"), F.length(data))
-    return F.zip_with(starts, ends, lambda at, end: data.substr(at + 1, end - at).cast("string"))
+    return F.transform(spans, narrowed)
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
