@@ -184,7 +184,7 @@ def test_a_commit_counts_although_its_writer_died_before_listing_it(spark, tmp_p
     table = KeyedFolderTable(spark, str(tmp_path), TICKS)
     for price in (1.0, 2.0):
         table.upsert(archive_of([tick(0, price), tick(int(price) * DAY, price)]))
-    for name in ("commit=2/_live.json", "_newest", "._newest.crc"):
+    for name in ("commit=2/_live.json", "_newest"):
         (tmp_path / name).unlink()
     if hint is not None:
         (tmp_path / "_newest").write_text(hint)

@@ -4,6 +4,7 @@ The operators themselves work in any session: none depends on its time zone or A
 """
 
 import os
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,6 +29,9 @@ _COMMON = {
     "spark.ui.enabled": "false",
 }
 
+# Without Hadoop's native library every new local file forks a process. Checksum files double that.
+_SINGLE_MACHINE = {"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+
 # Without Hadoop's native library the default manager forks several processes per state file.
 _SINGLE_MACHINE_STREAMS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -55,10 +59,12 @@ def job_session(app_name: str) -> SparkSession:
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine, with a garbage collector that favours throughput over pauses."""
     collector = f"-XX:+UseParallelGC -Xms{memory} -XX:NewRatio=7 -XX:MetaspaceSize=256m"
+    if sys.platform == "linux":
+        collector += " -XX:+UseTransparentHugePages"
     spark = (
         SparkSession.builder.appName("tickwarden")
         .master(f"local[{cores}]")
-        .config(map=_COMMON)
+        .config(map=_COMMON | _SINGLE_MACHINE)
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", collector)
         .config("spark.ui.showConsoleProgress", False)
