@@ -98,6 +98,8 @@ def train_language_model(
         *_columns(learned), max(len(languages), 1), settings.subwords, settings.descent
     )
     scale, half_length = _fit_temperature(classifier, *_columns(spared or learned))
+    del sample
+    pa.default_memory_pool().release_unused()
     return LanguageModel(languages, classifier, scale, half_length, settings.min_confidence)
 
 

@@ -132,10 +132,18 @@ def fit_subword_model(
 
 
 def _bags(texts: pa.Array, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets, and their shares in its mean."""
+    """Each text's distinct buckets, and their shares in its mean.
+
+    All are views of one allocation, which goes back to the system when training ends. Thousands of
+    small arrays would leave the process that much larger for good.
+    """
+    n_kinds = len(subwords.characters) + len(subwords.words)
+    free = np.empty(2 * n_kinds * (texts.nbytes + len(texts)), np.uint32)
     for rows in pieces(texts, _PIECE_BYTES):
         for kinds in zip(*subwords.buckets(texts[rows])):
             sizes = [len(kind) for kind in kinds]
             shares = np.repeat(1 / np.maximum(sizes, 1) / len(kinds), sizes)
             buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
-            yield buckets, np.bincount(places, shares).astype(np.float32)
+            bag, free = free[: 2 * len(buckets)].reshape(2, -1), free[2 * len(buckets) :]
+            bag[0], bag.view(np.float32)[1] = buckets, np.bincount(places, shares)
+            yield bag[0], bag[1].view(np.float32)
