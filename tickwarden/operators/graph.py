@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from tickwarden.storage import materialize
 
+_PASSES_BY_VALUE = 2
+
 
 def component_labels(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``label``, one of its component's nodes, that all of them share.
 
     ``links`` has two columns of the same type. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): every node merges into its neighbour of least hash, with a new hash in each pass.
-    A clique collapses at once, and a chain in a logarithmic number of passes.
+    A clique collapses at once, and a chain in a logarithmic number of passes. So would a star, the
+    shape in which groups of copies usually come. The first passes therefore merge into the least
+    neighbour by value, which collapses stars around their least node at once.
     """
     first, second = map(F.col, links.columns)
     both_ways = F.stack(F.lit(2), first, second, second, first).alias("node", "neighbour")
@@ -19,7 +23,7 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_representatives(edges, seed=len(merges)), "merges"))
+        merges.append(materialize(_representatives(edges, len(merges)), "merges"))
         edges = materialize(_contracted(edges, merges[-1]), "edges")
 
     labels = edges.toDF("node", "label")
@@ -31,10 +35,11 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _representatives(edges: DataFrame, n_done: int) -> DataFrame:
     candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("label"))
-    priority = F.struct(F.xxhash64(F.lit(seed), "label"), "label")
-    return candidates.groupBy("node").agg(F.min_by("label", priority).alias("label"))
+    by_hash = F.min_by("label", F.struct(F.xxhash64(F.lit(n_done), "label"), "label"))
+    least = F.min("label") if n_done < _PASSES_BY_VALUE else by_hash
+    return candidates.groupBy("node").agg(least.alias("label"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
