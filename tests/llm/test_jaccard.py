@@ -69,18 +69,41 @@ def test_groups_alone_equal_all_pairs_also_without_broadcasts(spark, configure,
     assert sorted(map(tuple, groups.collect())) == [row[:3] for row in all_pairs(texts, settings)]
 
 
-def test_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
-    n_visits, link = [], jaccard._link
+@pytest.fixture
+def n_visits(monkeypatch) -> list[int]:
+    """How many texts each pass of a join sends to cells."""
+    counts, link = [], jaccard._link
 
     def counted(visits, *others):
-        n_visits.append(visits.count())
+        counts.append(visits.count())
         return link(visits, *others)
 
     monkeypatch.setattr(jaccard, "_link", counted)
-    texts = [f"{prose(1, 100)} copy{number}" for number in range(1000)]
+    return counts
+
+
+def test_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, n_visits):
+    """Each text shares one ending with either neighbour, so that no two are twins."""
+    texts = [f"{prose(-1, 100)} {prose(n + 2, 5)} {prose(n + 3, 5)}" for n in range(1000)]
     groups = jaccard_groups(documents(spark, texts), JoinSettings(block_places=20))
     assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(n_visits) < 4 * len(texts)
+    assert len(texts) <= sum(n_visits) < 4 * len(texts)
+
+
+def test_links_among_twins_are_counted_without_comparing_them(spark, n_visits):
+    texts = [f"{prose(1, 100)} copy{number}" for number in range(1000)]
+    joined = jaccard_join(documents(spark, texts), JoinSettings(block_places=20))
+    assert sorted(map(tuple, joined.collect())) == [(number, 97, 0, 999) for number in range(1000)]
+    assert n_visits == [1]
+
+
+def test_twins_that_share_too_little_are_connected_only_through_a_third_text(spark):
+    bridged, apart = prose(1, 20), prose(2, 20)
+    texts = [f"{base} {prose(10 + n, 3)}" for n, base in enumerate([bridged, apart] * 3)]
+    texts += [texts[2], texts[3], bridged]
+    expected = all_pairs(texts, JoinSettings())
+    assert [component for _, _, component, _ in expected] == [0, 1, 0, 3, 0, 5, 0, 3, 0]
+    assert sorted(map(tuple, jaccard_join(documents(spark, texts)).collect())) == expected
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):

@@ -5,6 +5,10 @@ the first ``(1 - t) * size + 1`` of each. That holds for every order, so a pair
 its prefixes meet under each of several (Rong et al., 2013). All orders here put rare shingles
 first, and differ in how they arrange those of like frequency.
 
+Texts of one size that differ only in shingles which no other text has, such as a template filled
+with serial numbers, are *twins*: any third text is equally similar to all of them. Like exact
+copies, they are compared through a single *proxy*, which weighs as much as they do together.
+
 No pair of documents ever becomes a row. Documents are packed into blocks of bounded size, near
 copies mostly into the same one. A *cell* joins two blocks, or one with itself, and is sent only the
 documents that pass the filters against the other side. It returns a spanning forest and counts.
@@ -29,6 +33,10 @@ from tickwarden.storage import materialize
 _SHINGLES_PER_BYTE = 1 / 6
 _SHINGLES_PER_PLACE = 512
 _MATRIX_COLUMNS = 4096
+_DESCRIBED = (
+    "doc_id long, n_shingles long, n_shared long, shared_hash long, home long, prefixes array<long>"
+)
+_TWIN_KEY = ["shared_hash", "home", "n_shingles"]
 
 
 @dataclass(frozen=True)
@@ -61,10 +69,11 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     share one count once with their greatest text, and other columns are ignored.
     """
     corpus = split_exact_copies(texts_by_id(documents))
-    sizes, blocked = _sizes_and_blocks(corpus, settings)
+    texts = _described_texts(corpus, settings)
+    blocked = _blocked_proxies(texts, settings)
     each_block_apart = blocked.withColumns({"group": F.col("block"), "members": F.lit(1)})
     visits = _foreign_visits(each_block_apart, settings).union(blocked.select("doc_id", "block"))
-    return _per_document(sizes, _link(visits, blocked, corpus, settings), corpus.copies)
+    return _per_document(texts, _link(visits, blocked, corpus, settings), corpus.copies)
 
 
 def jaccard_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -75,7 +84,8 @@ def jaccard_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     with. So the work on such a group grows with its size, and not with the square of it.
     """
     corpus = split_exact_copies(texts_by_id(documents))
-    sizes, blocked = _sizes_and_blocks(corpus, settings)
+    texts = _described_texts(corpus, settings)
+    blocked = _blocked_proxies(texts, settings)
     first, part = F.lit(0).cast("long"), F.col("part")
     met = F.when(part == 0, F.sequence(first, F.col("parts") - 1)).otherwise(F.array(first, part))
     partners = F.explode(F.transform(met, lambda other: F.xxhash64("home", other)))
@@ -84,7 +94,7 @@ def jaccard_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     grouped = blocked.join(_components(at_home), "doc_id", "left").fillna({"members": 1})
     grouped = materialize(grouped.withColumn("group", F.coalesce("first", "doc_id")), "grouped")
     abroad = _link(_foreign_visits(grouped, settings), blocked, corpus, settings)
-    return _per_document(sizes, at_home.union(abroad), corpus.copies).drop("n_links")
+    return _per_document(texts, at_home.union(abroad), corpus.copies).drop("n_links")
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
@@ -100,8 +110,12 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
     return shingles.where(run_starts(shingles.values) | run_starts(shingles.owners))
 
 
-def _sizes_and_blocks(corpus: ExactCopies, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Each text's ``n_shingles``; and for those that can link, ``prefixes`` and a ``block``."""
+def _described_texts(corpus: ExactCopies, settings: JoinSettings) -> DataFrame:
+    """Each distinct text's ``prefixes``, its ``proxy``, and that proxy's ``weight`` in documents.
+
+    A text links with its copies, and with its twins if they share enough. ``known_links`` counts
+    those links, and ``known_first`` is the smallest id that they reach.
+    """
     described = map_with_frequencies(
         corpus.originals,
         chunk_by="doc_id",
@@ -109,21 +123,43 @@ def _sizes_and_blocks(corpus: ExactCopies, settings: JoinSettings) -> tuple[Data
         keys_per_byte=_SHINGLES_PER_BYTE,
         parse=partial(_parse_chunk, width=settings.width),
         finish=partial(_prefixes, settings=settings),
-        schema="doc_id long, n_shingles long, home long, prefixes array<long>",
+        schema=_DESCRIBED,
+    )
+    n_copies = corpus.copies.groupBy(F.col("original").alias("doc_id")).count()
+    texts = materialize(described, "shingle-prefixes").join(n_copies, "doc_id", "left")
+    texts = texts.withColumn("n_equal", F.coalesce("count", F.lit(0)) + 1)
+
+    alike = texts.where(F.isnotnull("shared_hash")).groupBy(*_TWIN_KEY)
+    twins = alike.agg(
+        F.min("doc_id").alias("proxy"), F.sum("n_equal").alias("n_alike"), F.count("*").alias("n")
+    )
+    twins = materialize(twins.where("n > 1").drop("n"), "twins")
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    twins_link = 100 * F.col("n_shared") >= settings.percent * union
+    return join_summaries(texts, twins, _TWIN_KEY, "left").select(
+        *["doc_id", "n_shingles", "home", "prefixes"],
+        F.coalesce("proxy", "doc_id").alias("proxy"),
+        F.coalesce("n_alike", "n_equal").alias("weight"),
+        (F.coalesce(F.when(twins_link, F.col("n_alike")), "n_equal") - 1).alias("known_links"),
+        F.coalesce(F.when(twins_link, F.col("proxy")), "doc_id").alias("known_first"),
     )
-    described = materialize(described, "shingle-prefixes")
-    candidates = described.where(F.size("prefixes") > 0)
+
+
+def _blocked_proxies(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The proxies that can link, each in a ``block``: one ``part`` of its home's ``parts``."""
+    proxies = texts.where((F.col("doc_id") == F.col("proxy")) & (F.size("prefixes") > 0))
+    proxies = proxies.select("doc_id", "n_shingles", "weight", "home", "prefixes")
+    proxies = materialize(proxies, "proxies")
 
     places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    homes = candidates.groupBy("home").agg(F.ceil(places / settings.block_places).alias("parts"))
+    homes = proxies.groupBy("home").agg(F.ceil(places / settings.block_places).alias("parts"))
     crowded = materialize(homes.where("parts > 1"), "crowded-homes")
-    blocked = (
-        join_summaries(candidates, crowded, ["home"], "left")
+    return (
+        join_summaries(proxies, crowded, ["home"], "left")
         .fillna({"parts": 1})
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
         .withColumn("block", F.xxhash64("home", "part"))
     )
-    return described.select("doc_id", "n_shingles"), blocked
 
 
 def _parse_chunk(chunk: pa.Table, width: int):
@@ -135,7 +171,8 @@ def _prefixes(parsed, levels: np.ndarray, settings: JoinSettings) -> pa.Table:
     """Each set's prefixes under all orders, end to end, and a ``home`` shared by most near copies.
 
     Shingles of a single text lead every order and match nothing, so they are left out. A text with
-    enough of them has empty prefixes and is done. Each order hashes the shingles its own way.
+    enough of them has empty prefixes and is done; the others get a hash of their shared shingles,
+    on which twins agree. Each order hashes the shingles its own way.
     """
     ids, sets = parsed
     sizes, shared = sets.sizes, levels > 0
@@ -143,10 +180,12 @@ def _prefixes(parsed, levels: np.ndarray, settings: JoinSettings) -> pa.Table:
     n_shared = sets.holding(shared).sums(np.int64)
     lengths = np.clip(n_shared - least_overlap + 1, 0, n_shared)
 
-    homes, prefixes = np.zeros(len(sets), np.uint64), [np.zeros(0, np.uint64)]
+    homes, shared_hashes = np.zeros((2, len(sets)), np.uint64)
+    prefixes = [np.zeros(0, np.uint64)]
     for row in np.flatnonzero(lengths):
         own = slice(sets.offsets[row], sets.offsets[row + 1])
         shingles, rarity = sets.values[own][shared[own]], levels[own][shared[own]]
+        shared_hashes[row] = scramble(shingles).sum()
         ascending = np.sort(rarity)
         homes[row] = shingles[rarity == ascending[len(ascending) // 3]][0]
         leading = rarity <= ascending[lengths[row] - 1]
@@ -155,8 +194,14 @@ def _prefixes(parsed, levels: np.ndarray, settings: JoinSettings) -> pa.Table:
             prefixes.append(tokens[np.lexsort((tokens, rarity[leading]))[: lengths[row]]])
     packed = Ragged.of_sizes(np.concatenate(prefixes).view(np.int64), lengths * settings.orders)
     return pa.table(
-        [ids, sizes, homes.view(np.int64), packed.to_lists()],
-        ["doc_id", "n_shingles", "home", "prefixes"],
+        {
+            "doc_id": ids,
+            "n_shingles": sizes,
+            "n_shared": n_shared,
+            "shared_hash": pa.array(shared_hashes.view(np.int64), mask=lengths == 0),
+            "home": homes.view(np.int64),
+            "prefixes": packed.to_lists(),
+        }
     )
 
 
@@ -203,17 +248,14 @@ def _link(
         return _join_cell(cell, settings)
 
     visits = materialize(visits, "cell-visits")
-    n_copies = corpus.copies.groupBy(F.col("original").alias("doc_id")).count()
     cells = (
         corpus.originals.join(broadcast_if_small(visits.select("doc_id")), "doc_id", "left_semi")
         .join(blocked, "doc_id")
-        .join(n_copies, "doc_id", "left")
         .join(visits, "doc_id")
         .select(
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
-            (F.coalesce("count", F.lit(0)) + 1).alias("weight"),
-            *["block", "doc_id", "text", "prefixes"],
+            *["block", "doc_id", "weight", "text", "prefixes"],
         )
         .groupBy("low", "high")
     )
@@ -283,18 +325,16 @@ def _components(forest: DataFrame) -> DataFrame:
     return join_summaries(labels, materialize(totals, "components"), ["label"]).drop("label")
 
 
-def _per_document(sizes: DataFrame, forest: DataFrame, copies: DataFrame) -> DataFrame:
-    copy_links = copies.select(F.col("original").alias("doc_id"), F.lit(1).alias("links"))
-    links = forest.drop("root").union(copy_links).groupBy("doc_id").agg(F.sum("links").alias("n"))
-    originals = (
-        sizes.join(_components(forest), "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .select(
-            F.col("doc_id").alias("original"),
-            "n_shingles",
-            F.coalesce("first", "doc_id").alias("first"),
-            F.coalesce("n", F.lit(0)).alias("n"),
-        )
+def _per_document(texts: DataFrame, forest: DataFrame, copies: DataFrame) -> DataFrame:
+    """Hand what was found for each proxy on to its twins, and from those to their copies."""
+    links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    found = _components(forest).join(links, "doc_id").withColumnRenamed("doc_id", "proxy")
+    found = materialize(found.select("proxy", "first", "links"), "linked-proxies")
+    originals = join_summaries(texts, found, ["proxy"], "left").select(
+        F.col("doc_id").alias("original"),
+        "n_shingles",
+        F.coalesce("first", "known_first").alias("first"),
+        (F.coalesce("links", F.lit(0)) + F.col("known_links")).alias("n"),
     )
     originals = materialize(originals, "linked-texts")
     everyone = originals.withColumn("doc_id", F.col("original")).unionByName(
