@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from corpus_pipeline import STAGES, run
@@ -76,6 +78,25 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tables_dir, name, stage):
     assert stage(spark, table_of(spark, []), tables_dir).isEmpty()
 
 
+@pytest.mark.parametrize("stage", dict(STAGES).values(), ids=list(dict(STAGES)))
+def test_stages_do_not_depend_on_the_order_or_partitions_of_rows(
+    spark, configure, tables_dir, stage
+):
+    """A task that is repeated after its executor was lost may get its rows in another order."""
+    near_copies = [edited(CLEAN[1], seed, 2) for seed in range(6)]
+    quoting = [f"{prose(seed, 90)} {PASSAGE} {ITEM}" for seed in range(50, 54)]
+    docs = table_of(spark, [*CLEAN, None, CLEAN[0], *near_copies, *quoting])
+
+    def kept(rows, partitions):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        stored = materialize(rows, "documents")
+        return Counter(map(tuple, stage(spark, stored, tables_dir).collect()))
+
+    in_order = kept(docs.coalesce(1), 1)
+    backwards = docs.repartition(5).sortWithinPartitions("doc_id", ascending=False)
+    assert in_order and in_order == kept(backwards, 7)
+
+
 def test_a_whole_run_keeps_most_documents_and_no_copies(spark, sample_dir):
     mixed = run(spark, sample_dir)
     firsts = mixed.where("copy = 1")
