@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import as_table, assert_same_rows, physical_plan, run_sql, select_table
-from tests.rows import frame, land, tick, values
+from tests.rows import NAN, frame, land, tick, values
 from tickwarden.operators.anomalies import aftermath, anomaly_feed, find_anomalies
 from tickwarden.operators.arrivals import arrival_batches, arrival_period
 from tickwarden.operators.clipping import clipped_baselines
@@ -21,6 +21,7 @@ from tickwarden.operators.ordered import (
     SLICE,
     SlicedOrder,
     cut_points,
+    first_in_run,
     greatest_per_key,
     previous,
     row_number,
@@ -172,6 +173,39 @@ def test_runs_are_joined_across_slices(order, events):
     assert_same_rows(found, frame(found.schema.toDDL(), expected))
 
 
+def test_frozen_runs_need_one_sort_per_shuffle_and_no_table_of_runs(spark, odd_dir):
+    plan = physical_plan(PLANS["frozen_price_runs"](spark, odd_dir))
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == plan.count("Exchange ") == 2
+
+
+@pytest.mark.parametrize("only_gains", [False, True])
+def test_measures_of_runs_equal_aggregates_of_their_rows(order, events, only_gains):
+    dice, numbered = random.Random(3), []
+    for number, (_, run) in enumerate(itertools.groupby(events, lambda row: (row[0], row[3]))):
+        for row in run:
+            level = dice.choice([None, None, NAN, -1.5, dice.random()])
+            gain = dice.choice([None, None, -3, 0, 4])
+            weight = 1e30 if number % 5 == 0 else dice.random()
+            numbered += [(*row, number, level, level, level, gain, weight)] * dice.choice([1, 1, 2])
+    added = "run int, opening double, low double, high double, gain int, weight double"
+    rows = frame(f"{COLUMNS}, {added}", numbered)
+    measures = {"time": F.min, "low": F.min, "high": F.max, "gain": F.sum, "weight": F.sum}
+    keep = F.col("gain") > 0 if only_gains else F.lit(True)
+
+    found = order.runs(
+        rows,
+        lambda before: F.col("run") == before("run"),
+        {"run": F.bit_or, "opening": first_in_run, **measures},
+        keep,
+    )
+    expected = rows.groupBy("key", "run").agg(
+        F.min_by("opening", F.struct("time", "id")).alias("opening"),
+        *[measure(column).alias(column) for column, measure in measures.items()],
+    )
+    assert_same_rows(found.drop("followed_at"), expected.where(keep))
+
+
 @pytest.mark.parametrize("max_group_rows", [1, 300, 10_000])
 def test_medians_are_exact_in_groups_of_any_size(spark, events, max_group_rows):
     rows = frame(COLUMNS, events).withColumn("number", F.col("value") * F.col("id"))
