@@ -35,6 +35,7 @@ from tickwarden.plans.catalog import PLANS
 from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.sources import schemas
 from tickwarden.sources.tables import read_table, read_tables
+from tickwarden.streaming.journal import Journal
 
 COLUMNS = "key string, time int, id int, value double"
 UNAIDED = {
@@ -134,6 +135,28 @@ def test_a_stream_scores_a_hot_second_like_any_other(spark, piled_dir):
     )
 
 
+def test_the_audit_spreads_a_hot_second_with_one_read_of_the_waiting_ticks(
+    spark, configure, monkeypatch, piled_dir
+):
+    configure(UNAIDED)
+    ticks_read, read = spark.sparkContext.accumulator(0), Journal.read
+
+    def counted(batches):
+        for batch in batches:
+            ticks_read.add(len(batch) - batch["slide"].null_count)
+            yield batch
+
+    def counted_read(journal, like):
+        rows = read(journal, like)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(Journal, "read", counted_read)
+    log = PLANS["scored_tick_audit_log"](spark, piled_dir)
+    assert ticks_read.value == read_table(spark, piled_dir, "tick_archive").count()
+    lines_per_task = values(log.groupBy("_metadata.file_name").count(), "count")
+    assert max(lines_per_task) < sum(lines_per_task) / 4
+
+
 def test_balancing_cuts_even_a_single_instant(spark, events):
     rows = frame(COLUMNS, events)
     balanced = SlicedOrder(["key"], ["time", "id"], F.col("time")).balanced(cut_points(rows))

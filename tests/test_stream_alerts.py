@@ -17,6 +17,7 @@ from tickwarden.operators.arrivals import arrival_period
 from tickwarden.operators.ticks import keyed_ticks
 from tickwarden.plans.crosscheck import crosscheck_sql
 from tickwarden.plans.streams import scored_tick_audit_log
+from tickwarden.settings import DetectorSettings
 from tickwarden.sinks.layouts import ALERTS, NOTIFICATIONS, SILENCES
 from tickwarden.sources import schemas
 from tickwarden.sources.tables import read_table, read_tables
@@ -95,6 +96,23 @@ def test_the_audit_log_counts_each_batch_and_takes_a_replay_once(spark, job):
     assert [(stated, counted) for (_, stated), counted in batches.items()] == [(4, 4), (14, 14)]
 
 
+@pytest.mark.parametrize("window, slide", [(300, 60), (60, 60), (21, 7)])
+def test_the_audit_logs_odd_ticks_once_per_window_across_batches(spark, job, window, slide):
+    log, settings = alerts.audit_log(spark, str(job.output)), DetectorSettings(window, slide)
+    around_1970 = range(-700 - int(at(0).timestamp()), 700 - int(at(0).timestamp()), 13)
+    ticks = [tick(second, 1.0 if second % 3 else None) for second in around_1970]
+    unusable = [tick(0, 9.0, **{name: None}) for name in ("symbol", "quote_time", "zone_name")]
+    for run, part in ((job.catch_up, []), (job.catch_up, ticks[:50]), (job.drain, ticks[50:])):
+        job.land_ticks(*part, *part, *unusable)
+        alerts.start_audit(run, job.archive, log, settings)
+
+    lines = Counter(values(log.read(), "line"))
+    assert list(lines.values()) == [2 * settings.windows_per_tick] * len(ticks)
+    batches = Counter(values(log.read(), "batch_id", "batch_rows"))
+    assert len(batches) == 2
+    assert [stated for _, stated in batches] == list(batches.values())
+
+
 @pytest.mark.parametrize("pause", [1, 300, 3 * DAY])
 def test_the_cooldown_equals_a_plain_loop_across_midnights(spark, pause):
     dice = random.Random(pause)

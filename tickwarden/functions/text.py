@@ -12,6 +12,7 @@ AUDIT_FORMAT = (
     "Symbol: %s, Price: %s, Timestamp: %s, Timestamp UTC: %s, Percent Change: %s, Is Anomaly: %s"
 )
 
+_AUDIT_TICK, _AUDIT_FLAG = AUDIT_FORMAT.rsplit(", ", 1)
 _DOUBLE_DIGITS = 17
 
 
@@ -45,9 +46,9 @@ def failure_text() -> Column:
 
 
 def audit_opening() -> Column:
-    """A tick's audit line up to the flag: the part that all verdicts on the tick share."""
+    """A tick's audit line up to the flag's label: the part that all its verdicts share."""
     return _fill(
-        AUDIT_FORMAT.removesuffix("%s"),
+        _AUDIT_TICK,
         F.col("symbol"),
         plain_decimal(F.col("price")),
         clock_text("timestamp"),
@@ -58,7 +59,7 @@ def audit_opening() -> Column:
 
 def audit_text(opening: Column, is_anomaly: Column) -> Column:
     """The audit line of one verdict, from its tick's ``audit_opening``."""
-    return F.concat(opening, F.when(is_anomaly, "True").otherwise("False"))
+    return _fill(f"%s, {_AUDIT_FLAG}", opening, F.when(is_anomaly, "True").otherwise("False"))
 
 
 def _fill(template: str, *values: Column) -> Column:

@@ -60,10 +60,9 @@ def start_audit(
     """
 
     def log_lines(closing: Closing) -> None:
-        batch_rows = closing.windows.agg(F.sum("quotes")).first()[0]
         described = replace(closing, ticks=closing.ticks.withColumn("opening", audit_opening()))
         lines = described.all_verdicts().select(
-            F.lit(batch_rows).cast("long").alias("batch_rows"),
+            F.lit(closing.quotes).cast("long").alias("batch_rows"),
             audit_text(F.col("opening"), F.col("is_anomaly")).alias("line"),
         )
         log.append(lines, closing.batch_id)
