@@ -1,6 +1,7 @@
 """The z-score detector in batch: its verdicts, reports on them, and its tuning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.jobs import verdicts as jobs
 from tickwarden.operators import anomalies, tuning
@@ -39,7 +40,7 @@ def anomaly_late_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, table = read_table(spark, data_dir, "tick_archive"), new_keyed_table(spark, TICK_FLAGS)
     jobs.flag_on_time_ticks(archive, table)
     jobs.rescore_late_windows(archive, table)
-    rescored = table.read().where("rescored")
+    rescored = table.read(where=F.col("rescored"))
     return rescored.select("tick_id", "symbol", "is_late", "was_flagged", "is_flagged")
 
 

@@ -13,7 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,15 +54,20 @@ class KeyedFolderTable(KeyedTable):
 
         self._compact(filter(is_due, live.values()))
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """A snapshot. Only the folders of ``days`` are listed, and key filters reach the files."""
+    def read(self, days: Collection[int] | None = None, where: Column | None = None) -> DataFrame:
+        """A snapshot. Only the folders of ``days`` are listed, and key filters reach the files.
+
+        A filter on other columns has to wait for the merge. Passed as ``where``, it gives the same
+        rows but also reaches each day's oldest folder, unless the layout has versions.
+        """
         _, live = self._state()
         chosen = [folders for day, folders in live.items() if days is None or day in days]
         settled = [folders[0] for folders in chosen if len(folders) == 1]
         rows = self._scan(settled)
         if contested := _contested(chosen):
-            rows = rows.unionByName(self._merged(contested))
-        return rows.select(*self.layout.schema.names)
+            rows = rows.unionByName(self._merged(contested, where))
+        rows = rows.select(*self.layout.schema.names)
+        return rows if where is None else rows.where(where)
 
     def compact(self) -> None:
         """Rewrite the days that several commits have touched, so that reads need not merge them."""
@@ -146,9 +151,16 @@ class KeyedFolderTable(KeyedTable):
         paths = [str(self._root / folder) for folder in folders]
         return _read(self.spark, self.path, paths, self.layout.schema.add("commit", "long"))
 
-    def _merged(self, folders: list[str]) -> DataFrame:
+    def _merged(self, days: list[list[str]], wanted: Column | None = None) -> DataFrame:
+        if wanted is None or self.layout.version:
+            rows = self._scan([folder for folders in days for folder in folders])
+        else:
+            # A day's oldest rows overwrite no others, so the unwanted ones need not take part.
+            oldest = self._scan([folders[0] for folders in days]).where(wanted)
+            later = self._scan([folder for folders in days for folder in folders[1:]])
+            rows = oldest.unionByName(later)
         newest_last = [*self.layout.version, "commit"]
-        return greatest_per_key(self._scan(folders), self.layout.sort_key, newest_last)
+        return greatest_per_key(rows, self.layout.sort_key, newest_last)
 
 
 @dataclass(frozen=True)
@@ -197,8 +209,8 @@ def _enter(live: LiveFolders, day_folders: Iterable[str]) -> None:
         folders.append(f"{commit}/{kind}/{day}")
 
 
-def _contested(days: Iterable[list[str]]) -> list[str]:
-    return [folder for folders in days if len(folders) > 1 for folder in folders]
+def _contested(days: Iterable[list[str]]) -> list[list[str]]:
+    return [folders for folders in days if len(folders) > 1]
 
 
 def _number(folder: str, name: str) -> int:
