@@ -127,6 +127,23 @@ def test_looking_for_hot_slides_takes_no_scan_of_its_own(spark, odd_dir, report)
     assert rows_read.value == 2 * archive.count()
 
 
+def test_rescoring_finds_late_and_hot_slides_without_scans_of_its_own(spark, monkeypatch, odd_dir):
+    archive = read_table(spark, odd_dir, "tick_archive")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = archive.mapInArrow(counted, archive.schema)
+    monkeypatch.setattr("tickwarden.plans.anomalies.read_table", lambda *_: watched)
+    monkeypatch.setattr("tickwarden.operators.sizing.MAX_BROADCAST_ROWS", 0)
+    rescored = PLANS["anomaly_late_rescore"](spark, odd_dir)
+    assert_same_rows(rescored, run_sql(odd_dir, crosscheck_sql("anomaly_late_rescore")))
+    assert rows_read.value == 3 * archive.count()
+
+
 def test_a_stream_scores_a_hot_second_like_any_other(spark, piled_dir):
     log = PLANS["scored_tick_audit_log"](spark, piled_dir)
     assert_same_rows(

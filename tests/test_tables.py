@@ -121,6 +121,30 @@ def test_late_ticks_rescore_only_the_windows_that_hold_them(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("reuse_summaries", [False, True])
+def test_rescoring_takes_nulls_copies_and_minutes_of_only_late_ticks(
+    spark, tmp_path, reuse_summaries
+):
+    spike, unpriced = tick(20, 200.0), tick(21, None)
+    unreceived, late = tick(22, 200.0, received_at=None), tick(250, 200.0, received_at=at(400))
+    alone = tick(DAY, None, received_at=at(2 * DAY))
+    keyless = [late._replace(symbol=None), late._replace(quote_time=None)]
+    odd = [spike, unpriced, unpriced, unreceived, late, late, alone, *keyless]
+    archive = archive_of([*odd, *calm_ticks(0)])
+    table = KeyedFolderTable(spark, str(tmp_path), TICK_FLAGS)
+    summaries = flag_on_time_ticks(archive, table)
+    rescore_late_windows(archive, table, **({"summaries": summaries} if reuse_summaries else {}))
+
+    rescored = table.read().where(F.col("rescored") & (F.col("tick_id") <= alone.tick_id))
+    assert values(rescored, "tick_id", "is_late", "was_flagged", "is_flagged") == [
+        (spike.tick_id, False, True, False),
+        (unpriced.tick_id, False, False, False),
+        (unreceived.tick_id, None, None, False),
+        (late.tick_id, True, None, False),
+        (alone.tick_id, True, None, False),
+    ]
+
+
 def test_a_late_tick_sends_only_its_nine_minutes_into_the_aggregation(spark, tmp_path, monkeypatch):
     each_minute = [tick(60 * minute, 1.0, symbol=name) for minute in range(60) for name in "AB"]
     archive = archive_of([*each_minute, tick(1800, 2.0, symbol="A", received_at=at(DAY))])

Find late and hot minutes in the stored slide summaries

Symptom: anomaly_late_rescore scanned the tick archive six times.
Evidence: On 3 million ticks it read 29,617,461 rows with 21 exchanges. Three scans only listed late ticks, counted all ticks and sampled for hot minutes, right after every minute had been summarised.
Fix: flag_on_time_ticks counts late ticks in its summaries and returns them. rescore_late_windows can take late and hot minutes from those, and still works without them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 702 s, shuffle 4.72 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 3595 -> 2798 s, shuffle 30.13 -> 27.38 GB, spill 2.19 -> 0.00 GB, read 23.73 -> 18.75 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1577 -> 805 MB; with hot keys, at 1 GB of input CPU 892 -> 739 s, shuffle 4.70 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -15,6 +15,7 @@ from tickwarden.operators.scoring import (
     score_slides,
     score_ticks,
     score_within,
+    slide_summaries,
     with_slide,
 )
 from tickwarden.operators.sizing import join_stored
@@ -78,28 +79,47 @@ def import_unscored(stored: DataFrame, table: KeyedTable) -> None:
 
 def flag_on_time_ticks(
     archive: DataFrame, table: KeyedTable, settings: DetectorSettings = DEFAULT_DETECTOR
-) -> None:
-    """Fill a ``TICK_FLAGS`` table with the verdicts that stand before any late tick has arrived."""
-    on_time = clean_ticks(archive).where(~_is_late(settings))
+) -> DataFrame:
+    """Fill a ``TICK_FLAGS`` table with the verdicts that stand before any late tick has arrived.
+
+    Returns:
+        The stored ``slide_summaries`` of the on-time prices. Their ``row_count`` covers all ticks,
+        of which ``late_count`` are late.
+    """
+    ticks, is_late = clean_ticks(archive), _is_late(settings)
+    sample = ticks.withColumn("price", F.when(~is_late, F.col("price")))
+    late_count = F.count_if(is_late).alias("late_count")
+    summaries = slide_summaries(sample, "quote_time", settings.slide_seconds, late_count)
+    summaries = materialize(summaries, "slide-summaries")
+
+    on_time = summaries.where("row_count > late_count")
+    scored = score_ticks(ticks.where(~is_late), "quote_time", settings, summaries=on_time)
     flags = {
         "is_late": F.lit(False),
         "was_flagged": F.col("is_anomaly"),
         "is_flagged": F.col("is_anomaly"),
         "rescored": F.lit(False),
     }
-    table.upsert_unique(score_ticks(on_time, "quote_time", settings).withColumns(flags))
+    table.upsert_unique(scored.withColumns(flags))
+    return summaries
 
 
 def rescore_late_windows(
-    archive: DataFrame, table: KeyedTable, settings: DetectorSettings = DEFAULT_DETECTOR
+    archive: DataFrame,
+    table: KeyedTable,
+    settings: DetectorSettings = DEFAULT_DETECTOR,
+    summaries: DataFrame | None = None,
 ) -> None:
     """Bring a ``TICK_FLAGS`` table up to date with the late ticks of ``archive``.
 
     Only ticks whose last window holds a late tick are scored again and upserted, and only those
     windows are computed. The ticks keep their on-time verdict as ``was_flagged``. All other rows
     are left alone, and other days are not read.
+
+    Given the ``summaries`` that ``flag_on_time_ticks`` returned for this very archive, late and hot
+    slides are taken from those, and the archive is read only once.
     """
-    nearby = materialize(ticks_near_late_ones(archive, settings), "ticks-near-late-ones")
+    nearby = materialize(ticks_near_late_ones(archive, settings, summaries), "ticks-near-late-ones")
     slides = score_slides(nearby, "quote_time", settings)
     scored = score_within(nearby.where("is_affected"), slides, "quote_time", settings)
 
@@ -113,19 +133,22 @@ def rescore_late_windows(
     table.upsert_unique(scored.join(flagged_before, "tick_id", "left").withColumns(flags))
 
 
-def ticks_near_late_ones(archive: DataFrame, settings: DetectorSettings) -> DataFrame:
+def ticks_near_late_ones(
+    archive: DataFrame, settings: DetectorSettings, summaries: DataFrame | None = None
+) -> DataFrame:
     """The ticks that share a window with a late tick; ``is_affected`` if that is their last one."""
     ticks = clean_ticks(archive).withColumn("is_late", _is_late(settings))
     ticks = with_slide(ticks, "quote_time", settings.slide_seconds)
     late, reach = F.col("slide"), settings.windows_per_tick - 1
+    delayed = ticks.where("is_late") if summaries is None else summaries.where("late_count > 0")
     around = (
-        ticks.where("is_late")
-        .select(*SLIDE_KEY, F.explode(F.sequence(late - reach, late + reach)).alias("near"))
+        delayed.select(*SLIDE_KEY, F.explode(F.sequence(late - reach, late + reach)).alias("near"))
         .groupBy("near", "symbol")
         .agg(F.bool_or(F.col("near") <= late).alias("is_affected"))
         .withColumnRenamed("near", "slide")
     )
-    nearby = join_stored(ticks, materialize(around, "slides-near-late-ticks"), SLIDE_KEY)
+    around = materialize(around, "slides-near-late-ticks")
+    nearby = join_stored(ticks, around, SLIDE_KEY, sizes=summaries)
     return nearby.select("tick_id", "symbol", "quote_time", "price", "is_late", "is_affected")
 
 

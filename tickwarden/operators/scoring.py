@@ -49,10 +49,13 @@ def with_slide(ticks: DataFrame, time: str, slide_seconds: int) -> DataFrame:
     return ticks.withColumn("slide", period_number(time, slide_seconds))
 
 
-def slide_summaries(ticks: DataFrame, time: str, slide_seconds: int) -> DataFrame:
-    """The ``row_count`` and the moments of the prices of each symbol and ``slide`` with a tick."""
+def slide_summaries(ticks: DataFrame, time: str, slide_seconds: int, *others: Column) -> DataFrame:
+    """The ``row_count`` and the moments of the prices of each symbol and ``slide`` with a tick.
+
+    ``others`` are further aggregates to take in the same pass.
+    """
     slides = with_slide(ticks, time, slide_seconds).groupBy(*SLIDE_KEY)
-    return slides.agg(F.count("*").alias("row_count"), *moments_of(F.col("price")))
+    return slides.agg(F.count("*").alias("row_count"), *moments_of(F.col("price")), *others)
 
 
 def slide_windows(summaries: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
@@ -80,13 +83,16 @@ def with_windows(
     slide_seconds: int,
     spans: Mapping[str, Span],
     sample: DataFrame | None = None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``slide`` and a struct of ``sample_statistics`` for each of the named ``spans``.
 
     To score only some ticks, pass the full set from which the statistics are taken as ``sample``.
+    If its ``slide_summaries`` are already stored, pass those as ``summaries`` instead.
     """
-    summaries = slide_summaries(ticks if sample is None else sample, time, slide_seconds)
-    summaries = materialize(summaries, "slide-summaries")
+    if summaries is None:
+        summaries = slide_summaries(ticks if sample is None else sample, time, slide_seconds)
+        summaries = materialize(summaries, "slide-summaries")
     windows = slide_windows(summaries, spans).select(*SLIDE_KEY, *spans)
     placed = with_slide(ticks, time, slide_seconds)
     return salted_join(placed, windows, SLIDE_KEY, "left", sizes=summaries)
@@ -108,10 +114,11 @@ def score_ticks(
     time: str,
     settings: DetectorSettings = DEFAULT_DETECTOR,
     sample: DataFrame | None = None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Each tick with its last ``window`` and its standing verdict."""
     spans = {"window": Span.of(settings)}
-    pairs = with_windows(ticks, time, settings.slide_seconds, spans, sample)
+    pairs = with_windows(ticks, time, settings.slide_seconds, spans, sample, summaries)
     return with_verdict(pairs, settings.threshold)
 
 

@@ -71,11 +71,12 @@ def join_stored(
     keys: Sequence[str],
     how: str = "inner",
     row_id: str = "tick_id",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join stored, narrow ``summaries``: by broadcast if they are few, else by ``salted_join``."""
     if summaries.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summaries), list(keys), how)
-    return salted_join(rows, summaries, keys, how, row_id)
+    return salted_join(rows, summaries, keys, how, row_id, sizes)
 
 
 def _largest(sizes: DataFrame, value: Column, most: int) -> list[int]:

@@ -38,8 +38,8 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_late_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flags that late ticks could have changed, before and after their repair."""
     archive, table = read_table(spark, data_dir, "tick_archive"), new_keyed_table(spark, TICK_FLAGS)
-    jobs.flag_on_time_ticks(archive, table)
-    jobs.rescore_late_windows(archive, table)
+    summaries = jobs.flag_on_time_ticks(archive, table)
+    jobs.rescore_late_windows(archive, table, summaries=summaries)
     rescored = table.read(where=F.col("rescored"))
     return rescored.select("tick_id", "symbol", "is_late", "was_flagged", "is_flagged")
 
